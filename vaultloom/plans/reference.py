@@ -1,0 +1,14 @@
+"""The jobs' results stated in plain SQL, for DuckDB, as a second opinion to test them against."""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_FOLDER = files("vaultloom.plans") / "sql"
+
+
+def reference_sql(name: str) -> str:
+    """The query in `sql/<name>.sql`, each `{other}` in it replaced by that file as a subquery."""
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"({reference_sql(match[1])})", text)

@@ -1,0 +1,147 @@
+"""Copies of a vault with only some of a hub's rows: erasure and consistent sampling."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vaultloom.operators.constraints import labelled
+from vaultloom.operators.merge import union_all
+from vaultloom.operators.skew import flag_matches, lookup
+from vaultloom.session import in_parallel
+from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.tables import Namespace
+from vaultloom.vault.audit import IntegrityError
+from vaultloom.vault.contents import VaultContents
+from vaultloom.vault.model import Entity, Hub, Link, Satellite
+
+_DRAWS = 1 << 32
+
+
+def erase(
+    vault: VaultContents,
+    hub: Hub,
+    ids: DataFrame,
+    mentions: Mapping[Satellite, str],
+    target: Namespace,
+) -> DataFrame:
+    """Write a hub and all that hangs on it to `target` without the business `ids`, and verify it.
+
+    Every hash key that the hub pairs with such an id goes, with its links and their satellites.
+    `mentions` names payload columns that hold ids of the hub: these are blanked in the rows that
+    stay. Returns each table's removed, blanked and remaining rows.
+    """
+    ids = Materialized(ids.select(hub.business_key).distinct()).rows
+    doomed = {hub: _pinned_keys(hub, lookup(vault[hub], ids, [hub.business_key], "semi"))}
+    kept = {hub: lookup(vault[hub], doomed[hub], [hub.key], "anti")}
+    for entity in (*vault.model.links, *vault.model.satellites):
+        rows, lost = vault[entity], []
+        for to in entity.references:
+            if to.parent in doomed:
+                keys = doomed[to.parent].toDF(to.column)
+                lost.append(lookup(vault[entity], keys, [to.column], "semi"))
+                kept[entity] = rows = lookup(rows, keys, [to.column], "anti", vault[entity])
+        if lost and isinstance(entity, Link):
+            doomed[entity] = _pinned_keys(entity, union_all(lost))
+
+    blanked = {}
+    for satellite, column in mentions.items():
+        rows = kept.get(satellite, vault[satellite])
+        rows = flag_matches(rows, ids.toDF(column), [column], "_erased", vault[satellite])
+        blanked[satellite] = rows.where("_erased")
+        kept[satellite] = rows.withColumn(column, F.expr(f"IF(_erased, NULL, {column})"))
+
+    stored = _store_all(vault, kept, target)
+    _verify_absent(ids, stored, {hub: hub.business_key, **mentions})
+    reports = {
+        vault.name(entity): _account(vault[entity], stored[entity], blanked.get(entity))
+        for entity in kept
+    }
+    return labelled("table_name", reports)
+
+
+def sample(
+    vault: VaultContents, hub: Hub, fraction: float, target: Namespace, seed: int = 0
+) -> VaultContents:
+    """Write a share of a hub's keys to `target` with all their links, history and other parents.
+
+    A key's own hash decides whether it is drawn, so reruns agree, and a larger fraction holds a
+    smaller one. A link follows its first role in that hub. No row loses a parent that it had.
+    """
+    model = vault.model
+
+    def drawn(key: str) -> str:
+        return f"pmod(xxhash64('sample', {seed}, {key}), {_DRAWS}) < {int(fraction * _DRAWS)}"
+
+    chosen = vault[hub].where(drawn(hub.key)).select(hub.key).distinct()
+    links = {}
+    for link in model.links:
+        key = next((role.key for role in link.roles if role.hub is hub), None)
+        if key is None:
+            links[link] = vault[link].where("false")
+        else:
+            links[link] = lookup(vault[link].where(drawn(key)), chosen.toDF(key), [key], "semi")
+    stored = _store_all(vault, links, target)
+
+    wanted = {each: [vault[each].select(each.key).where("false")] for each in model.hubs}
+    wanted[hub].append(chosen)
+    for link in model.links:
+        wanted[link] = [stored[link].select(link.key)]
+        for role in link.roles:
+            wanted[role.hub].append(stored[link].selectExpr(f"{role.key} AS {role.hub.key}"))
+    rest = {}
+    for entity in (*model.hubs, *model.satellites):
+        keys = union_all(wanted[entity.parent if isinstance(entity, Satellite) else entity])
+        rest[entity] = lookup(vault[entity], keys.distinct(), [entity.key], "semi")
+    return VaultContents(model, {**stored, **_store_all(vault, rest, target)}, vault.sound)
+
+
+def rows_under_keys(vault: VaultContents, hub: Hub, satellite: Satellite) -> DataFrame:
+    """For each key of a hub, its rows in a satellite's link and the satellite rows under them."""
+    link = satellite.parent
+    role = next(role for role in link.roles if role.hub is hub)
+    history = vault[satellite].groupBy(link.key).agg(F.expr("count(*) AS satellite_rows"))
+    links = vault[link].groupBy(F.expr(f"{role.key} AS {hub.key}"), link.key).count()
+    totals = (
+        lookup(links, history, [link.key], probe=vault[link])
+        .groupBy(hub.key)
+        .agg(F.expr("sum(count) AS link_rows"), F.expr("sum(satellite_rows) AS satellite_rows"))
+    )
+    keys = vault[hub].select(hub.key).distinct()
+    return keys.join(totals, hub.key, "left").fillna(0, ["link_rows", "satellite_rows"])
+
+
+def _pinned_keys(entity: Hub | Link, rows: DataFrame) -> DataFrame:
+    return Materialized(rows.select(entity.key).distinct()).rows
+
+
+def _store_all(
+    vault: VaultContents, frames: Mapping[Entity, DataFrame], target: Namespace
+) -> dict[Entity, DataFrame]:
+    jobs = [
+        partial(target.store, entity.table, rows.select(*vault[entity].columns))
+        for entity, rows in frames.items()
+    ]
+    return {entity: table.read() for entity, table in zip(frames, in_parallel(target.spark, jobs))}
+
+
+def _verify_absent(
+    ids: DataFrame, stored: Mapping[Entity, DataFrame], columns: Mapping[Entity, str]
+) -> None:
+    held = union_all(stored[each].selectExpr(f"{column} AS id") for each, column in columns.items())
+    survivors = held.distinct().join(ids.toDF("id"), "id", "semi").count()
+    if survivors:
+        raise IntegrityError(f"{survivors} erased ids are still stored")
+
+
+def _account(before: DataFrame, after: DataFrame, blanked: DataFrame | None) -> DataFrame:
+    parts = {"before": before, "after": after, "blanked": blanked}
+    rows = labelled("part", {name: part.select() for name, part in parts.items() if part is not None})
+    return rows.selectExpr(
+        "count_if(part = 'before') - count_if(part = 'after') AS removed_rows",
+        "count_if(part = 'blanked') AS blanked_rows",
+        "count_if(part = 'after') AS rows_after",
+    )
