@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,16 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def interval_literal(span: timedelta) -> str:
+    """SQL text for a length of time."""
+    return f"INTERVAL '{span.total_seconds():.6f}' SECOND"
+
+
+def time_slot(time: str, length: timedelta) -> str:
+    """SQL for the number of the slot that holds a time, when all time is cut in equal slots."""
+    return f"(({time} - TIMESTAMP_NTZ '0001-01-01') DIV {interval_literal(length)})"
+
+
 def hour_start(time: str) -> Column:
     """The time cut to its hour."""
     midnight = f"CAST(to_date({time}) AS TIMESTAMP_NTZ)"

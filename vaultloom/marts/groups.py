@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.times import interval_literal
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.network.membership import PAIR, audiences, first_adds, registrations, transitions
 from vaultloom.operators.overlap import sharing_at_least, similar_sets
@@ -105,8 +106,7 @@ def join_bursts(
     """
     edges = first_adds(log).selectExpr(
         "group_id",
-        f"""stack(2, joined_at - INTERVAL '{span.total_seconds()}' SECOND, 1, joined_at, -1)
-            AS (moment, change)""",
+        f"stack(2, joined_at - {interval_literal(span)}, 1, joined_at, -1) AS (moment, change)",
     )
     moments = edges.groupBy("group_id", "moment").agg(
         F.expr("sum(change) AS net"), F.expr("count_if(change < 0) AS entries")

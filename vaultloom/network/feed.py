@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.times import interval_literal
 from vaultloom.network.schema import GROUP_LOG
-from vaultloom.operators.merge import match_rows, new_rows, union_all
+from vaultloom.operators.merge import narrowed, new_rows, union_all
 from vaultloom.sources.delimited import accepted
-from vaultloom.sources.files import is_small
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Table
 
@@ -36,7 +36,7 @@ def lateness(feed: DataFrame, log: DataFrame, interval: timedelta = LOAD_INTERVA
     """
     event = GROUP_LOG.columns
     delay, zero = "landed_at - datetime", "INTERVAL '0' SECOND"
-    limit = f"INTERVAL '{interval.total_seconds()}' SECOND"
+    limit = interval_literal(interval)
     delays = feed.groupBy("batch_no").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(datetime IS NULL) AS undated_rows"),
@@ -45,10 +45,8 @@ def lateness(feed: DataFrame, log: DataFrame, interval: timedelta = LOAD_INTERVA
         F.expr(f"count_if({delay} > {limit}) AS late_rows"),
         F.expr(f"bigint(floor(CAST(max({delay}) AS DECIMAL(20, 6)))) AS max_delay_seconds"),
     )
-    if is_small(feed):
-        log = match_rows(log, feed, event, "left_semi")
     # The log counts as a batch with a null number, which sorts before all others.
-    sightings = union_all([feed.select(*event, "batch_no"), log.select(*event)])
+    sightings = union_all([feed.select(*event, "batch_no"), narrowed(log, feed, event).select(*event)])
     place = f"row_number() OVER (PARTITION BY {', '.join(event)} ORDER BY batch_no)"
     known = (
         sightings.groupBy(*event, "batch_no")

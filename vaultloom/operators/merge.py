@@ -24,15 +24,19 @@ def match_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(theirs, F.expr(same), how)
 
 
-def new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The candidates whose keys are not stored yet.
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose keys occur in `batch`.
 
-    An anti join cannot broadcast its left side. A small batch therefore first picks its matches
-    out of a large table, which is then scanned but never shuffled.
+    A small batch picks its matches out of a large table, which is then scanned but never shuffled.
     """
-    if is_small(candidates) and not is_small(stored):
-        stored = match_rows(stored, candidates, keys, "left_semi")
-    return match_rows(candidates, stored, keys, "left_anti")
+    if is_small(batch) and not is_small(stored):
+        return match_rows(stored, batch, keys, "left_semi")
+    return stored
+
+
+def new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The candidates whose keys are not stored yet."""
+    return match_rows(candidates, narrowed(stored, candidates, keys), keys, "left_anti")
 
 
 def append_new(
@@ -56,3 +60,21 @@ def upsert(table: Table, changes: DataFrame, combine: Callable[[DataFrame], Data
         stored = table.read(touched).withColumn("_incoming", F.lit(False))
         incoming = changes.selectExpr(*table.columns, "true AS _incoming")
         table.rewrite(combine(stored.unionByName(incoming)))
+
+
+def upsert_once(
+    table: Table,
+    changes: DataFrame,
+    key: str,
+    batch_id: int,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """An `upsert` for a `combine` that adds things up, and so must not see a batch twice.
+
+    Every rewritten row is marked in the table's `batch_id` column, and a change to a row that
+    bears this batch's mark or a later one is passed over.
+    """
+    merged = table.scan().where(f"batch_id >= {batch_id}")
+    mark = F.expr(f"{batch_id}L")
+    due = new_rows(changes, merged, [key]).withColumn("batch_id", mark)
+    upsert(table, due, lambda both: combine(both).withColumn("batch_id", mark))

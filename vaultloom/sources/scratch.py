@@ -34,11 +34,12 @@ class Materialized:
 
     Keyword arguments are SQL aggregates that are evaluated during the write, at no extra pass, and
     are then available by subscript. The files are this object's own. They are removed by
-    `discard`, at the end of a `with` block, or else when the application ends.
+    `discard`, at the end of a `with` block, or else when the application ends. `session` is the
+    one to read them in, if not that of `rows`; a micro-batch comes in a session of its own.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: str):
-        self._spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, session: SparkSession | None = None, /, **metrics: str):
+        self._spark = session or rows.sparkSession
         self._folder = new_folder(self._spark, "scratch")
         observation = Observation()
         if metrics:
