@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.graph.contraction import compose, relabel
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.scratch import Materialized
 
@@ -24,20 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = graph.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         rank = f"xxhash64({len(merges)}, {{}})"
         first = f"min_by(neighbour, {rank.format('neighbour')})"
-        target = f"IF({rank.format(first)} < {rank.format('node')}, {first}, node) AS component"
+        target = f"IF({rank.format(first)} < {rank.format('node')}, {first}, node) AS target"
         merges.append(Materialized(arcs.groupBy("node").agg(F.expr(target))).rows)
-
-        merged = graph.rows
-        for end in ("a", "b"):
-            merged = lookup(merged, merges[-1].toDF(end, f"new_{end}"), [end], "inner", graph.rows)
         with graph:
-            graph = _simplified(merged.selectExpr("new_a AS a", "new_b AS b"))
-
-    labels = merges.pop() if merges else graph.rows.toDF("node", "component")
-    for merge in reversed(merges):
-        final = lookup(merge, labels.toDF("component", "final"), ["component"])
-        labels = final.selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+            graph = _simplified(relabel(graph.rows, merges[-1]))
+    return (compose(merges) if merges else graph.rows).toDF("node", "component")
 
 
 def bipartite_components(ties: DataFrame) -> DataFrame:

@@ -34,13 +34,17 @@ class Warehouse:
         return self.reload(landing, stamp, delivery)
 
     def reload(
-        self, landing: str, stamp: LoadStamp | None = None, delivery: int | None = None
+        self,
+        landing: str,
+        stamp: LoadStamp | None = None,
+        delivery: int | None = None,
+        strict: bool = False,
     ) -> dict[str, int]:
         """Replace staging, rejects and the vault from one landed delivery, or from all.
 
         The vault is rebuilt only once staging is complete, so it never sees a half-loaded table.
-        If the log has not landed, the tables are left as they are and not emptied. Returns the
-        stored row count of each table.
+        If the log has not landed, the tables are left as they are and not emptied. `strict`
+        refuses a log with unresolved events. Returns the stored row count of each table.
         """
         landed = deliveries_of(self.spark, landing, GROUP_LOG_OBJECT)
         if not landed or delivery not in (None, *landed):
@@ -48,4 +52,6 @@ class Warehouse:
             return {**self.staging.row_counts(), **self.vault.row_counts()}
         lines = read_objects(self.spark, landing, [GROUP_LOG_OBJECT], delivery)
         counts = self.staging.replace(lines)
+        if strict:
+            self.vault.require_resolvable(self.staging.read())
         return {**counts, **self.vault.refresh(self.staging.read(), stamp)}

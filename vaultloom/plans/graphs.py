@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.graph.communities import communities
 from vaultloom.graph.components import bipartite_components
 from vaultloom.graph.cores import bipartite_core
 from vaultloom.graph.pagerank import pagerank
@@ -41,3 +42,10 @@ def membership_core(
         "node AS node_id",
         "degree AS core_degree",
     )
+
+
+def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of users who mostly invite one another."""
+    invited = invitations_of_others(read(spark, data_dir, "group_log"))
+    circles = communities(invited.select("inviter_id", "invitee_id"))
+    return circles.toDF("user_id", "community_id", "community_size", "degree")

@@ -96,22 +96,26 @@ class Vault:
         return self.row_counts()
 
     def refresh_strictly(self, source: DataFrame, stamp: LoadStamp | None = None) -> dict[str, int]:
-        """Refresh only if every row can be tied to hubs, and return the `census` that showed it."""
-        census = self.census(source)
-        if census["null_key_rows"] or census["missing_hub_rows"]:
-            raise UnresolvedRowsError(census)
+        """Refresh only if every row can be tied to hubs, and return the census that showed it."""
+        census = self.require_resolvable(source)
         self.refresh(source, stamp)
         return census
 
-    def census(self, source: DataFrame) -> dict[str, int]:
-        """How many rows `source` has, and how many a refresh would quarantine for each reason."""
+    def require_resolvable(self, source: DataFrame) -> dict[str, int]:
+        """Raise `UnresolvedRowsError` if a refresh would quarantine any row. Nothing is written.
+
+        Returns the census: the input rows, and those at fault for each reason.
+        """
         hubs = {**self._foreign_hubs(), **entities.own_hubs(self.model, source)}
         counts = entities.resolve(self.model, source, hubs).selectExpr(
             "count(*) AS input_rows",
             f"count_if(reason = '{NULL_KEY}') AS null_key_rows",
             f"count_if(reason = '{MISSING_HUB}') AS missing_hub_rows",
         )
-        return counts.first().asDict()
+        census = counts.first().asDict()
+        if census["null_key_rows"] or census["missing_hub_rows"]:
+            raise UnresolvedRowsError(census)
+        return census
 
     def extend(
         self,
