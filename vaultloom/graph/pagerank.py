@@ -1,44 +1,63 @@
-"""PageRank for a fixed number of rounds."""
+"""PageRank for a fixed number of rounds.
+
+In every round each node receives the same amount from the random jump and from nodes without
+outgoing edges, and that amount then flows along the edges. So the scores are a weighted sum of
+waves, wave k being where one unit per node has got to after k damped steps. A wave needs only the
+wave before it and no global total. Several rounds therefore fit in one query, and nodes that
+nothing reaches any more drop out of the joins. The weights follow from the waves' totals.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.skew import HotKeys
+from vaultloom.operators.merge import union_all
+from vaultloom.operators.skew import HotKeys, lookup
 from vaultloom.sources.scratch import Materialized
 
+_WAVES_PER_WRITE = 5
+
 
 def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """(node, score) for distinct directed edges, given as two columns: source and target.
 
-    Scores start equal and always add up to 1: a node without outgoing edges shares its score with
-    all nodes. That total is measured while a round is written, so a round is a single query.
+    Scores start equal and always add up to 1.
     """
     with Materialized(edges.toDF("node", "target")) as stored:
-        edges = stored.rows
-        ends = edges.selectExpr("stack(2, node, 1L, target, 0L) AS (node, degree)")
-        state = Materialized(
-            ends.groupBy("node").agg(F.expr("sum(degree) AS degree"), F.expr("1D AS mass")),
-            nodes="count(*)",
-            dangling="count_if(degree = 0)",
-        )
-        nodes = state["nodes"]
-        hot = HotKeys.of(edges, ["node"])
-        # A node's mass is its score times the number of nodes.
-        for _ in range(rounds if nodes else 0):
-            shares = state.rows.where("degree > 0").selectExpr("node", "mass / degree AS share")
-            received = hot.join(edges, shares, "inner").selectExpr("target", "0L", "share")
-            base = 1 - damping + damping * state["dangling"] / nodes
-            masses = (
-                state.rows.selectExpr("node", "degree", "0D AS share")
-                .union(received)
-                .groupBy("node")
-                .agg(
-                    F.expr("sum(degree) AS degree"),
-                    F.expr(f"{base!r}D + {damping!r}D * sum(share) AS mass"),
-                )
-            )
-            with state:
-                state = Materialized(masses, dangling="sum(IF(degree = 0, mass, 0))")
-    return state.rows.selectExpr("node", f"mass / {max(nodes, 1)} AS score")
+        shares = stored.rows.groupBy("node").agg(F.expr(f"{damping}D / count(*) AS share"))
+        links = Materialized(lookup(stored.rows, shares, ["node"], "inner"))
+    with links:
+        nodes = links.rows.selectExpr("explode(array(node, target)) AS node").distinct()
+        start = Materialized(nodes.selectExpr("node", "1D AS mass", "0 AS step"), nodes="count(*)")
+        written, totals = [start.rows], [start["nodes"]]
+        if not start["nodes"]:
+            return start.rows.selectExpr("node", "mass AS score")
+
+        hot = HotKeys.of(links.rows, ["node"])
+        for steps in batched(range(1, rounds + 1), _WAVES_PER_WRITE):
+            wave, waves = written[-1].where(f"step = {steps[0] - 1}"), []
+            for step in steps:
+                arriving = hot.join(links.rows, wave, "inner").groupBy(F.expr("target AS node"))
+                wave = arriving.agg(F.expr("sum(mass * share) AS mass"), F.expr(f"{step} AS step"))
+                waves.append(wave)
+            sums = {f"wave_{step}": f"sum(mass) FILTER (WHERE step = {step})" for step in steps}
+            batch = Materialized(union_all(waves), **sums)
+            written.append(batch.rows)
+            totals += [batch[name] or 0.0 for name in sums]
+
+    weights = ", ".join(f"{weight!r}D" for weight in _wave_weights(totals))
+    score = F.expr(f"sum(mass * array({weights})[step]) AS score")
+    return union_all(written).groupBy("node").agg(score)
+
+
+def _wave_weights(totals: Sequence[float]) -> list[float]:
+    """The weight of each wave. Every round starts a new one, that tops the scores up to 1."""
+    weights = []
+    for _ in totals:
+        flowing = sum(weight * total for weight, total in zip(weights, totals[1:]))
+        weights.insert(0, (1 - flowing) / totals[0])
+    return weights

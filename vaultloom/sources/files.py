@@ -37,7 +37,9 @@ def input_bytes(rows: DataFrame) -> int | None:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a DataFrame's sources are within the size that the session is willing to broadcast."""
+    """Whether a DataFrame, or all that it reads, is of a size that the session would broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = input_bytes(rows)
-    return size is not None and size <= limit
+    if size is not None and size <= limit:
+        return True
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit

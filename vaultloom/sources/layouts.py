@@ -116,18 +116,22 @@ class Layout:
     def arrange(self, rows: DataFrame, segments: int) -> DataFrame:
         """Bring together the rows of each file.
 
-        A rebalance, unlike a repartition, lets Spark split an oversized day or segment over
-        several tasks and pack small ones into one.
+        A rebalance lets Spark split an oversized day or segment over several tasks. It would also
+        leave all the files of a small write to one task, so those are dealt out to the cores.
         """
-        rows = self.partitioning.assign(rows, segments)
         partition = self.partitioning.columns
+        placed, cell = self.partitioning.assign(rows, segments), partition
         if self.segment_by:
             segment = F.expr(f"pmod(hash({self.segment_by}), {segments})")
-            rows = rows.withColumn("_segment", segment)
-            return rows.hint("rebalance", *partition, "_segment").drop("_segment")
-        if self.partitioning.derived:
-            rows = rows.hint("rebalance", *partition)
-        return rows.sortWithinPartitions(*partition, self.sort_by) if self.sort_by else rows
+            placed, cell = placed.withColumn("_segment", segment), [*partition, "_segment"]
+        if self.segment_by or self.partitioning.derived:
+            if is_small(rows):
+                placed = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *cell)
+            else:
+                placed = placed.hint("rebalance", *cell)
+        if self.segment_by:
+            return placed.drop("_segment")
+        return placed.sortWithinPartitions(*partition, self.sort_by) if self.sort_by else placed
 
 
 def segments_for(rows: DataFrame) -> int:
