@@ -44,7 +44,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
                 arriving = hot.join(links.rows, wave, "inner").groupBy(F.expr("target AS node"))
                 wave = arriving.agg(F.expr("sum(mass * share) AS mass"), F.expr(f"{step} AS step"))
                 waves.append(wave)
-            sums = {f"wave_{step}": f"sum(mass) FILTER (WHERE step = {step})" for step in steps}
+            sums = {f"wave_{step}": f"sum(IF(step = {step}, mass, 0))" for step in steps}
             batch = Materialized(union_all(waves), **sums)
             written.append(batch.rows)
             totals += [batch[name] or 0.0 for name in sums]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.times import calendar_tier, tier_start
 from vaultloom.session import shuffle_partitions
-from vaultloom.sources.files import input_bytes
+from vaultloom.sources.files import input_bytes, is_small
 
 _SMALLEST_SEGMENT_BYTES = 2 << 20
 _SEGMENT_BYTES = 256 << 20
