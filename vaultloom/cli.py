@@ -113,7 +113,9 @@ def _vault(spark: SparkSession, options: argparse.Namespace) -> Vault:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, landing, delivery, vault, load = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, landing, delivery, vault, load = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     store.add_argument("--store", required=True, help="URI of the object store")
     landing.add_argument("--landing", required=True, help="URI of the landing folder")
     delivery.add_argument("--delivery", type=int, help="only this delivery (default: all)")

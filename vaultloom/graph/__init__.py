@@ -1 +1 @@
-"""Graph algorithms written as rounds of joins and aggregations."""
+"""Graph algorithms written as passes of joins and aggregations."""

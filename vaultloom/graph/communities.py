@@ -14,17 +14,17 @@ from vaultloom.sources.scratch import Materialized
 log = logging.getLogger(__name__)
 
 _HOSTS_IN_TEN = 4
-_MAX_ROUNDS = 30
+_MAX_PASSES = 30
 
 
 def communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """(node, community, size, degree) for the undirected edges in two columns of bigint ids.
 
-    A community is named by its smallest node. Every node starts alone. In each round a hash makes
+    A community is named by its smallest node. Every node starts alone. In each pass a hash makes
     some communities hosts, and each other one joins the neighbouring host that raises modularity
     most. Hosts stay put, so simultaneous moves cannot chase one another, and the graph that is
-    carried to the next round shrinks. It ends when the best moves together promise less than
-    `tolerance`, or a round did harm. Ties go by hash, so the result depends on the edges alone.
+    carried to the next pass shrinks. It ends when the best moves together promise less than
+    `tolerance`, or a pass did harm. Ties go by hash, so the result depends on the edges alone.
     """
     simple = edges.toDF("a", "b").where("a <> b")
     simple = simple.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -33,7 +33,7 @@ def communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
 
     first = current = _best_moves(graph.rows, total, 0)
     merges = []
-    while current["promise"] > tolerance and len(merges) < _MAX_ROUNDS:
+    while current["promise"] > tolerance and len(merges) < _MAX_PASSES:
         merged = relabel(graph.rows, current.rows).groupBy("a", "b")
         with graph:
             graph = Materialized(merged.agg(F.expr("sum(weight) AS weight")))
@@ -43,17 +43,19 @@ def communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
         merges.append(current.rows)
         current = outcome
     graph.discard()
-    log.info("modularity is %.3f after %d rounds", current["modularity"], len(merges))
+    log.info("modularity is %.3f after %d passes", current["modularity"], len(merges))
 
     members = first.rows.selectExpr("node", "volume AS degree")
     labels = compose(merges) if merges else members.selectExpr("node", "node AS target")
     members = Materialized(members.join(labels, "node")).rows
-    names = members.groupBy("target").agg(F.expr("min(node) AS community"), F.expr("count(*) AS size"))
+    names = members.groupBy("target").agg(
+        F.expr("min(node) AS community"), F.expr("count(*) AS size")
+    )
     return lookup(members, names, ["target"], "inner").select("node", "community", "size", "degree")
 
 
 def _best_moves(graph: DataFrame, total: int, turn: int) -> Materialized:
-    """Each community's `target` and `volume`, measured for `modularity` and the moves' `promise`."""
+    """Each community's `target` and `volume`, with the `modularity` and the moves' `promise`."""
     arcs = graph.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     volumes = arcs.groupBy("node").agg(F.expr("sum(weight) AS volume"))
     sized = lookup(arcs, volumes, ["node"], "inner")

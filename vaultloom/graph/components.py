@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes. Nodes that have only self-loops are left out.
 
-    In each round every node merges into the neighbour, or itself, that a fresh hash ranks first
+    In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first
     (randomised contraction: Boegeholz, Brand and Todor, 2020). The graph shrinks by a constant
-    factor per round whatever its diameter, and a node's neighbours are only ever aggregated.
+    factor per pass whatever its diameter, and a node's neighbours are only ever aggregated.
     """
     graph = _simplified(edges.toDF("a", "b"))
     merges = []
@@ -56,5 +56,5 @@ def bipartite_components(ties: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> Materialized:
-    distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return Materialized(distinct, edges="count(*)")
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return Materialized(ordered.distinct(), edges="count(*)")

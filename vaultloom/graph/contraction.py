@@ -1,4 +1,4 @@
-"""Merging nodes round by round, and tracing each original node to what it became."""
+"""Merging nodes pass by pass, and tracing each original node to what it became."""
 
 from __future__ import annotations
 

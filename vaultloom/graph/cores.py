@@ -14,8 +14,8 @@ from vaultloom.sources.scratch import Materialized
 def bipartite_core(ties: DataFrame, least_degrees: Mapping[str, int]) -> DataFrame:
     """The largest subset of distinct `ties` in which each value of each column occurs so often.
 
-    The result has (side, node, degree), where `side` is the column's name. Each round removes the
-    ties of all nodes that fall short, and the rounds go on until none does.
+    The result has (side, node, degree), where `side` is the column's name. Each pass removes the
+    ties of all nodes that fall short, and the passes go on until none does.
     """
     sides = ", ".join(f"'{side}', {side}" for side in least_degrees)
     ends = f"stack({len(least_degrees)}, {sides}) AS (side, node)"

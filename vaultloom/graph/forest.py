@@ -10,15 +10,15 @@ from vaultloom.operators.merge import union_all
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.scratch import Materialized
 
-# Depths are 32-bit, and each round doubles the distance covered.
-_MAX_ROUNDS = 30
+# Depths are 32-bit, and each pass doubles the distance covered.
+_MAX_PASSES = 30
 
 
 def roots_and_depths(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `root` and `depth` to rows of (`scope`..., node, parent). A root's parent is null.
 
-    Every parent must be a node of the same scope. In each round an unfinished node takes over its
-    ancestor's ancestor, so a chain of length n needs log2(n) rounds. Finished nodes are written
+    Every parent must be a node of the same scope. In each pass an unfinished node takes over its
+    ancestor's ancestor, so a chain of length n needs log2(n) passes. Finished nodes are written
     once, and afterwards only read.
     """
     identity = [*scope, "node", "parent"]
@@ -31,7 +31,7 @@ def roots_and_depths(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     state = Materialized(start, climbing="count_if(NOT finished)")
     settled = []
     while state["climbing"]:
-        if len(settled) == _MAX_ROUNDS:
+        if len(settled) == _MAX_PASSES:
             raise ValueError("the parents form a cycle")
         ancestors = union_all([*settled, state.rows]).selectExpr(
             *scope, "node AS root", "root AS next_root", "depth AS distance", "finished"

@@ -1,9 +1,9 @@
-"""PageRank for a fixed number of rounds.
+"""PageRank for a fixed number of passes.
 
-In every round each node receives the same amount from the random jump and from nodes without
+In every pass each node receives the same amount from the random jump and from nodes without
 outgoing edges, and that amount then flows along the edges. So the scores are a weighted sum of
 waves, wave k being where one unit per node has got to after k damped steps. A wave needs only the
-wave before it and no global total. Several rounds therefore fit in one query, and nodes that
+wave before it and no global total. Several passes therefore fit in one query, and nodes that
 nothing reaches any more drop out of the joins. The weights follow from the waves' totals.
 """
 
@@ -22,7 +22,7 @@ from vaultloom.sources.scratch import Materialized
 _WAVES_PER_WRITE = 5
 
 
-def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """(node, score) for distinct directed edges, given as two columns: source and target.
 
     Scores start equal and always add up to 1.
@@ -38,7 +38,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
             return start.rows.selectExpr("node", "mass AS score")
 
         hot = HotKeys.of(links.rows, ["node"])
-        for steps in batched(range(1, rounds + 1), _WAVES_PER_WRITE):
+        for steps in batched(range(1, passes + 1), _WAVES_PER_WRITE):
             wave, waves = written[-1].where(f"step = {steps[0] - 1}"), []
             for step in steps:
                 arriving = hot.join(links.rows, wave, "inner").groupBy(F.expr("target AS node"))
@@ -55,7 +55,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
 
 
 def _wave_weights(totals: Sequence[float]) -> list[float]:
-    """The weight of each wave. Every round starts a new one, that tops the scores up to 1."""
+    """The weight of each wave. Every pass starts a new one, that tops the scores up to 1."""
     weights = []
     for _ in totals:
         flowing = sum(weight * total for weight, total in zip(weights, totals[1:]))

@@ -37,7 +37,9 @@ def forecast_activity(log: DataFrame, start: date, days: int = 28) -> DataFrame:
     def events(condition: str) -> str:
         return f"sum(IF({condition}, count, 0))"
 
-    features = {f"last_{span}": f"log1p({events(f'age > 0 AND age <= {span}')})" for span in _LOOKBACKS}
+    features = {
+        f"last_{span}": f"log1p({events(f'age > 0 AND age <= {span}')})" for span in _LOOKBACKS
+    }
     features["ever"] = f"log1p({events('age > 0')})"
     features["group_age"] = f"ln(least(max(age), {2 * max(_LOOKBACKS)}))"
     features["silence"] = f"ln(least(min(IF(age > 0, age, NULL)), {2 * max(_LOOKBACKS)}))"
@@ -53,7 +55,8 @@ def forecast_activity(log: DataFrame, start: date, days: int = 28) -> DataFrame:
         examples="count_if(period > 0)",
     )
 
-    current, columns = table.rows.where("period = 0"), ["group_id", "recent_events", "actual_events"]
+    current = table.rows.where("period = 0")
+    columns = ["group_id", "recent_events", "actual_events"]
     if table["examples"] < _LEAST_EXAMPLES:
         return current.selectExpr(*columns, "double(recent_events) AS forecast")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -41,7 +41,8 @@ def join_cases(log: DataFrame, soon: timedelta = timedelta(days=30)) -> DataFram
         )
         logs = [f"ln({tally} + {prior}) AS {key}_{tally}" for tally, prior in _TALLIES.items()]
         steps = tallied.rows.selectExpr(*steps.columns, *logs)
-    return steps.where("NOT is_leave").selectExpr(*PAIR, "time AS joined_at", "left_soon", *_FEATURES)
+    joins = steps.where("NOT is_leave")
+    return joins.selectExpr(*PAIR, "time AS joined_at", "left_soon", *_FEATURES)
 
 
 def predict_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def predict_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=1 / examples, tol=1e-3, predictionCol="risk"
     )
-    model = regression.fit(assembler.transform(training.selectExpr("*", "double(left_soon) AS label")))
+    labelled = training.selectExpr("*", "double(left_soon) AS label")
+    model = regression.fit(assembler.transform(labelled))
     return model.transform(assembler.transform(cases)).drop("features")
 
 

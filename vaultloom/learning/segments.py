@@ -17,7 +17,7 @@ _SEEDS = (1, 2, 3)
 
 
 def behaviour(log: DataFrame, dialogs: DataFrame) -> DataFrame:
-    """For each user of the log, the distinct groups seen and left, users invited and messages sent."""
+    """Per user of the log, the distinct groups seen and left, users invited and messages sent."""
     deeds = {
         "groups_seen": log.select("user_id", "group_id"),
         "groups_left": log.where("event = 'leave'").select("user_id", "group_id"),

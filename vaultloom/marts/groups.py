@@ -129,7 +129,7 @@ def join_bursts(
 
 
 def audience_overlap(log: DataFrame, least_shared: int = 10) -> DataFrame:
-    """Every two groups that share at least `least_shared` users, with their sizes and similarity."""
+    """Every two groups that share at least `least_shared` users, with sizes and similarity."""
     return sharing_at_least(audiences(log), least_shared).selectExpr(
         "set_a AS group_a",
         "set_b AS group_b",
@@ -140,7 +140,9 @@ def audience_overlap(log: DataFrame, least_shared: int = 10) -> DataFrame:
     )
 
 
-def similar_audiences(log: DataFrame, least_similarity: float = 0.5, least_users: int = 5) -> DataFrame:
+def similar_audiences(
+    log: DataFrame, least_similarity: float = 0.5, least_users: int = 5
+) -> DataFrame:
     """Groups with nearly the same users, as candidates for a same-as link."""
     pairs = similar_sets(audiences(log), least_similarity, least_users)
     return pairs.selectExpr("set_a AS group_a", "set_b AS group_b", "jaccard AS similarity")

@@ -46,7 +46,8 @@ def lateness(feed: DataFrame, log: DataFrame, interval: timedelta = LOAD_INTERVA
         F.expr(f"bigint(floor(CAST(max({delay}) AS DECIMAL(20, 6)))) AS max_delay_seconds"),
     )
     # The log counts as a batch with a null number, which sorts before all others.
-    sightings = union_all([feed.select(*event, "batch_no"), narrowed(log, feed, event).select(*event)])
+    logged = narrowed(log, feed, event).select(*event)
+    sightings = union_all([feed.select(*event, "batch_no"), logged])
     place = f"row_number() OVER (PARTITION BY {', '.join(event)} ORDER BY batch_no)"
     known = (
         sightings.groupBy(*event, "batch_no")

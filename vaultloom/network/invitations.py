@@ -14,7 +14,8 @@ from vaultloom.vault.entities import with_keys
 
 def invitations(log: DataFrame) -> DataFrame:
     """The 'add' rows that name both users, as (group_id, inviter_id, invitee_id, datetime)."""
-    return log.where("event = 'add' AND user_id IS NOT NULL AND user_id_from IS NOT NULL").selectExpr(
+    invited = log.where("event = 'add' AND user_id IS NOT NULL AND user_id_from IS NOT NULL")
+    return invited.selectExpr(
         "group_id", "user_id_from AS inviter_id", "user_id AS invitee_id", "datetime"
     )
 

@@ -79,7 +79,7 @@ def last_moves(log: DataFrame) -> DataFrame:
 
 
 def transitions(log: DataFrame) -> Timeline:
-    """The events that open or close a stay. They alternate, from a join, and `is_leave` tells which.
+    """The events that open or close a stay, in turn, told apart by `is_leave`.
 
     Of a pair's joins at one time, the one with the smallest inviter opens the stay.
     """

@@ -21,7 +21,9 @@ from vaultloom.sources.scratch import Materialized
 BUSY_DEGREE = 64
 
 
-def sharing_at_least(memberships: DataFrame, least_shared: int, busy: int = BUSY_DEGREE) -> DataFrame:
+def sharing_at_least(
+    memberships: DataFrame, least_shared: int, busy: int = BUSY_DEGREE
+) -> DataFrame:
     """The pairs of sets that share `least_shared` members or more.
 
     `memberships` has two columns, set and member, and distinct non-null rows. The result has
@@ -82,7 +84,8 @@ def _count_pairs(ties: DataFrame, may_pair: str, tile: int) -> DataFrame:
     )
 
     def side(mine: str, theirs: str) -> DataFrame:
-        own = [f"{column} AS {column}_{mine}" for column in ("set", "size", "needed", "reserve", "tile")]
+        columns = ("set", "size", "needed", "reserve", "tile")
+        own = [f"{column} AS {column}_{mine}" for column in columns]
         return tiled.selectExpr("member", *own, f"explode(sequence(0, tiles - 1)) AS tile_{theirs}")
 
     return (
@@ -103,7 +106,8 @@ def _count_pairs(ties: DataFrame, may_pair: str, tile: int) -> DataFrame:
 
 def _shared_in_reserve(pairs: DataFrame, held: DataFrame, busy_ties: DataFrame) -> DataFrame:
     """For each pair, the members that one of its sets holds back and the other has too."""
-    directed = pairs.selectExpr("set_a", "set_b", "stack(2, set_a, set_b, set_b, set_a) AS (set, other)")
+    both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (set, other)"
+    directed = pairs.selectExpr("set_a", "set_b", both_ways)
     offered = lookup(directed, held, ["set"], "inner")
     members = busy_ties.selectExpr("set AS other", "member")
     shared = lookup(offered, members, ["other", "member"], "semi")

@@ -99,18 +99,16 @@ class BloomFilter:
                 .repartition("block")
                 .selectExpr("block", f"explode(array({', '.join(_bit_positions())})) AS position")
                 .groupBy("block")
-                .agg(F.expr(f"{blocks}L AS blocks"), F.expr("bitmap_construct_agg(position) AS bits"))
+                .agg(F.expr("bitmap_construct_agg(position) AS bits"))
+                .withColumn("blocks", F.lit(blocks))
             )
             self.table.replace(bitmaps)
 
     def screen(self, rows: DataFrame, flag: str) -> DataFrame:
-        """Each distinct key of `rows`, with a flag that is false only if it is certainly unknown."""
+        """Each distinct key of `rows`, with a flag that is false only if it is unknown."""
         stored = self.table.read()
         blocks = next((count for (count,) in stored.select("blocks").take(1)), 1)
-        all_set = " AND ".join(
-            f"getbit(int(conv(hex(substr(bits, int({at} DIV 8) + 1, 1)), 16, 10)), int({at} % 8)) = 1"
-            for at in _bit_positions()
-        )
+        all_set = " AND ".join(map(_bit_is_set, _bit_positions()))
         return (
             rows.select(*self.keys)
             .distinct()
@@ -126,3 +124,8 @@ class BloomFilter:
 
 def _bit_positions() -> list[str]:
     return [f"pmod(xxhash64({probe}, _hash), {_BLOCK_BITS})" for probe in range(_PROBES)]
+
+
+def _bit_is_set(position: str) -> str:
+    byte = f"int(conv(hex(substr(bits, int({position} DIV 8) + 1, 1)), 16, 10))"
+    return f"getbit({byte}, int({position} % 8)) = 1"

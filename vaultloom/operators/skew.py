@@ -145,5 +145,5 @@ def flag_matches(
 
 
 def unsegmented(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a table segmented by `key`, to be read by file splits and not a task per segment."""
+    """A table segmented by `key`, to be read by file splits and not by a task per segment."""
     return rows.withColumn(key, F.expr(f"explode(array({key}))"))

@@ -1,4 +1,4 @@
-"""Versioned rows: the latest version, the history of changes, and the version in force at a time."""
+"""Versioned rows: the latest one, the history of changes, and the one in force at a time."""
 
 from __future__ import annotations
 

@@ -94,8 +94,9 @@ def pit_user_quarterly(
 ) -> DataFrame:
     """Store, for each user and snapshot, the profile version and the last event then in force."""
     log = read(spark, data_dir, "group_log")
+    versions = read(spark, data_dir, "user_profiles")
     pointers = {
-        "profile_line_id": Pointer(read(spark, data_dir, "user_profiles"), "exported_at", "line_id"),
+        "profile_line_id": Pointer(versions, "exported_at", "line_id"),
         "last_event_dt": Pointer(log, "datetime", "datetime"),
     }
     rows = point_in_time(log.select("user_id"), snapshots, pointers)

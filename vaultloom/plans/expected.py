@@ -8,7 +8,11 @@ from importlib.resources import files
 _FOLDER = files("vaultloom.plans") / "sql"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The query in `sql/<name>.sql`, each `{other}` in it replaced by that file as a subquery."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda match: f"({reference_sql(match[1])})", text)
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"({expected_sql(match[1])})", text)
+
+
+def has_expected_sql(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()

@@ -74,7 +74,10 @@ def vault_segmented_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout(segment_by=USERS.key, sort_by="load_dt")
     users, links = in_parallel(
         spark,
-        [partial(namespace.store, each.table, inherited[each], layout) for each in (USERS, ACTIVITY)],
+        [
+            partial(namespace.store, USERS.table, inherited[USERS], layout),
+            partial(namespace.store, ACTIVITY.table, inherited[ACTIVITY], layout),
+        ],
     )
     return groups_per_user(users.read(), links.read())
 

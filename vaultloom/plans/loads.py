@@ -104,7 +104,7 @@ def dialogs_vault_load(
 def hub_append_new_keys(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """Append the log's unknown users and groups to copies of the inherited hubs, and return them."""
+    """Append the log's new users and groups to copies of the inherited hubs, and return them."""
     events, inherited = read(spark, data_dir, "group_log"), inherited_vault(spark, data_dir)
     namespace = workspace("vault", events)
 

@@ -75,7 +75,8 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each batch's events landed, and how many were known already."""
-    return feed.lateness(read(spark, data_dir, "group_log_feed"), read(spark, data_dir, "group_log"))
+    batches = read(spark, data_dir, "group_log_feed")
+    return feed.lateness(batches, read(spark, data_dir, "group_log"))
 
 
 def vault_reconcile_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ from vaultloom.vault.store import Vault
 DELIVERIES = 3
 
 
-def stream_vault_load(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
+def stream_vault_load(
+    spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
+) -> DataFrame:
     """Extend a vault as each delivery of the log lands, and return every event with its status."""
     lines = read(spark, data_dir, "landing_lines")
     store, landing = as_object_store(lines), new_folder(spark, "landing")
@@ -43,7 +45,9 @@ def stream_vault_load(spark: SparkSession, data_dir: str, run: LoadStamp = NOMIN
     return events_by_status(vault)
 
 
-def stream_validate_feed(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_validate_feed(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Route the feed to staging or rejects, and count both per landing hour."""
     feed = read(spark, data_dir, "group_log_feed")
     validator = FeedValidator(workspace("staging", feed))
@@ -51,7 +55,9 @@ def stream_validate_feed(spark: SparkSession, data_dir: str, deliveries: int = D
     return validator.hourly_quality()
 
 
-def stream_dedupe_events(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_dedupe_events(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Emit each event that landed within a week once, with its first arrival."""
     feed = read(spark, data_dir, "group_log_feed")
     deduplicator = FeedDeduplicator(workspace("staging", feed))
@@ -59,7 +65,9 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, deliveries: int = D
     return deduplicator.events.read()
 
 
-def stream_window_counts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_window_counts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Count events by kind over one-hour windows that slide every 15 minutes."""
     feed = read(spark, data_dir, "group_log_feed")
     windows = WindowCounts(workspace("marts", feed))
@@ -67,7 +75,9 @@ def stream_window_counts(spark: SparkSession, data_dir: str, deliveries: int = D
     return windows.counts.read()
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Group each user's events into sessions that end after 30 idle minutes."""
     feed = read(spark, data_dir, "group_log_feed")
     sessions = Sessionizer(workspace("marts", feed))
@@ -109,5 +119,6 @@ def stream_messages_after_join(
         in_parallel(
             spark, [partial(events.deliver, some_events), partial(messages.deliver, some_messages)]
         )
-        await_all([matches.start(messages_after_join(events.stream(), messages.stream()), schedule)])
+        joined = messages_after_join(events.stream(), messages.stream())
+        await_all([matches.start(joined, schedule)])
     return matches.read()

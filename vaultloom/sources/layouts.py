@@ -126,7 +126,8 @@ class Layout:
             placed, cell = placed.withColumn("_segment", segment), [*partition, "_segment"]
         if self.segment_by or self.partitioning.derived:
             if is_small(rows):
-                placed = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *cell)
+                cores = rows.sparkSession.sparkContext.defaultParallelism
+                placed = placed.repartition(cores, *cell)
             else:
                 placed = placed.hint("rebalance", *cell)
         if self.segment_by:

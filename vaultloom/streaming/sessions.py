@@ -76,7 +76,11 @@ class Sessionizer:
         tallies = (
             carried.unionByName(arrived, allowMissingColumns=True)
             .groupBy(*_SLOT, "group_id")
-            .agg(*_extent(), F.expr("sum(row_count) AS row_count"), F.expr("max(landed_at) AS landed"))
+            .agg(
+                *_extent(),
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("max(landed_at) AS landed"),
+            )
         )
         with Materialized(tallies, spark, clock="string(max(landed))") as batch:
             with Materialized(self._runs(batch.rows, batch["clock"])) as runs:
@@ -90,7 +94,7 @@ class Sessionizer:
                     F.expr("sum(row_count) AS row_count"),
                     F.expr("count(DISTINCT group_id) AS group_count"),
                 )
-                # The row that landed last is in an open session, so both writes do replace the last.
+                # The row that landed last is in an open session, so neither write is empty.
                 still_open = placed.where("NOT is_closed").selectExpr("*", f"{parity} AS parity")
                 in_parallel(
                     spark,
@@ -107,6 +111,7 @@ class Sessionizer:
         """
         idle = interval_literal(self._idle)
         in_order = "PARTITION BY user_id ORDER BY slot"
+        in_session = "PARTITION BY user_id, session_start"
         continues = f"first_at - lag(last_at) OVER ({in_order}) <= {idle}"
         reach = interval_literal(self._idle + self._allowed_delay)
         closed = f"TIMESTAMP_NTZ '{clock}' - session_end > {reach}" if clock else "false"
@@ -115,7 +120,7 @@ class Sessionizer:
             .agg(*_extent())
             .selectExpr("*", f"IF({continues}, NULL, first_at) AS opening")
             .selectExpr("*", f"max(opening) OVER ({in_order}) AS session_start")
-            .selectExpr("*", "max(last_at) OVER (PARTITION BY user_id, session_start) AS session_end")
+            .selectExpr("*", f"max(last_at) OVER ({in_session}) AS session_end")
             .selectExpr(*_SLOT, "session_start", "session_end", f"{closed} AS is_closed")
         )
 

@@ -33,7 +33,7 @@ def orphans(vault: VaultContents) -> DataFrame:
             F.lit(f"fk_{to.parent.table}").alias("constraint_name"), "*"
         )
         for child in vault.model.entities
-        for to in child.references
+        for to in child.foreign_keys
     )
 
 
@@ -99,7 +99,7 @@ def reconcile(vault: VaultContents, satellite: Satellite, staged: DataFrame, per
 
 
 def as_loaded(vault: VaultContents, satellite: Satellite, cutoff: datetime, per: str) -> DataFrame:
-    """For each value of the id `per`, its events now, those known at `cutoff`, and the backdated."""
+    """Per value of the id `per`: its events now, those known at `cutoff`, and the backdated."""
     moment = time_literal(cutoff)
     known = f"known_since <= {moment}"
     return (

@@ -43,7 +43,7 @@ def all_registrations(model: VaultModel, hub: Hub, source: DataFrame) -> DataFra
 
 
 def from_sources(model: VaultModel, hub: Hub, sources: Sequence[KeySource]) -> DataFrame:
-    """One hub row per id in any source: the first source that has it, how many do, and since when."""
+    """One hub row per id in any source: the first that has it, how many do, and since when."""
     key = hub.business_key
     sightings = union_all(
         source.rows.selectExpr(

@@ -72,7 +72,7 @@ class Hub:
         return [self.key]
 
     @property
-    def references(self) -> list[Reference]:
+    def foreign_keys(self) -> list[ForeignKey]:
         return []
 
 
@@ -110,8 +110,8 @@ class Link:
         return [self.key]
 
     @property
-    def references(self) -> list[Reference]:
-        return [Reference(role.key, role.hub) for role in self.roles]
+    def foreign_keys(self) -> list[ForeignKey]:
+        return [ForeignKey(role.key, role.hub) for role in self.roles]
 
 
 @dataclass(frozen=True, eq=False)
@@ -135,12 +135,12 @@ class Satellite:
         return [self.key, *self.payload]
 
     @property
-    def references(self) -> list[Reference]:
-        return [Reference(self.key, self.parent)]
+    def foreign_keys(self) -> list[ForeignKey]:
+        return [ForeignKey(self.key, self.parent)]
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A foreign key: `column` holds the hash key of a `parent` row."""
 
     column: str
@@ -166,7 +166,7 @@ class VaultModel:
         return [*self.hubs, *self.links, *self.satellites]
 
     def needs_lookup(self, role: Role) -> bool:
-        """Whether an id in this role may be absent from its hub. Its own row registers it if not."""
+        """Whether an id in this role may lack a hub row, as its own row doesn't register it."""
         hub = role.hub
         return hub not in self.hubs or bool(hub.condition) or role.column != hub.business_key
 

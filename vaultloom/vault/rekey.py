@@ -81,7 +81,7 @@ def _store_rekeyed(old: VaultContents, entity: Entity, maps: KeyMaps, target: Va
 def _store_unmapped(old: VaultContents, entity: Entity, maps: KeyMaps, target: Vault) -> None:
     rows = stored = old[entity]
     reached = [f"{entity.business_key} IS NOT NULL"] if isinstance(entity, Hub) else []
-    for to in entity.references:
+    for to in entity.foreign_keys:
         mapped = maps[to.parent].selectExpr(f"old_key AS {to.column}")
         reached.append(f"_has_{to.column}")
         rows = flag_matches(rows, mapped, [to.column], reached[-1], probe=stored)

@@ -45,7 +45,8 @@ def _repair_table(entity: Entity, rows: DataFrame, target: Vault) -> DataFrame:
         ["fault IS NOT NULL", *nulls_last("load_dt", *tiebreak)],
         probe=rows,
     ).scan(place=row_number())
-    judged = ranked.rows.selectExpr(*columns, "copies", "fault", "fault IS NULL AND place = 1 AS kept")
+    kept = "fault IS NULL AND place = 1 AS kept"
+    judged = ranked.rows.selectExpr(*columns, "copies", "fault", kept)
 
     table = target.table(entity)
     with Materialized(judged) as verdicts:
@@ -78,9 +79,10 @@ def _with_fault(entity: Entity, rows: DataFrame, target: Vault) -> DataFrame:
     """Each distinct row with its `copies`, and the `fault` that makes it invalid, if any."""
     checked = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
     if isinstance(entity, Hub):
-        return checked.selectExpr("*", f"IF({entity.business_key} IS NULL, 'null_id', NULL) AS fault")
+        fault = f"IF({entity.business_key} IS NULL, 'null_id', NULL) AS fault"
+        return checked.selectExpr("*", fault)
     flags = []
-    for to in entity.references:
+    for to in entity.foreign_keys:
         parents = target.table(to.parent).scan().selectExpr(f"{to.parent.key} AS {to.column}")
         flags.append(f"_has_{to.column}")
         checked = flag_matches(checked, parents, [to.column], flags[-1], probe=rows)

@@ -39,7 +39,7 @@ def erase(
     kept = {hub: lookup(vault[hub], doomed[hub], [hub.key], "anti")}
     for entity in (*vault.model.links, *vault.model.satellites):
         rows, lost = vault[entity], []
-        for to in entity.references:
+        for to in entity.foreign_keys:
             if to.parent in doomed:
                 keys = doomed[to.parent].toDF(to.column)
                 lost.append(lookup(vault[entity], keys, [to.column], "semi"))
@@ -138,9 +138,10 @@ def _verify_absent(
 
 
 def _account(before: DataFrame, after: DataFrame, blanked: DataFrame | None) -> DataFrame:
-    parts = {"before": before, "after": after, "blanked": blanked}
-    rows = labelled("part", {name: part.select() for name, part in parts.items() if part is not None})
-    return rows.selectExpr(
+    parts = {"before": before.select(), "after": after.select()}
+    if blanked is not None:
+        parts["blanked"] = blanked.select()
+    return labelled("part", parts).selectExpr(
         "count_if(part = 'before') - count_if(part = 'after') AS removed_rows",
         "count_if(part = 'blanked') AS blanked_rows",
         "count_if(part = 'after') AS rows_after",
