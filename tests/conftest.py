@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import awkward_tables, write_tables
+from tests.runs import SETTINGS, Runs, selected_runs
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.session import build_session
 from vaultloom.sources.tables import Namespace
@@ -67,3 +68,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request: pytest.FixtureRequest) -> Iterator[Runs]:
+    with selected_runs(request) as started:
+        yield started

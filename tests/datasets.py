@@ -49,7 +49,7 @@ TICK = timedelta(microseconds=1)
 ODD_LINES = [
     "",
     "group_id,user_id,user_id_from,event,datetime",
-    "﻿1,2,,add,2024-01-01 00:00:00",
+    "\ufeff1,2,,add,2024-01-01 00:00:00",
     "1;2;;add;2024-01-01 00:00:00",
     "1,2,,add",
     "1,2,,add,2024-01-01 00:00:00,",

@@ -5,21 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
+from tests.support import query, tuples
 from vaultloom.plans.catalog import all_jobs
 
 JOBS = all_jobs()
 
+# The session and the data folder, as fixtures, of each pass over the jobs.
+SETTINGS = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("at_scale", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Jobs that were started on one data folder."""
+
+    data_dir: str
+    started: dict[str, Future[pa.Table]]
+
+    def result(self, job: str) -> pa.Table:
+        return self.started[job].result()
+
+    def sql(self, text: str, **tables: pa.Table) -> list[tuple]:
+        """The rows of a DuckDB query over the same data."""
+        return tuples(query(self.data_dir, text, **tables))
+
 
 @contextmanager
-def started_jobs(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
-) -> Iterator[dict[str, Future[pa.Table]]]:
+def selected_runs(request: pytest.FixtureRequest) -> Iterator[Runs]:
     """Start every `job` for which a test of the requesting module was selected."""
+    spark, data_dir = map(request.getfixturevalue, SETTINGS[request.param])
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["job"] for item in tests)
 
@@ -28,6 +50,6 @@ def started_jobs(
 
     pool = ThreadPoolExecutor(5)
     try:
-        yield {name: pool.submit(run, name) for name in names}
+        yield Runs(data_dir, {name: pool.submit(run, name) for name in names})
     finally:
         pool.shutdown(cancel_futures=True)

@@ -35,12 +35,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def tuples(rows: DataFrame | pa.Table, columns: Sequence[str] = ()) -> list[tuple]:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[tuple], columns: Sequence[str] = ()) -> Counter:
-    """The rows as a multiset of tuples, with floats rounded."""
-    if isinstance(rows, DataFrame):
-        rows = rows.toArrow()
-    if isinstance(rows, pa.Table):
-        rows = zip(*(rows[name].to_pylist() for name in columns or rows.column_names))
+    """The rows as a multiset of tuples, with floats cut to nine decimals."""
+    if isinstance(rows, DataFrame | pa.Table):
+        rows = tuples(rows, columns)
     return Counter(
         tuple(round(value, 9) if isinstance(value, float) else value for value in row)
         for row in rows
@@ -65,5 +68,4 @@ def plan_of(rows: DataFrame) -> str:
 
 def files_of(table: Table) -> list[Path]:
     """A table's data files, whether or not the catalog knows of them."""
-    folder = Path(table.namespace.location.removeprefix("file:"), table.name)
-    return sorted(folder.rglob("*.parquet"))
+    return sorted(Path(table.location.removeprefix("file:")).rglob("*.parquet"))

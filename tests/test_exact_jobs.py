@@ -4,19 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.runs import JOBS, started_jobs
+from tests.runs import JOBS
 from tests.support import bag, query
 from vaultloom.plans.expected import expected_sql, has_expected_sql
 
-EXACT_JOBS = [name for name in JOBS if has_expected_sql(name)]
-
-# The session and the data folder of each pass over the jobs.
-SETTINGS = {
-    "sample": ("spark", "sample_dir"),
-    "awkward": ("at_scale", "awkward_dir"),
-    "empty": ("spark", "empty_dir"),
-}
-
 # SQL cannot state the value of a hash key, but each must be one-to-one with these columns.
 HASH_KEYS = {
     "hk_user_id": ["user_id"],
@@ -27,17 +18,9 @@ HASH_KEYS = {
 }
 
 
-@pytest.fixture(scope="module", params=SETTINGS)
-def runs(request):
-    session, data_dir = map(request.getfixturevalue, SETTINGS[request.param])
-    with started_jobs(request, session, data_dir) as started:
-        yield data_dir, started
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
+@pytest.mark.parametrize("job", [name for name in JOBS if has_expected_sql(name)])
 def test_job_equals_its_sql(runs, job):
-    data_dir, started = runs
-    result, expected = started[job].result(), query(data_dir, expected_sql(job))
+    result, expected = runs.result(job), query(runs.data_dir, expected_sql(job))
 
     assert bag(result, expected.column_names) == bag(expected)
     for key in set(result.column_names) - set(expected.column_names):

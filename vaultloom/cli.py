@@ -72,9 +72,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     await_all(feed.start(lines, Schedule(options.checkpoint, interval)))
 
 
-def _regroup(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold the vault's aged day partitions into months and years."""
-    _vault(spark, options).regroup(options.as_of)
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold aged partitions into months and years, and merge small files."""
+    _vault(spark, options).maintain(options.as_of)
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,8 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--minutes", type=float, default=15, help="time between micro-batches")
     stream.add_argument("--max-bytes", type=int, help="most input in one micro-batch")
     stream.add_argument("--once", action="store_true", help="catch up, then stop")
-    regroup = add("regroup", _regroup, vault)
-    regroup.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    maintain = add("maintain", _maintain, vault)
+    maintain.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     add("verify", _verify, vault)
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

@@ -6,6 +6,7 @@ joining one another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,11 +47,16 @@ def row_fingerprint(*columns: str) -> Column:
 
 @dataclass(frozen=True)
 class KeyScheme:
-    """How a vault derives its hash keys, and their column type."""
+    """How a vault derives its hash keys, their column type, and how many bits they have."""
 
     sql_type: str
     derive: Callable[..., Column]
+    bits: int
 
+    def collision_risk(self, keys: int) -> float:
+        """The chance that two of so many composite keys are the same."""
+        return -math.expm1(-keys * (keys - 1) / 2 ** (self.bits + 1))
 
-COMPACT = KeyScheme("bigint", compact_key)
-PORTABLE = KeyScheme("string", portable_key)
+
+COMPACT = KeyScheme("bigint", compact_key, bits=64)
+PORTABLE = KeyScheme("string", portable_key, bits=128)

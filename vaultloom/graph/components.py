@@ -15,9 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes. Nodes that have only self-loops are left out.
 
-    In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first
-    (randomised contraction: Boegeholz, Brand and Todor, 2020). The graph shrinks by a constant
-    factor per pass whatever its diameter, and a node's neighbours are only ever aggregated.
+    In each pass every node takes the name of the neighbour, or itself, that a fresh hash ranks
+    first (randomised contraction: Boegeholz, Brand and Todor, 2020). The graph shrinks by a
+    constant factor whatever its diameter, and a node's neighbours are only ever aggregated. In
+    every second pass a node may not pick itself, which folds a star of any size at once.
     """
     graph = _simplified(edges.toDF("a", "b"))
     merges = []
@@ -25,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = graph.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         rank = f"xxhash64({len(merges)}, {{}})"
         first = f"min_by(neighbour, {rank.format('neighbour')})"
-        target = f"IF({rank.format(first)} < {rank.format('node')}, {first}, node) AS target"
-        merges.append(Materialized(arcs.groupBy("node").agg(F.expr(target))).rows)
+        first_or_self = f"IF({rank.format(first)} < {rank.format('node')}, {first}, node)"
+        target = F.expr(first_or_self if len(merges) % 2 else first).alias("target")
+        merges.append(Materialized(arcs.groupBy("node").agg(target)).rows)
         with graph:
             graph = _simplified(relabel(graph.rows, merges[-1]))
     return (compose(merges) if merges else graph.rows).toDF("node", "component")

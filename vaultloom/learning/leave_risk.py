@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.times import interval_literal
 from vaultloom.network.membership import PAIR, first_visits
 from vaultloom.operators.timeline import Timeline, running_sum
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, materialize_if_large
 
 # What is tallied for each group and user, and the pseudo-count that steadies a short record.
 _TALLIES = {"joins": 4, "quick_leaves": 1, "leaves": 2}
@@ -41,6 +41,8 @@ def join_cases(log: DataFrame, soon: timedelta = timedelta(days=30)) -> DataFram
         )
         logs = [f"ln({tally} + {prior}) AS {key}_{tally}" for tally, prior in _TALLIES.items()]
         steps = tallied.rows.selectExpr(*steps.columns, *logs)
+        if key != PAIR[-1]:
+            steps = materialize_if_large(steps)
     joins = steps.where("NOT is_leave")
     return joins.selectExpr(*PAIR, "time AS joined_at", "left_soon", *_FEATURES)
 

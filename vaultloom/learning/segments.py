@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,9 @@ from vaultloom.sources.scratch import Materialized
 
 _SEEDS = (1, 2, 3)
 
+# No point carries more than one part in so many of the total weight.
+_WEIGHT_SHARES = 20_000
+
 
 def behaviour(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     """Per user of the log, the distinct groups seen and left, users invited and messages sent."""
@@ -42,23 +45,38 @@ def segment(counts: DataFrame, key: str, segments: int = 5) -> DataFrame:
     measures = [column for column in counts.columns if column != key]
     moments = {f"mean_{column}": f"avg(log1p({column}))" for column in measures}
     moments.update({f"spread_{column}": f"stddev_pop(log1p({column}))" for column in measures})
-    stored = Materialized(counts, **moments)
-    scaled = {
-        f"z_{column}": F.expr(
-            f"(log1p({column}) - {stored[f'mean_{column}']}D) / {stored[f'spread_{column}']}D"
-        )
+    stored = Materialized(counts, size="count(*)", **moments)
+    standardized = [
+        (F.log1p(column) - stored[f"mean_{column}"]) / stored[f"spread_{column}"]
         for column in measures
         if (stored[f"spread_{column}"] or 0) > 1e-12
-    }
-    if not scaled:
+    ]
+    if not standardized:
         return stored.rows.withColumn("segment", F.lit(0))
 
-    assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-    points = assembler.transform(stored.rows.withColumns(scaled))
+    features = array_to_vector(F.array(*standardized)).alias("features")
+    weighted = _weighted_points(stored.rows.select(*measures), stored["size"])
     attempts = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-        for seed in _SEEDS
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="weight") for seed in _SEEDS
     ]
-    models = in_parallel(counts.sparkSession, [partial(each.fit, points) for each in attempts])
+    with Materialized(weighted.select(features, "weight")) as points:
+        fits = [partial(attempt.fit, points.rows) for attempt in attempts]
+        models = in_parallel(counts.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*counts.columns, "segment")
+    assigned = best.transform(stored.rows.select("*", features))
+    return assigned.selectExpr(*counts.columns, "prediction AS segment")
+
+
+def _weighted_points(vectors: DataFrame, size: int) -> DataFrame:
+    """Far fewer points with the same k-means cost, as most rows share their counts with many.
+
+    Spark picks the first centres without regard to weight, so a common vector is given as several
+    points of about equal weight and not as one.
+    """
+    return (
+        vectors.groupBy(*vectors.columns)
+        .count()
+        .selectExpr("*", f"ceil(count / {size} * {_WEIGHT_SHARES}) AS parts")
+        .selectExpr("*", "count / parts AS weight")
+        .selectExpr("*", "explode(sequence(1, parts)) AS part")
+    )

@@ -41,6 +41,13 @@ def user_history(versions: DataFrame) -> DataFrame:
     return change_history(keyed, ["user_id"], *VERSION_ORDER, attributes)
 
 
+def group_history(versions: DataFrame) -> DataFrame:
+    """The versions that changed something about a group, each with its validity range."""
+    keyed = versions.where("group_id IS NOT NULL")
+    attributes = ["admin_id", "group_name", "is_private"]
+    return change_history(keyed, ["group_id"], *VERSION_ORDER, attributes)
+
+
 def admin_terms(versions: DataFrame, log: DataFrame) -> DataFrame:
     """Each unbroken term of an admin in a group, and whether the log has any event of the pair."""
     keyed = versions.where("group_id IS NOT NULL")

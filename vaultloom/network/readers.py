@@ -19,8 +19,7 @@ from vaultloom.network.schema import (
 from vaultloom.operators.constraints import labelled
 from vaultloom.operators.skew import HotKeys, lookup, unsegmented
 from vaultloom.operators.timeline import Timeline, nulls_last, previous, row_number
-from vaultloom.sources.files import is_small
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import materialize_if_large
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import with_keys
 from vaultloom.vault.model import LOAD_COLUMNS
@@ -68,10 +67,7 @@ def history_sizes(vault: VaultContents) -> DataFrame:
 
 def event_history(vault: VaultContents) -> DataFrame:
     """Each user's distinct events in each group, numbered in order, each with the one before."""
-    events = vault.decode(HISTORY).select(*EVENT)
-    if not is_small(events):
-        # The search for hot pairs would otherwise repeat the three joins.
-        events = Materialized(events).rows
+    events = materialize_if_large(vault.decode(HISTORY).select(*EVENT))
     order = nulls_last("event_dt", "event", "user_id_from")
     numbered = Timeline.of(events, PAIR, order, distinct=True).scan(
         seq=row_number(), previous_event=previous("event"), previous_event_dt=previous("event_dt")

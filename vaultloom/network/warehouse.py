@@ -51,7 +51,6 @@ class Warehouse:
             log.warning("%s has not landed in %s; nothing is reloaded", GROUP_LOG_OBJECT, landing)
             return {**self.staging.row_counts(), **self.vault.row_counts()}
         lines = read_objects(self.spark, landing, [GROUP_LOG_OBJECT], delivery)
-        counts = self.staging.replace(lines)
-        if strict:
-            self.vault.require_resolvable(self.staging.read())
-        return {**counts, **self.vault.refresh(self.staging.read(), stamp)}
+        staged = self.staging.replace(lines)
+        refreshed = self.vault.refresh(self.staging.read(), stamp, strict)
+        return {**staged, **refreshed.row_counts}

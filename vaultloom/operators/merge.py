@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.sources.files import is_small
+from vaultloom.sources.sizes import fits_broadcast, is_small
 from vaultloom.sources.tables import Partition, Table
 
 
@@ -29,7 +29,7 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
     A small batch picks its matches out of a large table, which is then scanned but never shuffled.
     """
-    if is_small(batch) and not is_small(stored):
+    if not is_small(stored) and fits_broadcast(batch):
         return match_rows(stored, batch, keys, "left_semi")
     return stored
 

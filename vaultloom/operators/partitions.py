@@ -1,4 +1,4 @@
-"""Reading and regrouping tables whose partitions coarsen with age."""
+"""Upkeep of partitioned tables: pruned reads, coarsening with age, and merging small files."""
 
 from __future__ import annotations
 
@@ -18,6 +18,13 @@ TimeRange = tuple[datetime, datetime]
 
 _TIERS = ("day", "month", "year")
 
+# The columns of Spark's `binaryFile` source, and the id that all files of one write are named by.
+_FILE_LISTING = (
+    "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL,"
+    " content binary"
+)
+_WRITE_ID = r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$"
+
 
 def aged(table: Table, as_of: date) -> Table:
     """The same age-tiered table, placing new rows as seen on another date."""
@@ -67,6 +74,36 @@ def regroup(table: Table, as_of: date) -> Table:
     return table
 
 
+def fragmentation(table: Table) -> DataFrame:
+    """Each partition with its `files`, and the number of `loads` that wrote them.
+
+    This is made from the listing of the table's folder, and opens no file.
+    """
+    partition = table.scan().select(*table.layout.partitioning.columns).schema
+    listing = (
+        table.spark.read.format("binaryFile")
+        .schema(f"{_FILE_LISTING}, {partition.toDDL()}")
+        .load(table.location)
+    )
+    return listing.groupBy(*partition.names).agg(
+        F.count("*").alias("files"),
+        F.count_distinct(F.regexp_extract("path", _WRITE_ID, 1)).alias("loads"),
+    )
+
+
+def compact(table: Table, least_loads: int = 4) -> list[Partition]:
+    """Rewrite the partitions that at least so many loads have added files to, and name them.
+
+    Every append adds a file per partition and segment, so frequent loads slow all reads down.
+    """
+    values = [F.col(column).cast("string") for column in table.layout.partitioning.columns]
+    due = fragmentation(table).where(f"loads >= {least_loads}").select(*values)
+    partitions = [tuple(partition) for partition in due.collect()]
+    if partitions:
+        table.repack(partitions)
+    return partitions
+
+
 def _due_moves(table: Table) -> dict[Partition, Partition]:
     """The coarser partition for each one that is due, from the catalog's list of partitions."""
     dated = [partition for partition in table.partitions() if partition[0] is not None]

@@ -6,49 +6,45 @@ not apply when one side is an aggregate or a bucketed table, as nearly every loo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vaultloom.session import shuffle_partitions
-from vaultloom.sources.files import is_small
+from vaultloom.sources.sizes import fits_broadcast, is_small
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS = "spark.vaultloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 
-SAMPLES_PER_PIECE = 32
-SALT = "_salt"
+# How many of that many rows the search for hot keys looks at.
+_SAMPLES_PER_KEY = 32
 
 
-def sample_for_pieces(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, float]:
-    """A sample that holds about `SAMPLES_PER_PIECE` of every `piece_rows` rows, and its rate."""
-    rate = min(1.0, SAMPLES_PER_PIECE / piece_rows)
-    return rows.sample(fraction=rate, seed=1), rate
-
-
-def attach_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of a table with one row per hot key. Null keys match each other."""
+def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table of a few rows per shuffle partition at most. Null keys match each other."""
     theirs = {key: f"_hot_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
     table = F.broadcast(table.withColumnsRenamed(theirs))
-    return rows.join(table, F.expr(same), "left").drop(*theirs.values())
+    return rows.join(table, F.expr(same), how).drop(*theirs.values())
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than half a shuffle partition's share of rows.
 
-    `table` has each such key and the number of `_pieces`, of about `piece_rows` rows, to cut it in.
+    `table` has each such key and the number of `_pieces` to cut it in, and `pieces` is their sum.
     It has at most twice as many rows as there are shuffle partitions, whatever the data's size.
     It is a sampled estimate that decides where rows are processed, and never what the result is.
     """
 
     keys: tuple[str, ...]
     table: DataFrame | None = None
-    piece_rows: int = 0
+    pieces: int = 0
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -56,15 +52,18 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find hot keys with one sampled scan of the key columns. Small inputs are not scanned."""
+        none = cls(tuple(keys))
         if is_small(rows):
-            return cls(tuple(keys))
+            return none
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         most_keys = 2 * shuffle_partitions(spark)
-        sample, rate = sample_for_pieces(rows.select(*keys), least_rows)
-        sampled = Observation()
+        rate = min(1.0, _SAMPLES_PER_KEY / least_rows)
+        sample = Observation()
         largest = (
-            sample.observe(sampled, F.expr("count(*) AS size"))
+            rows.select(*keys)
+            .sample(fraction=rate, seed=1)
+            .observe(sample, F.expr("count(*) AS size"))
             .groupBy(*keys)
             .agg(F.expr(f"count(*) / {rate}D AS _rows"))
             .where(f"_rows > {least_rows}")
@@ -72,46 +71,49 @@ class HotKeys:
             .limit(most_keys)
             .toArrow()
         )
-        if largest.num_rows == 0:
-            return cls(tuple(keys))
-        piece_rows = max(least_rows, int(sampled.get["size"] / rate / most_keys))
-        if largest["_rows"][0].as_py() <= piece_rows:
-            return cls(tuple(keys))
-        table = spark.createDataFrame(largest).where(f"_rows > {piece_rows}")
-        pieces = f"int(ceil(_rows / {piece_rows})) AS _pieces"
-        return cls(tuple(keys), table.selectExpr(*keys, pieces), piece_rows)
-
-    @property
-    def salted_keys(self) -> list[str]:
-        """The columns on which `spread` rows meet `replicate`d ones."""
-        return [*self.keys, SALT] if self else list(self.keys)
-
-    def spread(self, facts: DataFrame) -> DataFrame:
+        if not largest.num_rows:
+            return none
+        piece_rows = max(least_rows, sample.get["size"] / rate / most_keys)
+        sizes = [size for size in largest["_rows"].to_pylist() if size > piece_rows]
+        if not sizes:
+            return none
+        pieces = [math.ceil(size / piece_rows) for size in sizes]
+        table = largest.select(list(keys)).slice(0, len(pieces))
+        table = table.append_column("_pieces", pa.array(pieces, pa.int32()))
+        return cls(tuple(keys), spark.createDataFrame(table), sum(pieces))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        if not self:
+            return rows, rows.where("false")
+        return (
+            join_bounded(rows, self.table, self.keys, "anti"),
+            join_bounded(rows, self.table, self.keys, "semi"),
+        )
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti join in which hot keys of `facts` span several tasks."""
+        if not self:
+            return facts.join(dimension, list(self.keys), how)
+        salted = self._spread(facts).join(self._replicate(dimension), [*self.keys, "_salt"], how)
+        return salted.drop("_salt")
+
+    def _spread(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one of that key's salts.
 
         The salt hashes the row and its input partition: exact copies are spread too, and a task
         that is run again after an executor is lost sends every row to the same place.
         """
-        if not self:
-            return facts
         content = ", ".join(f"`{column}`" for column in facts.columns)
         salt = f"int(pmod(xxhash64({content}, spark_partition_id()), _pieces))"
-        marked = attach_bounded(facts, self.table, self.keys)
-        return marked.withColumn(SALT, F.expr(f"IF(_pieces IS NULL, 0, {salt})")).drop("_pieces")
+        marked = join_bounded(facts, self.table, self.keys, "left")
+        return marked.withColumn("_salt", F.expr(f"IF(_pieces IS NULL, 0, {salt})")).drop("_pieces")
 
-    def replicate(self, dimension: DataFrame) -> DataFrame:
+    def _replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for every salt of that key."""
-        if not self:
-            return dimension
         salts = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        marked = attach_bounded(dimension, self.table, self.keys)
-        return marked.withColumn(SALT, salts).drop("_pieces")
-
-    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join in which hot keys of `facts` span several tasks."""
-        if not self:
-            return facts.join(dimension, list(self.keys), how)
-        return self.spread(facts).join(self.replicate(dimension), self.salted_keys, how).drop(SALT)
+        marked = join_bounded(dimension, self.table, self.keys, "left")
+        return marked.withColumn("_salt", salts).drop("_pieces")
 
 
 def lookup(
@@ -123,12 +125,13 @@ def lookup(
 ) -> DataFrame:
     """`facts.join(dimension, keys, how)` for facts in which one key may dominate.
 
-    A small dimension is left for Spark to broadcast. Otherwise hot keys are salted. They are
-    sought in `probe`: pass the raw rows there when `facts` is costly to compute twice.
+    Unless Spark is going to broadcast the dimension, hot keys are salted. They are sought in
+    `probe`: pass the raw rows there when `facts` is costly to compute twice.
     """
-    if is_small(dimension):
+    probe = facts if probe is None else probe
+    if is_small(probe) or fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
-    return HotKeys.of(facts if probe is None else probe, keys).join(facts, dimension, how)
+    return HotKeys.of(probe, keys).join(facts, dimension, how)
 
 
 def flag_matches(

@@ -1,19 +1,18 @@
 """Window functions over each key's ordered rows that don't need a key to fit in one task.
 
-A hot key is cut into consecutive blocks at sampled positions. The window runs in each block, and
-one summary row per block carries what the neighbouring blocks need. Without hot keys this is a
-plain window.
+The rows of a hot key are range-partitioned into consecutive blocks. The window runs in each block,
+and one summary row per block carries what the other blocks need. All other keys get a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.skew import HotKeys, attach_bounded, sample_for_pieces
+from vaultloom.operators.skew import HotKeys, join_bounded
 from vaultloom.sources.scratch import Materialized
 
 _BLOCK = "_block"
@@ -35,6 +34,10 @@ class Step:
     carry: str
     merge: str
 
+    def result(self, window: str, carry: str) -> str:
+        within = self.within.format(value=self.value, window=window)
+        return self.merge.format(within=within, carry=carry)
+
 
 def previous(value: str) -> Step:
     """The value on the key's preceding row, null on its first."""
@@ -93,13 +96,13 @@ def nulls_last(*columns: str) -> list[str]:
 class Timeline:
     """Rows grouped by `keys` and sorted by the SQL expressions `order`, ascending, nulls first.
 
-    Successive scans and filters share one shuffle.
+    For ordinary keys, successive scans and filters share one shuffle.
     """
 
-    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool = False
+    _ordinary: DataFrame
+    _blocks: DataFrame | None
 
     @classmethod
     def of(
@@ -114,41 +117,51 @@ class Timeline:
 
         Hot keys are sought in `probe`: pass the raw rows there when `rows` is costly to compute.
         """
-        hot = HotKeys.of(rows if probe is None else probe, keys)
-        if not hot:
-            rows = rows.repartition(*keys).distinct() if distinct else rows
-            return cls(rows, tuple(keys), tuple(order))
-        rows = Materialized(rows.distinct() if distinct else rows).rows
-        return cls(_cut_into_blocks(rows, hot, _position(order)), tuple(keys), tuple(order), True)
+        hot, blocks = HotKeys.of(rows if probe is None else probe, keys), None
+        if hot:
+            rows, crowded = hot.split(rows)
+            crowded = crowded.distinct() if distinct else crowded
+            # The hash lets a cut fall between rows that tie in the order.
+            ranges = [*keys, *map(F.expr, order), F.xxhash64(*crowded.columns)]
+            blocks = crowded.repartitionByRange(hot.pieces, *ranges)
+            blocks = blocks.withColumn(_BLOCK, F.spark_partition_id())
+        ordinary = rows.repartition(*keys).distinct() if distinct else rows
+        return cls(tuple(keys), tuple(order), ordinary, blocks)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK) if self.is_split else self._rows
+        if self._blocks is None:
+            return self._ordinary
+        return self._ordinary.unionByName(self._blocks.drop(_BLOCK))
 
     def where(self, condition: str) -> Timeline:
-        return replace(self, _rows=self._rows.where(condition))
+        blocks = None if self._blocks is None else self._blocks.where(condition)
+        return replace(self, _ordinary=self._ordinary.where(condition), _blocks=blocks)
 
     def scan(self, **steps: Step) -> Timeline:
         """Add one column per step."""
-        scope = [*self.keys, _BLOCK] if self.is_split else self.keys
-        window = f"PARTITION BY {', '.join(scope)} ORDER BY {', '.join(self.order)}"
-        results = [
-            step.merge.format(
-                within=step.within.format(value=step.value, window=window),
-                carry=f"_carry_{name}" if self.is_split else "NULL",
-            )
-            + f" AS {name}"
+        window = self._window(self.keys)
+        columns = [f"{step.result(window, 'NULL')} AS {name}" for name, step in steps.items()]
+        blocks = None if self._blocks is None else self._scan_blocks(steps)
+        return replace(self, _ordinary=self._ordinary.selectExpr("*", *columns), _blocks=blocks)
+
+    def _window(self, scope: Sequence[str]) -> str:
+        return f"PARTITION BY {', '.join(scope)} ORDER BY {', '.join(self.order)}"
+
+    def _scan_blocks(self, steps: Mapping[str, Step]) -> DataFrame:
+        # Cuts come from a sample. Once written, they are the same for summaries and windows.
+        blocks = Materialized(self._blocks).rows
+        scope = [*self.keys, _BLOCK]
+        columns = [
+            f"{step.result(self._window(scope), f'_carry_{name}')} AS {name}"
             for name, step in steps.items()
         ]
-        rows = self._rows
-        if self.is_split:
-            rows = attach_bounded(rows, self._carries(steps), scope)
-        scanned = rows.selectExpr("*", *results).drop(*(f"_carry_{name}" for name in steps))
-        return replace(self, _rows=scanned)
-
-    def _carries(self, steps: dict[str, Step]) -> DataFrame:
-        """One row per block of a hot key, so a few per shuffle partition at most."""
-        position = _position(self.order)
+        carried = join_bounded(blocks, self._carries(blocks, steps), scope, "left")
+        return carried.selectExpr(*blocks.columns, *columns)
+
+    def _carries(self, blocks: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+        """One row per block, with what each step needs to know of the key's other blocks."""
+        position = f"struct({', '.join(self.order)})"
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {_BLOCK}"
         summaries = [
             F.expr(step.summary.format(value=step.value, position=position) + f" AS _sum_{name}")
@@ -158,40 +171,5 @@ class Timeline:
             step.carry.format(summary=f"_sum_{name}", window=window) + f" AS _carry_{name}"
             for name, step in steps.items()
         ]
-        return (
-            self._rows.where(f"{_BLOCK} IS NOT NULL")
-            .groupBy(*self.keys, _BLOCK)
-            .agg(*summaries)
-            .selectExpr(*self.keys, _BLOCK, *carries)
-        )
-
-
-def _position(order: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{term} AS o{i}' for i, term in enumerate(order))})"
-
-
-def _cut_into_blocks(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
-    """Number the blocks of each hot key from 0. Rows of other keys get no block."""
-    keys = hot.keys
-    sample, rate = sample_for_pieces(rows, hot.piece_rows)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {position})"
-    cuts = (
-        attach_bounded(sample, hot.table, keys)
-        .where("_pieces IS NOT NULL")
-        .selectExpr(*keys, f"{position} AS _position", f"{rank} AS _rank")
-        .where(f"_rank % {round(rate * hot.piece_rows)} = 0")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
-    )
-    # The cuts come from a sample, so they are fixed before anything depends on them.
-    cuts = Materialized(cuts, longest="coalesce(max(size(_cuts)), 0)")
-
-    rows = attach_bounded(rows, cuts.rows, keys).selectExpr(
-        "*", f"{position} AS _position", f"IF(_cuts IS NULL, NULL, 0) AS {_BLOCK}"
-    )
-    # A binary search for the number of cuts at or before the row, unrolled into projections.
-    for bit in reversed(range(cuts["longest"].bit_length())):
-        further = f"{_BLOCK} + {1 << bit}"
-        step = f"IF(get(_cuts, {further} - 1) <= _position, {further}, {_BLOCK})"
-        rows = rows.withColumn(_BLOCK, F.expr(step))
-    return rows.drop("_cuts", "_position")
+        scope = [*self.keys, _BLOCK]
+        return blocks.groupBy(*scope).agg(*summaries).selectExpr(*scope, *carries)

@@ -50,8 +50,8 @@ def as_of_join(
 ) -> DataFrame:
     """Give each fact, as the struct `name`, its key's latest version at or before its time.
 
-    Keys and times are not null, and a key has one version per time. Both sides are merged into
-    one timeline, so the work is a sort and never facts times versions.
+    Versions have keys and times, and a key has one per time. An undated fact gets none. Both sides
+    are merged into one timeline, so the work is a sort and never facts times versions.
     """
     payload = ", ".join(column for column in versions.columns if column not in keys)
     merged = facts.selectExpr("*", f"{fact_time} AS _time", "true AS _is_fact").unionByName(

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.network.inputs import read
 from vaultloom.network.readers import events_with_registration
-from vaultloom.network.schema import GROUP_LOG, GROUP_LOG_OBJECT, SOURCE_OBJECTS
+from vaultloom.network.schema import (
+    ACTIVITY_VAULT,
+    GROUP_LOG,
+    GROUP_LOG_OBJECT,
+    SOURCE_OBJECTS,
+    USERS,
+)
 from vaultloom.network.warehouse import Warehouse
 from vaultloom.plans.common import NOMINAL_RUN, as_object_store, run_report, workspace
+from vaultloom.sources.delimited import accepted
 from vaultloom.sources.object_store import (
     deliveries_of,
     fetch_objects,
@@ -18,6 +25,7 @@ from vaultloom.sources.object_store import (
 from vaultloom.sources.scratch import new_folder
 from vaultloom.vault.model import LoadStamp
 from vaultloom.vault.staging import Staging
+from vaultloom.vault.tracking import status_changes
 
 _RELOAD_COUNTS = {
     "staged_rows": "group_log",
@@ -79,6 +87,14 @@ def scheduled_full_reload(
     return run_report(spark, runs, schema)
 
 
+def sat_user_status_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivery in which each user came into the log, and each in which they were gone."""
+    lines = _log_lines(spark, data_dir)
+    events = accepted(GROUP_LOG.parse(lines))
+    changes = status_changes(ACTIVITY_VAULT, USERS, events, lines.select("delivery"))
+    return workspace("vault", lines).store("s_user_status", changes).read()
+
+
 def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "landing_lines").where(f"object_key = '{GROUP_LOG_OBJECT}'")
 

@@ -9,15 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.network.feed import merge_late_events
+from vaultloom.network.feed import batch_numbers, merge_late_events
 from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.readers import groups_per_user
-from vaultloom.network.schema import ACTIVITY, HISTORY, USERS
+from vaultloom.network.schema import ACTIVITY, GROUP_LOG, HISTORY, USERS
 from vaultloom.operators.constraints import labelled
-from vaultloom.operators.partitions import TimeRange, read_ranges, regroup
+from vaultloom.operators.merge import union_all
+from vaultloom.operators.partitions import TimeRange, compact, fragmentation, read_ranges, regroup
 from vaultloom.plans.common import workspace
 from vaultloom.session import in_parallel
+from vaultloom.sources.delimited import accepted
 from vaultloom.sources.layouts import ByAge, ByDay, Layout
+from vaultloom.sources.scratch import Materialized
 from vaultloom.vault.model import Entity, standard_layout
 
 FIRST_STORED_ON = date(2024, 6, 1)
@@ -101,3 +104,30 @@ def log_late_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout(ByDay("datetime"))
     table = workspace("events", events).store("group_log", events.distinct(), layout)
     return merge_late_events(table, read(spark, data_dir, "group_log_feed"))
+
+
+def log_compact_partitions(
+    spark: SparkSession, data_dir: str, as_of: date = REGROUPED_ON, least_loads: int = 4
+) -> DataFrame:
+    """Append the feed to the age-tiered log batch by batch, then merge the files that piled up.
+
+    Returns each partition's rows, and how many loads its files were from before and after.
+    """
+    events, feed = read(spark, data_dir, "group_log"), read(spark, data_dir, "group_log_feed")
+    layout = Layout(ByAge("datetime", as_of), sort_by="datetime")
+    table = workspace("events", events).store("group_log", events, layout)
+    for number in batch_numbers(feed):
+        table.append(accepted(GROUP_LOG.validate(feed.where(f"batch_no = {number}"))))
+
+    before = Materialized(fragmentation(table).withColumnRenamed("loads", "loads_before")).rows
+    compact(table, least_loads)
+    rows = table.scan().selectExpr("tier", "part_date", "true AS is_row")
+    return (
+        union_all([rows, before, fragmentation(table)])
+        .groupBy("tier", "part_date")
+        .agg(
+            F.expr("count(is_row) AS row_count"),
+            F.expr("max(loads_before) AS loads_before"),
+            F.expr("max(loads) AS loads_after"),
+        )
+    )

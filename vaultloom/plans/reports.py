@@ -1,4 +1,4 @@
-"""The marts."""
+"""Reporting tables about groups, users and memberships."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.marts import groups, members, users
-from vaultloom.network.inputs import read
+from vaultloom.marts.star import Dimension, Star
+from vaultloom.network.inputs import inherited_vault, read
+from vaultloom.network.profiles import group_history, user_history
+from vaultloom.network.readers import EVENT
+from vaultloom.network.schema import HISTORY
 from vaultloom.plans.common import workspace
 
 
@@ -77,3 +81,16 @@ def mart_membership_survival(
 def mart_join_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raids: groups that ten or more users entered within ten minutes."""
     return groups.join_bursts(read(spark, data_dir, "group_log"))
+
+
+def mart_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the vault as a star schema, and show each event with the attributes of its time."""
+    vault = inherited_vault(spark, data_dir)
+    events = vault.facts(HISTORY).select(*EVENT)
+    dimensions = [
+        Dimension("user", "user_id", user_history(read(spark, data_dir, "user_profiles"))),
+        Dimension("group", "group_id", group_history(read(spark, data_dir, "group_profiles"))),
+    ]
+    namespace = workspace("marts", vault[HISTORY])
+    star = Star.publish(namespace, "events", events, "event_dt", dimensions)
+    return star.flattened(["country", "age", "admin_id", "is_private"])

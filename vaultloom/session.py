@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -23,6 +24,9 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # Streaming state goes to disk, so that it may be larger than the executors' memory.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -1,15 +1,12 @@
-"""Folder listings and size estimates. Nothing here reads row data."""
+"""Listing folders on any file system that the cluster can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Spark reports the largest 64-bit number for a source that it cannot size.
-_UNKNOWN_SIZE = 2**63 - 1
+from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path objects of any URI that the cluster can reach."""
+    """The Hadoop file system and path objects of a URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -27,19 +24,3 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
-
-
-def input_bytes(rows: DataFrame) -> int | None:
-    """The size of the sources that a DataFrame reads, or None if Spark doesn't know it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return total if total < _UNKNOWN_SIZE else None
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether a DataFrame, or all that it reads, is of a size that the session would broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = input_bytes(rows)
-    if size is not None and size <= limit:
-        return True
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit

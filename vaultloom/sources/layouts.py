@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.times import calendar_tier, tier_start
 from vaultloom.session import shuffle_partitions
-from vaultloom.sources.files import input_bytes, is_small
+from vaultloom.sources.sizes import input_bytes, is_small
 
-_SMALLEST_SEGMENT_BYTES = 2 << 20
+_SMALLEST_SEGMENT_BYTES = 16 << 20
 _SEGMENT_BYTES = 256 << 20
 _MAX_SEGMENTS = 16_384
 
@@ -114,13 +114,13 @@ class Layout:
         return " ".join(clauses)
 
     def arrange(self, rows: DataFrame, segments: int) -> DataFrame:
-        """Bring together the rows of each file.
+        """Bring together the rows of each file. They must have their partition columns.
 
         A rebalance lets Spark split an oversized day or segment over several tasks. It would also
         leave all the files of a small write to one task, so those are dealt out to the cores.
         """
         partition = self.partitioning.columns
-        placed, cell = self.partitioning.assign(rows, segments), partition
+        placed, cell = rows, partition
         if self.segment_by:
             segment = F.expr(f"pmod(hash({self.segment_by}), {segments})")
             placed, cell = placed.withColumn("_segment", segment), [*partition, "_segment"]

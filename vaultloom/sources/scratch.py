@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.sources.files import hadoop_path
+from vaultloom.sources.sizes import is_small
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +49,11 @@ class Materialized:
         rows.write.parquet(self._folder)
         file_system, location = hadoop_path(self._spark, self._folder)
         file_system.deleteOnExit(location)
-        self._metrics = observation.get if metrics else {}
+        self.metrics = observation.get if metrics else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
     def __getitem__(self, metric: str) -> Any:
-        return self._metrics[metric]
+        return self.metrics[metric]
 
     def discard(self) -> None:
         file_system, location = hadoop_path(self._spark, self._folder)
@@ -64,3 +65,8 @@ class Materialized:
 
     def __exit__(self, *error: object) -> None:
         self.discard()
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read more than once, as a search for hot keys does."""
+    return rows if is_small(rows) else Materialized(rows).rows

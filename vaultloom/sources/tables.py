@@ -47,6 +47,10 @@ class Table:
     def qualified_name(self) -> str:
         return f"{self.namespace.name}.{self.name}"
 
+    @property
+    def location(self) -> str:
+        return f"{self.namespace.location}/{self.name}"
+
     def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows with their partition columns, from all partitions or the given ones."""
         rows = self.spark.table(self.qualified_name)
@@ -69,20 +73,24 @@ class Table:
         return self.scan(partitions).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(f"INTO {self.qualified_name}", rows)
+        self._insert(f"INTO {self.qualified_name}", self._placed(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They must not be read from this table."""
-        self._overwrite("static", rows)
+        self._overwrite("static", self._placed(rows))
 
     def rewrite(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
         """Replace the partitions that `rows` fall in, then drop the `emptied` ones.
 
         New files are swapped in only when all are written, so `rows` may be read from this table.
         """
-        self._overwrite("dynamic", rows)
+        self._overwrite("dynamic", self._placed(rows))
         self.drop_partitions(emptied)
 
+    def repack(self, partitions: Iterable[Partition]) -> None:
+        """Write these partitions anew, every row staying in its own."""
+        self._overwrite("dynamic", self.scan(partitions))
+
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the catalog."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
@@ -127,12 +135,15 @@ class Table:
         """An external table must be emptied first, or its rows return when it is next attached."""
         return self.spark.catalog.getTable(self.qualified_name).tableType == "EXTERNAL"
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self.layout.partitioning.assign(rows.select(*self.columns), self.segments)
+
     def _overwrite(self, mode: str, rows: DataFrame) -> None:
         target = f"OVERWRITE {self.qualified_name} WITH (partitionOverwriteMode = '{mode}')"
         self._insert(target, rows)
 
     def _insert(self, target: str, rows: DataFrame) -> None:
-        arranged = self.layout.arrange(rows.select(*self.columns), self.segments)
+        arranged = self.layout.arrange(rows, self.segments)
         rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=arranged)
         if rows.sparkSession is not self.spark:
             # A micro-batch belongs to a cloned session, which refreshes only its own file lists.

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from vaultloom.functions.times import interval_literal, time_slot
 from vaultloom.network.membership import PAIR, dated_events
 
+# Slots are so many times as long as a join's reach, so that few joins are kept in two.
+_SLOT_FACTOR = 4
+
 
 def messages_after_join(
     log: DataFrame, dialogs: DataFrame, within: timedelta = timedelta(hours=1)
@@ -18,25 +21,26 @@ def messages_after_join(
     Both inputs may be streams. Either side of a match may arrive first and any time later, so
     there is no watermark: use the RocksDB state store, as the state grows with the input.
 
-    The join key includes a time slot, and an 'add' is offered to its own slot and the next. A
+    The join key includes a time slot, and an 'add' is offered to each slot that it reaches into. A
     busy pair is thus spread over tasks, and a message is compared only with the joins near it.
     """
-    slot = time_slot("joined_at", within)
+    length, reach = _SLOT_FACTOR * within, interval_literal(within)
+    first, last = time_slot("joined_at", length), time_slot(f"joined_at + {reach}", length)
     joins = (
         dated_events(log)
         .where("event = 'add'")
         .selectExpr(*PAIR, "datetime AS joined_at")
         .dropDuplicates()
-        .selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
     )
     messages = (
         dialogs.selectExpr("group_id", "sender_id AS user_id", "message_id", "sent_at")
         .dropna()
         .dropDuplicates()
-        .selectExpr("*", f"{time_slot('sent_at', within)} AS slot")
+        .selectExpr("*", f"{time_slot('sent_at', length)} AS slot")
     )
     return (
         joins.join(messages, [*PAIR, "slot"])
-        .where(f"sent_at >= joined_at AND sent_at - joined_at <= {interval_literal(within)}")
+        .where(f"sent_at >= joined_at AND sent_at - joined_at <= {reach}")
         .drop("slot")
     )

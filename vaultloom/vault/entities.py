@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.skew import flag_matches
-from vaultloom.vault.model import Hub, Link, Role, Satellite, VaultModel
+from vaultloom.vault.model import Entity, Hub, Link, Role, Satellite, VaultModel
 
 NULL_KEY = "null_key"
 MISSING_HUB = "missing_hub"
 
 
+def registering_rows(hub: Hub, source: DataFrame) -> DataFrame:
+    """The source rows that have a business key and meet the hub's condition."""
+    return source.where(_enters(hub))
+
+
 def hub_rows(model: VaultModel, hub: Hub, source: DataFrame) -> DataFrame:
-    """One keyed row per non-null business key that `source` registers."""
-    registering = source.where(f"{hub.business_key} IS NOT NULL AND ({hub.condition or 'true'})")
+    """One keyed row per business key that `source` registers."""
+    registering = registering_rows(hub, source)
     if hub.earliest:
         least = [F.expr(f"min({origin}) AS {column}") for column, origin in hub.earliest.items()]
         rows = registering.groupBy(hub.business_key).agg(*least)
@@ -82,6 +87,15 @@ def satellite_rows(model: VaultModel, satellite: Satellite, resolved: DataFrame)
     return with_keys(model, parent, rows).select(parent.key, *rows.columns)
 
 
+def entity_rows(model: VaultModel, entity: Entity, resolved: DataFrame) -> DataFrame:
+    """The rows that resolved, distinct source rows give any table of the model."""
+    if isinstance(entity, Hub):
+        return hub_rows(model, entity, resolved)
+    if isinstance(entity, Link):
+        return link_rows(model, entity, resolved)
+    return satellite_rows(model, entity, resolved)
+
+
 def unresolved_rows(model: VaultModel, resolved: DataFrame) -> DataFrame:
     """The resolved `distinct_rows` that belong in quarantine."""
     return resolved.where("reason IS NOT NULL").select(*model.source.columns, "reason", "copies")

@@ -15,7 +15,7 @@ from vaultloom.operators.skew import lookup
 from vaultloom.operators.versions import latest
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Table, text_literal
-from vaultloom.vault.entities import with_keys
+from vaultloom.vault.entities import registering_rows, with_keys
 from vaultloom.vault.model import Hub, VaultModel
 
 
@@ -36,7 +36,7 @@ def all_registrations(model: VaultModel, hub: Hub, source: DataFrame) -> DataFra
     """
     key = hub.business_key
     attributes = [f"{origin} AS {column}" for column, origin in hub.earliest.items()]
-    registering = source.where(f"{key} IS NOT NULL AND ({hub.condition or 'true'})")
+    registering = registering_rows(hub, source)
     rows = registering.selectExpr(key, *attributes).distinct()
     counts = rows.groupBy(key).agg(F.expr("count(*) AS registrations"))
     return with_keys(model, hub, lookup(rows, counts, [key], "inner", probe=registering))

@@ -160,6 +160,11 @@ class VaultModel:
     satellites: tuple[Satellite, ...] = ()
     keys: KeyScheme = COMPACT
 
+    @property
+    def layers(self) -> list[tuple[Entity, ...]]:
+        """Hubs, links and satellites. A table refers only to tables of earlier layers."""
+        return [self.hubs, self.links, self.satellites]
+
     @property
     def entities(self) -> list[Entity]:
         """All tables, parents before children."""

@@ -26,9 +26,8 @@ def repair(damaged: VaultContents, target: Vault) -> DataFrame:
     key, the first loaded is kept. Removed rows go to `<table>_removed` with their number of
     `copies` and a `reason`: 'null_id', 'orphan' or 'duplicate'.
     """
-    model = damaged.model
     reports = {}
-    for layer in (model.hubs, model.links, model.satellites):
+    for layer in damaged.model.layers:
         jobs = [partial(_repair_table, entity, damaged[entity], target) for entity in layer]
         done = in_parallel(target.namespace.spark, jobs)
         reports.update(zip(map(damaged.name, layer), done))

@@ -1,10 +1,15 @@
-"""A stored vault, and the two ways to load it: a full refresh and an insert-only increment."""
+"""A stored vault, and the two ways to load it: a full refresh and an insert-only increment.
+
+Both begin by writing the source's distinct rows, checked against the hubs, to the shared folder.
+Every table is derived from that one snapshot, so the tables agree with each other, and a source
+that cannot be read or is refused leaves the vault as it was.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.constraints import count_rows
-from vaultloom.operators.merge import append_new
-from vaultloom.operators.partitions import regroup
+from vaultloom.operators.merge import append_new, union_all
+from vaultloom.operators.partitions import compact, regroup
 from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized
@@ -33,17 +38,37 @@ from vaultloom.vault.model import (
 
 log = logging.getLogger(__name__)
 
+# The quarantine's two partitions.
 _WAITING = [(MISSING_HUB,)]
 _UNKEYED = [(NULL_KEY,)]
 
+_TOLERATED_COLLISION_RISK = 0.001
+
+
+@dataclass(frozen=True)
+class Census:
+    """A source's rows, repeats included, and those of them that cannot be tied to hubs."""
+
+    input_rows: int
+    null_key_rows: int
+    missing_hub_rows: int
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    """What a refresh was given, and the rows that each table holds after it."""
+
+    census: Census
+    row_counts: dict[str, int]
+
 
 class UnresolvedRowsError(ValueError):
     """A strict refresh met rows that it cannot tie to hubs. No table was changed."""
 
-    def __init__(self, census: Mapping[str, int]):
+    def __init__(self, census: Census):
         super().__init__(
-            f"of {census['input_rows']} rows, {census['null_key_rows']} have a null key"
-            f" and {census['missing_hub_rows']} name an id that no hub holds"
+            f"of {census.input_rows} rows, {census.null_key_rows} have a null key"
+            f" and {census.missing_hub_rows} name an id that no hub holds"
         )
         self.census = census
 
@@ -76,46 +101,34 @@ class Vault:
         return VaultContents(self.model, {**self._foreign_hubs(), **frames}, sound=True)
 
     def row_counts(self) -> dict[str, int]:
-        """Count and log the rows of every hub, link and satellite."""
-        return count_rows({table.name: table.scan() for table in self._tables.values()})
-
-    def refresh(self, source: DataFrame, stamp: LoadStamp | None = None) -> dict[str, int]:
-        """Replace hubs, then links, then satellites, and return their row counts.
-
-        Rows that cannot be tied to hubs replace the quarantine. A refresh that stopped halfway is
-        put right by running it again.
+        """Count and log the rows of every table, and warn of a link that has outgrown its keys."""
+        counts = count_rows({table.name: table.scan() for table in self._tables.values()})
+        for link in self.model.links:
+            risk = self.model.keys.collision_risk(counts[link.table])
+            if risk > _TOLERATED_COLLISION_RISK:
+                log.warning("%s needs wider keys: they collide with chance %.3f", link.table, risk)
+        return counts
+
+    def refresh(
+        self, source: DataFrame, stamp: LoadStamp | None = None, strict: bool = False
+    ) -> RefreshReport:
+        """Replace hubs, then links, then satellites.
+
+        Rows that cannot be tied to hubs replace the quarantine or, if `strict`, raise
+        `UnresolvedRowsError`. A refresh that stopped halfway is put right by running it again.
         """
         model, stamp = self.model, stamp or LoadStamp()
-        write = partial(self._write, stamp, self._replace, None)
-        write(model.hubs, source)
-        rows = entities.resolve(model, entities.distinct_rows(model, source), self._hubs(), source)
-        with Materialized(rows) as resolved:
+        distinct = entities.distinct_rows(model, source)
+        with self._resolve(distinct, entities.own_hubs(model, source), source) as resolved:
+            census = Census(**resolved.metrics)
+            if strict and (census.null_key_rows or census.missing_hub_rows):
+                raise UnresolvedRowsError(census)
+            write = partial(self._replace, resolved=resolved.rows, stamp=stamp)
             unresolved = entities.unresolved_rows(model, resolved.rows)
-            write(model.links, resolved.rows, partial(self.quarantine.replace, unresolved))
-            write(model.satellites, resolved.rows)
-        return self.row_counts()
-
-    def refresh_strictly(self, source: DataFrame, stamp: LoadStamp | None = None) -> dict[str, int]:
-        """Refresh only if every row can be tied to hubs, and return the census that showed it."""
-        census = self.require_resolvable(source)
-        self.refresh(source, stamp)
-        return census
-
-    def require_resolvable(self, source: DataFrame) -> dict[str, int]:
-        """Raise `UnresolvedRowsError` if a refresh would quarantine any row. Nothing is written.
-
-        Returns the census: the input rows, and those at fault for each reason.
-        """
-        hubs = {**self._foreign_hubs(), **entities.own_hubs(self.model, source)}
-        counts = entities.resolve(self.model, source, hubs).selectExpr(
-            "count(*) AS input_rows",
-            f"count_if(reason = '{NULL_KEY}') AS null_key_rows",
-            f"count_if(reason = '{MISSING_HUB}') AS missing_hub_rows",
-        )
-        census = counts.first().asDict()
-        if census["null_key_rows"] or census["missing_hub_rows"]:
-            raise UnresolvedRowsError(census)
-        return census
+            self._together(
+                partial(self._layer_by_layer, write), partial(self.quarantine.replace, unresolved)
+            )
+        return RefreshReport(census, self.row_counts())
 
     def extend(
         self,
@@ -130,37 +143,38 @@ class Vault:
         replayed one adds nothing. `on_written` is told of each table as it is done.
         """
         model, stamp = self.model, stamp or LoadStamp()
-        write = partial(self._write, stamp, self._insert_new, on_written)
-        write(model.hubs, source)
-
-        waiting = self.quarantine.read(_WAITING).drop("reason")
-        arrived = source.select(*model.source.columns)
-        pending = arrived.unionByName(waiting, allowMissingColumns=True)
-        distinct = pending.groupBy(*model.source.columns).agg(
-            F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
-        )
-        with Materialized(
-            entities.resolve(model, distinct, self._hubs(), pending),
-            waiting=f"count_if(reason = '{MISSING_HUB}')",
-            unkeyed=f"count_if(reason = '{NULL_KEY}')",
-        ) as resolved:
+        columns = model.source.columns
+        pending = union_all([source.select(*columns), self.quarantine.read(_WAITING)])
+        # A row that is sent again while it waits is not counted twice.
+        copies = F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
+        hubs = {
+            hub: union_all([self._tables[hub].scan(), entities.registering_rows(hub, source)])
+            for hub in model.hubs
+        }
+        with self._resolve(pending.groupBy(*columns).agg(copies), hubs, pending) as resolved:
+            census = Census(**resolved.metrics)
+            write = partial(self._insert_new, resolved=resolved.rows, stamp=stamp)
             unresolved = entities.unresolved_rows(model, resolved.rows)
-            set_aside = [partial(self._keep_unkeyed, unresolved)] if resolved["unkeyed"] else []
-            write(model.links, resolved.rows, *set_aside)
-            write(model.satellites, resolved.rows)
-            if resolved["waiting"]:
+            set_aside = [partial(self._keep_unkeyed, unresolved)] if census.null_key_rows else []
+            self._together(partial(self._layer_by_layer, write, on_written), *set_aside)
+            if census.missing_hub_rows:
                 self.quarantine.rewrite(unresolved.where(f"reason = '{MISSING_HUB}'"))
             else:
                 self.quarantine.drop_partitions(_WAITING)
 
     def extend_hubs(self, source: DataFrame, stamp: LoadStamp | None = None) -> None:
         """Insert only the hub rows that `source` adds, for another model's links to refer to."""
-        self._write(stamp or LoadStamp(), self._insert_new, None, self.model.hubs, source)
+        write = partial(self._insert_new, resolved=source, stamp=stamp or LoadStamp())
+        self._for_each(self.model.hubs, write)
 
-    def regroup(self, as_of: date) -> None:
-        """Fold every table's aged partitions into months and years."""
-        jobs = [partial(regroup, table, as_of) for table in self._tables.values()]
-        in_parallel(self.namespace.spark, jobs)
+    def maintain(self, as_of: date) -> None:
+        """Fold aged partitions into months and years, and merge the files of many small loads."""
+
+        def maintain(entity: Entity) -> None:
+            compact(regroup(self._tables[entity], as_of))
+            self._record_size(entity)
+
+        self._for_each(self.model.entities, maintain)
 
     def _open(self, entity: Entity) -> Table:
         types = self.model.column_types(entity)
@@ -168,53 +182,59 @@ class Vault:
         return self.namespace.table(entity.table, schema, self._layout(entity, date.today()))
 
     def _foreign_hubs(self) -> dict[Hub, DataFrame]:
+        """The stored hubs that this model's links name and another model feeds."""
         named = {role.hub for link in self.model.links for role in link.roles}
         return {
             hub: self.namespace.spark.table(f"{self.namespace.name}.{hub.table}")
             for hub in named - set(self.model.hubs)
         }
 
-    def _hubs(self) -> dict[Hub, DataFrame]:
-        return {**self._foreign_hubs(), **{hub: self.table(hub).scan() for hub in self.model.hubs}}
-
-    def _write(
-        self,
-        stamp: LoadStamp,
-        store: Callable[[Entity, Table, DataFrame], None],
-        on_written: Callable[[Entity], None] | None,
-        layer: Iterable[Entity],
-        rows: DataFrame,
-        *alongside: Callable[[], None],
-    ) -> None:
-        """Derive the tables of one layer from `rows` and store them, all at the same time."""
-        builders = {
-            Hub: entities.hub_rows,
-            Link: entities.link_rows,
-            Satellite: entities.satellite_rows,
-        }
-
-        def write(entity: Entity) -> None:
-            table = self.table(entity, stamp.load_dt.date())
-            store(entity, table, stamp.apply(builders[type(entity)](self.model, entity, rows)))
-            if not isinstance(entity, Satellite):
-                table.record_size()
-            log.debug("wrote %s", table.qualified_name)
-            if on_written:
-                on_written(entity)
-
-        in_parallel(self.namespace.spark, [*(partial(write, each) for each in layer), *alongside])
+    def _resolve(
+        self, distinct: DataFrame, own_hubs: Mapping[Hub, DataFrame], probe: DataFrame
+    ) -> Materialized:
+        """The snapshot of a load, with the fields of its `Census` as metrics."""
+        return Materialized(
+            entities.resolve(self.model, distinct, {**self._foreign_hubs(), **own_hubs}, probe),
+            input_rows="coalesce(sum(copies), 0)",
+            null_key_rows=f"coalesce(sum(IF(reason = '{NULL_KEY}', copies, 0)), 0)",
+            missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
+        )
 
-    @staticmethod
-    def _replace(entity: Entity, table: Table, rows: DataFrame) -> None:
-        table.replace(rows)
+    def _replace(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
+        rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
+        self.table(entity, stamp.load_dt.date()).replace(rows)
+        self._record_size(entity)
 
-    @staticmethod
-    def _insert_new(entity: Entity, table: Table, rows: DataFrame) -> None:
+    def _insert_new(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
+        rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
+        table = self.table(entity, stamp.load_dt.date())
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
         keys = entity.role_keys if isinstance(entity, Link) else entity.identity
         append_new(table, rows, keys, table.partitions_for(rows) if prunable else None)
+        self._record_size(entity)
 
     def _keep_unkeyed(self, unresolved: DataFrame) -> None:
         unkeyed = unresolved.where(f"reason = '{NULL_KEY}'")
         append_new(self.quarantine, unkeyed, self.model.source.columns, _UNKEYED)
+
+    def _record_size(self, entity: Entity) -> None:
+        """Hubs and links are looked up by joins, which are planned by their size."""
+        if not isinstance(entity, Satellite):
+            self._tables[entity].record_size()
+
+    def _layer_by_layer(
+        self, write: Callable[[Entity], None], on_written: Callable[[Entity], None] | None = None
+    ) -> None:
+        for layer in self.model.layers:
+            self._for_each(layer, write)
+            for entity in layer:
+                log.debug("wrote %s", entity.table)
+                if on_written:
+                    on_written(entity)
+
+    def _for_each(self, tables: Iterable[Entity], step: Callable[[Entity], None]) -> None:
+        self._together(*(partial(step, entity) for entity in tables))
+
+    def _together(self, *jobs: Callable[[], None]) -> None:
+        in_parallel(self.namespace.spark, jobs)
