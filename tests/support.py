@@ -32,7 +32,7 @@ def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def tuples(rows: DataFrame | pa.Table, columns: Sequence[str] = ()) -> list[tuple]:

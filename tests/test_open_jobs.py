@@ -32,7 +32,8 @@ def test_sizes_are_within_five_percent(runs, job):
     exact = dict(
         runs.sql(
             f"""SELECT 'users', count(DISTINCT user_id) FROM group_log
-                UNION SELECT 'groups', count(DISTINCT group_id) FROM group_log WHERE event = 'create'
+                UNION SELECT 'groups', count(DISTINCT group_id) FROM group_log
+                      WHERE event = 'create'
                 UNION SELECT 'pairs', count(*) FROM ({TIES})
                 UNION SELECT 'events', count(user_id) FROM (SELECT DISTINCT * FROM group_log)"""
         )
@@ -230,7 +231,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(runs, job):
 @of_job("learn_user_segments")
 def test_segments_have_true_counts_and_are_compact(runs, job):
     behaviour = runs.sql(
-        """SELECT user_id, count(DISTINCT group_id), count(DISTINCT group_id) FILTER (event = 'leave'),
+        """SELECT user_id, count(DISTINCT group_id),
+                  count(DISTINCT group_id) FILTER (event = 'leave'),
                   (SELECT count(DISTINCT user_id) FROM group_log WHERE user_id_from = l.user_id),
                   (SELECT count(DISTINCT message_id) FROM dialogs WHERE sender_id = l.user_id)
            FROM group_log l WHERE user_id IS NOT NULL GROUP BY user_id"""
@@ -245,7 +247,9 @@ def test_segments_have_true_counts_and_are_compact(runs, job):
         logs = np.log1p(users[measures])
         points = (logs - logs.mean()) / logs.std(ddof=0)
         centres = points.groupby(users.segment).mean()
-        distances = pd.DataFrame({n: ((points - c) ** 2).sum(axis=1) for n, c in centres.iterrows()})
+        distances = pd.DataFrame(
+            {name: ((points - centre) ** 2).sum(axis=1) for name, centre in centres.iterrows()}
+        )
         own = distances.to_numpy()[users.index, users.segment]
         assert len(centres) == 5
         assert (distances.idxmin(axis=1) == users.segment).mean() >= 0.95

@@ -59,10 +59,9 @@ class HotKeys:
         least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         most_keys = 2 * shuffle_partitions(spark)
         rate = min(1.0, _SAMPLES_PER_KEY / least_rows)
-        sample = Observation()
+        key_columns, sample = rows.select(*keys), Observation()
         largest = (
-            rows.select(*keys)
-            .sample(fraction=rate, seed=1)
+            key_columns.sample(fraction=rate, seed=1)
             .observe(sample, F.expr("count(*) AS size"))
             .groupBy(*keys)
             .agg(F.expr(f"count(*) / {rate}D AS _rows"))
@@ -80,7 +79,8 @@ class HotKeys:
         pieces = [math.ceil(size / piece_rows) for size in sizes]
         table = largest.select(list(keys)).slice(0, len(pieces))
         table = table.append_column("_pieces", pa.array(pieces, pa.int32()))
-        return cls(tuple(keys), spark.createDataFrame(table), sum(pieces))
+        schema = key_columns.schema.add("_pieces", "integer")
+        return cls(tuple(keys), spark.createDataFrame(table, schema), sum(pieces))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot ones."""

@@ -1,4 +1,4 @@
-"""Listing folders on any file system that the cluster can reach."""
+"""Folders and their listings, on any file system that the cluster can reach."""
 
 from __future__ import annotations
 
@@ -24,3 +24,9 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is a file of that name."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom.session import batch_partition_listing, shuffle_partitions
-from vaultloom.sources.files import children
+from vaultloom.sources.files import children, touch
 from vaultloom.sources.layouts import Layout
 from vaultloom.sources.scratch import new_folder
 
@@ -19,7 +20,7 @@ from vaultloom.sources.scratch import new_folder
 Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SEGMENTS_PROPERTY = "vaultloom.segments"
+_SEGMENTS_MARKER = "_segments-"
 
 
 def text_literal(text: str | None) -> str:
@@ -37,12 +38,15 @@ class Table:
     name: str
     columns: tuple[str, ...]
     layout: Layout
-    segments: int
 
     @property
     def spark(self) -> SparkSession:
         return self.namespace.spark
 
+    @property
+    def segments(self) -> int:
+        return self.namespace.segments
+
     @property
     def qualified_name(self) -> str:
         return f"{self.namespace.name}.{self.name}"
@@ -113,18 +117,18 @@ class Table:
             return
         table = self.qualified_name
         if self._keeps_dropped_files():
-            nothing = f"SELECT * EXCEPT ({', '.join(columns)}) FROM {table} WHERE false"
             for spec in specs:
                 self.spark.sql(
                     f"""INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')
-                        PARTITION ({spec}) {nothing}"""
+                        PARTITION ({spec}) SELECT * FROM {{rows}}""",
+                    rows=self._no_rows().drop(*columns),
                 )
         listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
         self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {listed}")
 
     def drop(self) -> None:
         if self._keeps_dropped_files():
-            self.replace(self.read().where("false"))
+            self.replace(self._no_rows())
         self.spark.sql(f"DROP TABLE {self.qualified_name}")
 
     def record_size(self) -> None:
@@ -135,6 +139,10 @@ class Table:
         """An external table must be emptied first, or its rows return when it is next attached."""
         return self.spark.catalog.getTable(self.qualified_name).tableType == "EXTERNAL"
 
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self.read().schema]
+        return self.spark.range(0).select(*nulls)
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.layout.partitioning.assign(rows.select(*self.columns), self.segments)
 
@@ -156,7 +164,11 @@ def _partition_value(folder: str) -> str | None:
 
 
 class Namespace:
-    """A catalog database, created if absent. Its new tables get `segments` hash segments."""
+    """A catalog database, created if absent.
+
+    All its tables have the number of hash `segments` that it was first opened with. That number is
+    noted in its folder, since files that are read under another one give wrong results.
+    """
 
     def __init__(
         self,
@@ -167,11 +179,11 @@ class Namespace:
     ):
         self.spark = spark
         self.name = name
-        self.segments = segments or shuffle_partitions(spark)
         batch_partition_listing(spark)
         place = f"LOCATION {text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}")
         self.location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        self.segments = self._settle_segments(segments or shuffle_partitions(spark))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, segments: int | None = None) -> Namespace:
@@ -183,15 +195,11 @@ class Namespace:
         return self._in_catalog(name) or self._has_folder(name)
 
     def table(self, name: str, schema: StructType | str, layout: Layout = Layout()) -> Table:
-        """Open a table, creating it if absent. An existing table keeps its segment count."""
+        """Open a table, creating it if absent."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if self._in_catalog(name):
-            stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}.{name}").collect())
-            segments = int(stored.get(_SEGMENTS_PROPERTY, self.segments))
-        else:
+        if not self._in_catalog(name):
             self._create(name, fields, layout)
-            segments = self.segments
-        return Table(self, name, tuple(fields.names), layout, segments)
+        return Table(self, name, tuple(fields.names), layout)
 
     def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> Table:
         """Make `rows` the content of a table of their schema."""
@@ -199,6 +207,13 @@ class Namespace:
         table.replace(rows)
         return table
 
+    def _settle_segments(self, wanted: int) -> int:
+        for entry in children(self.spark, self.location):
+            if entry.startswith(_SEGMENTS_MARKER):
+                return int(entry.removeprefix(_SEGMENTS_MARKER))
+        touch(self.spark, f"{self.location}/{_SEGMENTS_MARKER}{wanted}")
+        return wanted
+
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{name}")
 
@@ -214,8 +229,7 @@ class Namespace:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name}.{name}
                 ({", ".join(f"`{column}` {kind}" for column, kind in types.items())})
-                USING parquet {layout.clauses(self.segments)} {place}
-                TBLPROPERTIES ('{_SEGMENTS_PROPERTY}' = '{self.segments}')"""
+                USING parquet {layout.clauses(self.segments)} {place}"""
         )
         if attach and layout.partitioning.columns:
             self.spark.catalog.recoverPartitions(f"{self.name}.{name}")
