@@ -75,9 +75,17 @@ def test_a_timeline_equals_plain_windows_and_spreads_hot_keys(uncoalesced):
         total=timeline.running_sum("place"),
         number=timeline.row_number(),
         known=timeline.last_known("value"),
+        has_first=timeline.anywhere("place = 0"),
     )
-    functions = ["lag(value)", "lead(place)", "sum(place)", "row_number()", "last(value, true)"]
-    plain = [f"{function} OVER (PARTITION BY key ORDER BY place DESC)" for function in functions]
+    in_order = "OVER (PARTITION BY key ORDER BY place DESC)"
+    plain = [
+        f"lag(value) {in_order}",
+        f"lead(place) {in_order}",
+        f"sum(place) {in_order}",
+        f"row_number() {in_order}",
+        f"lag(value) IGNORE NULLS {in_order}",
+        "any(place = 0) OVER (PARTITION BY key)",
+    ]
 
     assert bag(scanned.rows) == bag(rows.selectExpr("*", *plain))
     assert largest_task_share(scanned.rows) < 0.2

@@ -65,3 +65,12 @@ def forecast_activity(log: DataFrame, start: date, days: int = 28) -> DataFrame:
     # A group far busier than any example is kept within ten times all that it has done so far.
     forecast = "expm1(greatest(0, least(prediction, ever + ln(10)))) AS forecast"
     return model.transform(assembler.transform(current)).selectExpr(*columns, forecast)
+
+
+def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
+    """The mean squared log error of the forecast, and that of repeating the recent count."""
+    errors = [
+        f"avg(pow(log1p({column}) - log1p(actual_events), 2)) AS {column}"
+        for column in ("forecast", "recent_events")
+    ]
+    return forecasts.selectExpr(*errors).first().asDict()

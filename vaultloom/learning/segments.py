@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -13,18 +14,20 @@ from vaultloom.operators.constraints import labelled
 from vaultloom.session import in_parallel
 from vaultloom.sources.scratch import Materialized
 
+log = logging.getLogger(__name__)
+
 _SEEDS = (1, 2, 3)
 
 # No point carries more than one part in so many of the total weight.
 _WEIGHT_SHARES = 20_000
 
 
-def behaviour(log: DataFrame, dialogs: DataFrame) -> DataFrame:
+def behaviour(events: DataFrame, dialogs: DataFrame) -> DataFrame:
     """Per user of the log, the distinct groups seen and left, users invited and messages sent."""
     deeds = {
-        "groups_seen": log.select("user_id", "group_id"),
-        "groups_left": log.where("event = 'leave'").select("user_id", "group_id"),
-        "invitees": log.select("user_id_from", "user_id"),
+        "groups_seen": events.select("user_id", "group_id"),
+        "groups_left": events.where("event = 'leave'").select("user_id", "group_id"),
+        "invitees": events.select("user_id_from", "user_id"),
         "messages": dialogs.select("sender_id", "message_id"),
     }
     return (
@@ -63,6 +66,8 @@ def segment(counts: DataFrame, key: str, segments: int = 5) -> DataFrame:
         fits = [partial(attempt.fit, points.rows) for attempt in attempts]
         models = in_parallel(counts.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    spread_left = best.summary.trainingCost / (stored["size"] * len(standardized))
+    log.info("%.0f%% of the variance is left within the segments", 100 * spread_left)
     assigned = best.transform(stored.rows.select("*", features))
     return assigned.selectExpr(*counts.columns, "prediction AS segment")
 

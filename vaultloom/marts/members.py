@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.times import time_literal
-from vaultloom.network.membership import IS_JOIN, IS_MEMBER, PAIR, dated_events, last_moves, stays
+from vaultloom.network.membership import (
+    IS_JOIN,
+    IS_MEMBER,
+    PAIR,
+    last_moves,
+    membership_events,
+    stays,
+)
 from vaultloom.network.profiles import current_groups, current_users
-from vaultloom.operators.skew import flag_matches, lookup
-from vaultloom.operators.versions import as_of_join
+from vaultloom.operators.merge import union_all
+from vaultloom.operators.skew import lookup
+from vaultloom.operators.timeline import Timeline, anywhere, last_known
+
+_JOIN, _LEAVE, _MESSAGE = range(3)
 
 
 def roster(log: DataFrame, user_versions: DataFrame, group_versions: DataFrame) -> DataFrame:
@@ -34,23 +44,30 @@ def roster(log: DataFrame, user_versions: DataFrame, group_versions: DataFrame)
 def messages_outside_membership(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     """The group messages that no stay of their sender covers, and why.
 
-    Stays don't overlap, so only the last one that began at or before a message can cover it.
+    A pair's joins, leaves and messages are merged into one timeline, in that order at equal times.
+    Of that, only the leaves that close a stay and the messages outside one are kept.
     """
-    sent = dialogs.selectExpr("message_id", "group_id", "sender_id AS user_id", "sent_at").dropna()
-    joins = dated_events(log).where(IS_JOIN).select(*PAIR)
-    periods = stays(log).select(*PAIR, "joined_at", "left_at")
-    probe = sent.select(*PAIR).union(joins)
-    uncovered = as_of_join(
-        sent.distinct(), periods, PAIR, "sent_at", "joined_at", "stay", probe
-    ).where("stay IS NULL OR stay.left_at <= sent_at")
-    return flag_matches(uncovered, joins, PAIR, "ever_joined", probe=sent).selectExpr(
+    moves = membership_events(log).selectExpr(
+        *PAIR, "datetime AS time", f"IF({IS_JOIN}, {_JOIN}, {_LEAVE}) AS kind"
+    )
+    messages = dialogs.selectExpr(
+        "group_id", "sender_id AS user_id", "sent_at AS time", f"{_MESSAGE} AS kind", "message_id"
+    )
+    timeline = (
+        Timeline.of(union_all([moves, messages.dropna()]), PAIR, ["time", "kind"], distinct=True)
+        .scan(last_move=last_known(f"nullif(kind, {_MESSAGE})"), joined=anywhere(f"kind = {_JOIN}"))
+        .where(f"kind = IF(last_move = {_JOIN}, {_LEAVE}, {_MESSAGE})")
+        .scan(last_left_at=last_known(f"IF(kind = {_LEAVE}, time, NULL)"))
+        .where(f"kind = {_MESSAGE}")
+    )
+    return timeline.rows.selectExpr(
         "message_id",
         "group_id",
         "user_id AS sender_id",
-        "sent_at",
-        """CASE WHEN stay IS NOT NULL THEN 'after_leave'
-                WHEN ever_joined THEN 'before_join' ELSE 'never_member' END AS reason""",
-        "stay.left_at AS last_left_at",
+        "time AS sent_at",
+        """CASE WHEN last_left_at IS NOT NULL THEN 'after_leave'
+                WHEN joined THEN 'before_join' ELSE 'never_member' END AS reason""",
+        "last_left_at",
     )
 
 

@@ -48,22 +48,24 @@ def first_adds(log: DataFrame) -> DataFrame:
 
 def first_visits(log: DataFrame) -> DataFrame:
     """Each pair's earliest dated 'add': `joined_at`, whether `invited`, and the next `left_at`."""
-    events = dated_events(log)
-    joins = (
-        events.where("event = 'add'")
-        .groupBy(*PAIR)
+    events = dated_events(log).where("event IN ('add', 'leave')")
+    moves = events.selectExpr(
+        *PAIR,
+        "datetime",
+        f"{IS_LEAVE} AS is_leave",
+        "event = 'add' AND user_id_from IS NOT NULL AS is_invitation",
+    )
+    return (
+        Timeline.of(moves, PAIR, ["datetime", "is_leave"])
+        .scan(adds=running_sum("int(NOT is_leave)"))
+        .where("adds > 0")
+        .rows.groupBy(*PAIR)
         .agg(
             F.expr("min(datetime) AS joined_at"),
-            F.expr("min(datetime) <=> min(IF(user_id_from IS NULL, NULL, datetime)) AS invited"),
+            F.expr("min(datetime) <=> min(IF(is_invitation, datetime, NULL)) AS invited"),
+            F.expr("min(IF(is_leave, datetime, NULL)) AS left_at"),
         )
     )
-    leaves = (
-        lookup(events.where(IS_LEAVE).select(*PAIR, "datetime"), joins, PAIR, "inner")
-        .where("datetime >= joined_at")
-        .groupBy(*PAIR)
-        .agg(F.expr("min(datetime) AS left_at"))
-    )
-    return joins.join(leaves, PAIR, "left")
 
 
 def last_moves(log: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # How many of that many rows the search for hot keys looks at.
 _SAMPLES_PER_KEY = 32
 
+# Even a barely hot key is cut in several pieces, since pieces go to tasks by hash and may meet.
+_PIECES_PER_KEY = 4
+
 
 def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a table of a few rows per shuffle partition at most. Null keys match each other."""
@@ -72,11 +75,11 @@ class HotKeys:
         )
         if not largest.num_rows:
             return none
-        piece_rows = max(least_rows, sample.get["size"] / rate / most_keys)
-        sizes = [size for size in largest["_rows"].to_pylist() if size > piece_rows]
+        hot_rows = max(least_rows, sample.get["size"] / rate / most_keys)
+        sizes = [size for size in largest["_rows"].to_pylist() if size > hot_rows]
         if not sizes:
             return none
-        pieces = [math.ceil(size / piece_rows) for size in sizes]
+        pieces = [math.ceil(_PIECES_PER_KEY * size / hot_rows) for size in sizes]
         table = largest.select(list(keys)).slice(0, len(pieces))
         table = table.append_column("_pieces", pa.array(pieces, pa.int32()))
         schema = key_columns.schema.add("_pieces", "integer")

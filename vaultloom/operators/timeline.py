@@ -18,6 +18,7 @@ from vaultloom.sources.scratch import Materialized
 _BLOCK = "_block"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,27 @@ def row_number() -> Step:
 
 
 def last_known(value: str) -> Step:
-    """The latest non-null value on the key's rows up to this one."""
+    """The latest non-null value on the key's earlier rows."""
     return Step(
         value,
-        within="last({value}, true) OVER ({window} " + _SO_FAR + ")",
+        within="last({value}, true) OVER ({window} " + _BEFORE + ")",
         summary="max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
         carry="last({summary}, true) OVER ({window} " + _BEFORE + ")",
         merge="coalesce({within}, {carry})",
     )
 
 
+def anywhere(condition: str) -> Step:
+    """Whether a non-null condition holds on any of the key's rows, earlier or later."""
+    return Step(
+        condition,
+        within="max({value}) OVER ({window} " + _ALL + ")",
+        summary="max({value})",
+        carry="max({summary}) OVER ({window} " + _ALL + ")",
+        merge="coalesce({carry}, {within})",
+    )
+
+
 def nulls_last(*columns: str) -> list[str]:
     """An ascending order of `columns` in which nulls come last."""
     return [term for column in columns for term in (f"{column} IS NULL", column)]

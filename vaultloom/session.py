@@ -24,6 +24,9 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # Loads repeat the same few hundred stages, whose generated code is then compiled only once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Streaming state goes to disk, so that it may be larger than the executors' memory.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
