@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, plan_of, tuples
 from vaultloom.operators import timeline
-from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
+from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, balanced, lookup
 from vaultloom.operators.timeline import Timeline
 from vaultloom.operators.versions import as_of_join
+from vaultloom.sources.layouts import Layout
+from vaultloom.sources.tables import Namespace
 
 SCHEMA = "key bigint, place bigint, value bigint"
 _dice = random.Random(3)
@@ -54,7 +56,7 @@ def test_small_inputs_are_not_searched(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(at_scale, how):
     facts = frame(at_scale, SCHEMA, ROWS + ROWS[:100])
-    names = frame(at_scale, "key bigint, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
+    names = frame(at_scale, "key int, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
 
     assert bag(lookup(facts, names, ["key"], how)) == bag(facts.join(names, "key", how))
 
@@ -67,6 +69,15 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task_share(lookup(facts, sizes, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize("key, by_segment", [("place", True), ("key", False)])
+def test_a_table_is_read_by_segment_unless_one_is_crowded(at_scale, key, by_segment):
+    namespace = Namespace.fresh(at_scale, "test", segments=4)
+    table = namespace.store("t", frame(at_scale, SCHEMA, ROWS), Layout(segment_by=key))
+
+    assert ("Bucketed: true" in plan_of(balanced(table).groupBy(key).count())) is by_segment
+    assert bag(balanced(table)) == bag(ROWS)
+
+
 def test_a_timeline_equals_plain_windows_and_spreads_hot_keys(uncoalesced):
     rows = frame(uncoalesced, SCHEMA, ROWS)
     scanned = Timeline.of(rows.union(rows), ["key"], ["-place"], distinct=True).scan(
@@ -83,7 +94,7 @@ def test_a_timeline_equals_plain_windows_and_spreads_hot_keys(uncoalesced):
         f"lead(place) {in_order}",
         f"sum(place) {in_order}",
         f"row_number() {in_order}",
-        f"lag(value) IGNORE NULLS {in_order}",
+        f"lag(value) IGNORE NULLS {in_order} AS known",
         "any(place = 0) OVER (PARTITION BY key)",
     ]
 

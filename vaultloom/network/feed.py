@@ -67,7 +67,7 @@ def merge_late_events(table: Table, feed: DataFrame) -> DataFrame:
     """
     event = GROUP_LOG.columns
     valid = accepted(GROUP_LOG.validate(feed)).select(*event)
-    stored = table.scan(table.partitions_for(valid))
+    stored = table.snapshot(table.partitions_for(valid))
     added = Materialized(new_rows(valid.distinct(), stored, event)).rows
     table.append(added)
 

@@ -17,7 +17,7 @@ from vaultloom.network.schema import (
     USERS,
 )
 from vaultloom.operators.constraints import labelled
-from vaultloom.operators.skew import HotKeys, lookup, unsegmented
+from vaultloom.operators.skew import lookup
 from vaultloom.operators.timeline import Timeline, nulls_last, previous, row_number
 from vaultloom.sources.scratch import materialize_if_large
 from vaultloom.vault.contents import VaultContents
@@ -104,19 +104,11 @@ def message_summary(vault: Vault) -> DataFrame:
 def groups_per_user(users: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct hub row's number of linked groups, and the time of its first link.
 
-    If both tables are segmented by the user key, nothing is shuffled. The exception is a link in
-    which one user dominates: no task should read that segment alone, so the link is read by file
-    splits and reduced by pair first.
+    If both tables are read by segments of the user key, nothing is shuffled.
     """
-    key = USERS.key
-    pairs = links.select(key, GROUPS.key, "load_dt")
-    hub = users.select(key, "user_id")
-    if HotKeys.of(pairs, [key]):
-        pairs = unsegmented(pairs, key)
-    if HotKeys.of(hub, [key]):
-        hub = unsegmented(hub, key)
-    totals = pairs.groupBy(key).agg(
+    hub = users.select(USERS.key, "user_id")
+    totals = links.groupBy(USERS.key).agg(
         F.expr(f"count(DISTINCT {GROUPS.key}) AS group_count"),
         F.expr("min(load_dt) AS first_linked_dt"),
     )
-    return lookup(hub.distinct(), totals, [key], probe=hub).fillna({"group_count": 0})
+    return lookup(hub.distinct(), totals, [USERS.key], probe=hub).fillna({"group_count": 0})

@@ -46,7 +46,7 @@ def append_new(
     partitions: Iterable[Partition] | None = None,
 ) -> None:
     """Append the candidates whose keys the table, or the given partitions of it, don't hold."""
-    table.append(new_rows(candidates, table.scan(partitions), keys))
+    table.append(new_rows(candidates, table.snapshot(partitions), keys))
 
 
 def upsert(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -57,7 +57,7 @@ def upsert(table: Table, changes: DataFrame, combine: Callable[[DataFrame], Data
     """
     touched = table.partitions_for(changes)
     if touched:
-        stored = table.read(touched).withColumn("_incoming", F.lit(False))
+        stored = table.snapshot(touched).selectExpr(*table.columns, "false AS _incoming")
         incoming = changes.selectExpr(*table.columns, "true AS _incoming")
         table.rewrite(combine(stored.unionByName(incoming)))
 
@@ -74,7 +74,7 @@ def upsert_once(
     Every rewritten row is marked in the table's `batch_id` column, and a change to a row that
     bears this batch's mark or a later one is passed over.
     """
-    merged = table.scan().where(f"batch_id >= {batch_id}")
+    merged = table.snapshot().where(f"batch_id >= {batch_id}")
     mark = F.expr(f"{batch_id}L")
     due = new_rows(changes, merged, [key]).withColumn("batch_id", mark)
     upsert(table, due, lambda both: combine(both).withColumn("batch_id", mark))

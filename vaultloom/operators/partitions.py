@@ -68,7 +68,7 @@ def regroup(table: Table, as_of: date) -> Table:
     moves = _due_moves(table)
     if moves:
         holding = namespace.table(name, schema)
-        holding.append(table.read({*moves, *moves.values()}).selectExpr("*", stamp))
+        holding.append(table.snapshot({*moves, *moves.values()}).selectExpr("*", stamp))
         table.rewrite(holding.read(), emptied=moves)
         holding.drop()
     return table

@@ -7,15 +7,15 @@ not apply when one side is an aggregate or a bucketed table, as nearly every loo
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.sizes import fits_broadcast, is_small
+from vaultloom.sources.tables import Table
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS = "spark.vaultloom.hotKeyRows"
@@ -28,95 +28,86 @@ _SAMPLES_PER_KEY = 32
 _PIECES_PER_KEY = 4
 
 
-def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table of a few rows per shuffle partition at most. Null keys match each other."""
-    theirs = {key: f"_hot_{key}" for key in keys}
-    same = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
-    table = F.broadcast(table.withColumnsRenamed(theirs))
-    return rows.join(table, F.expr(same), how).drop(*theirs.values())
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more than half a shuffle partition's share of rows.
 
-    `table` has each such key and the number of `_pieces` to cut it in, and `pieces` is their sum.
-    It has at most twice as many rows as there are shuffle partitions, whatever the data's size.
-    It is a sampled estimate that decides where rows are processed, and never what the result is.
+    There are at most twice as many as shuffle partitions, whatever the data's size. Each is known
+    by the value of the SQL `fingerprint`, for which `pieces` says into how many parts to cut it.
+    This is a sampled estimate that decides where rows are processed, and never what the result is.
     """
 
     keys: tuple[str, ...]
-    table: DataFrame | None = None
-    pieces: int = 0
+    fingerprint: str = ""
+    pieces: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return self.table is not None
+        return bool(self.pieces)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find hot keys with one sampled scan of the key columns. Small inputs are not scanned."""
-        none = cls(tuple(keys))
         if is_small(rows):
-            return none
+            return cls(tuple(keys))
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         most_keys = 2 * shuffle_partitions(spark)
         rate = min(1.0, _SAMPLES_PER_KEY / least_rows)
-        key_columns, sample = rows.select(*keys), Observation()
+        fingerprint, total = _fingerprint(rows.select(*keys)), Observation()
         largest = (
-            key_columns.sample(fraction=rate, seed=1)
-            .observe(sample, F.expr("count(*) AS size"))
-            .groupBy(*keys)
-            .agg(F.expr(f"count(*) / {rate}D AS _rows"))
-            .where(f"_rows > {least_rows}")
-            .orderBy(F.desc("_rows"))
-            .limit(most_keys)
-            .toArrow()
+            rows.select(*keys)
+            .sample(fraction=rate, seed=1)
+            .groupBy(F.expr(fingerprint))
+            .agg(F.expr(f"count(*) / {rate}D AS size"))
+            .observe(total, F.expr("sum(size) AS rows"))
+            .where(f"size > {least_rows}")
+            .orderBy(F.desc("size"))
+            .take(most_keys)
         )
-        if not largest.num_rows:
-            return none
-        hot_rows = max(least_rows, sample.get["size"] / rate / most_keys)
-        sizes = [size for size in largest["_rows"].to_pylist() if size > hot_rows]
-        if not sizes:
-            return none
-        pieces = [math.ceil(_PIECES_PER_KEY * size / hot_rows) for size in sizes]
-        table = largest.select(list(keys)).slice(0, len(pieces))
-        table = table.append_column("_pieces", pa.array(pieces, pa.int32()))
-        schema = key_columns.schema.add("_pieces", "integer")
-        return cls(tuple(keys), spark.createDataFrame(table, schema), sum(pieces))
+        hot_rows = max(least_rows, total.get["rows"] / most_keys) if largest else least_rows
+        pieces = {
+            key: _PIECES_PER_KEY * 2 ** round(math.log2(size / hot_rows))
+            for key, size in largest
+            if size > hot_rows
+        }
+        return cls(tuple(keys), fingerprint, pieces)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot ones."""
-        if not self:
-            return rows, rows.where("false")
-        return (
-            join_bounded(rows, self.table, self.keys, "anti"),
-            join_bounded(rows, self.table, self.keys, "semi"),
-        )
+        is_hot = F.expr(self._is_among(self.pieces) if self else "false")
+        return rows.where(~is_hot), rows.where(is_hot)
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join in which hot keys of `facts` span several tasks."""
+        """An inner, left, semi or anti join in which hot keys of `facts` span several tasks.
+
+        A fact's salt hashes the row and its input partition: exact copies are spread too, and a
+        task that is run again after an executor is lost sends every row to the same place. The
+        dimension's rows of a hot key are repeated for each salt.
+        """
         if not self:
             return facts.join(dimension, list(self.keys), how)
-        salted = self._spread(facts).join(self._replicate(dimension), [*self.keys, "_salt"], how)
-        return salted.drop("_salt")
+        pieces = self._pieces_of_row()
+        salt = F.pmod(F.hash("*", F.spark_partition_id()), pieces)
+        spread = facts.withColumn("_salt", salt)
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _spread(self, facts: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of that key's salts.
+    def _pieces_of_row(self) -> Column:
+        """One case per number of pieces. These are powers of two, so there are few."""
+        cases = []
+        for count in set(self.pieces.values()):
+            keys = [key for key, pieces in self.pieces.items() if pieces == count]
+            cases.append(f"WHEN {self._is_among(keys)} THEN {count}")
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    def _is_among(self, fingerprints: Iterable[int]) -> str:
+        return f"{self.fingerprint} IN ({', '.join(f'{key}L' for key in fingerprints)})"
 
-        The salt hashes the row and its input partition: exact copies are spread too, and a task
-        that is run again after an executor is lost sends every row to the same place.
-        """
-        content = ", ".join(f"`{column}`" for column in facts.columns)
-        salt = f"int(pmod(xxhash64({content}, spark_partition_id()), _pieces))"
-        marked = join_bounded(facts, self.table, self.keys, "left")
-        return marked.withColumn("_salt", F.expr(f"IF(_pieces IS NULL, 0, {salt})")).drop("_pieces")
 
-    def _replicate(self, dimension: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key once for every salt of that key."""
-        salts = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        marked = join_bounded(dimension, self.table, self.keys, "left")
-        return marked.withColumn("_salt", salts).drop("_pieces")
+def _fingerprint(keys: DataFrame) -> str:
+    """SQL for a hash of nullable keys that is the same on a side whose columns have other types."""
+    parts = [f"`{name}` IS NULL, try_cast(`{name}` AS {kind})" for name, kind in keys.dtypes]
+    return f"xxhash64({', '.join(parts)})"
 
 
 def lookup(
@@ -150,6 +141,14 @@ def flag_matches(
     return flagged.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-def unsegmented(rows: DataFrame, key: str) -> DataFrame:
-    """A table segmented by `key`, to be read by file splits and not by a task per segment."""
-    return rows.withColumn(key, F.expr(f"explode(array({key}))"))
+def balanced(table: Table) -> DataFrame:
+    """A table's rows by segment, so that joins and aggregations on its key need no shuffle.
+
+    A segment is read by one task, so a table in which one key dominates is read by file splits. So
+    is a small one whose size the catalog doesn't know, which Spark can then broadcast.
+    """
+    by_name, key = table.read(), table.layout.segment_by
+    by_splits = table.snapshot().select(*table.columns)
+    if is_small(by_splits):
+        return by_name if is_small(by_name) else by_splits
+    return by_splits if key and HotKeys.of(by_splits, [key]) else by_name

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.skew import HotKeys, join_bounded
+from vaultloom.operators.skew import HotKeys
 from vaultloom.sources.scratch import Materialized
 
 _BLOCK = "_block"
@@ -135,7 +135,7 @@ class Timeline:
             crowded = crowded.distinct() if distinct else crowded
             # The hash lets a cut fall between rows that tie in the order.
             ranges = [*keys, *map(F.expr, order), F.xxhash64(*crowded.columns)]
-            blocks = crowded.repartitionByRange(hot.pieces, *ranges)
+            blocks = crowded.repartitionByRange(sum(hot.pieces.values()), *ranges)
             blocks = blocks.withColumn(_BLOCK, F.spark_partition_id())
         ordinary = rows.repartition(*keys).distinct() if distinct else rows
         return cls(tuple(keys), tuple(order), ordinary, blocks)
@@ -168,8 +168,10 @@ class Timeline:
             f"{step.result(self._window(scope), f'_carry_{name}')} AS {name}"
             for name, step in steps.items()
         ]
-        carried = join_bounded(blocks, self._carries(blocks, steps), scope, "left")
-        return carried.selectExpr(*blocks.columns, *columns)
+        # There are only a few blocks per shuffle partition, whatever the data's size.
+        carries = F.broadcast(self._carries(blocks, steps))
+        same_block = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in scope))
+        return blocks.join(carries, same_block).selectExpr(*blocks.columns, *columns)
 
     def _carries(self, blocks: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
         """One row per block, with what each step needs to know of the key's other blocks."""
@@ -184,4 +186,5 @@ class Timeline:
             for name, step in steps.items()
         ]
         scope = [*self.keys, _BLOCK]
-        return blocks.groupBy(*scope).agg(*summaries).selectExpr(*scope, *carries)
+        owners = [f"{column} AS _of_{column}" for column in scope]
+        return blocks.groupBy(*scope).agg(*summaries).selectExpr(*owners, *carries)

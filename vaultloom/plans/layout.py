@@ -16,6 +16,7 @@ from vaultloom.network.schema import ACTIVITY, GROUP_LOG, HISTORY, USERS
 from vaultloom.operators.constraints import labelled
 from vaultloom.operators.merge import union_all
 from vaultloom.operators.partitions import TimeRange, compact, fragmentation, read_ranges, regroup
+from vaultloom.operators.skew import balanced
 from vaultloom.plans.common import workspace
 from vaultloom.session import in_parallel
 from vaultloom.sources.delimited import accepted
@@ -82,7 +83,7 @@ def vault_segmented_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
             partial(namespace.store, ACTIVITY.table, inherited[ACTIVITY], layout),
         ],
     )
-    return groups_per_user(users.read(), links.read())
+    return groups_per_user(balanced(users), balanced(links))
 
 
 def sat_time_range_read(

@@ -13,7 +13,7 @@ from vaultloom.functions.times import calendar_tier, tier_start
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.sizes import input_bytes, is_small
 
-_SMALLEST_SEGMENT_BYTES = 16 << 20
+_SMALLEST_SEGMENT_BYTES = 8 << 20
 _SEGMENT_BYTES = 256 << 20
 _MAX_SEGMENTS = 16_384
 

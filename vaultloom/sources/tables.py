@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom.session import batch_partition_listing, shuffle_partitions
@@ -55,26 +54,27 @@ class Table:
     def location(self) -> str:
         return f"{self.namespace.location}/{self.name}"
 
-    def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The stored rows with their partition columns, from all partitions or the given ones."""
-        rows = self.spark.table(self.qualified_name)
-        if partitions is None:
-            return rows
-        wanted = [
-            text_literal("/".join(value or _NULL_PARTITION for value in partition))
-            for partition in partitions
-        ]
-        values = [
-            f"coalesce(CAST({column} AS STRING), '{_NULL_PARTITION}')"
-            for column in self.layout.partitioning.columns
-        ]
-        if not wanted:
-            return rows.where("false")
-        return rows.where(f"concat_ws('/', {', '.join(values)}) IN ({', '.join(wanted)})")
+    def scan(self) -> DataFrame:
+        """The table, by its name, with its partition columns."""
+        return self.spark.table(self.qualified_name)
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """Like `scan`, with the declared columns only."""
-        return self.scan(partitions).select(*self.columns)
+        return self.scan().select(*self.columns)
+
+    def snapshot(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Like `scan`, from the files that all partitions, or the given ones, have now.
+
+        Spark knows the exact size of these rows, and splits them evenly whatever their segments.
+        """
+        folders = [self.location]
+        if partitions is not None:
+            stored = self._folders()
+            folders = [stored[partition] for partition in partitions if partition in stored]
+        schema = self.scan().schema
+        if not folders:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         self._insert(f"INTO {self.qualified_name}", self._placed(rows))
@@ -93,12 +93,11 @@ class Table:
 
     def repack(self, partitions: Iterable[Partition]) -> None:
         """Write these partitions anew, every row staying in its own."""
-        self._overwrite("dynamic", self.scan(partitions))
+        self._overwrite("dynamic", self.snapshot(partitions))
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the catalog."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
-        return {tuple(map(_partition_value, path.split("/"))) for (path,) in listed}
+        return set(self._folders())
 
     def partitions_for(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which stored copies of `rows` could lie."""
@@ -121,28 +120,27 @@ class Table:
                 self.spark.sql(
                     f"""INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')
                         PARTITION ({spec}) SELECT * FROM {{rows}}""",
-                    rows=self._no_rows().drop(*columns),
+                    rows=_no_rows(self.spark, self.scan().drop(*columns).schema),
                 )
         listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
         self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {listed}")
 
     def drop(self) -> None:
         if self._keeps_dropped_files():
-            self.replace(self._no_rows())
+            self.replace(_no_rows(self.spark, self.read().schema))
         self.spark.sql(f"DROP TABLE {self.qualified_name}")
 
-    def record_size(self) -> None:
-        """Tell the catalog the size of a partitioned table, so that joins are planned on facts."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified_name} COMPUTE STATISTICS NOSCAN")
+    def _folders(self) -> dict[Partition, str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
+        return {
+            tuple(map(_partition_value, path.split("/"))): f"{self.location}/{path}"
+            for (path,) in listed
+        }
 
     def _keeps_dropped_files(self) -> bool:
         """An external table must be emptied first, or its rows return when it is next attached."""
         return self.spark.catalog.getTable(self.qualified_name).tableType == "EXTERNAL"
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self.read().schema]
-        return self.spark.range(0).select(*nulls)
-
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.layout.partitioning.assign(rows.select(*self.columns), self.segments)
 
@@ -158,6 +156,11 @@ class Table:
             self.spark.catalog.refreshTable(self.qualified_name)
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def _partition_value(folder: str) -> str | None:
     value = unquote(folder.partition("=")[2])
     return None if value == _NULL_PARTITION else value
@@ -201,6 +204,10 @@ class Namespace:
             self._create(name, fields, layout)
         return Table(self, name, tuple(fields.names), layout)
 
+    def existing(self, name: str) -> Table:
+        """A table that is in the catalog already, for reading."""
+        return Table(self, name, tuple(self.spark.table(f"{self.name}.{name}").columns), Layout())
+
     def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> Table:
         """Make `rows` the content of a table of their schema."""
         table = self.table(name, rows.schema, layout)

@@ -60,8 +60,8 @@ class MemberCounts:
             )
 
     def _differences(self, batch_id: int) -> DataFrame:
-        current = self._moves.read().where(f"batch_id = {batch_id}")
-        earlier = narrowed(self._moves.read().where(f"batch_id < {batch_id}"), current, PAIR)
+        current = self._moves.snapshot([(str(batch_id),)])
+        earlier = narrowed(self._moves.snapshot().where(f"batch_id < {batch_id}"), current, PAIR)
         # Every pair counts once as it is now, and is taken away as it was before.
         signs = f"explode(IF(batch_id < {batch_id}, array(1, -1), array(1))) AS sign"
         return (

@@ -72,7 +72,7 @@ class Sessionizer:
             "1L AS row_count",
             "landed_at",
         )
-        carried = self._open_tallies.read([(str(1 - parity),)]).drop("parity")
+        carried = self._open_tallies.snapshot([(str(1 - parity),)]).drop("parity")
         tallies = (
             carried.unionByName(arrived, allowMissingColumns=True)
             .groupBy(*_SLOT, "group_id")

@@ -36,7 +36,7 @@ class Staging:
         )
 
     def read(self) -> DataFrame:
-        return self._table.scan().select(*self.record.columns)
+        return self._table.snapshot().select(*self.record.columns)
 
     def replace(self, lines: DataFrame) -> dict[str, int]:
         """Stage the valid `line`s and reject the others, in place of what an earlier run left.
@@ -52,7 +52,6 @@ class Staging:
             self.namespace.spark,
             [partial(self._table.replace, rows), partial(self.rejects.replace, refused)],
         )
-        self._table.record_size()
         return self.row_counts()
 
     def row_counts(self) -> dict[str, int]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.merge import append_new, union_all
 from vaultloom.operators.partitions import compact, regroup
+from vaultloom.operators.skew import balanced
 from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized
@@ -97,7 +98,7 @@ class Vault:
         return replace(self._tables[entity], layout=self._layout(entity, as_of or date.today()))
 
     def contents(self) -> VaultContents:
-        frames = {entity: table.read() for entity, table in self._tables.items()}
+        frames = {entity: balanced(table) for entity, table in self._tables.items()}
         return VaultContents(self.model, {**self._foreign_hubs(), **frames}, sound=True)
 
     def row_counts(self) -> dict[str, int]:
@@ -144,11 +145,11 @@ class Vault:
         """
         model, stamp = self.model, stamp or LoadStamp()
         columns = model.source.columns
-        pending = union_all([source.select(*columns), self.quarantine.read(_WAITING)])
+        pending = union_all([source.select(*columns), self.quarantine.snapshot(_WAITING)])
         # A row that is sent again while it waits is not counted twice.
         copies = F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
         hubs = {
-            hub: union_all([self._tables[hub].scan(), entities.registering_rows(hub, source)])
+            hub: union_all([self._tables[hub].snapshot(), entities.registering_rows(hub, source)])
             for hub in model.hubs
         }
         with self._resolve(pending.groupBy(*columns).agg(copies), hubs, pending) as resolved:
@@ -169,12 +170,7 @@ class Vault:
 
     def maintain(self, as_of: date) -> None:
         """Fold aged partitions into months and years, and merge the files of many small loads."""
-
-        def maintain(entity: Entity) -> None:
-            compact(regroup(self._tables[entity], as_of))
-            self._record_size(entity)
-
-        self._for_each(self.model.entities, maintain)
+        self._for_each(self._tables, lambda entity: compact(regroup(self._tables[entity], as_of)))
 
     def _open(self, entity: Entity) -> Table:
         types = self.model.column_types(entity)
@@ -184,10 +180,8 @@ class Vault:
     def _foreign_hubs(self) -> dict[Hub, DataFrame]:
         """The stored hubs that this model's links name and another model feeds."""
         named = {role.hub for link in self.model.links for role in link.roles}
-        return {
-            hub: self.namespace.spark.table(f"{self.namespace.name}.{hub.table}")
-            for hub in named - set(self.model.hubs)
-        }
+        foreign = named - set(self.model.hubs)
+        return {hub: self.namespace.existing(hub.table).snapshot() for hub in foreign}
 
     def _resolve(
         self, distinct: DataFrame, own_hubs: Mapping[Hub, DataFrame], probe: DataFrame
@@ -203,7 +197,6 @@ class Vault:
     def _replace(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
         rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
         self.table(entity, stamp.load_dt.date()).replace(rows)
-        self._record_size(entity)
 
     def _insert_new(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
         rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
@@ -212,17 +205,11 @@ class Vault:
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
         keys = entity.role_keys if isinstance(entity, Link) else entity.identity
         append_new(table, rows, keys, table.partitions_for(rows) if prunable else None)
-        self._record_size(entity)
 
     def _keep_unkeyed(self, unresolved: DataFrame) -> None:
         unkeyed = unresolved.where(f"reason = '{NULL_KEY}'")
         append_new(self.quarantine, unkeyed, self.model.source.columns, _UNKEYED)
 
-    def _record_size(self, entity: Entity) -> None:
-        """Hubs and links are looked up by joins, which are planned by their size."""
-        if not isinstance(entity, Satellite):
-            self._tables[entity].record_size()
-
     def _layer_by_layer(
         self, write: Callable[[Entity], None], on_written: Callable[[Entity], None] | None = None
     ) -> None:
