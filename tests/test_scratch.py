@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from vaultloom.session import in_parallel
+from vaultloom.concurrency import side_by_side
 from vaultloom.sources.scratch import Materialized, shared_folder
 
 
@@ -31,7 +31,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):
     counts = []
-    with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
+    with pytest.raises(ZeroDivisionError), side_by_side(spark) as start:
+        start(divmod, 1, 0)
+        start(lambda: counts.append(spark.range(3).count()))
 
     assert counts == [3]

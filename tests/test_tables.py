@@ -52,6 +52,23 @@ def test_opening_keeps_a_table_appending_adds_and_replacing_empties(spark, names
     assert (table.read().count(), table.partitions(), files_of(table)) == (0, set(), [])
 
 
+def test_a_table_is_not_opened_with_other_column_types(namespace):
+    namespace.table("t", SCHEMA)
+
+    with pytest.raises(ValueError, match="lacks some of the columns"):
+        namespace.table("t", "id string, at timestamp_ntz")
+
+
+def test_replacing_clears_all_partitions_whatever_the_session_prefers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = Namespace.fresh(session, "test", 2).store("t", frame(session, SCHEMA, ROWS), TIERED)
+
+    table.replace(frame(session, SCHEMA, ROWS[:1]))
+
+    assert bag(table.snapshot(), ["id", "at"]) == bag(table.read()) == bag(ROWS[:1])
+
+
 @pytest.mark.parametrize("layout", [TIERED, Layout(ByDay("at"), sort_by="at")])
 def test_each_file_is_in_time_order(any_session, layout):
     namespace = Namespace.fresh(any_session, "test", segments=2)

@@ -108,8 +108,8 @@ def test_a_refused_or_unreadable_source_changes_no_file(spark, vault, log):
 
 
 def test_a_late_create_releases_its_events_and_replays_add_nothing(vault, log, late_create):
-    vault.extend(log, LoadStamp(datetime(2024, 3, 5)))
-    vault.extend(log, LoadStamp(datetime(2027, 1, 1)))
+    assert vault.extend(log, LoadStamp(datetime(2024, 3, 5))) == golden.VAULT_COUNTS
+    assert not any(vault.extend(log, LoadStamp(datetime(2027, 1, 1))).values())
     assert vault.row_counts() == golden.VAULT_COUNTS
     assert bag(vault.quarantine.read(), ["copies"]) == bag([(1,), (1,)])
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each
 from vaultloom.operators.constraints import labelled
-from vaultloom.session import in_parallel
 from vaultloom.sources.scratch import Materialized
 
 log = logging.getLogger(__name__)
@@ -63,9 +62,8 @@ def segment(counts: DataFrame, key: str, segments: int = 5) -> DataFrame:
         KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="weight") for seed in _SEEDS
     ]
     with Materialized(weighted.select(features, "weight")) as points:
-        fits = [partial(attempt.fit, points.rows) for attempt in attempts]
-        models = in_parallel(counts.sparkSession, fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
+        models = for_each(counts.sparkSession, attempts, lambda kmeans: kmeans.fit(points.rows))
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
     spread_left = best.summary.trainingCost / (stored["size"] * len(standardized))
     log.info("%.0f%% of the variance is left within the segments", 100 * spread_left)
     assigned = best.transform(stored.rows.select("*", features))

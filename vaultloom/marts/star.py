@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each
 from vaultloom.functions.keys import portable_key
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.versions import as_of_join
-from vaultloom.session import in_parallel
 from vaultloom.sources.scratch import materialize_if_large
 from vaultloom.sources.tables import Namespace, Table
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dimension:
     """The `history` of a `business_key`: one row per version, from `valid_from` to `valid_to`."""
 
@@ -50,13 +50,11 @@ class Star:
 
         A fact's key is null if the event is undated or older than every version.
         """
-        stored = in_parallel(
-            namespace.spark, [partial(_store_dimension, namespace, each) for each in dimensions]
-        )
-        for dimension, table in zip(dimensions, stored):
+        stored = for_each(namespace.spark, dimensions, partial(_store_dimension, namespace))
+        for dimension, table in stored.items():
             events = _with_version_key(materialize_if_large(events), time, dimension, table)
-        keys = [dimension.key for dimension in dimensions]
-        return cls(namespace.store(f"fact_{name}", events), dict(zip(keys, stored)))
+        by_key = {dimension.key: table for dimension, table in stored.items()}
+        return cls(namespace.store(f"fact_{name}", events), by_key)
 
     def flattened(self, attributes: Sequence[str]) -> DataFrame:
         """Every fact, with these attributes of its dimension rows in place of their keys."""

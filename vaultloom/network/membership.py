@@ -56,7 +56,7 @@ def first_visits(log: DataFrame) -> DataFrame:
         "event = 'add' AND user_id_from IS NOT NULL AS is_invitation",
     )
     return (
-        Timeline.of(moves, PAIR, ["datetime", "is_leave"])
+        Timeline.of(moves, PAIR, ["datetime", "is_leave"], distinct=True)
         .scan(adds=running_sum("int(NOT is_leave)"))
         .where("adds > 0")
         .rows.groupBy(*PAIR)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from vaultloom.concurrency import side_by_side
 from vaultloom.operators.merge import append_new, upsert
 from vaultloom.operators.skew import flag_matches
 from vaultloom.operators.versions import change_history, latest
-from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByHash, Layout
 from vaultloom.sources.tables import Namespace
 
@@ -81,13 +79,9 @@ class UserDirectory:
             *(f"IF(is_deleted, NULL, {column}) AS {column}" for column in personal),
         )
         unkeyed = versions.where("user_id IS NULL")
-        in_parallel(
-            self._table.spark,
-            [
-                partial(upsert, self._table, changes, current_users),
-                partial(append_new, self.quarantine, unkeyed, ["line_id"]),
-            ],
-        )
+        with side_by_side(self._table.spark) as start:
+            start(upsert, self._table, changes, current_users)
+            start(append_new, self.quarantine, unkeyed, ["line_id"])
 
     def read(self) -> DataFrame:
         living = self._table.scan().where("is_deleted IS NOT TRUE")

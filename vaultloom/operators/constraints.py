@@ -69,11 +69,15 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-null values of a foreign key that the parent lacks, with the rows holding each."""
+    named = child.selectExpr(f"{key} AS missing_key", "false AS is_held")
+    held = parent.selectExpr(parent_key, "true")
     return (
-        child.where(f"{key} IS NOT NULL")
-        .groupBy(F.expr(f"{key} AS missing_key"))
-        .agg(F.expr("count(*) AS orphan_rows"))
-        .join(parent.selectExpr(f"{parent_key} AS missing_key").distinct(), "missing_key", "anti")
+        named.union(held)
+        .where("missing_key IS NOT NULL")
+        .groupBy("missing_key")
+        .agg(F.expr("count(*) AS orphan_rows"), F.expr("any(is_held) AS has_parent"))
+        .where("NOT has_parent")
+        .drop("has_parent")
     )
 
 

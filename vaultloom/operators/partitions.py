@@ -79,13 +79,13 @@ def fragmentation(table: Table) -> DataFrame:
 
     This is made from the listing of the table's folder, and opens no file.
     """
-    partition = table.scan().select(*table.layout.partitioning.columns).schema
-    listing = (
-        table.spark.read.format("binaryFile")
-        .schema(f"{_FILE_LISTING}, {partition.toDDL()}")
-        .load(table.location)
-    )
-    return listing.groupBy(*partition.names).agg(
+    partition = table.scan().select(table.layout.partitioning.columns)
+    if table.partitions():
+        schema = f"{_FILE_LISTING}, {partition.schema.toDDL()}"
+        listing = table.spark.read.format("binaryFile").schema(schema).load(table.location)
+    else:
+        listing = partition.withColumn("path", F.lit(""))
+    return listing.groupBy(partition.columns).agg(
         F.count("*").alias("files"),
         F.count_distinct(F.regexp_extract("path", _WRITE_ID, 1)).alias("loads"),
     )

@@ -133,10 +133,7 @@ class Timeline:
         if hot:
             rows, crowded = hot.split(rows)
             crowded = crowded.distinct() if distinct else crowded
-            # The hash lets a cut fall between rows that tie in the order.
-            ranges = [*keys, *map(F.expr, order), F.xxhash64(*crowded.columns)]
-            blocks = crowded.repartitionByRange(sum(hot.pieces.values()), *ranges)
-            blocks = blocks.withColumn(_BLOCK, F.spark_partition_id())
+            blocks = _cut(crowded, [*keys, *order], sum(hot.pieces.values()))
         ordinary = rows.repartition(*keys).distinct() if distinct else rows
         return cls(tuple(keys), tuple(order), ordinary, blocks)
 
@@ -188,3 +185,12 @@ class Timeline:
         scope = [*self.keys, _BLOCK]
         owners = [f"{column} AS _of_{column}" for column in scope]
         return blocks.groupBy(*scope).agg(*summaries).selectExpr(*owners, *carries)
+
+
+def _cut(rows: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """Number consecutive ranges of the rows. A cut may fall between rows that tie in the order."""
+    return (
+        rows.withColumn("_tiebreak", F.hash("*", F.spark_partition_id()))
+        .repartitionByRange(blocks, *map(F.expr, order), "_tiebreak")
+        .select(*rows.columns, F.spark_partition_id().alias(_BLOCK))
+    )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each
 from vaultloom.network.feed import batch_numbers, merge_late_events
 from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.readers import groups_per_user
@@ -18,7 +18,6 @@ from vaultloom.operators.merge import union_all
 from vaultloom.operators.partitions import TimeRange, compact, fragmentation, read_ranges, regroup
 from vaultloom.operators.skew import balanced
 from vaultloom.plans.common import workspace
-from vaultloom.session import in_parallel
 from vaultloom.sources.delimited import accepted
 from vaultloom.sources.layouts import ByAge, ByDay, Layout
 from vaultloom.sources.scratch import Materialized
@@ -62,10 +61,9 @@ def vault_tiered_partitions(
         table = regroup(namespace.store(entity.table, inherited[entity], layout), regrouped_on)
         return table.scan().selectExpr("part_date", "tier", f"to_date({time}) AS day")
 
-    tables = inherited.model.entities
-    stored = in_parallel(spark, [partial(store_and_regroup, entity) for entity in tables])
+    stored = for_each(spark, inherited.model.entities, store_and_regroup)
     return (
-        labelled("table_name", dict(zip(map(inherited.name, tables), stored)))
+        labelled("table_name", {inherited.name(entity): rows for entity, rows in stored.items()})
         .groupBy("table_name", "part_date", "tier")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT day) AS day_count"))
     )
@@ -76,14 +74,12 @@ def vault_segmented_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     inherited = inherited_vault(spark, data_dir)
     namespace = workspace("vault", inherited[ACTIVITY])
     layout = Layout(segment_by=USERS.key, sort_by="load_dt")
-    users, links = in_parallel(
-        spark,
-        [
-            partial(namespace.store, USERS.table, inherited[USERS], layout),
-            partial(namespace.store, ACTIVITY.table, inherited[ACTIVITY], layout),
-        ],
-    )
-    return groups_per_user(balanced(users), balanced(links))
+
+    def store(entity: Entity) -> DataFrame:
+        return balanced(namespace.store(entity.table, inherited[entity], layout))
+
+    stored = for_each(spark, [USERS, ACTIVITY], store)
+    return groups_per_user(stored[USERS], stored[ACTIVITY])
 
 
 def sat_time_range_read(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.concurrency import for_each
 from vaultloom.network import readers
 from vaultloom.network.feed import LOAD_INTERVAL, batch_numbers
 from vaultloom.network.inputs import inherited_vault, read
@@ -16,7 +16,6 @@ from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS
 from vaultloom.operators.constraints import labelled
 from vaultloom.operators.slices import slices_in_order
 from vaultloom.plans.common import NOMINAL_RUN, workspace
-from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByHash, Layout
 from vaultloom.vault import hubs
 from vaultloom.vault.audit import verify_integrity
@@ -116,9 +115,8 @@ def hub_append_new_keys(
         appended = table.read().where(run.condition).join(old_keys, hub.key, "anti")
         return appended.withColumnsRenamed({hub.business_key: "business_id", hub.key: "hash_key"})
 
-    targets = ACTIVITY_VAULT.hubs
-    appended = in_parallel(spark, [partial(extend, hub) for hub in targets])
-    return labelled("table_name", {hub.table: rows for hub, rows in zip(targets, appended)}).select(
+    appended = for_each(spark, ACTIVITY_VAULT.hubs, extend)
+    return labelled("table_name", {hub.table: rows for hub, rows in appended.items()}).select(
         "table_name", "business_id", "hash_key", "registration_dt", "load_dt", "load_src"
     )
 

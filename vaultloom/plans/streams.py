@@ -5,16 +5,14 @@ Each stream is stopped after every delivery and started again from its checkpoin
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.concurrency import side_by_side
 from vaultloom.network.inputs import read
 from vaultloom.network.readers import events_by_status
 from vaultloom.network.schema import ACTIVITY_VAULT, GROUP_LOG_OBJECT
 from vaultloom.operators.slices import slices_in_any_order, slices_in_order
 from vaultloom.plans.common import NOMINAL_RUN, as_object_store, workspace
-from vaultloom.session import in_parallel
 from vaultloom.sources.object_store import deliveries_of, fetch_objects, stream_object
 from vaultloom.sources.scratch import new_folder
 from vaultloom.streaming.cleansing import FeedDeduplicator, FeedValidator
@@ -116,9 +114,9 @@ def stream_messages_after_join(
     for some_events, some_messages in zip(
         slices_in_any_order(log, deliveries), slices_in_any_order(dialogs, deliveries)
     ):
-        in_parallel(
-            spark, [partial(events.deliver, some_events), partial(messages.deliver, some_messages)]
-        )
+        with side_by_side(spark) as start:
+            start(events.deliver, some_events)
+            start(messages.deliver, some_messages)
         joined = messages_after_join(events.stream(), messages.stream())
         await_all([matches.start(joined, schedule)])
     return matches.read()

@@ -13,9 +13,10 @@ from vaultloom.functions.times import calendar_tier, tier_start
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.sizes import input_bytes, is_small
 
+# A segment has a file in every partition, so segments are large and there are not too many.
 _SMALLEST_SEGMENT_BYTES = 8 << 20
-_SEGMENT_BYTES = 256 << 20
-_MAX_SEGMENTS = 16_384
+_LARGEST_SEGMENT_BYTES = 4 << 30
+_MAX_SEGMENTS = 8192
 
 
 class Partitioning:
@@ -136,12 +137,12 @@ class Layout:
 
 
 def segments_for(rows: DataFrame) -> int:
-    """A segment count, a power of two, that suits tables built from `rows`."""
+    """A segment count for tables built from `rows`: a power of two, and about one per core."""
     spark = rows.sparkSession
     size = input_bytes(rows)
     if size is None:
         wanted = shuffle_partitions(spark)
     else:
         to_use_cores = min(spark.sparkContext.defaultParallelism, size / _SMALLEST_SEGMENT_BYTES)
-        wanted = max(to_use_cores, size / _SEGMENT_BYTES)
+        wanted = max(to_use_cores, size / _LARGEST_SEGMENT_BYTES)
     return min(_MAX_SEGMENTS, 2 ** math.ceil(math.log2(max(2, wanted))))

@@ -156,8 +156,12 @@ class Table:
             self.spark.catalog.refreshTable(self.qualified_name)
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema]
+    nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in _types(schema).items()]
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
@@ -198,10 +202,12 @@ class Namespace:
         return self._in_catalog(name) or self._has_folder(name)
 
     def table(self, name: str, schema: StructType | str, layout: Layout = Layout()) -> Table:
-        """Open a table, creating it if absent."""
+        """Open a table, creating it if absent. One that exists must have these columns."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self._in_catalog(name):
             self._create(name, fields, layout)
+        elif not _types(fields).items() <= _types(self.existing(name).scan().schema).items():
+            raise ValueError(f"{self.name}.{name} lacks some of the columns {_types(fields)}")
         return Table(self, name, tuple(fields.names), layout)
 
     def existing(self, name: str) -> Table:
@@ -229,8 +235,7 @@ class Namespace:
 
     def _create(self, name: str, fields: StructType, layout: Layout) -> None:
         """Create a table, or attach the folder that a session without a metastore left behind."""
-        types = {field.name: field.dataType.simpleString() for field in fields}
-        types.update(layout.partitioning.derived)
+        types = {**_types(fields), **layout.partitioning.derived}
         attach = self._has_folder(name)
         place = f"LOCATION {text_literal(f'{self.location}/{name}')}" if attach else ""
         self.spark.sql(

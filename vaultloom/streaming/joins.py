@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vaultloom.functions.times import interval_literal, time_slot
@@ -24,23 +26,26 @@ def messages_after_join(
     The join key includes a time slot, and an 'add' is offered to each slot that it reaches into. A
     busy pair is thus spread over tasks, and a message is compared only with the joins near it.
     """
+    adds = dated_events(log).where("event = 'add'").selectExpr(*PAIR, "datetime AS joined_at")
+    sent = dialogs.selectExpr("group_id", "sender_id AS user_id", "message_id", "sent_at").dropna()
+
     length, reach = _SLOT_FACTOR * within, interval_literal(within)
     first, last = time_slot("joined_at", length), time_slot(f"joined_at + {reach}", length)
-    joins = (
-        dated_events(log)
-        .where("event = 'add'")
-        .selectExpr(*PAIR, "datetime AS joined_at")
-        .dropDuplicates()
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
-    )
-    messages = (
-        dialogs.selectExpr("group_id", "sender_id AS user_id", "message_id", "sent_at")
-        .dropna()
-        .dropDuplicates()
-        .selectExpr("*", f"{time_slot('sent_at', length)} AS slot")
-    )
+    joins = _distinct(adds).selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
+    messages = _distinct(sent).selectExpr("*", f"{time_slot('sent_at', length)} AS slot")
     return (
         joins.join(messages, [*PAIR, "slot"])
         .where(f"sent_at >= joined_at AND sent_at - joined_at <= {reach}")
         .drop("slot")
     )
+
+
+def _distinct(stream: DataFrame) -> DataFrame:
+    """Drop copies in each Arrow batch first: a stream would shuffle them all to one task."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultloom.concurrency import side_by_side
 from vaultloom.functions.times import interval_literal, time_slot
 from vaultloom.network.feed import is_timely
+from vaultloom.operators.merge import union_all
 from vaultloom.operators.skew import lookup
-from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
@@ -62,7 +62,15 @@ class Sessionizer:
         return self._sessions.read().drop("closed_by")
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
-        spark, parity = self._sessions.spark, batch_id % 2
+        tallies = self._tallies(events, batch_id)
+        with (
+            Materialized(tallies, self._sessions.spark, clock="string(max(landed))") as batch,
+            Materialized(self._runs(batch.rows, batch["clock"])) as runs,
+        ):
+            self._store(lookup(batch.rows, runs.rows, _SLOT, "inner"), batch_id)
+
+    def _tallies(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's events added to the tallies that the batch before it left open."""
         arrived = events.selectExpr(
             "user_id",
             f"{time_slot('datetime', self._idle)} AS slot",
@@ -72,37 +80,22 @@ class Sessionizer:
             "1L AS row_count",
             "landed_at",
         )
-        carried = self._open_tallies.snapshot([(str(1 - parity),)]).drop("parity")
-        tallies = (
-            carried.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*_SLOT, "group_id")
-            .agg(
-                *_extent(),
-                F.expr("sum(row_count) AS row_count"),
-                F.expr("max(landed_at) AS landed"),
-            )
+        carried = self._open_tallies.snapshot([(str((batch_id - 1) % 2),)])
+        totals = F.expr("sum(row_count) AS row_count"), F.expr("max(landed_at) AS landed")
+        return union_all([carried, arrived]).groupBy(*_SLOT, "group_id").agg(*_extent(), *totals)
+
+    def _store(self, placed: DataFrame, batch_id: int) -> None:
+        """Write the sessions of tallies that know theirs, and keep the tallies of the open ones."""
+        closed_by = F.expr(f"IF(is_closed, {batch_id}L, {_STILL_OPEN}L) AS closed_by")
+        sessions = placed.groupBy("user_id", "session_start", "session_end", closed_by).agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(DISTINCT group_id) AS group_count"),
         )
-        with Materialized(tallies, spark, clock="string(max(landed))") as batch:
-            with Materialized(self._runs(batch.rows, batch["clock"])) as runs:
-                placed = lookup(batch.rows, runs.rows, _SLOT, "inner")
-                sessions = placed.groupBy(
-                    "user_id",
-                    "session_start",
-                    "session_end",
-                    F.expr(f"IF(is_closed, {batch_id}L, {_STILL_OPEN}L) AS closed_by"),
-                ).agg(
-                    F.expr("sum(row_count) AS row_count"),
-                    F.expr("count(DISTINCT group_id) AS group_count"),
-                )
-                # The row that landed last is in an open session, so neither write is empty.
-                still_open = placed.where("NOT is_closed").selectExpr("*", f"{parity} AS parity")
-                in_parallel(
-                    spark,
-                    [
-                        partial(self._sessions.rewrite, sessions),
-                        partial(self._open_tallies.rewrite, still_open),
-                    ],
-                )
+        # The row that landed last is in an open session, so both writes replace what was open.
+        still_open = placed.where("NOT is_closed").selectExpr("*", f"{batch_id % 2} AS parity")
+        with side_by_side(self._sessions.spark) as start:
+            start(self._sessions.rewrite, sessions)
+            start(self._open_tallies.rewrite, still_open)
 
     def _runs(self, tallies: DataFrame, clock: str | None) -> DataFrame:
         """Each slot's session, closed if no row that lands from `clock` on can reach it.

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vaultloom.session import in_parallel
+from vaultloom.concurrency import side_by_side
 from vaultloom.sources.delimited import REASON, accepted, rejected
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.vault.model import Entity, LoadStamp
@@ -38,10 +37,6 @@ class BatchLoader:
     ) -> None:
         """Load a parsed or validated batch. Its rejects replace those of an earlier attempt."""
         refused = rejected(checked).selectExpr("*", f"{batch_id}L AS batch_id")
-        in_parallel(
-            self.rejects.spark,
-            [
-                partial(self.rejects.rewrite, refused),
-                partial(self.vault.extend, accepted(checked), stamp, on_written),
-            ],
-        )
+        with side_by_side(self.rejects.spark) as start:
+            start(self.rejects.rewrite, refused)
+            self.vault.extend(accepted(checked), stamp, on_written)

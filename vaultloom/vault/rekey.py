@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.skew import flag_matches, lookup
 from vaultloom.operators.timeline import nulls_last
-from vaultloom.session import in_parallel
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import with_keys
 from vaultloom.vault.model import Entity, Hub, Link, Satellite
@@ -27,16 +25,11 @@ def rekey(old: VaultContents, target: Vault) -> KeyMaps:
     """
     model, spark = old.model, target.namespace.spark
     keyed = [*model.hubs, *model.links]
-    stored = in_parallel(spark, [partial(_store_key_map, old, each, target) for each in keyed])
-    maps = dict(zip(keyed, stored))
-    in_parallel(
-        spark,
-        [
-            partial(step, old, entity, maps, target)
-            for entity in model.entities
-            for step in (_store_rekeyed, _store_unmapped)
-        ],
-    )
+    maps = for_each(spark, keyed, lambda entity: _store_key_map(old, entity, target))
+    with side_by_side(spark) as start:
+        for entity in model.entities:
+            start(_store_rekeyed, old, entity, maps, target)
+            start(_store_unmapped, old, entity, maps, target)
     return maps
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.constraints import labelled
 from vaultloom.operators.merge import union_all
 from vaultloom.operators.skew import flag_matches
 from vaultloom.operators.timeline import Timeline, nulls_last, row_number
-from vaultloom.session import in_parallel
 from vaultloom.sources.scratch import Materialized
 from vaultloom.vault.audit import verify_integrity
 from vaultloom.vault.contents import VaultContents
@@ -26,13 +24,11 @@ def repair(damaged: VaultContents, target: Vault) -> DataFrame:
     key, the first loaded is kept. Removed rows go to `<table>_removed` with their number of
     `copies` and a `reason`: 'null_id', 'orphan' or 'duplicate'.
     """
-    reports = {}
+    spark, reports = target.namespace.spark, {}
     for layer in damaged.model.layers:
-        jobs = [partial(_repair_table, entity, damaged[entity], target) for entity in layer]
-        done = in_parallel(target.namespace.spark, jobs)
-        reports.update(zip(map(damaged.name, layer), done))
+        reports |= for_each(spark, layer, lambda each: _repair_table(each, damaged[each], target))
     verify_integrity(target.contents())
-    return labelled("table_name", reports)
+    return labelled("table_name", {damaged.name(each): rows for each, rows in reports.items()})
 
 
 def _repair_table(entity: Entity, rows: DataFrame, target: Vault) -> DataFrame:
@@ -52,13 +48,9 @@ def _repair_table(entity: Entity, rows: DataFrame, target: Vault) -> DataFrame:
         removed = verdicts.rows.selectExpr(
             *columns, "coalesce(fault, 'duplicate') AS reason", "copies - int(kept) AS copies"
         ).where("copies > 0")
-        _, quarantine = in_parallel(
-            table.spark,
-            [
-                partial(table.replace, verdicts.rows.where("kept")),
-                partial(target.namespace.store, f"{entity.table}_removed", removed),
-            ],
-        )
+        with side_by_side(table.spark) as start:
+            start(table.replace, verdicts.rows.where("kept"))
+            quarantine = target.namespace.store(f"{entity.table}_removed", removed)
     outcomes = union_all(
         [
             rows.selectExpr("'input' AS reason", "1L AS copies"),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from vaultloom.concurrency import side_by_side
 from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.merge import append_new
-from vaultloom.session import in_parallel
 from vaultloom.sources.delimited import REASON, RecordFormat, accepted, rejected
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.tables import Namespace, Table
@@ -48,10 +46,9 @@ class Staging:
         refused = rejected(parsed).withColumnRenamed("line", "rejected_data")
         if self.namespace.has(self._recovered_name):
             self._recovered().drop()
-        in_parallel(
-            self.namespace.spark,
-            [partial(self._table.replace, rows), partial(self.rejects.replace, refused)],
-        )
+        with side_by_side(self.namespace.spark) as start:
+            start(self._table.replace, rows)
+            start(self.rejects.replace, refused)
         return self.row_counts()
 
     def row_counts(self) -> dict[str, int]:

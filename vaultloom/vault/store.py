@@ -8,19 +8,18 @@ that cannot be read or is refused leaves the vault as it was.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.constraints import count_rows
-from vaultloom.operators.merge import append_new, union_all
+from vaultloom.operators.merge import append_new, new_rows, union_all
 from vaultloom.operators.partitions import compact, regroup
 from vaultloom.operators.skew import balanced
-from vaultloom.session import in_parallel
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace, Table
@@ -85,6 +84,7 @@ class Vault:
     ):
         self.namespace = namespace
         self.model = model
+        self._spark = namespace.spark
         self._layout = layout
         self._tables = {entity: self._open(entity) for entity in model.entities}
         self.quarantine = namespace.table(
@@ -124,11 +124,10 @@ class Vault:
             census = Census(**resolved.metrics)
             if strict and (census.null_key_rows or census.missing_hub_rows):
                 raise UnresolvedRowsError(census)
-            write = partial(self._replace, resolved=resolved.rows, stamp=stamp)
             unresolved = entities.unresolved_rows(model, resolved.rows)
-            self._together(
-                partial(self._layer_by_layer, write), partial(self.quarantine.replace, unresolved)
-            )
+            with side_by_side(self._spark) as start:
+                start(self.quarantine.replace, unresolved)
+                self._replace_all(resolved.rows, stamp)
         return RefreshReport(census, self.row_counts())
 
     def extend(
@@ -136,41 +135,45 @@ class Vault:
         source: DataFrame,
         stamp: LoadStamp | None = None,
         on_written: Callable[[Entity], None] | None = None,
-    ) -> None:
+    ) -> dict[str, int]:
         """Insert what `source` adds, and the quarantined rows whose hub rows have now arrived.
 
         Every table is guarded by its own stored keys, and a row leaves quarantine only after it is
         in the satellites. So a load may stop after any table and simply be run again, and a
-        replayed one adds nothing. `on_written` is told of each table as it is done.
+        replayed one adds nothing. `on_written` is told of each table as it is done. Returns the
+        number of rows that each table gained.
         """
-        model, stamp = self.model, stamp or LoadStamp()
-        columns = model.source.columns
-        pending = union_all([source.select(*columns), self.quarantine.snapshot(_WAITING)])
+        model = self.model
+        waiting = self.quarantine.snapshot(_WAITING)
+        pending = union_all([source.select(model.source.columns), waiting])
         # A row that is sent again while it waits is not counted twice.
         copies = F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
+        distinct = pending.groupBy(model.source.columns).agg(copies)
         hubs = {
             hub: union_all([self._tables[hub].snapshot(), entities.registering_rows(hub, source)])
             for hub in model.hubs
         }
-        with self._resolve(pending.groupBy(*columns).agg(copies), hubs, pending) as resolved:
+        with self._resolve(distinct, hubs, pending) as resolved:
             census = Census(**resolved.metrics)
-            write = partial(self._insert_new, resolved=resolved.rows, stamp=stamp)
             unresolved = entities.unresolved_rows(model, resolved.rows)
-            set_aside = [partial(self._keep_unkeyed, unresolved)] if census.null_key_rows else []
-            self._together(partial(self._layer_by_layer, write, on_written), *set_aside)
+            with side_by_side(self._spark) as start:
+                if census.null_key_rows:
+                    unkeyed = unresolved.where(f"reason = '{NULL_KEY}'")
+                    start(append_new, self.quarantine, unkeyed, model.source.columns, _UNKEYED)
+                gained = self._insert_new(model.entities, resolved.rows, stamp, on_written)
             if census.missing_hub_rows:
                 self.quarantine.rewrite(unresolved.where(f"reason = '{MISSING_HUB}'"))
             else:
                 self.quarantine.drop_partitions(_WAITING)
+        return gained
 
-    def extend_hubs(self, source: DataFrame, stamp: LoadStamp | None = None) -> None:
+    def extend_hubs(self, source: DataFrame, stamp: LoadStamp | None = None) -> dict[str, int]:
         """Insert only the hub rows that `source` adds, for another model's links to refer to."""
-        write = partial(self._insert_new, resolved=source, stamp=stamp or LoadStamp())
-        self._for_each(self.model.hubs, write)
+        return self._insert_new(self.model.hubs, source, stamp)
 
     def maintain(self, as_of: date) -> None:
         """Fold aged partitions into months and years, and merge the files of many small loads."""
-        self._for_each(self._tables, lambda entity: compact(regroup(self._tables[entity], as_of)))
+        for_each(self._spark, self._tables.values(), lambda table: compact(regroup(table, as_of)))
 
     def _open(self, entity: Entity) -> Table:
         types = self.model.column_types(entity)
@@ -194,34 +197,43 @@ class Vault:
             missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
         )
 
-    def _replace(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
-        rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
-        self.table(entity, stamp.load_dt.date()).replace(rows)
+    def _replace_all(self, resolved: DataFrame, stamp: LoadStamp) -> None:
+        def replace_table(entity: Entity) -> None:
+            rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
+            self.table(entity, stamp.load_dt.date()).replace(rows)
+
+        for layer in self.model.layers:
+            for_each(self._spark, layer, replace_table)
 
-    def _insert_new(self, entity: Entity, resolved: DataFrame, stamp: LoadStamp) -> None:
-        rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
-        table = self.table(entity, stamp.load_dt.date())
+    def _insert_new(
+        self,
+        tables: Sequence[Entity],
+        resolved: DataFrame,
+        stamp: LoadStamp | None,
+        on_written: Callable[[Entity], None] | None = None,
+    ) -> dict[str, int]:
+        """Find the unseen rows of all these tables at once, then append them, parents first."""
+        stamp = stamp or LoadStamp()
+
+        def append(entity: Entity) -> None:
+            with unseen[entity].result() as found:
+                if found["size"]:
+                    self.table(entity, stamp.load_dt.date()).append(stamp.apply(found.rows))
+            log.info("%s gained %d rows", entity.table, found["size"])
+            if on_written:
+                on_written(entity)
+
+        with side_by_side(self._spark) as start:
+            unseen = {entity: start(self._unseen_rows, entity, resolved) for entity in tables}
+            for layer in self.model.layers:
+                for_each(self._spark, [entity for entity in layer if entity in tables], append)
+        return {entity.table: unseen[entity].result()["size"] for entity in tables}
+
+    def _unseen_rows(self, entity: Entity, resolved: DataFrame) -> Materialized:
+        rows, table = entities.entity_rows(self.model, entity, resolved), self._tables[entity]
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
+        stored = table.snapshot(table.partitions_for(rows) if prunable else None)
+        # Links are compared by their hub keys, so that a collision of link keys loses no row.
         keys = entity.role_keys if isinstance(entity, Link) else entity.identity
-        append_new(table, rows, keys, table.partitions_for(rows) if prunable else None)
-
-    def _keep_unkeyed(self, unresolved: DataFrame) -> None:
-        unkeyed = unresolved.where(f"reason = '{NULL_KEY}'")
-        append_new(self.quarantine, unkeyed, self.model.source.columns, _UNKEYED)
-
-    def _layer_by_layer(
-        self, write: Callable[[Entity], None], on_written: Callable[[Entity], None] | None = None
-    ) -> None:
-        for layer in self.model.layers:
-            self._for_each(layer, write)
-            for entity in layer:
-                log.debug("wrote %s", entity.table)
-                if on_written:
-                    on_written(entity)
-
-    def _for_each(self, tables: Iterable[Entity], step: Callable[[Entity], None]) -> None:
-        self._together(*(partial(step, entity) for entity in tables))
-
-    def _together(self, *jobs: Callable[[], None]) -> None:
-        in_parallel(self.namespace.spark, jobs)
+        return Materialized(new_rows(rows, stored, keys), size="count(*)")

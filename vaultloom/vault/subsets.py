@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each
 from vaultloom.operators.constraints import labelled
 from vaultloom.operators.merge import union_all
 from vaultloom.operators.skew import flag_matches, lookup
-from vaultloom.session import in_parallel
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
 from vaultloom.vault.audit import IntegrityError
@@ -121,11 +120,10 @@ def _pinned_keys(entity: Hub | Link, rows: DataFrame) -> DataFrame:
 def _store_all(
     vault: VaultContents, frames: Mapping[Entity, DataFrame], target: Namespace
 ) -> dict[Entity, DataFrame]:
-    jobs = [
-        partial(target.store, entity.table, rows.select(*vault[entity].columns))
-        for entity, rows in frames.items()
-    ]
-    return {entity: table.read() for entity, table in zip(frames, in_parallel(target.spark, jobs))}
+    def store(entity: Entity) -> DataFrame:
+        return target.store(entity.table, frames[entity].select(vault[entity].columns)).read()
+
+    return for_each(target.spark, frames, store)
 
 
 def _verify_absent(
