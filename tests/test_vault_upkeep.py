@@ -15,13 +15,15 @@ from vaultloom.network.profiles import UserDirectory
 from vaultloom.network.readers import EVENT
 from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, HISTORY, USERS
 from vaultloom.sources.tables import Namespace
-from vaultloom.vault import audit, subsets
+from vaultloom.vault import audit
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import hub_rows
+from vaultloom.vault.erasure import erase
 from vaultloom.vault.hubs import append_unknown_ids
 from vaultloom.vault.model import flat_layout
 from vaultloom.vault.rekey import rekey
 from vaultloom.vault.repair import repair
+from vaultloom.vault.sampling import sample
 from vaultloom.vault.store import Vault
 
 
@@ -75,9 +77,9 @@ def test_a_rekeyed_vault_is_sound_and_holds_the_same_events(damaged, namespace):
 def test_erased_ids_are_gone_and_erasing_again_changes_nothing(spark, damaged, namespace):
     ids, mentions = frame(spark, "user_id bigint", [(1,), (5,)]), {HISTORY: "user_id_from"}
 
-    first = subsets.erase(damaged, USERS, ids, mentions, namespace)
+    first = erase(damaged, USERS, ids, mentions, namespace)
     erased = {entity: stored(namespace, entity.table) for entity in (USERS, ACTIVITY, HISTORY)}
-    second = subsets.erase(
+    second = erase(
         replace(damaged, frames=erased), USERS, ids, mentions, Namespace.fresh(spark, "test")
     )
 
@@ -89,8 +91,7 @@ def test_erased_ids_are_gone_and_erasing_again_changes_nothing(spark, damaged, n
 
 def test_a_sample_is_a_subset_without_new_orphans_and_holds_smaller_ones(spark, damaged):
     small, large = (
-        subsets.sample(damaged, USERS, fraction, Namespace.fresh(spark, "test"))
-        for fraction in (0.3, 0.7)
+        sample(damaged, USERS, fraction, Namespace.fresh(spark, "test")) for fraction in (0.3, 0.7)
     )
 
     for entity in (USERS, ACTIVITY, HISTORY):

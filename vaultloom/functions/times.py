@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def time_literal(moment: datetime) -> str:
-    """SQL text for a zone-free time. `F.lit` would read it in the machine's zone."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+from vaultloom.functions.literals import interval_literal
 
-
-def interval_literal(span: timedelta) -> str:
-    """SQL text for a length of time."""
-    return f"INTERVAL '{span.total_seconds():.6f}' SECOND"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def time_slot(time: str, length: timedelta) -> str:

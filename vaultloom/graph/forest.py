@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.scratch import Materialized
 

@@ -15,7 +15,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys, lookup
 from vaultloom.sources.scratch import Materialized
 

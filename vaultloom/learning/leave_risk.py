@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import interval_literal
+from vaultloom.functions.literals import interval_literal
 from vaultloom.network.membership import PAIR, first_visits
 from vaultloom.operators.timeline import Timeline, running_sum
 from vaultloom.sources.scratch import Materialized, materialize_if_large

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.times import time_slot
-from vaultloom.operators.constraints import labelled
+from vaultloom.learning.deeds import deeds
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.scratch import Materialized
 
 _HOUR = timedelta(hours=1)
 
+# Signals that count a deed's distinct objects, and those that count its most frequent one.
+_REACH = ("groups_joined", "users_invited", "recipients")
+_PEAKS = ("joins_in_an_hour", "invitations_in_an_hour", "messages_in_an_hour", "sends_of_one_text")
+
 
 def account_signals(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     """Counts that run high for bots, for every account that acts, invites or writes.
@@ -21,37 +25,29 @@ def account_signals(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     Three measure reach: distinct groups joined, users invited and recipients. Four measure the
     busiest spot: most joins, invitations and messages in one hour, and most sends of one text.
     """
-    events = log.distinct().selectExpr(
-        "user_id",
-        "user_id_from",
-        "IF(event = 'add', group_id, NULL) AS joined",
-        "IF(event = 'add' AND user_id <> user_id_from, user_id, NULL) AS invitee",
-        f"IF(event = 'add', {time_slot('datetime', _HOUR)}, NULL) AS hour",
+    hour_of_add = f"IF(event = 'add', {time_slot('datetime', _HOUR)}, NULL)"
+    logged = deeds(
+        log.distinct(),
+        groups_joined=("user_id", "IF(event = 'add', group_id, NULL)"),
+        users_invited=("user_id_from", "IF(event = 'add', nullif(user_id, user_id_from), NULL)"),
+        joins_in_an_hour=("user_id", hour_of_add),
+        invitations_in_an_hour=("user_id_from", hour_of_add),
+    )
+    text = F.expr("IF(message <> '', xxhash64(message), NULL)")
+    written = deeds(
+        dialogs.withColumn("message", text).distinct(),
+        recipients=("sender_id", "recipient_id"),
+        messages_in_an_hour=("sender_id", time_slot("sent_at", _HOUR)),
+        sends_of_one_text=("sender_id", "message"),
     )
-    messages = dialogs.selectExpr(
-        "* EXCEPT (message)", "IF(message <> '', xxhash64(message), NULL) AS text"
-    ).distinct()
-    reach = {
-        "groups_joined": events.select("user_id", "joined"),
-        "users_invited": events.select("user_id_from", "invitee"),
-        "recipients": messages.select("sender_id", "recipient_id"),
-    }
-    peaks = {
-        "joins_in_an_hour": events.select("user_id", "hour"),
-        "invitations_in_an_hour": events.select("user_id_from", "hour"),
-        "messages_in_an_hour": messages.selectExpr("sender_id", time_slot("sent_at", _HOUR)),
-        "sends_of_one_text": messages.select("sender_id", "text"),
-    }
-    deeds = {name: rows.toDF("user_id", "object") for name, rows in {**reach, **peaks}.items()}
     return (
-        labelled("signal", deeds)
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id", "signal", "object")
+        logged.union(written)
+        .groupBy("user_id", "deed", "object")
         .agg(F.expr("count(object) AS times"))
         .groupBy("user_id")
         .agg(
-            *(F.expr(f"count_if(signal = '{name}' AND times > 0) AS {name}") for name in reach),
-            *(F.expr(f"max(IF(signal = '{name}', times, 0)) AS {name}") for name in peaks),
+            *(F.expr(f"count_if(deed = '{name}' AND times > 0) AS {name}") for name in _REACH),
+            *(F.expr(f"max(IF(deed = '{name}', times, 0)) AS {name}") for name in _PEAKS),
         )
     )
 

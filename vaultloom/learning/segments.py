@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each
-from vaultloom.operators.constraints import labelled
+from vaultloom.learning.deeds import deeds
 from vaultloom.sources.scratch import Materialized
 
 log = logging.getLogger(__name__)
 
+_BEHAVIOURS = ("groups_seen", "groups_left", "invitees", "messages")
 _SEEDS = (1, 2, 3)
 
 # No point carries more than one part in so many of the total weight.
@@ -23,18 +24,18 @@ _WEIGHT_SHARES = 20_000
 
 def behaviour(events: DataFrame, dialogs: DataFrame) -> DataFrame:
     """Per user of the log, the distinct groups seen and left, users invited and messages sent."""
-    deeds = {
-        "groups_seen": events.select("user_id", "group_id"),
-        "groups_left": events.where("event = 'leave'").select("user_id", "group_id"),
-        "invitees": events.select("user_id_from", "user_id"),
-        "messages": dialogs.select("sender_id", "message_id"),
-    }
+    logged = deeds(
+        events,
+        groups_seen=("user_id", "group_id"),
+        groups_left=("user_id", "IF(event = 'leave', group_id, NULL)"),
+        invitees=("user_id_from", "user_id"),
+    )
     return (
-        labelled("deed", {name: rows.toDF("user_id", "object") for name, rows in deeds.items()})
-        .where("user_id IS NOT NULL AND object IS NOT NULL")
+        logged.union(deeds(dialogs, messages=("sender_id", "message_id")))
+        .where("object IS NOT NULL")
         .distinct()
         .groupBy("user_id")
-        .agg(*(F.expr(f"count_if(deed = '{name}') AS {name}") for name in deeds))
+        .agg(*(F.expr(f"count_if(deed = '{name}') AS {name}") for name in _BEHAVIOURS))
         .where("groups_seen > 0")
     )
 

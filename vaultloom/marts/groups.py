@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import interval_literal
+from vaultloom.functions.literals import interval_literal
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.network.membership import PAIR, audiences, first_adds, registrations, transitions
 from vaultloom.operators.overlap import sharing_at_least, similar_sets

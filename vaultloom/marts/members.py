@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import time_literal
+from vaultloom.functions.literals import time_literal
 from vaultloom.network.membership import (
     IS_JOIN,
     IS_MEMBER,
@@ -17,7 +17,7 @@ from vaultloom.network.membership import (
     stays,
 )
 from vaultloom.network.profiles import current_groups, current_users
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.timeline import Timeline, anywhere, last_known
 

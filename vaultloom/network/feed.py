@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import interval_literal
+from vaultloom.functions.literals import interval_literal
 from vaultloom.network.schema import GROUP_LOG
-from vaultloom.operators.merge import narrowed, new_rows, union_all
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.merge import narrowed, new_rows
 from vaultloom.sources.delimited import accepted
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Table

@@ -16,7 +16,7 @@ from vaultloom.network.schema import (
     MESSAGES,
     USERS,
 )
-from vaultloom.operators.constraints import labelled
+from vaultloom.operators.frames import labelled
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.timeline import Timeline, nulls_last, previous, row_number
 from vaultloom.sources.scratch import materialize_if_large

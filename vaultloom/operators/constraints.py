@@ -11,19 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import labelled
 from vaultloom.operators.skew import lookup
 
 log = logging.getLogger(__name__)
 
 
-def labelled(column: str, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack reports of one shape, with each one's name in a new first column."""
-    return union_all(
-        report.select(F.lit(name).alias(column), "*") for name, report in reports.items()
-    )
-
-
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Count several tables in one query, and log each count."""
     counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,6 @@ from vaultloom.sources.sizes import fits_broadcast, is_small
 from vaultloom.sources.tables import Partition, Table
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, by column name. A column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 def match_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A `left_semi` or `left_anti` join in which null equals null."""
     theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))

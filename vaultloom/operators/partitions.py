@@ -11,7 +11,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import calendar_tier, tier_end, tier_start, time_literal
+from vaultloom.functions.literals import time_literal
+from vaultloom.functions.times import calendar_tier, tier_end, tier_start
 from vaultloom.sources.tables import Partition, Table
 
 TimeRange = tuple[datetime, datetime]

@@ -13,8 +13,7 @@ from vaultloom.network.feed import batch_numbers, merge_late_events
 from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.readers import groups_per_user
 from vaultloom.network.schema import ACTIVITY, GROUP_LOG, HISTORY, USERS
-from vaultloom.operators.constraints import labelled
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.partitions import TimeRange, compact, fragmentation, read_ranges, regroup
 from vaultloom.operators.skew import balanced
 from vaultloom.plans.common import workspace

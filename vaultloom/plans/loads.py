@@ -13,7 +13,7 @@ from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.membership import registrations
 from vaultloom.network.profiles import UserDirectory
 from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS, MESSAGE_VAULT
-from vaultloom.operators.constraints import labelled
+from vaultloom.operators.frames import labelled
 from vaultloom.operators.slices import slices_in_order
 from vaultloom.plans.common import NOMINAL_RUN, workspace
 from vaultloom.sources.layouts import ByHash, Layout

@@ -12,10 +12,11 @@ from vaultloom.network.profiles import deleted_users
 from vaultloom.network.readers import event_history
 from vaultloom.network.schema import ACTIVITY, HISTORY, USERS
 from vaultloom.plans.common import workspace
-from vaultloom.vault import subsets
+from vaultloom.vault.erasure import erase
 from vaultloom.vault.model import flat_layout
 from vaultloom.vault.rekey import migrated_history, rekey
 from vaultloom.vault.repair import repair
+from vaultloom.vault.sampling import rows_under_keys, sample
 from vaultloom.vault.store import Vault
 
 
@@ -46,11 +47,11 @@ def vault_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     vault = inherited_vault(spark, data_dir)
     deleted = deleted_users(read(spark, data_dir, "user_profiles"))
     target = workspace("erased", vault[HISTORY])
-    return subsets.erase(vault, USERS, deleted, {HISTORY: "user_id_from"}, target)
+    return erase(vault, USERS, deleted, {HISTORY: "user_id_from"}, target)
 
 
 def vault_consistent_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Write a share of the users with all their links and history, and count each one's rows."""
     vault = inherited_vault(spark, data_dir)
-    sample = subsets.sample(vault, USERS, fraction, workspace("sample", vault[HISTORY]))
-    return subsets.rows_under_keys(sample, USERS, HISTORY)
+    stored = sample(vault, USERS, fraction, workspace("sample", vault[HISTORY]))
+    return rows_under_keys(stored, USERS, HISTORY)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.sources.tables import text_literal
+from vaultloom.functions.literals import text_literal
 
 REASON = "rejected_reason"
 

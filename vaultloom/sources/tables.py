@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vaultloom.functions.literals import text_literal
 from vaultloom.session import batch_partition_listing, shuffle_partitions
 from vaultloom.sources.files import children, touch
 from vaultloom.sources.layouts import Layout
@@ -22,13 +23,6 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SEGMENTS_MARKER = "_segments-"
 
 
-def text_literal(text: str | None) -> str:
-    """SQL text for a string or null."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table together with the layout in which rows are written to it."""

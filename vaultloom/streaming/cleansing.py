@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultloom.functions.times import hour_start
 from vaultloom.network.feed import is_timely
 from vaultloom.network.schema import GROUP_LOG
-from vaultloom.operators.merge import append_new, union_all
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.merge import append_new
 from vaultloom.sources.delimited import REASON, accepted, rejected
 from vaultloom.sources.layouts import ByDay, Layout
 from vaultloom.sources.scratch import Materialized

@@ -8,7 +8,8 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vaultloom.functions.times import interval_literal, time_slot
+from vaultloom.functions.literals import interval_literal
+from vaultloom.functions.times import time_slot
 from vaultloom.network.membership import PAIR, dated_events
 
 # Slots are so many times as long as a join's reach, so that few joins are kept in two.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.concurrency import side_by_side
-from vaultloom.functions.times import interval_literal, time_slot
+from vaultloom.functions.literals import interval_literal
+from vaultloom.functions.times import time_slot
 from vaultloom.network.feed import is_timely
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized

@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import time_literal
+from vaultloom.functions.literals import time_literal
 from vaultloom.operators import constraints
-from vaultloom.operators.constraints import labelled
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import labelled, union_all
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.model import Satellite
 

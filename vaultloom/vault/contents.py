@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.concurrency import for_each
 from vaultloom.operators.skew import lookup
+from vaultloom.sources.tables import Namespace
 from vaultloom.vault.model import Entity, Hub, Link, Satellite, VaultModel
 
 # The load time of a row that doesn't say when it was loaded.
@@ -39,6 +41,14 @@ class VaultContents:
     def by_name(self) -> dict[str, DataFrame]:
         return {self.name(entity): self[entity] for entity in self.model.entities}
 
+    def copy_to(self, target: Namespace, subsets: Mapping[Entity, DataFrame]) -> VaultContents:
+        """Store subsets of some of the tables in `target`, and return what was stored."""
+
+        def store(entity: Entity) -> DataFrame:
+            return target.store(entity.table, subsets[entity].select(self[entity].columns)).read()
+
+        return VaultContents(self.model, for_each(target.spark, subsets, store), self.sound)
+
     def ids(self, entity: Hub | Link) -> DataFrame:
         """Each hash key with the business ids that it stands for, once per combination.
 

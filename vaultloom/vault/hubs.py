@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.keys import compact_key
-from vaultloom.operators.merge import union_all, upsert
+from vaultloom.functions.literals import text_literal
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.merge import upsert
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.versions import latest
 from vaultloom.sources.scratch import Materialized
-from vaultloom.sources.tables import Table, text_literal
+from vaultloom.sources.tables import Table
 from vaultloom.vault.entities import registering_rows, with_keys
 from vaultloom.vault.model import Hub, VaultModel
 

@@ -30,12 +30,11 @@ def link_keys(rows: DataFrame, vault: VaultContents, link: Link) -> DataFrame:
     ids = rows.select(*link.source_columns)
     keyed = with_hub_keys(ids.distinct(), vault, link, probe=ids)
     stored = vault[link].select(*link.role_keys, link.key).distinct()
-    # Pairs that lack a hub key match nothing, but would all be shuffled to the same few tasks.
     lacks_key = " OR ".join(f"{key} IS NULL" for key in link.role_keys)
-    scatter = f"IF({lacks_key}, xxhash64({', '.join(link.source_columns)}), 0) AS _scatter"
-    resolved = keyed.selectExpr("*", scatter).join(
-        stored.selectExpr("*", f"IF({lacks_key}, 1L, 0L) AS _scatter"),
-        [*link.role_keys, "_scatter"],
-        "left",
-    )
+
+    def scattered(side: DataFrame) -> DataFrame:
+        """Rows that lack a hub key match nothing, but would all be shuffled to the same tasks."""
+        return side.selectExpr("*", f"IF({lacks_key}, hash(*), 0) AS _salt")
+
+    resolved = scattered(keyed).join(scattered(stored), [*link.role_keys, "_salt"], "left")
     return resolved.select(*keyed.columns, link.key)

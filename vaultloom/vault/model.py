@@ -9,10 +9,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from vaultloom.functions.keys import COMPACT, KeyScheme
-from vaultloom.functions.times import time_literal
+from vaultloom.functions.literals import text_literal, time_literal
 from vaultloom.sources.delimited import RecordFormat
 from vaultloom.sources.layouts import ByAge, Layout
-from vaultloom.sources.tables import text_literal
 
 LOAD_COLUMNS = {"load_dt": "timestamp_ntz", "load_src": "string"}
 LOAD_SOURCE_WIDTH = 20

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import time_literal
-from vaultloom.operators.merge import union_all
+from vaultloom.functions.literals import time_literal
+from vaultloom.operators.frames import union_all
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each, side_by_side
-from vaultloom.operators.constraints import labelled
-from vaultloom.operators.merge import union_all
+from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.skew import flag_matches
 from vaultloom.operators.timeline import Timeline, nulls_last, row_number
 from vaultloom.sources.scratch import Materialized

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.constraints import count_rows
-from vaultloom.operators.merge import append_new, new_rows, union_all
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.merge import append_new, new_rows
 from vaultloom.operators.partitions import compact, regroup
 from vaultloom.operators.skew import balanced
 from vaultloom.sources.layouts import ByColumn, Layout
