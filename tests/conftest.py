@@ -27,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
-            "spark.checkpoint.dir": str(root / "shared"),
+            "spark.checkpoint.dir": str(root / "shared folder"),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -21,8 +21,10 @@ def counts(spark, databases: list[str]) -> dict[str, int]:
 
 def test_a_scheduled_load_from_the_first_run_on(spark, tmp_path, databases):
     store = golden.deliver(tmp_path / "store", 1, golden.TEXT)
-    load = [*databases, "--staging", "cli_staging", "--landing", str(tmp_path / "landing")]
+    both = [*databases, "--staging", "cli_staging"]
+    load = [*both, "--landing", str(tmp_path / "landing")]
 
+    assert main(["verify", *databases]) == 1
     assert main(["ingest", "--store", store, *load, "--load-time", "2024-07-01"]) == 0
     assert counts(spark, databases) == golden.VAULT_COUNTS
     assert spark.table("cli_staging.group_log_rej").count() == 6
@@ -34,7 +36,8 @@ def test_a_scheduled_load_from_the_first_run_on(spark, tmp_path, databases):
     assert main(["verify", *databases]) == 0
     assert counts(spark, databases) == golden.VAULT_COUNTS
 
-    assert main(["reload", *load, "--strict", "--delivery", "2"]) == 0
+    assert main(["stage", *load, "--delivery", "2"]) == 0
+    assert main(["refresh", *both, "--strict"]) == 0
     assert set(counts(spark, databases).values()) == {1}
 
 

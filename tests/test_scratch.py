@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -14,7 +14,7 @@ from vaultloom.sources.scratch import Materialized, shared_folder
 
 def test_a_result_lies_in_the_shared_folder_until_it_is_discarded(spark):
     with Materialized(spark.range(5), total="sum(id)") as stored:
-        files = [Path(urlparse(uri).path) for uri in stored.rows.inputFiles()]
+        files = [Path(unquote(urlparse(uri).path)) for uri in stored.rows.inputFiles()]
 
         assert (stored["total"], stored.rows.count()) == (10, 5)
         assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)

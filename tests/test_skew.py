@@ -69,9 +69,11 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task_share(lookup(facts, sizes, ["key"])) < 0.2
 
 
-@pytest.mark.parametrize("key, by_segment", [("place", True), ("key", False)])
-def test_a_table_is_read_by_segment_unless_one_is_crowded(at_scale, key, by_segment):
-    namespace = Namespace.fresh(at_scale, "test", segments=4)
+@pytest.mark.parametrize(
+    "key, segments, by_segment", [("place", 4, True), ("key", 4, False), ("place", 1, False)]
+)
+def test_a_table_is_read_by_segment_unless_one_is_crowded(at_scale, key, segments, by_segment):
+    namespace = Namespace.fresh(at_scale, "test", segments)
     table = namespace.store("t", frame(at_scale, SCHEMA, ROWS), Layout(segment_by=key))
 
     assert ("Bucketed: true" in plan_of(balanced(table).groupBy(key).count())) is by_segment

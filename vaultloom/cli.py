@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -26,8 +26,36 @@ from vaultloom.vault.store import UnresolvedRowsError, Vault
 
 log = logging.getLogger(__name__)
 
+Options = argparse.Namespace
+
 _KEY_SCHEMES = {"compact": COMPACT, "portable": PORTABLE}
 
+_ARGUMENTS = {
+    "--store": {"required": True, "help": "URI of the object store"},
+    "--landing": {"required": True, "help": "URI of the landing folder"},
+    "--delivery": {"type": int, "help": "only this delivery (default: all)"},
+    "--staging": {"default": "staging", "help": "the staging database"},
+    "--vault": {"default": "vault", "help": "the vault's database"},
+    "--warehouse": {"help": "folder for new databases (default: the catalog's)"},
+    "--segments": {"type": int, "help": "buckets of a new database (default: one per core)"},
+    "--keys": {"choices": _KEY_SCHEMES, "default": "compact", "help": "64-bit or 128-bit keys"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "default: now, in UTC"},
+    "--strict": {"action": "store_true", "help": "refuse a log with unresolved events"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--minutes": {"type": float, "default": 15, "help": "time between micro-batches"},
+    "--max-bytes": {"type": int, "help": "most input in one micro-batch"},
+    "--once": {"action": "store_true", "help": "catch up, then stop"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day to count ages from (default: today)"},
+    "job": {"choices": all_jobs(), "metavar": "job"},
+    "--data": {"required": True, "help": "folder of <dataset>.parquet"},
+    "--output": {"help": "new folder for the result (default: show its first rows)"},
+}
+_LANDED = ("--landing", "--delivery")
+_VAULT = ("--vault", "--warehouse", "--segments", "--keys")
+_DATABASES = ("--staging", *_VAULT)
+_REFRESH = (*_DATABASES, "--load-time", "--strict")
+_SCHEDULE = ("--checkpoint", "--minutes", "--max-bytes", "--once")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a subcommand. The exit code is 1 if a load was refused or a vault is not sound."""
@@ -45,46 +73,78 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="vaultloom")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable[..., None], *arguments: str) -> None:
+        subparser = commands.add_parser(name, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+
+    add("fetch", _fetch, "--store", *_LANDED)
+    add("stage", _stage, *_LANDED, *_DATABASES)
+    add("refresh", _refresh, *_REFRESH)
+    add("reload", _reload, *_LANDED, *_REFRESH)
+    add("ingest", _ingest, "--store", *_LANDED, *_REFRESH)
+    add("stream", _stream, "--landing", *_VAULT, *_SCHEDULE)
+    add("maintain", _maintain, *_VAULT, "--as-of")
+    add("verify", _verify, *_VAULT)
+    add("run", _run, "job", "--data", "--output")
+    add("jobs", _jobs)
+    return parser
+
+
+def _fetch(spark: SparkSession, options: Options) -> None:
     """Copy the source objects from the store to the landing folder."""
     fetch_objects(spark, options.store, SOURCE_OBJECTS, options.landing, options.delivery)
 
 
-def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace staging, rejects and the vault from the landed log."""
-    staging = _namespace(spark, options, options.staging)
-    warehouse = Warehouse(staging, _namespace(spark, options, options.vault), _model(options))
-    stamp = LoadStamp(options.load_time) if options.load_time else LoadStamp()
-    warehouse.reload(options.landing, stamp, options.delivery, options.strict)
+def _stage(spark: SparkSession, options: Options) -> None:
+    """Replace staging and its rejects from the landed log."""
+    _warehouse(spark, options).stage(options.landing, options.delivery)
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch, then reload."""
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Replace the vault from staging."""
+    _warehouse(spark, options).refresh(_stamp(options), options.strict)
+
+
+def _reload(spark: SparkSession, options: Options) -> None:
+    """Stage, then refresh."""
+    warehouse = _warehouse(spark, options)
+    warehouse.reload(options.landing, _stamp(options), options.delivery, options.strict)
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Fetch, stage, then refresh."""
     _fetch(spark, options)
     _reload(spark, options)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Options) -> None:
     """Keep the vault current as deliveries land."""
     interval = None if options.once else timedelta(minutes=options.minutes)
     lines = stream_object(spark, options.landing, GROUP_LOG_OBJECT, options.max_bytes)
-    feed = VaultFeed(_vault(spark, options))
-    await_all(feed.start(lines, Schedule(options.checkpoint, interval)))
+    vault = Vault(_namespace(spark, options, options.vault), _model(options))
+    await_all(VaultFeed(vault).start(lines, Schedule(options.checkpoint, interval)))
 
 
-def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+def _maintain(spark: SparkSession, options: Options) -> None:
     """Fold aged partitions into months and years, and merge small files."""
-    _vault(spark, options).maintain(options.as_of)
+    _existing_vault(spark, options).maintain(options.as_of or date.today())
 
 
-def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+def _verify(spark: SparkSession, options: Options) -> None:
     """Count the vault's rows, and check its primary and foreign keys."""
-    vault = _vault(spark, options)
+    vault = _existing_vault(spark, options)
     vault.row_counts()
     verify_integrity(vault.contents())
+    log.info("all keys are unique and have their parents")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: Options) -> None:
     """Run a ready-made job on a data folder."""
     result = all_jobs()[options.job](spark, options.data)
     if options.output:
@@ -99,56 +159,28 @@ def _jobs() -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _namespace(spark: SparkSession, options: argparse.Namespace, name: str) -> Namespace:
+def _namespace(spark: SparkSession, options: Options, name: str) -> Namespace:
     location = f"{options.warehouse}/{name}" if options.warehouse else None
     return Namespace(spark, name, location, options.segments)
 
 
-def _model(options: argparse.Namespace) -> VaultModel:
+def _model(options: Options) -> VaultModel:
     return replace(ACTIVITY_VAULT, keys=_KEY_SCHEMES[options.keys])
 
 
-def _vault(spark: SparkSession, options: argparse.Namespace) -> Vault:
-    return Vault(_namespace(spark, options, options.vault), _model(options))
+def _stamp(options: Options) -> LoadStamp:
+    return LoadStamp(options.load_time) if options.load_time else LoadStamp()
 
 
-def _parser() -> argparse.ArgumentParser:
-    store, landing, delivery, vault, load = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
-    )
-    store.add_argument("--store", required=True, help="URI of the object store")
-    landing.add_argument("--landing", required=True, help="URI of the landing folder")
-    delivery.add_argument("--delivery", type=int, help="only this delivery (default: all)")
-    vault.add_argument("--vault", default="vault", help="the vault's database")
-    vault.add_argument("--warehouse", help="folder for new databases (default: the catalog's)")
-    vault.add_argument("--segments", type=int, help="buckets of new tables")
-    vault.add_argument("--keys", choices=_KEY_SCHEMES, default="compact", help="kind of hash key")
-    load.add_argument("--staging", default="staging", help="the staging database")
-    load.add_argument("--load-time", type=datetime.fromisoformat, help="default: now, in UTC")
-    load.add_argument("--strict", action="store_true", help="refuse a log with unresolved events")
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    staging = _namespace(spark, options, options.staging)
+    return Warehouse(staging, _namespace(spark, options, options.vault), _model(options))
 
-    parser = argparse.ArgumentParser(prog="vaultloom")
-    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    add("fetch", _fetch, store, landing, delivery)
-    add("reload", _reload, landing, delivery, vault, load)
-    add("ingest", _ingest, store, landing, delivery, vault, load)
-    stream = add("stream", _stream, landing, vault)
-    stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
-    stream.add_argument("--minutes", type=float, default=15, help="time between micro-batches")
-    stream.add_argument("--max-bytes", type=int, help="most input in one micro-batch")
-    stream.add_argument("--once", action="store_true", help="catch up, then stop")
-    maintain = add("maintain", _maintain, vault)
-    maintain.add_argument("--as-of", type=date.fromisoformat, default=date.today())
-    add("verify", _verify, vault)
-    run = add("run", _run)
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="folder of <dataset>.parquet")
-    run.add_argument("--output", help="new folder for the result (default: show its first rows)")
-    add("jobs", _jobs)
-    return parser
+def _existing_vault(spark: SparkSession, options: Options) -> Vault:
+    """A mistyped name must not pass for an empty, and so flawless, vault."""
+    namespace, model = _namespace(spark, options, options.vault), _model(options)
+    for entity in model.entities:
+        if not namespace.has(entity.table):
+            raise IntegrityError(f"there is no table {namespace.name}.{entity.table}")
+    return Vault(namespace, model)

@@ -40,17 +40,26 @@ class Warehouse:
         delivery: int | None = None,
         strict: bool = False,
     ) -> dict[str, int]:
-        """Replace staging, rejects and the vault from one landed delivery, or from all.
+        """`stage`, then `refresh`, and return the stored row count of each table.
 
         The vault is rebuilt only once staging is complete, so it never sees a half-loaded table.
-        If the log has not landed, the tables are left as they are and not emptied. `strict`
-        refuses a log with unresolved events. Returns the stored row count of each table.
+        """
+        staged = self.stage(landing, delivery)
+        if staged is None:
+            return {**self.staging.row_counts(), **self.vault.row_counts()}
+        return {**staged, **self.refresh(stamp, strict)}
+
+    def stage(self, landing: str, delivery: int | None = None) -> dict[str, int] | None:
+        """Replace staging and rejects from one landed delivery, or from all, and count them.
+
+        If the log has not landed, the tables are not emptied, and the result is None.
         """
         landed = deliveries_of(self.spark, landing, GROUP_LOG_OBJECT)
         if not landed or delivery not in (None, *landed):
-            log.warning("%s has not landed in %s; nothing is reloaded", GROUP_LOG_OBJECT, landing)
-            return {**self.staging.row_counts(), **self.vault.row_counts()}
-        lines = read_objects(self.spark, landing, [GROUP_LOG_OBJECT], delivery)
-        staged = self.staging.replace(lines)
-        refreshed = self.vault.refresh(self.staging.read(), stamp, strict)
-        return {**staged, **refreshed.row_counts}
+            log.warning("%s has not landed in %s; nothing is loaded", GROUP_LOG_OBJECT, landing)
+            return None
+        return self.staging.replace(read_objects(self.spark, landing, [GROUP_LOG_OBJECT], delivery))
+
+    def refresh(self, stamp: LoadStamp | None = None, strict: bool = False) -> dict[str, int]:
+        """Replace the vault from staging and count it. `strict` refuses unresolved events."""
+        return self.vault.refresh(self.staging.read(), stamp, strict).row_counts

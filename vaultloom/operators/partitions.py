@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -15,6 +16,8 @@ from vaultloom.functions.literals import time_literal
 from vaultloom.functions.times import calendar_tier, tier_end, tier_start
 from vaultloom.sources.tables import Partition, Table
 
+log = logging.getLogger(__name__)
+
 TimeRange = tuple[datetime, datetime]
 
 _TIERS = ("day", "month", "year")
@@ -72,6 +75,7 @@ def regroup(table: Table, as_of: date) -> Table:
         holding.append(table.snapshot({*moves, *moves.values()}).selectExpr("*", stamp))
         table.rewrite(holding.read(), emptied=moves)
         holding.drop()
+    log.info("folded %d aged partitions of %s", len(moves), table.name)
     return table
 
 
@@ -102,6 +106,7 @@ def compact(table: Table, least_loads: int = 4) -> list[Partition]:
     partitions = [tuple(partition) for partition in due.collect()]
     if partitions:
         table.repack(partitions)
+    log.info("merged the files of %d partitions of %s", len(partitions), table.name)
     return partitions
 
 

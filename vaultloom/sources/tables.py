@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vaultloom.functions.literals import text_literal
-from vaultloom.session import batch_partition_listing, shuffle_partitions
+from vaultloom.session import batch_partition_listing
 from vaultloom.sources.files import children, touch
 from vaultloom.sources.layouts import Layout
 from vaultloom.sources.scratch import new_folder
@@ -183,8 +183,8 @@ class Namespace:
         batch_partition_listing(spark)
         place = f"LOCATION {text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}")
-        self.location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
-        self.segments = self._settle_segments(segments or shuffle_partitions(spark))
+        self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
+        self.segments = self._settle_segments(segments or spark.sparkContext.defaultParallelism)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, segments: int | None = None) -> Namespace:
