@@ -21,6 +21,7 @@ from vaultloom.network.schema import (
     MESSAGE_VAULT,
     USERS,
 )
+from vaultloom.sources.delimited import Field
 from vaultloom.vault.audit import verify_integrity
 from vaultloom.vault.batches import BatchLoader
 from vaultloom.vault.model import LoadStamp
@@ -183,3 +184,12 @@ def test_a_link_that_has_outgrown_its_keys_is_warned_of(namespace, log, caplog):
 def test_a_stamp_must_fit_its_columns(stamp):
     with pytest.raises(ValueError):
         LoadStamp(**stamp)
+
+
+@pytest.mark.parametrize(
+    "fields, complaint",
+    [(GROUP_LOG.fields[:-1], "datetime"), ((*GROUP_LOG.fields, Field("copies", "int")), "copies")],
+)
+def test_a_model_must_fit_its_source(fields, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        replace(ACTIVITY_VAULT, source=replace(GROUP_LOG, fields=fields))

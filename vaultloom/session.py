@@ -29,14 +29,16 @@ def build_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def batch_partition_listing(spark: SparkSession) -> None:
-    """List partition folders with one task per core, unless the session says otherwise.
+    """List partition folders with no more tasks than a shuffle has, unless told otherwise.
 
     Spark's default is a task per folder, which costs more than reading a day-partitioned table.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(_LISTING_TASKS, str(shuffle_partitions(spark)))

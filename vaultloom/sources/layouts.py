@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,16 @@ _SMALLEST_SEGMENT_BYTES = 8 << 20
 _LARGEST_SEGMENT_BYTES = 4 << 30
 _MAX_SEGMENTS = 8192
 
+_MAX_TASKS_OF_SMALL_WRITE = 64
+
 
 class Partitioning:
-    """Names a table's partition columns and computes those that the rows don't carry."""
+    """Names a table's partition columns and computes those that the rows don't carry.
+
+    `derived` has the types of the latter. This base class stands for a table without partitions.
+    """
 
-    derived: dict[str, str] = {}
+    derived: ClassVar[dict[str, str]] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -115,25 +122,28 @@ class Layout:
         return " ".join(clauses)
 
     def arrange(self, rows: DataFrame, segments: int) -> DataFrame:
-        """Bring together the rows of each file. They must have their partition columns.
-
-        A rebalance lets Spark split an oversized day or segment over several tasks. It would also
-        leave all the files of a small write to one task, so those are dealt out to the cores.
-        """
+        """Bring together and sort the rows of each file. They must have their partition columns."""
         partition = self.partitioning.columns
-        placed, cell = rows, partition
         if self.segment_by:
+            # This is the bucket that Spark's writer gives a row. The writer also sorts buckets.
             segment = F.expr(f"pmod(hash({self.segment_by}), {segments})")
-            placed, cell = placed.withColumn("_segment", segment), [*partition, "_segment"]
-        if self.segment_by or self.partitioning.derived:
-            if is_small(rows):
-                cores = rows.sparkSession.sparkContext.defaultParallelism
-                placed = placed.repartition(cores, *cell)
-            else:
-                placed = placed.hint("rebalance", *cell)
-        if self.segment_by:
-            return placed.drop("_segment")
-        return placed.sortWithinPartitions(*partition, self.sort_by) if self.sort_by else placed
+            numbered = rows.withColumn("_segment", segment)
+            return _gather(numbered, [*partition, "_segment"]).drop("_segment")
+        if self.partitioning.derived:
+            rows = _gather(rows, partition)
+        return rows.sortWithinPartitions(*partition, self.sort_by) if self.sort_by else rows
+
+
+def _gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that those which agree in `columns` are written by few tasks.
+
+    A rebalance lets Spark split an oversized day or segment over several tasks. It would also
+    leave all the files of a small write to one task, so those are dealt out to the cores.
+    """
+    if is_small(rows):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, _MAX_TASKS_OF_SMALL_WRITE), *columns)
+    return rows.hint("rebalance", *columns)
 
 
 def segments_for(rows: DataFrame) -> int:

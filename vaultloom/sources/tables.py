@@ -62,15 +62,17 @@ class Table:
         Spark knows the exact size of these rows, and splits them evenly whatever their segments.
         """
         folders = [self.location]
-        if partitions is not None:
+        if self.layout.partitioning.columns:
             stored = self._folders()
-            folders = [stored[partition] for partition in partitions if partition in stored]
+            wanted = stored if partitions is None else partitions
+            folders = [stored[partition] for partition in wanted if partition in stored]
         schema = self.scan().schema
         if not folders:
             return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows` in new files. As in every write, columns go by name and others are ignored."""
         self._insert(f"INTO {self.qualified_name}", self._placed(rows))
 
     def replace(self, rows: DataFrame) -> None:
@@ -101,6 +103,7 @@ class Table:
         return {tuple(partition) for partition in reached.collect()}
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Take these partitions, where they exist, out of the table."""
         columns = self.layout.partitioning.columns
         specs = [
             ", ".join(f"{name} = {text_literal(value)}" for name, value in zip(columns, partition))

@@ -1,4 +1,8 @@
-"""The declaration of a vault: its hubs, links and satellites, and the source that feeds them."""
+"""The declaration of a vault: its hubs, links and satellites, and the source that feeds them.
+
+Every table has an `identity`, the columns that must be unique in it, and `foreign_keys`. Loads tell
+a new row from a stored one by its `natural_key`, so that a collision of hash keys loses no row.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,8 @@ from vaultloom.sources.layouts import ByAge, Layout
 LOAD_COLUMNS = {"load_dt": "timestamp_ntz", "load_src": "string"}
 LOAD_SOURCE_WIDTH = 20
 
+_RESERVED_COLUMNS = {*LOAD_COLUMNS, *ByAge.derived, "reason", "copies"}
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -70,6 +76,10 @@ class Hub:
     def identity(self) -> list[str]:
         return [self.key]
 
+    @property
+    def natural_key(self) -> list[str]:
+        return [self.business_key]
+
     @property
     def foreign_keys(self) -> list[ForeignKey]:
         return []
@@ -108,6 +118,10 @@ class Link:
     def identity(self) -> list[str]:
         return [self.key]
 
+    @property
+    def natural_key(self) -> list[str]:
+        return self.role_keys
+
     @property
     def foreign_keys(self) -> list[ForeignKey]:
         return [ForeignKey(role.key, role.hub) for role in self.roles]
@@ -133,6 +147,10 @@ class Satellite:
     def identity(self) -> list[str]:
         return [self.key, *self.payload]
 
+    @property
+    def natural_key(self) -> list[str]:
+        return self.identity
+
     @property
     def foreign_keys(self) -> list[ForeignKey]:
         return [ForeignKey(self.key, self.parent)]
@@ -159,6 +177,16 @@ class VaultModel:
     satellites: tuple[Satellite, ...] = ()
     keys: KeyScheme = COMPACT
 
+    def __post_init__(self) -> None:
+        columns = set(self.source.columns)
+        used = {column for each in (*self.hubs, *self.links) for column in each.source_columns}
+        used.update(origin for hub in self.hubs for origin in hub.earliest.values())
+        used.update(origin for each in self.satellites for origin in each.payload.values())
+        if unknown := used - columns:
+            raise ValueError(f"{self.source.name} has no columns {sorted(unknown)}")
+        if taken := columns & _RESERVED_COLUMNS:
+            raise ValueError(f"a load needs the names {sorted(taken)} for columns of its own")
+
     @property
     def layers(self) -> list[tuple[Entity, ...]]:
         """Hubs, links and satellites. A table refers only to tables of earlier layers."""

@@ -27,15 +27,7 @@ from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault import entities
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import MISSING_HUB, NULL_KEY
-from vaultloom.vault.model import (
-    Entity,
-    Hub,
-    Link,
-    LoadStamp,
-    Satellite,
-    VaultModel,
-    standard_layout,
-)
+from vaultloom.vault.model import Entity, Hub, LoadStamp, Satellite, VaultModel, standard_layout
 
 log = logging.getLogger(__name__)
 
@@ -235,6 +227,4 @@ class Vault:
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
         stored = table.snapshot(table.partitions_for(rows) if prunable else None)
-        # Links are compared by their hub keys, so that a collision of link keys loses no row.
-        keys = entity.role_keys if isinstance(entity, Link) else entity.identity
-        return Materialized(new_rows(rows, stored, keys), size="count(*)")
+        return Materialized(new_rows(rows, stored, entity.natural_key), size="count(*)")
