@@ -139,6 +139,20 @@ def test_a_stopped_regrouping_is_finished_by_the_next(namespace, rows, monkeypat
     assert bag(table.read()) == bag(ROWS)
 
 
+def test_a_half_written_holding_table_is_not_trusted(namespace, rows, monkeypatch):
+    table, append = namespace.store("t", rows, TIERED), Table.append
+
+    def append_some_then_fail(holding, moving):
+        append(holding, moving.where("id < 5"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_some_then_fail)
+        regroup(table, JULY)
+
+    assert bag(regroup(table, JULY).read()) == bag(ROWS)
+
+
 def test_compaction_merges_the_files_of_fragmented_partitions_only(namespace, rows):
     table = namespace.store("t", rows, TIERED)
     for _ in range(2):

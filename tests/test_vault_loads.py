@@ -22,6 +22,7 @@ from vaultloom.network.schema import (
     USERS,
 )
 from vaultloom.sources.delimited import Field
+from vaultloom.sources.tables import Table
 from vaultloom.vault.audit import verify_integrity
 from vaultloom.vault.batches import BatchLoader
 from vaultloom.vault.model import LoadStamp
@@ -139,6 +140,21 @@ def test_a_load_may_stop_after_any_table_and_be_run_again(vault, log, late_creat
     assert bag(readers.events_by_status(vault)) == LATE_STATE
 
 
+def test_a_load_first_finishes_a_maintenance_that_stopped(vault, log, late_create, monkeypatch):
+    vault.refresh(log, golden.RUN)
+
+    def fail(table, partitions):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "drop_partitions", fail)
+        vault.maintain(date(2026, 1, 1))
+    vault.extend(late_create, LoadStamp(datetime(2026, 1, 1)))
+    vault.maintain(date(2026, 1, 1))
+
+    assert vault.row_counts() == golden.LATE_COUNTS
+
+
 def test_a_replayed_batch_does_not_repeat_its_rejects(spark, vault):
     refused = [(None, 1, None, "add", None), (1, 1, None, "x" * 51, None)]
     batch = GROUP_LOG.validate(frame(spark, GROUP_LOG.schema, [*refused, golden.LATE_CREATE]))

@@ -9,6 +9,7 @@ from vaultloom.graph.forest import roots_and_depths
 from vaultloom.network.membership import IS_JOIN, PAIR, dated_events
 from vaultloom.network.schema import ACTIVITY_VAULT, INVITATIONS
 from vaultloom.operators.skew import flag_matches, lookup
+from vaultloom.sources.scratch import Materialized
 from vaultloom.vault.entities import with_keys
 
 
@@ -46,14 +47,13 @@ def invitation_chains(log: DataFrame) -> DataFrame:
     joins = dated_events(log).where(IS_JOIN)
     first = "min(struct(datetime, user_id_from IS NULL, user_id_from))"
     entries = joins.groupBy(*PAIR).agg(
-        F.expr(f"{first}.datetime AS entered_at"), F.expr(f"{first}.user_id_from AS inviter_id")
+        F.expr(f"{first}.datetime AS entered_at"),
+        # Uninvited members look themselves up, which spreads them and is never strictly earlier.
+        F.expr(f"coalesce({first}.user_id_from, user_id) AS inviter_id"),
     )
-    # Uninvited members look themselves up, which spreads them and is never strictly earlier.
-    inviter = "coalesce({}, user_id) AS inviter_id"
-    members = entries.selectExpr(*PAIR, "entered_at", inviter.format("inviter_id"))
-    inviters = entries.selectExpr("group_id", "user_id AS inviter_id", "entered_at AS inviter_at")
-    probe = joins.selectExpr("group_id", inviter.format("user_id_from"))
-    parents = lookup(members, inviters, ["group_id", "inviter_id"], probe=probe).selectExpr(
+    members = Materialized(entries).rows
+    inviters = members.selectExpr("group_id", "user_id AS inviter_id", "entered_at AS inviter_at")
+    parents = lookup(members, inviters, ["group_id", "inviter_id"]).selectExpr(
         "group_id", "user_id AS node", "IF(inviter_at < entered_at, inviter_id, NULL) AS parent"
     )
     return roots_and_depths(parents, ["group_id"]).selectExpr(

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 TimeRange = tuple[datetime, datetime]
 
 _TIERS = ("day", "month", "year")
+_HOLDING = "_regrouping"
 
 # The columns of Spark's `binaryFile` source, and the id that all files of one write are named by.
 _FILE_LISTING = (
@@ -58,27 +59,32 @@ def regroup(table: Table, as_of: date) -> Table:
     Other partitions are not read or written. The rows on the move are first saved in a holding
     table, so a run that stops halfway is finished by the next, with no row lost or doubled.
     """
-    namespace, name = table.namespace, f"{table.name}_regrouping"
-    stamp = f"DATE '{as_of}' AS _as_of"
-    schema = table.read().selectExpr("*", stamp).schema
-    if namespace.has(name):
-        holding = namespace.table(name, schema)
-        for (earlier,) in holding.read().select("_as_of").take(1):
-            unfinished = aged(table, earlier)
-            unfinished.rewrite(holding.read(), emptied=_due_moves(unfinished))
-        holding.drop()
-
+    finish_regrouping(table)
     table = aged(table, as_of)
     moves = _due_moves(table)
     if moves:
-        holding = namespace.table(name, schema)
-        holding.append(table.snapshot({*moves, *moves.values()}).selectExpr("*", stamp))
+        rows = table.snapshot({*moves, *moves.values()})
+        holding = _holding_table(table)
+        holding.append(rows.withColumns({"_as_of": F.lit(as_of), "_total": F.lit(rows.count())}))
         table.rewrite(holding.read(), emptied=moves)
         holding.drop()
     log.info("folded %d aged partitions of %s", len(moves), table.name)
     return table
 
 
+def finish_regrouping(table: Table) -> None:
+    """Complete a regrouping that stopped, if any did. This must precede every other write."""
+    if not table.namespace.has(table.name + _HOLDING):
+        return
+    holding = _holding_table(table)
+    saved = holding.read().groupBy("_as_of", "_total").count().first()
+    # With rows missing, it stopped before the table was touched or after it was done.
+    if saved and saved["count"] == saved["_total"]:
+        unfinished = aged(table, saved["_as_of"])
+        unfinished.rewrite(holding.read(), emptied=_due_moves(unfinished))
+    holding.drop()
+
+
 def fragmentation(table: Table) -> DataFrame:
     """Each partition with its `files`, and the number of `loads` that wrote them.
 
@@ -110,6 +116,11 @@ def compact(table: Table, least_loads: int = 4) -> list[Partition]:
     return partitions
 
 
+def _holding_table(table: Table) -> Table:
+    schema = table.read().schema.add("_as_of", "date").add("_total", "long")
+    return table.namespace.table(table.name + _HOLDING, schema)
+
+
 def _due_moves(table: Table) -> dict[Partition, Partition]:
     """The coarser partition for each one that is due, from the catalog's list of partitions."""
     dated = [partition for partition in table.partitions() if partition[0] is not None]

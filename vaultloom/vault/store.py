@@ -19,7 +19,7 @@ from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.merge import append_new, new_rows
-from vaultloom.operators.partitions import compact, regroup
+from vaultloom.operators.partitions import compact, finish_regrouping, regroup
 from vaultloom.operators.skew import balanced
 from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.sources.scratch import Materialized
@@ -192,6 +192,7 @@ class Vault:
 
     def _replace_all(self, resolved: DataFrame, stamp: LoadStamp) -> None:
         def replace_table(entity: Entity) -> None:
+            finish_regrouping(self._tables[entity])
             rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
             self.table(entity, stamp.load_dt.date()).replace(rows)
 
@@ -224,6 +225,7 @@ class Vault:
 
     def _unseen_rows(self, entity: Entity, resolved: DataFrame) -> Materialized:
         rows, table = entities.entity_rows(self.model, entity, resolved), self._tables[entity]
+        finish_regrouping(table)
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
         stored = table.snapshot(table.partitions_for(rows) if prunable else None)
