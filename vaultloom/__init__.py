@@ -1,3 +1,34 @@
 """Load event logs into a Data Vault on Spark, keep it sound, and report from it."""
 
+from vaultloom.functions.keys import COMPACT, PORTABLE
+from vaultloom.session import build_session
+from vaultloom.sources.delimited import Field, RecordFormat, accepted, rejected
+from vaultloom.sources.tables import Namespace
+from vaultloom.vault.audit import IntegrityError, verify_integrity
+from vaultloom.vault.model import Hub, Link, LoadStamp, Role, Satellite, VaultModel
+from vaultloom.vault.staging import Staging
+from vaultloom.vault.store import UnresolvedRowsError, Vault
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "COMPACT",
+    "PORTABLE",
+    "Field",
+    "Hub",
+    "IntegrityError",
+    "Link",
+    "LoadStamp",
+    "Namespace",
+    "RecordFormat",
+    "Role",
+    "Satellite",
+    "Staging",
+    "UnresolvedRowsError",
+    "Vault",
+    "VaultModel",
+    "accepted",
+    "build_session",
+    "rejected",
+    "verify_integrity",
+]

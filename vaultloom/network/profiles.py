@@ -84,5 +84,6 @@ class UserDirectory:
             start(append_new, self.quarantine, unkeyed, ["line_id"])
 
     def read(self) -> DataFrame:
+        """The users who are not deleted, with their latest attributes."""
         living = self._table.scan().where("is_deleted IS NOT TRUE")
         return living.select("user_id", "exported_at", "chat_name", "country", "age")

@@ -86,6 +86,7 @@ class BloomFilter:
 
     @classmethod
     def open(cls, namespace: Namespace, name: str, keys: Sequence[str]) -> BloomFilter:
+        """The filter stored under this name, which is empty if there was none."""
         return cls(namespace.table(name, cls.SCHEMA), tuple(keys))
 
     def rebuild(self, rows: DataFrame) -> None:

@@ -36,6 +36,7 @@ class Step:
     merge: str
 
     def result(self, window: str, carry: str) -> str:
+        """SQL for the function over a window, given SQL for what the other blocks carry in."""
         within = self.within.format(value=self.value, window=window)
         return self.merge.format(within=within, carry=carry)
 
@@ -144,6 +145,7 @@ class Timeline:
         return self._ordinary.unionByName(self._blocks.drop(_BLOCK))
 
     def where(self, condition: str) -> Timeline:
+        """Keep only some rows for the scans that follow."""
         blocks = None if self._blocks is None else self._blocks.where(condition)
         return replace(self, _ordinary=self._ordinary.where(condition), _blocks=blocks)
 

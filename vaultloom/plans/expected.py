@@ -15,4 +15,5 @@ def expected_sql(name: str) -> str:
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether SQL can state the result of this job, apart from the values of hash keys."""
     return (_FOLDER / f"{name}.sql").is_file()

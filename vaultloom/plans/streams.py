@@ -17,10 +17,9 @@ from vaultloom.sources.object_store import deliveries_of, fetch_objects, stream_
 from vaultloom.sources.scratch import new_folder
 from vaultloom.streaming.cleansing import FeedDeduplicator, FeedValidator
 from vaultloom.streaming.groups import GroupDirectory, MemberCounts
-from vaultloom.streaming.joins import messages_after_join
+from vaultloom.streaming.joins import NewcomerMessages
 from vaultloom.streaming.runner import Inbox, await_all, replay, until_drained
 from vaultloom.streaming.sessions import Sessionizer
-from vaultloom.streaming.sinks import AppendSink
 from vaultloom.streaming.vault import VaultFeed
 from vaultloom.streaming.windows import WindowCounts
 from vaultloom.vault.model import LoadStamp
@@ -109,14 +108,12 @@ def stream_messages_after_join(
     """Find what newcomers write within an hour of joining, whichever of the two arrives first."""
     log, dialogs = read(spark, data_dir, "group_log"), read(spark, data_dir, "dialogs")
     events, messages = Inbox(spark, log.schema), Inbox(spark, dialogs.schema)
-    matches = AppendSink(workspace("marts", log), "messages_after_join")
-    schedule = until_drained(spark)
+    newcomers, schedule = NewcomerMessages(workspace("marts", log)), until_drained(spark)
     for some_events, some_messages in zip(
         slices_in_any_order(log, deliveries), slices_in_any_order(dialogs, deliveries)
     ):
         with side_by_side(spark) as start:
             start(events.deliver, some_events)
             start(messages.deliver, some_messages)
-        joined = messages_after_join(events.stream(), messages.stream())
-        await_all([matches.start(joined, schedule)])
-    return matches.read()
+        await_all(newcomers.start(events.stream(), messages.stream(), schedule))
+    return newcomers.matches.read()

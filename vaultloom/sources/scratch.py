@@ -56,6 +56,7 @@ class Materialized:
         return self.metrics[metric]
 
     def discard(self) -> None:
+        """Remove the folder that this object wrote. `rows` cannot be read afterwards."""
         file_system, location = hadoop_path(self._spark, self._folder)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)

@@ -1 +1,6 @@
-"""Structured Streaming jobs whose output survives restarts and replayed micro-batches."""
+"""Structured Streaming jobs whose output survives restarts and replayed micro-batches.
+
+Each job is a class that owns its tables. `start` takes the input stream and a `Schedule`, and
+returns the running queries. A job that merges into tables does so in `absorb`, which is called for
+each micro-batch and, after a failure, a second time for the last one.
+"""

@@ -7,22 +7,36 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.functions.literals import interval_literal
 from vaultloom.functions.times import time_slot
 from vaultloom.network.membership import PAIR, dated_events
+from vaultloom.sources.tables import Namespace
+from vaultloom.streaming.runner import Schedule
+from vaultloom.streaming.sinks import AppendSink
 
 # Slots are so many times as long as a join's reach, so that few joins are kept in two.
 _SLOT_FACTOR = 4
 
 
-def messages_after_join(
-    log: DataFrame, dialogs: DataFrame, within: timedelta = timedelta(hours=1)
-) -> DataFrame:
-    """Each distinct 'add' with each message that its user sent to the group `within` that time.
+class NewcomerMessages:
+    """Appends to a table what users write in a group soon after they were added to it.
+
+    Either side of a match may arrive first, and the other any time later. So there is no
+    watermark, and the state grows with the input: keep it in RocksDB, as `build_session` does.
+    """
+
+    def __init__(self, namespace: Namespace, within: timedelta = timedelta(hours=1)):
+        self._within = within
+        self.matches = AppendSink(namespace, "messages_after_join")
 
-    Both inputs may be streams. Either side of a match may arrive first and any time later, so
-    there is no watermark: use the RocksDB state store, as the state grows with the input.
+    def start(self, log: DataFrame, dialogs: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
+        return [self.matches.start(messages_after_join(log, dialogs, self._within), schedule)]
+
+
+def messages_after_join(log: DataFrame, dialogs: DataFrame, within: timedelta) -> DataFrame:
+    """Each distinct 'add' with each message that its user sent to the group `within` that time.
 
     The join key includes a time slot, and an 'add' is offered to each slot that it reaches into. A
     busy pair is thus spread over tasks, and a message is compared only with the joins near it.

@@ -29,6 +29,7 @@ class Schedule:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer of the stream with this checkpoint and trigger."""
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.interval is None:
             return writer.trigger(availableNow=True)

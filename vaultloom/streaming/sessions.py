@@ -60,6 +60,7 @@ class Sessionizer:
         return [schedule.each_batch(usable, self.absorb)]
 
     def read(self) -> DataFrame:
+        """All sessions so far. The open ones may still grow or merge."""
         return self._sessions.read().drop("closed_by")
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:

@@ -23,6 +23,7 @@ class AppendSink:
         return writer.toTable(self._table, path=f"{self.namespace.location}/{self.name}")
 
     def read(self) -> DataFrame:
+        """The rows of the micro-batches that have been committed."""
         self.namespace.spark.catalog.refreshTable(self._table)
         return self.namespace.spark.table(self._table)
 

@@ -47,6 +47,7 @@ class LoadStamp:
         return f"load_dt = {time} AND load_src = {source}"
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `load_dt` and `load_src`."""
         return rows.selectExpr(
             "*",
             f"{time_literal(self.load_dt)} AS load_dt",

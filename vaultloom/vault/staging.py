@@ -34,6 +34,7 @@ class Staging:
         )
 
     def read(self) -> DataFrame:
+        """The staged rows, repeats included."""
         return self._table.snapshot().select(*self.record.columns)
 
     def replace(self, lines: DataFrame) -> dict[str, int]:

@@ -91,6 +91,7 @@ class Vault:
         return replace(self._tables[entity], layout=self._layout(entity, as_of or date.today()))
 
     def contents(self) -> VaultContents:
+        """The stored tables, for reading, checking and copying."""
         frames = {entity: balanced(table) for entity, table in self._tables.items()}
         return VaultContents(self.model, {**self._foreign_hubs(), **frames}, sound=True)
 
