@@ -29,12 +29,18 @@ def approx_time_to_leave(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """The groups, users and inviters that are on at least `share` of the log's rows."""
+    """The groups, users and inviters that are on at least `share` of the log's rows.
+
+    These are the keys that would skew a load. They are found without counting every key.
+    """
     return frequent_keys(read(spark, data_dir, "group_log"), [*PAIR, "user_id_from"], share)
 
 
 def approx_known_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the log's pairs, and tell which of the feed's are certainly new."""
+    """Store a Bloom filter of the log's pairs, and tell which of the feed's are certainly new.
+
+    Pairs that are certainly new need not be looked up in the link.
+    """
     log, feed = read(spark, data_dir, "group_log"), read(spark, data_dir, "group_log_feed")
     known = BloomFilter.open(workspace("vault", log), "known_pairs", PAIR)
     known.rebuild(log.dropna(subset=PAIR))

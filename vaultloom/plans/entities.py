@@ -26,14 +26,20 @@ def hub_users(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN)
 
 
 def hub_groups(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
-    """One keyed row per created group, registered at its earliest creation."""
+    """One keyed row per created group, registered at its earliest creation.
+
+    Only an event that is exactly 'create' counts; case and white space matter.
+    """
     return run.apply(entities.hub_rows(ACTIVITY_VAULT, GROUPS, read(spark, data_dir, "group_log")))
 
 
 def hub_groups_all_registrations(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """One keyed row per distinct creation time of a group, and how many the group has."""
+    """One keyed row per distinct creation time of a group, and how many the group has.
+
+    A group with more than one would break the primary key of a hub that was loaded this way.
+    """
     log = read(spark, data_dir, "group_log")
     return run.apply(hubs.all_registrations(ACTIVITY_VAULT, GROUPS, log))
 
@@ -54,7 +60,10 @@ def hub_users_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_user_group(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
-    """One keyed row per user and created group that share any event."""
+    """One keyed row per user and created group that share any event.
+
+    A leave makes a pair too, so this is not who is a member now.
+    """
     log = read(spark, data_dir, "group_log")
     return run.apply(entities.link_rows(ACTIVITY_VAULT, ACTIVITY, _resolved(log, log)))
 
@@ -92,7 +101,10 @@ def sat_membership_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_user_quarterly(
     spark: SparkSession, data_dir: str, snapshots: Sequence[datetime] = QUARTER_STARTS
 ) -> DataFrame:
-    """Store, for each user and snapshot, the profile version and the last event then in force."""
+    """Store, for each user and snapshot, the profile version and the last event then in force.
+
+    Reports as of a snapshot can then join on these pointers, and need not search the histories.
+    """
     log = read(spark, data_dir, "group_log")
     versions = read(spark, data_dir, "user_profiles")
     pointers = {

@@ -38,7 +38,11 @@ _RELOAD_COUNTS = {
 
 
 def fetch_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the four source objects of every delivery, and measure the landed copies."""
+    """Fetch the four source objects of every delivery, and measure the landed copies.
+
+    The lines of `landing_lines` are first laid out as text objects, which stand for the store.
+    Other objects there are left alone, and a missing one doesn't stop the rest.
+    """
     store = as_object_store(read(spark, data_dir, "landing_lines"))
     landing = new_folder(spark, "landing")
     fetch_objects(spark, store, SOURCE_OBJECTS, landing)
@@ -46,12 +50,20 @@ def fetch_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_group_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log's text files into staging, and return its typed rows, repeats included."""
+    """Load the log's text files into staging, and return its typed rows, repeats included.
+
+    A line is valid if it has exactly five fields: three 64-bit integers, of which the first is
+    required, an event of up to 50 characters, and a real `yyyy-MM-dd HH:mm:ss[.ffffff]`. Nothing is
+    trimmed or unquoted. Any other line is rejected and never stops the load.
+    """
     return _staged(spark, data_dir).read()
 
 
 def stage_group_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log's text files into staging, and return each refused line with its reason."""
+    """Load the log's text files into staging, and return each refused line with its reason.
+
+    Lines are kept unchanged, so that the source's owner can be shown what was wrong with them.
+    """
     return _staged(spark, data_dir).rejects.read()
 
 
@@ -74,7 +86,10 @@ def landing_to_vault(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINA
 def scheduled_full_reload(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """Reload the same tables from each delivery in turn, and return their sizes after each run."""
+    """Reload the same tables from each delivery in turn, and return their sizes after each run.
+
+    Each delivery is taken as the whole log, so rows that are gone from it leave the vault.
+    """
     lines = _log_lines(spark, data_dir)
     landing = as_object_store(lines)
     warehouse = Warehouse(workspace("staging", lines), workspace("vault", lines))

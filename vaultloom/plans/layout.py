@@ -95,7 +95,11 @@ def sat_time_range_read(
 
 
 def log_late_partition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the day-partitioned log, and return each day's rows before and after."""
+    """Merge the feed into the day-partitioned log, and return each day's rows before and after.
+
+    Late events go to their own day, resent ones are kept once, and days that gain nothing are not
+    rewritten.
+    """
     events = read(spark, data_dir, "group_log")
     layout = Layout(ByDay("datetime"))
     table = workspace("events", events).store("group_log", events.distinct(), layout)

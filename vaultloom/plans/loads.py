@@ -36,7 +36,11 @@ class _LoadStopped(Exception):
 def vault_full_refresh(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """Rebuild hubs, link and satellite from the log, and return every stored row by its ids."""
+    """Rebuild hubs, link and satellite from the log, and return every stored row by its ids.
+
+    Events without a user or a created group go to quarantine, where a warehouse with `NOT NULL`
+    keys would have failed the load.
+    """
     events = read(spark, data_dir, "group_log")
     vault = Vault(workspace("vault", events), ACTIVITY_VAULT)
     vault.refresh(events, run)
@@ -91,7 +95,11 @@ def vault_restart_after_stop(
 def dialogs_vault_load(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """Load messages beside the log's hubs, and return each message's stored row counts."""
+    """Load messages beside the log's hubs, and return each message's stored row counts.
+
+    A message gets a hub row, links to its known senders and groups, and a satellite row per
+    distinct text. It is `unresolved` if one of its rows waits for a sender or a group.
+    """
     events, dialogs = read(spark, data_dir, "group_log"), read(spark, data_dir, "dialogs")
     namespace = workspace("vault", dialogs)
     Vault(namespace, VaultModel(GROUP_LOG, ACTIVITY_VAULT.hubs)).extend_hubs(events, run)
@@ -122,7 +130,11 @@ def hub_append_new_keys(
 
 
 def hub_groups_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's creations into the log's group hub, and say what became of each group."""
+    """Merge the feed's creations into the log's group hub, and say what became of each group.
+
+    An insert-only load keeps the first registration time that it saw. This one moves it back when
+    an earlier creation lands late, so the hub ends as a rebuild would leave it.
+    """
     events, feed = read(spark, data_dir, "group_log"), read(spark, data_dir, "group_log_feed")
     first = hub_rows(ACTIVITY_VAULT, GROUPS, events).selectExpr("*", "int(NULL) AS last_batch_no")
     table = workspace("vault", events).store(GROUPS.table, first, Layout(ByHash("group_id")))
@@ -140,7 +152,11 @@ def hub_groups_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Merge the exported users, in landing order and several loads, and return the current ones."""
+    """Merge the exported users, in landing order and several loads, and return the current ones.
+
+    The latest export wins. An older one that lands late neither replaces it nor revives a deleted
+    user.
+    """
     versions = read(spark, data_dir, "user_profiles")
     directory = UserDirectory(workspace("directory", versions), versions.schema)
     for load in slices_in_order(versions, "line_id", loads):

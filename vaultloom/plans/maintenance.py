@@ -33,7 +33,10 @@ def vault_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy under portable keys, and return the link's map from old keys to new."""
+    """Write a copy under portable keys, and return the link's map from old keys to new.
+
+    The old keys came from a hash function that is not at hand, so no new row could be given one.
+    """
     old = inherited_vault(spark, data_dir)
     model = replace(old.model, keys=PORTABLE)
     key_maps = rekey(old, Vault(workspace("rekeyed", old[HISTORY]), model, flat_layout))
@@ -51,7 +54,10 @@ def vault_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_consistent_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Write a share of the users with all their links and history, and count each one's rows."""
+    """Write a share of the users with all their links and history, and count each one's rows.
+
+    Unlike a sample of each table, it has no new orphans, and so can stock a test environment.
+    """
     vault = inherited_vault(spark, data_dir)
     stored = sample(vault, USERS, fraction, workspace("sample", vault[HISTORY]))
     return rows_under_keys(stored, USERS, HISTORY)

@@ -34,13 +34,19 @@ def vault_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing groups and users in each batch of the feed."""
+    """Missing groups and users in each batch of the feed.
+
+    Staging requires the group and the link the user, so such rows would be rejected or quarantined.
+    """
     batches = read(spark, data_dir, "group_log_feed")
     return constraints.not_null(batches, membership.PAIR, per=["batch_no"])
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values longer than their column's declared width, and the longest in each column."""
+    """Values longer than their column's declared width, and the longest in each column.
+
+    Run it before writing to a system that would fail on such values, or cut them.
+    """
     reports = {
         table: constraints.max_length(read(spark, data_dir, table), widths)
         for table, widths in WIDTHS.items()
@@ -88,7 +94,10 @@ def vault_reconcile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_as_loaded(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """Per group, the events that the vault knew at `cutoff`, and the older ones that came later."""
+    """Per group, the events that the vault knew at `cutoff`, and the older ones that came later.
+
+    This explains why a report that is run again today differs from the one made then.
+    """
     return audit.as_loaded(inherited_vault(spark, data_dir), HISTORY, cutoff, per="group_id")
 
 

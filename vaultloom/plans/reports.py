@@ -74,7 +74,11 @@ def mart_group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_membership_survival(
     spark: SparkSession, data_dir: str, observed_until: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
-    """Survival curves of invited and uninvited memberships."""
+    """Survival curves of invited and uninvited memberships.
+
+    Members who have not left yet count for as long as they have stayed, which a plain average of
+    finished stays would miss.
+    """
     return members.survival(read(spark, data_dir, "group_log"), observed_until)
 
 

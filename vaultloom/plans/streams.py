@@ -31,7 +31,11 @@ DELIVERIES = 3
 def stream_vault_load(
     spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
 ) -> DataFrame:
-    """Extend a vault as each delivery of the log lands, and return every event with its status."""
+    """Extend a vault as each delivery of the log lands, and return every event with its status.
+
+    An event is 'loaded', or in quarantine as 'null_key' or, until its group is created, as
+    'missing_hub'.
+    """
     lines = read(spark, data_dir, "landing_lines")
     store, landing = as_object_store(lines), new_folder(spark, "landing")
     vault = Vault(workspace("vault", lines), ACTIVITY_VAULT)
@@ -55,7 +59,10 @@ def stream_validate_feed(
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Emit each event that landed within a week once, with its first arrival."""
+    """Emit each event that landed within a week once, with its first arrival.
+
+    Rows that are undated, older than that or dated after their arrival go to a side table.
+    """
     feed = read(spark, data_dir, "group_log_feed")
     deduplicator = FeedDeduplicator(workspace("staging", feed))
     replay(slices_in_order(feed, "landed_at", deliveries), deduplicator.start)
@@ -65,7 +72,10 @@ def stream_dedupe_events(
 def stream_window_counts(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Count events by kind over one-hour windows that slide every 15 minutes."""
+    """Count events by kind over one-hour windows that slide every 15 minutes.
+
+    Events that land more than a day late, or are dated after their arrival, are not counted.
+    """
     feed = read(spark, data_dir, "group_log_feed")
     windows = WindowCounts(workspace("marts", feed))
     replay(slices_in_order(feed, "landed_at", deliveries), windows.start)
@@ -75,7 +85,10 @@ def stream_window_counts(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Group each user's events into sessions that end after 30 idle minutes."""
+    """Group each user's events into sessions that end after 30 idle minutes.
+
+    An event may land up to a day late, and then extend a session or merge two.
+    """
     feed = read(spark, data_dir, "group_log_feed")
     sessions = Sessionizer(workspace("marts", feed))
     replay(slices_in_order(feed, "landed_at", deliveries), sessions.start)

@@ -9,6 +9,7 @@ from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.merge import append_new
 from vaultloom.sources.delimited import REASON, RecordFormat, accepted, rejected
 from vaultloom.sources.layouts import ByColumn, Layout
+from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace, Table
 
 
@@ -62,17 +63,16 @@ class Staging:
         A line is first recorded in a table of its own, from which staging's partition of recovered
         rows is written, and only then leaves the rejects. No rerun can lose or double it.
         """
-        retried = self.record.parse_leniently(
-            self.rejects.read().withColumnRenamed(REASON, "_first_reason"), "rejected_data"
-        )
+        refused = self.rejects.read().withColumnRenamed(REASON, "_first_reason")
         recovered = self._recovered()
         line = [column for column in self.rejects.columns if column != REASON]
-        append_new(recovered, accepted(retried), line)
-        self._table.rewrite(recovered.read().selectExpr("*", "'recovered' AS origin"))
+        with Materialized(self.record.parse_leniently(refused, "rejected_data")) as retried:
+            append_new(recovered, accepted(retried.rows), line)
+            self._table.rewrite(recovered.read().selectExpr("*", "'recovered' AS origin"))
 
-        remaining = rejected(retried).selectExpr(*line, f"_first_reason AS {REASON}")
-        emptied = self.rejects.partitions() - self.rejects.partitions_for(remaining)
-        self.rejects.rewrite(remaining, emptied)
+            remaining = rejected(retried.rows).selectExpr(*line, f"_first_reason AS {REASON}")
+            emptied = self.rejects.partitions() - self.rejects.partitions_for(remaining)
+            self.rejects.rewrite(remaining, emptied)
         return recovered.read()
 
     @property
