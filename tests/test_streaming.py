@@ -14,6 +14,7 @@ from vaultloom.network.inputs import SCHEMAS
 from vaultloom.network.schema import ACTIVITY_VAULT
 from vaultloom.streaming.cleansing import FeedDeduplicator
 from vaultloom.streaming.groups import GroupDirectory, MemberCounts
+from vaultloom.streaming.joins import NewcomerMessages
 from vaultloom.streaming.runner import Inbox, await_all, until_drained
 from vaultloom.streaming.sessions import Sessionizer
 from vaultloom.streaming.vault import VaultFeed
@@ -118,3 +119,16 @@ def test_a_stale_version_is_counted_once_and_does_not_win(spark, namespace):
     run_with_a_crash(spark, directory, SCHEMAS["group_profiles"], deliveries)
 
     assert bag(directory.read()) == bag([(7, at(9), 3, None, True, 2)])
+
+
+def test_a_message_waits_for_its_join_whatever_the_clocks_say(spark, namespace):
+    newcomers, schedule = NewcomerMessages(namespace), until_drained(spark)
+    log, dialogs = Inbox(spark, SCHEMAS["group_log"]), Inbox(spark, SCHEMAS["dialogs"])
+    sent = [(n, at(minutes), 1, None, 1, "") for n, minutes in enumerate([60, 61, 900 * DAY])]
+
+    for joined, messages in [(950 * DAY, sent), (0, sent[:1])]:
+        log.deliver(frame(spark, SCHEMAS["group_log"], [(1, 1, None, "add", at(joined))]))
+        dialogs.deliver(frame(spark, SCHEMAS["dialogs"], messages))
+        await_all(newcomers.start(log.stream(), dialogs.stream(), schedule))
+
+    assert bag(newcomers.matches.read()) == bag([(1, 1, at(0), 0, at(60))])
