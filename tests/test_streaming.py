@@ -12,10 +12,11 @@ from tests import golden
 from tests.support import bag, frame
 from vaultloom.network.inputs import SCHEMAS
 from vaultloom.network.schema import ACTIVITY_VAULT
+from vaultloom.sources.object_store import fetch_objects, stream_object
 from vaultloom.streaming.cleansing import FeedDeduplicator
 from vaultloom.streaming.groups import GroupDirectory, MemberCounts
 from vaultloom.streaming.joins import NewcomerMessages
-from vaultloom.streaming.runner import Inbox, await_all, until_drained
+from vaultloom.streaming.runner import Inbox, Schedule, await_all, until_drained
 from vaultloom.streaming.sessions import Sessionizer
 from vaultloom.streaming.vault import VaultFeed
 from vaultloom.streaming.windows import WindowCounts
@@ -64,6 +65,24 @@ def test_a_vault_gets_each_event_and_each_reject_once(spark, namespace):
     assert bag(feed.loader.rejects.read(), ["delivery"]) == {(0,): 6, (1,): 1}
 
 
+def test_a_running_stream_picks_up_deliveries_as_they_land(spark, namespace, tmp_path):
+    vault, landing = Vault(namespace, ACTIVITY_VAULT), str(tmp_path / "landing")
+    feed = VaultFeed(vault)
+    lines = stream_object(spark, landing, "group_log.csv", max_bytes=100)
+    (running,) = feed.start(lines, Schedule(str(tmp_path / "progress"), timedelta(seconds=1)))
+
+    try:
+        for delivery, text in enumerate([golden.TEXT, golden.LATE_TEXT], start=1):
+            store = golden.deliver(tmp_path / "store", delivery, text)
+            fetch_objects(spark, store, ["group_log.csv"], landing, delivery)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert vault.row_counts() == golden.LATE_COUNTS
+    assert bag(feed.loader.rejects.read(), ["delivery"]) == {(1,): 6}
+
+
 def test_a_resent_event_keeps_its_first_arrival_and_untimely_ones_are_set_aside(spark, namespace):
     deduplicator = FeedDeduplicator(namespace)
     timely = [arrival(1, 1, 0, 15), arrival(1, 2, 0, 7 * DAY)]
