@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,8 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     started = []
 
     def start(job: Callable[..., Result], *arguments: object) -> Future[Result]:
-        started.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+        target = inheritable_thread_target(spark)(job)
+        started.append(pool.submit(copy_context().run, target, *arguments))
         return started[-1]
 
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import threading
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_PACKAGE = Path(__file__).parent
+_SHIPPING = threading.Lock()
+
 
 def build_session(
     app_name: str = "vaultloom", settings: Mapping[str, str] | None = None
@@ -42,3 +49,19 @@ def batch_partition_listing(spark: SparkSession) -> None:
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, str(shuffle_partitions(spark)))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it uninstalled.
+
+    A package that is itself an archive came by `--py-files`, and is there already.
+    """
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-modules.zip")
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
+            for module in _PACKAGE.rglob("*.py"):
+                modules.write(module, module.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(archive))

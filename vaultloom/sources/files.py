@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
+
+# Hadoop's names for the file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects of a URI."""
@@ -11,6 +20,20 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, which means the same in every process."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_path(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a `qualified` path, for tasks that handle raw bytes."""
+    scheme, host, location = _URI.fullmatch(path).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), location
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(location)}")
+
+
 def children(spark: SparkSession, folder: str) -> dict[str, str]:
     """The paths directly inside a folder, by name. An absent folder has none."""
     file_system, location = hadoop_path(spark, folder)

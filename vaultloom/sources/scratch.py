@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 from vaultloom.sources.files import hadoop_path
 from vaultloom.sources.sizes import is_small
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -30,13 +36,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/vaultloom/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the intermediate results that were written in it."""
+    with ExitStack() as removals:
+        outer = _SCOPE.set(removals)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def at_end_of_scope(remove: Callable[[], object]) -> None:
+    """Have the enclosing `scratch_scope`, if there is one, call `remove`."""
+    if (removals := _SCOPE.get()) is not None:
+        removals.callback(remove)
+
+
+def self_cleaning[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function write its result at once, and remove all else that it wrote on the way."""
+
+    @wraps(compute)
+    def computed(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope():
+            rows = compute(*arguments, **options)
+            removals = _SCOPE.get().pop_all()
+        with removals:
+            return Materialized(rows).rows
+
+    return computed
+
+
 class Materialized:
     """A DataFrame computed once into Parquet: `rows` has no lineage and an exact size.
 
     Keyword arguments are SQL aggregates that are evaluated during the write, at no extra pass, and
     are then available by subscript. The files are this object's own. They are removed by
-    `discard`, at the end of a `with` block, or else when the application ends. `session` is the
-    one to read them in, if not that of `rows`; a micro-batch comes in a session of its own.
+    `discard`, at the end of a `with` block or of the enclosing `scratch_scope`, or else when the
+    application ends. `session` is the one to read them in, if not that of `rows`; a micro-batch
+    comes in a session of its own.
     """
 
     def __init__(self, rows: DataFrame, session: SparkSession | None = None, /, **metrics: str):
@@ -49,6 +87,7 @@ class Materialized:
         rows.write.parquet(self._folder)
         file_system, location = hadoop_path(self._spark, self._folder)
         file_system.deleteOnExit(location)
+        at_end_of_scope(self.discard)
         self.metrics = observation.get if metrics else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
