@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,12 @@ class TokenFormat:
         return np.dtype(f"<u{self.id_bytes}")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `length` in bytes of every file in and below a folder. None is opened."""
+    listing = spark.read.option("recursiveFileLookup", "true").load(folder, "binaryFile")
+    return listing.select("path", "length")
+
+
 def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = 1 << 22) -> DataFrame:
     """Find the documents in token files, given as (path, length) rows as `list_files` makes them.
 
