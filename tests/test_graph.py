@@ -7,11 +7,13 @@ from itertools import combinations
 import pytest
 
 from tests.support import bag, frame, tuples
+from vaultloom.graph import communities as community_search
 from vaultloom.graph.communities import communities
 from vaultloom.graph.components import connected_components
 from vaultloom.graph.cores import bipartite_core
 from vaultloom.graph.forest import roots_and_depths
 from vaultloom.graph.pagerank import pagerank
+from vaultloom.sources.scratch import Materialized
 
 EDGES = "a bigint, b bigint"
 
@@ -41,6 +43,37 @@ def test_peeling_goes_on_until_a_tail_has_unravelled(spark):
     assert bag(core) == bag((side, node, 2) for side in "ab" for node in (0, 1))
 
 
+def test_peeling_a_tail_does_not_write_the_ties_again(spark, monkeypatch):
+    block = [(a, b) for a in range(-30, 2) for b in range(-30, 2)]
+    tail = [(n + 1, n + step) for n in range(1, 4) for step in (0, 1)]
+    sizes, write = [], Materialized.__init__
+
+    def write_then_count(written, *arguments, **metrics):
+        write(written, *arguments, **metrics)
+        sizes.append(written.rows.count())
+
+    monkeypatch.setattr(Materialized, "__init__", write_then_count)
+    core = bipartite_core(frame(spark, EDGES, block + tail), {"a": 2, "b": 2})
+
+    assert bag(core) == bag((side, node, 32) for side in "ab" for node in range(-30, 2))
+    assert sum(size >= len(block) for size in sizes) == 1
+
+
+def test_merging_goes_on_for_as_many_passes_as_it_takes(spark, monkeypatch):
+    best_moves, written = community_search._best_moves, {}
+
+    def idle_at_first(graph, total, turn):
+        if turn > 31:
+            monkeypatch.setattr(community_search, "_HOSTS_IN_TEN", 4)
+            return best_moves(graph, total, turn)
+        return written.get("idle") or written.setdefault("idle", best_moves(graph, total, turn))
+
+    monkeypatch.setattr(community_search, "_HOSTS_IN_TEN", 0)
+    monkeypatch.setattr(community_search, "_best_moves", idle_at_first)
+
+    assert bag(communities(frame(spark, EDGES, [(1, 2)])), ["community"]) == {(1,): 2}
+
+
 def test_pagerank_hands_out_the_score_of_nodes_without_edges(spark):
     scores = dict(tuples(pagerank(frame(spark, EDGES, [(1, 2)]), passes=2, damping=0.5)))
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.contraction import compose, relabel
 from vaultloom.operators.skew import lookup
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 log = logging.getLogger(__name__)
 
 _HOSTS_IN_TEN = 4
-_MAX_PASSES = 30
 
 
+@self_cleaning
 def communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """(node, community, size, degree) for the undirected edges in two columns of bigint ids.
 
@@ -33,7 +33,7 @@ def communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
 
     first = current = _best_moves(graph.rows, total, 0)
     merges = []
-    while current["promise"] > tolerance and len(merges) < _MAX_PASSES:
+    while current["promise"] > tolerance:
         merged = relabel(graph.rows, current.rows).groupBy("a", "b")
         with graph:
             graph = Materialized(merged.agg(F.expr("sum(weight) AS weight")))

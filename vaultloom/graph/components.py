@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.contraction import compose, relabel
 from vaultloom.operators.skew import lookup
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 
+@self_cleaning
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the ends of undirected edges, given as two columns of bigint ids.
 
@@ -34,6 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return (compose(merges) if merges else graph.rows).toDF("node", "component")
 
 
+@self_cleaning
 def bipartite_components(ties: DataFrame) -> DataFrame:
     """Components of distinct (member, set) ties, seen from the members.
 
@@ -43,7 +45,7 @@ def bipartite_components(ties: DataFrame) -> DataFrame:
     ties = Materialized(ties.toDF("member", "set")).rows
     homes = Materialized(ties.groupBy("member").agg(F.expr("min(set) AS home"))).rows
     bridges = lookup(ties, homes, ["member"], "inner").select("set", "home")
-    labels = Materialized(connected_components(bridges).toDF("home", "label")).rows
+    labels = connected_components(bridges).toDF("home", "label")
 
     nodes = homes.unionByName(ties.selectExpr("set AS home").distinct(), allowMissingColumns=True)
     labelled = lookup(nodes, labels, ["home"], probe=homes)

@@ -7,24 +7,50 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.skew import lookup
-from vaultloom.sources.scratch import Materialized
+from vaultloom.operators.skew import HotKeys, lookup
+from vaultloom.sources.scratch import Materialized, self_cleaning
+from vaultloom.sources.sizes import fits_broadcast
 
+_NODE = ["side", "node"]
 
+
+@self_cleaning
 def bipartite_core(ties: DataFrame, least_degrees: Mapping[str, int]) -> DataFrame:
     """The largest subset of distinct `ties` in which each value of each column occurs so often.
 
-    The result has (side, node, degree), where `side` is the column's name. Each pass removes the
-    ties of all nodes that fall short, and the passes go on until none does.
+    The result has (side, node, degree), where `side` is the column's name. What is carried from
+    pass to pass is a table of degrees. Each pass takes out the nodes that fall short, and lowers
+    the degrees of their neighbours. The ties are only read, until half of them are dead.
     """
-    sides = ", ".join(f"'{side}', {side}" for side in least_degrees)
-    ends = f"stack({len(least_degrees)}, {sides}) AS (side, node)"
-    state, before = Materialized(ties, size="count(*)"), None
-    while state["size"] not in (before, 0):
-        kept = state.rows
-        for side, least in least_degrees.items():
-            weak = kept.groupBy(side).count().where(f"count < {least}").select(side)
-            kept = lookup(kept, weak, [side], "anti", probe=state.rows)
-        with state:
-            state, before = Materialized(kept, size="count(*)"), state["size"]
-    return state.rows.selectExpr(ends).groupBy("side", "node").agg(F.expr("count(*) AS degree"))
+    left, right = least_degrees
+    short = f"degree < IF(side = '{left}', {least_degrees[left]}, {least_degrees[right]})"
+
+    def written(degrees: DataFrame) -> Materialized:
+        return Materialized(degrees, falling=f"count_if({short})", arcs="coalesce(sum(degree), 0)")
+
+    both_ways = f"stack(2, '{left}', {left}, {right}, '{right}', {right}, {left})"
+    arcs = Materialized(ties.selectExpr(f"{both_ways} AS (side, node, other)"), size="count(*)")
+    hot = HotKeys.of(arcs.rows, _NODE)
+    degrees = written(arcs.rows.groupBy(*_NODE).agg(F.expr("count(*) AS degree")))
+    while degrees["falling"]:
+        if 2 * degrees["arcs"] < arcs["size"]:
+            with arcs:
+                arcs = Materialized(_between(arcs.rows, degrees.rows, left, right), size="count(*)")
+        with degrees, Materialized(degrees.rows.where(short).select(*_NODE)) as fallen:
+            spread = HotKeys(hot.keys) if fits_broadcast(fallen.rows) else hot
+            cut = _reversed(spread.join(arcs.rows, fallen.rows, "semi"), left, right)
+            losses = cut.groupBy(*_NODE).agg(F.expr("count(*) AS lost"))
+            standing = degrees.rows.where(f"NOT {short}").join(losses, _NODE, "left")
+            degrees = written(standing.selectExpr(*_NODE, "degree - coalesce(lost, 0) AS degree"))
+    return degrees.rows
+
+
+def _reversed(arcs: DataFrame, left: str, right: str) -> DataFrame:
+    other_side = f"IF(side = '{left}', '{right}', '{left}') AS side"
+    return arcs.selectExpr(other_side, "other AS node", "node AS other")
+
+
+def _between(arcs: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
+    """The arcs that have both ends among `nodes`."""
+    outgoing = lookup(arcs, nodes, _NODE, "semi")
+    return lookup(_reversed(outgoing, left, right), nodes, _NODE, "semi", probe=arcs)

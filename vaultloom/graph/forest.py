@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 # Depths are 32-bit, and each pass doubles the distance covered.
 _MAX_PASSES = 30
 
 
+@self_cleaning
 def roots_and_depths(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `root` and `depth` to rows of (`scope`..., node, parent). A root's parent is null.
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys, lookup
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 _WAVES_PER_WRITE = 5
 
 
+@self_cleaning
 def pagerank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """(node, score) for distinct directed edges, given as two columns: source and target.
 
