@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.support import bag, frame, tuples
-from vaultloom.learning.forecast import forecast_activity
+from vaultloom.learning.forecast import forecast_activity, forecast_errors
 from vaultloom.learning.leave_risk import join_cases
 from vaultloom.learning.outliers import account_signals, score_outliers
-from vaultloom.learning.recommendations import GroupRecommender
+from vaultloom.learning.recommendations import (
+    DISCOUNT,
+    RECENCY_DAYS,
+    TREND_WEIGHT,
+    GroupRecommender,
+)
 from vaultloom.network.inputs import read
 from vaultloom.network.schema import DIALOGS, GROUP_LOG
 
@@ -35,6 +43,66 @@ def test_a_forecast_does_not_change_with_later_rows(spark, sample_dir):
     assert with_hindsight == pytest.approx(at_the_time, abs=1e-6)
 
 
+def test_a_log_of_one_period_is_enough_to_beat_repeating_it(spark, sample_dir):
+    young = read(spark, sample_dir, "group_log").where("datetime >= DATE '2024-04-03'")
+
+    errors = forecast_errors(forecast_activity(young, date(2024, 5, 1)))
+
+    assert errors["forecast"] <= 0.9 * errors["recent_events"]
+
+
+@pytest.mark.parametrize("days", [1, 2, 400])
+def test_a_single_event_of_any_age_has_a_finite_forecast(spark, days):
+    log = frame(spark, GROUP_LOG.schema, [(1, 1, None, "add", NOON - timedelta(days=days))])
+
+    ((forecast,),) = tuples(forecast_activity(log, NOON.date()), ["forecast"])
+
+    assert 0 <= forecast <= 2
+
+
+def scores_by_all_relations(joins: dict[int, list[int]]) -> dict[int, dict[int, float]]:
+    """Every user's score for every new group. A user's nth join is on day n of 40."""
+    users, lately, together = Counter(), Counter(), defaultdict(Counter)
+    for groups in joins.values():
+        for step, group in enumerate(groups):
+            users[group] += 1
+            lately[group] += math.exp((step - 40) / RECENCY_DAYS)
+            for earlier in (groups[step - 2**power] for power in range(step.bit_length())):
+                together[group][earlier] += 1
+                together[earlier][group] += 1
+    trend = {group: TREND_WEIGHT * amount / lately.total() for group, amount in lately.items()}
+    weights = {
+        g: Counter({h: (n - DISCOUNT) * trend[h] / users[h] for h, n in together[g].items()})
+        for g in users
+    }
+    return {
+        user: {
+            new: trend[new] + sum(weights[g][new] / weights[g].total() for g in own) / len(own)
+            for new in users.keys() - own
+        }
+        for user, own in joins.items()
+    }
+
+
+def test_lists_are_the_best_by_all_relations(spark):
+    dice = random.Random(1)
+    joins = {user: dice.sample(range(45), dice.choice([1, 2, 3, 9, 35])) for user in range(60)}
+    rows = [
+        (group, user, None, "add", NOON + timedelta(days=step))
+        for user, groups in joins.items()
+        for step, group in enumerate(groups)
+    ]
+    expected = scores_by_all_relations(joins)
+
+    model = GroupRecommender(frame(spark, GROUP_LOG.schema, rows), NOON + timedelta(days=40), 2)
+
+    lists = tuples(model.recommend())
+    assert len(lists) == 2 * len(joins)
+    for user, place, group, score in lists:
+        assert score == pytest.approx(expected[user][group])
+        assert score == pytest.approx(sorted(expected[user].values())[-place])
+
+
 def test_a_related_group_is_recommended_above_a_more_popular_one(spark):
     fans = [(group, user) for user in range(4) for group in (1, 2)]
     crowd = [(3, user) for user in range(10, 20)]

@@ -9,63 +9,83 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.sources.scratch import Materialized
+from vaultloom.operators.frames import union_all
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 # The spans, in days before a forecast's start, whose event counts are features.
 _LOOKBACKS = (3, 7, 14, 28, 56, 112)
-_TRAINING_PERIODS = 6
-_LEAST_EXAMPLES = 50
 
 
+@self_cleaning
 def forecast_activity(log: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Each group's distinct events in the `days` before and from `start`, and a forecast of those.
 
-    The model is a linear regression on log counts. Its examples are the same question asked at the
-    starts of several earlier periods, whose answers all lie before `start`. With too few examples,
-    the forecast is the recent count.
+    The model is a linear regression for how the log count changes from one period to the next. Its
+    examples are the same question asked at the start of every earlier period of every group, and
+    at a half, a quarter and so on of a period before `start`. The answers to those are scaled up
+    to a period and weigh less; they are what a log shorter than two periods has to learn from.
+    """
+    table = Materialized(_examples(log, start, days), examples="count_if(day < 0)")
+    features = [name for name in table.rows.columns if name.startswith("x_")]
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(table.rows)
+    current = rows.where("day = 0")
+    if table["examples"]:
+        seen = f"least(-day / {days}, 1)"
+        label = f"log1p(actual_events / {seen}) - log1p(recent_events) AS label"
+        training = rows.where("day < 0").selectExpr("features", label, f"pow({seen}, 3) AS weight")
+        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+        current = regression.fit(training).transform(current)
+    else:
+        # A log of a single day shows no change to learn from.
+        current = current.withColumn("prediction", F.lit(0.0))
+    forecast = "expm1(greatest(0, log1p(recent_events) + prediction)) AS forecast"
+    return current.selectExpr("group_id", "recent_events", "actual_events", forecast)
+
+
+def _examples(log: DataFrame, start: date, days: int) -> DataFrame:
+    """Each group's features and counts on each `day` that the question is asked, 0 being `start`.
+
+    The windows see at most two rows per calendar day of a group, however busy it is.
     """
     daily = (
         log.where("datetime IS NOT NULL")
         .distinct()
-        .groupBy("group_id", F.expr(f"datediff(DATE '{start}', to_date(datetime)) AS days_before"))
+        .groupBy("group_id", F.expr(f"datediff(to_date(datetime), DATE '{start}') AS day"))
         .count()
     )
-    periods = daily.selectExpr(
-        "*", f"explode(sequence(0, {_TRAINING_PERIODS})) AS period"
-    ).selectExpr("*", f"days_before - period * {days} AS age")
-
-    def events(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
-    features = {
-        f"last_{span}": f"log1p({events(f'age > 0 AND age <= {span}')})" for span in _LOOKBACKS
-    }
-    features["ever"] = f"log1p({events('age > 0')})"
-    features["group_age"] = f"ln(least(max(age), {2 * max(_LOOKBACKS)}))"
-    features["silence"] = f"ln(least(min(IF(age > 0, age, NULL)), {2 * max(_LOOKBACKS)}))"
-    features["curvature"] = f"pow({features['last_28']}, 2)"
-    table = Materialized(
-        periods.groupBy("group_id", "period")
-        .agg(
-            F.expr(f"{events(f'age > 0 AND age <= {days}')} AS recent_events"),
-            F.expr(f"{events(f'age <= 0 AND age > -{days}')} AS actual_events"),
-            *(F.expr(f"{sql} AS {name}") for name, sql in features.items()),
+    daily = Materialized(daily).rows
+    halves = ", ".join(str(-(days >> times)) for times in range(1, days.bit_length() + 1))
+    asked = f"explode(array_union(sequence(0, first, -{days}), array({halves}))) AS day"
+    firsts = daily.where("day < 0").groupBy("group_id").agg(F.min("day").alias("first"))
+    questions = firsts.selectExpr("*", asked).where("day > first")
+
+    def over(aggregate: str, low: str, high: str = "1 PRECEDING") -> str:
+        in_order = "PARTITION BY group_id ORDER BY day"
+        return f"{aggregate} OVER ({in_order} RANGE BETWEEN {low} AND {high})"
+
+    def before(span: int | str) -> str:
+        return f"coalesce({over('sum(count)', f'{span} PRECEDING')}, 0)"
+
+    def after(count: str) -> str:
+        return f"coalesce({over(f'sum({count})', 'CURRENT ROW', f'{days - 1} FOLLOWING')}, 0)"
+
+    last_active = over("max(IF(count > 0, day, NULL))", "UNBOUNDED PRECEDING")
+    long_ago = 2 * max(_LOOKBACKS)
+    return (
+        union_all([daily, questions])
+        .selectExpr(
+            "*",
+            f"{before(days)} AS recent_events",
+            f"IF(day = 0, {after('count')}, {after('IF(day < 0, count, 0)')}) AS actual_events",
+            *(f"log1p({before(span)}) AS x_last_{span}" for span in _LOOKBACKS),
+            f"log1p({before('UNBOUNDED')}) AS x_ever",
+            f"log1p(log1p({before(days)})) AS x_bend",
+            f"ln(least(day - first, {long_ago})) AS x_age",
+            f"ln(least(day - {last_active}, {long_ago})) AS x_silence",
         )
-        .where("ever > 0"),
-        examples="count_if(period > 0)",
+        .where("first IS NOT NULL")
     )
 
-    current = table.rows.where("period = 0")
-    columns = ["group_id", "recent_events", "actual_events"]
-    if table["examples"] < _LEAST_EXAMPLES:
-        return current.selectExpr(*columns, "double(recent_events) AS forecast")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = table.rows.where("period > 0").selectExpr("*", "log1p(actual_events) AS label")
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(assembler.transform(training))
-    # A group far busier than any example is kept within ten times all that it has done so far.
-    forecast = "expm1(greatest(0, least(prediction, ever + ln(10)))) AS forecast"
-    return model.transform(assembler.transform(current)).selectExpr(*columns, forecast)
-
 
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The mean squared log error of the forecast, and that of repeating the recent count."""
