@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import bag, frame, tuples
+from vaultloom.operators import overlap
 from vaultloom.operators.overlap import sharing_at_least, similar_sets
 from vaultloom.operators.sketches import BloomFilter, frequent_keys
 
@@ -46,6 +47,20 @@ def test_a_member_of_every_set_makes_no_pairs(spark):
     assert sharing_at_least(ties, 2).count() == 100_000
 
 
+def test_sets_that_share_only_what_all_have_are_never_paired(spark, monkeypatch):
+    members = "explode(array(-1L, -2L, -3L, 2 * id, 2 * greatest(id, 1) + 1)) AS member"
+    paired, count_pairs = [], overlap._count_pairs
+
+    def counting(*arguments):
+        paired.append(count_pairs(*arguments).count())
+        return count_pairs(*arguments)
+
+    monkeypatch.setattr(overlap, "_count_pairs", counting)
+    similar = similar_sets(spark.range(2000).selectExpr("id", members), 0.5, 5)
+
+    assert (tuples(similar, ["set_a", "set_b", "shared"]), paired) == ([(0, 1, 4)], [1])
+
+
 def test_frequent_keys_survive_among_many_more_keys_than_counters(spark):
     rows = spark.range(0, 100_000, numPartitions=3).selectExpr(
         "CASE WHEN id % 10 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 WHEN id % 2 = 1 THEN id END AS key"

@@ -5,22 +5,39 @@ Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) removes that cost. If a se
 members, its t - 1 busiest may be held back: whatever other set shares t members with it, the least
 busy of those is held back by neither. Held-back members make no pairs, and are only looked up for
 the pairs that could still reach t. Nothing is capped or sampled.
+
+For a similarity, a set needs more in common with a larger set than with a smaller one (Xiao, Wang,
+Lin and Yu, 2008). So as the smaller of a pair it holds back more.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.timeline import Timeline, row_number
-from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.scratch import Materialized, self_cleaning
 
 # A member of more sets than this is busy. It is also the most sets that one join key brings
 # together, since a busy member who is not held back is paired in tiles of this size.
 BUSY_DEGREE = 64
 
 
+@dataclass(frozen=True)
+class _Need:
+    """SQL for the members that a pair of `size_a` >= `size_b` must share.
+
+    The others are the least that a set of some `size` can need in either place of a pair.
+    """
+
+    of_pair: str
+    as_larger: str
+    as_smaller: str
+
+
 def sharing_at_least(
     memberships: DataFrame, least_shared: int, busy: int = BUSY_DEGREE
 ) -> DataFrame:
@@ -29,7 +46,7 @@ def sharing_at_least(
     `memberships` has two columns, set and member, and distinct non-null rows. The result has
     set_a < set_b, shared, size_a and size_b.
     """
-    return _overlaps(memberships, least_shared, str(least_shared), "true", busy)
+    return _overlaps(memberships, least_shared, _Need(*[f"{least_shared}L"] * 3), busy)
 
 
 def similar_sets(
@@ -37,78 +54,99 @@ def similar_sets(
 ) -> DataFrame:
     """Like `sharing_at_least`, for the pairs with a `jaccard` similarity of at least so much."""
     bound = f"{least_jaccard}BD"
-    sizes_allow = f"least(size_a, size_b) >= {bound} * greatest(size_a, size_b)"
-    union = "(size_a + size_b - shared)"
-    return (
-        _overlaps(memberships, least_size, f"bigint(ceil({bound} * size))", sizes_allow, busy)
-        .where(f"shared >= {bound} * {union}")
-        .selectExpr("*", f"shared / {union} AS jaccard")
+
+    def for_sizes(total: str) -> str:
+        return f"bigint(ceil({bound} * ({total}) / (1 + {bound})))"
+
+    need = _Need(
+        for_sizes("size_a + size_b"), f"bigint(ceil({bound} * size))", for_sizes("2 * size")
     )
+    pairs = _overlaps(memberships, least_size, need, busy)
+    return pairs.selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard")
 
 
-def _overlaps(
-    memberships: DataFrame, least_size: int, needed: str, may_pair: str, busy: int
-) -> DataFrame:
-    """The pairs that share what both sets need, `needed` being SQL over a set's `size`."""
+@self_cleaning
+def _overlaps(memberships: DataFrame, least_size: int, need: _Need, busy: int) -> DataFrame:
+    """The pairs that share what they need. Until the end, `set_a` is the larger of a pair."""
     with Materialized(memberships.toDF("set", "member")) as stored:
         ties = stored.rows
         sizes = ties.groupBy("set").agg(F.expr("count(*) AS size")).where(f"size >= {least_size}")
         degrees = ties.groupBy("member").agg(F.expr("count(*) AS degree")).where("degree > 1")
-        sized = lookup(ties, sizes.selectExpr("*", f"{needed} AS needed"), ["set"], "inner")
+        sized = lookup(ties, sizes, ["set"], "inner")
         ties = Materialized(lookup(sized, degrees, ["member"], "inner", probe=ties)).rows
 
     ranked = Timeline.of(ties.where(f"degree > {busy}"), ["set"], ["-degree", "member"])
-    ranked = ranked.scan(place=row_number()).rows
-    busy_ties = Materialized(ranked.selectExpr("* EXCEPT (place)", "place < needed AS held")).rows
-    held = busy_ties.where("held").select("set", "member")
-    pairing = ties.where(f"degree <= {busy}").unionByName(busy_ties.where("NOT held").drop("held"))
-    reserves = held.groupBy("set").agg(F.expr("count(*) AS reserve"))
-    pairing = lookup(pairing, reserves, ["set"]).fillna({"reserve": 0})
+    busy_ties = Materialized(ranked.scan(place=row_number()).rows).rows
+    counts = busy_ties.groupBy("set").agg(F.expr("count(*) AS busy_members"))
+    quiet = ties.where(f"degree <= {busy}").selectExpr(
+        "*", "size AS place", "1 AS tiles_a", "1 AS tiles_b"
+    )
+    pairing = lookup(quiet.unionByName(_tiled(busy_ties, need, busy)), counts, ["set"], probe=ties)
 
     # Every shared member who made no pair is held back by the set whose reserve begins lower.
-    candidates = _count_pairs(pairing, may_pair, busy).where("shared + reserve >= needed")
+    candidates = _count_pairs(pairing, need).where("shared + reserve >= needed")
     candidates = Materialized(candidates).rows
-    extra = _shared_in_reserve(candidates.where("reserve > 0"), held, busy_ties)
+    extra = _shared_in_reserve(candidates.where("reserve > 0"), busy_ties, need)
     return (
         candidates.join(extra, ["set_a", "set_b"], "left")
         .withColumn("shared", F.expr("shared + coalesce(extra, 0)"))
         .where("shared >= needed")
-        .select("set_a", "set_b", "shared", "size_a", "size_b")
+        .selectExpr(
+            "least(set_a, set_b) AS set_a",
+            "greatest(set_a, set_b) AS set_b",
+            "shared",
+            "IF(set_a < set_b, size_a, size_b) AS size_a",
+            "IF(set_a < set_b, size_b, size_a) AS size_b",
+        )
     )
 
 
-def _count_pairs(ties: DataFrame, may_pair: str, tile: int) -> DataFrame:
-    """Count the members that each two sets share, a busy member's sets cut into tiles."""
-    tiled = ties.selectExpr(
-        "*", f"int(ceil(degree / {tile})) AS tiles", "int(pmod(xxhash64(set), tiles)) AS tile"
+def _tiled(busy_ties: DataFrame, need: _Need, tile: int) -> DataFrame:
+    """Add the tiles that it takes to hold the sets in which a member pairs, on either side."""
+    tiles = busy_ties.groupBy("member").agg(
+        F.expr(f"int(ceil(count_if(place >= {need.as_larger}) / {tile})) AS tiles_a"),
+        F.expr(f"int(ceil(count_if(place >= {need.as_smaller}) / {tile})) AS tiles_b"),
     )
+    return lookup(busy_ties, tiles.where("tiles_b > 0"), ["member"], "inner")
+
 
-    def side(mine: str, theirs: str) -> DataFrame:
-        columns = ("set", "size", "needed", "reserve", "tile")
-        own = [f"{column} AS {column}_{mine}" for column in columns]
-        return tiled.selectExpr("member", *own, f"explode(sequence(0, tiles - 1)) AS tile_{theirs}")
+def _count_pairs(ties: DataFrame, need: _Need) -> DataFrame:
+    """Count the members that each two sets share and neither holds back, tile by tile."""
+
+    def side(mine: str, theirs: str, needed: str) -> DataFrame:
+        return ties.where(f"place >= {needed}").selectExpr(
+            "member",
+            f"set AS set_{mine}",
+            f"size AS size_{mine}",
+            f"least(coalesce(busy_members, 0), {needed} - 1) AS reserve_{mine}",
+            f"int(pmod(xxhash64(set), tiles_{mine})) AS tile_{mine}",
+            f"explode(sequence(0, tiles_{theirs} - 1)) AS tile_{theirs}",
+        )
 
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["member", "tile_a", "tile_b"])
-        .where(f"set_a < set_b AND {may_pair}")
+        side("a", "b", need.as_larger)
+        .join(side("b", "a", need.as_smaller), ["member", "tile_a", "tile_b"])
+        .where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(f"size_b >= {need.of_pair}")
         .groupBy(
             "set_a",
             "set_b",
             "size_a",
             "size_b",
-            F.expr("greatest(needed_a, needed_b) AS needed"),
+            F.expr(f"{need.of_pair} AS needed"),
             F.expr("greatest(reserve_a, reserve_b) AS reserve"),
         )
         .agg(F.expr("count(*) AS shared"))
     )
 
 
-def _shared_in_reserve(pairs: DataFrame, held: DataFrame, busy_ties: DataFrame) -> DataFrame:
+def _shared_in_reserve(pairs: DataFrame, busy_ties: DataFrame, need: _Need) -> DataFrame:
     """For each pair, the members that one of its sets holds back and the other has too."""
     both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (set, other)"
     directed = pairs.selectExpr("set_a", "set_b", both_ways)
+    held = busy_ties.where(f"place < {need.as_smaller}")
     offered = lookup(directed, held, ["set"], "inner")
+    offered = offered.where(f"set = set_b OR place < {need.as_larger}")
     members = busy_ties.selectExpr("set AS other", "member")
     shared = lookup(offered, members, ["other", "member"], "semi")
     return shared.groupBy("set_a", "set_b").agg(F.expr("count(DISTINCT member) AS extra"))
