@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, texts_frame, with_cl
 from tests.support import bag, frame, tuples
 from vaultloom.llm import char_cnn, jobs
 from vaultloom.llm.char_cnn import CharCNN, Snippet
-from vaultloom.llm.secret_detector import fit_detector, recall_threshold, train_detector
+from vaultloom.llm.secret_detector import recall_threshold, train_detector
 from vaultloom.llm.secret_formats import format_examples
 from vaultloom.llm.secret_scan import label_by_rules, redact_secrets, scan_secrets
 
@@ -34,8 +34,8 @@ def rule_spans(text: str | None) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def detector():
-    return fit_detector(format_examples())
+def detector(spark):
+    return train_detector(frame(spark, FINDINGS, []), format_examples())
 
 
 def spans_by_row(scanned) -> list[list[tuple]]:
@@ -76,9 +76,9 @@ def test_unseen_findings_are_recalled_as_promised_with_honest_probabilities(dete
 
 
 def test_a_threshold_is_lowered_only_as_far_as_recall_demands():
-    secrets = np.arange(1, 100) / 100
+    secrets = np.arange(1, 100) / 100, np.ones(99)
 
-    assert [recall_threshold(secrets, recall) for recall in (0.1, 0.75, 1)] == [0.5, 0.25, 0.01]
+    assert [recall_threshold(*secrets, recall) for recall in (0.1, 0.75, 1)] == [0.5, 0.25, 0.01]
 
 
 def test_rule_matches_are_reported_whatever_the_network_says(spark, detector):
@@ -127,7 +127,8 @@ def test_a_detector_learns_from_a_table_of_findings(spark):
 
     learned = train_detector(frame(spark, FINDINGS, findings + unusable), max_examples=300)
 
-    assert list(learned.judge([Snippet("zz", "zz777", ""), Snippet("ab", "ab777", "")])[1]) == [1, 0]
+    _, reported = learned.judge([Snippet("zz", "zz777", ""), Snippet("ab", "ab777", "")])
+    assert list(reported) == [True, False]
     with pytest.raises(ValueError, match="too few labelled findings"):
         train_detector(frame(spark, FINDINGS, []))
 

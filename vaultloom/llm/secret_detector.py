@@ -1,19 +1,28 @@
-"""Training the network that tells secrets from look-alikes, and setting its thresholds."""
+"""Training the network that tells secrets from look-alikes, and setting its thresholds.
+
+A quarter of the values is held out. The network is fitted on a bounded sample of the others. All
+held-out findings are then scored where they lie, and the histogram of their logits gives the
+calibration and the thresholds.
+"""
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.char_cnn import CharCNN, Snippet, sigmoid
 from vaultloom.llm.columns import whole_text
 from vaultloom.llm.ordering import bounded_sample
+from vaultloom.session import ship_package
 from vaultloom.sources.scratch import Materialized
 
 # The characters on either side of a candidate that the network sees.
@@ -21,10 +30,15 @@ CONTEXT = 32
 
 Labelled = tuple[Snippet, bool]
 
+# Findings counted by whether their value is long, whether it is a secret, and their logit's bin.
+_Histogram = Counter[tuple[bool, bool, int]]
+_BINS_PER_LOGIT = 64
+
 # Short values, mostly passwords, are harder to tell than keys, and get a threshold of their own.
 _SHORTEST_KEY = 16
-_LONGEST_EXAMPLE = 4096
+_LONGEST_TAUGHT = 4096
 _HELD_OUT_ONE_IN = 4
+_SCORED_AT_ONCE = 512
 _CALIBRATION_STEPS = 50
 
 
@@ -39,84 +53,118 @@ class SecretDetector:
     def judge(self, snippets: Sequence[Snippet]) -> tuple[np.ndarray, np.ndarray]:
         """The probability that each snippet's value is a secret, and whether to report it."""
         chances = _calibrated(self.network.logits(snippets), self.calibration)
-        return chances, chances >= np.array(self.thresholds)[_length_classes(snippets)]
+        return chances, chances >= [self.thresholds[_is_long(snippet)] for snippet in snippets]
 
 
 def train_detector(
     findings: DataFrame,
-    extra: Iterable[Labelled] = (),
+    extra: Sequence[Labelled] = (),
     min_recall: float = 0.98,
-    max_examples: int = 4000,
+    max_examples: int = 3000,
     epochs: int = 3,
     seed: int = 0,
 ) -> SecretDetector:
     """Fit a detector to (before, value, after, is_secret) rows and to `extra` examples.
 
-    At most `max_examples` distinct rows are used, picked by a hash. Rows without a label or a value
-    are left out, as are values too long to be typical; a null context is empty. See `fit_detector`.
+    The network learns from at most `max_examples` of the rows, picked by a hash. Its logits become
+    probabilities by Platt scaling. A threshold is one half, or as much lower as it takes to report
+    `min_recall` of secrets like the held-out ones.
+
+    Rows without a label or a value are left out, repeats count once, and a null context is empty.
+    Too few findings to learn and to calibrate from are refused with a ValueError.
     """
     usable = findings.select(
         F.right(whole_text("before"), F.lit(CONTEXT)).alias("before"),
         whole_text("value").alias("value"),
         F.left(whole_text("after"), F.lit(CONTEXT)).alias("after"),
         F.col("is_secret").cast("boolean"),
-    ).where(f"is_secret IS NOT NULL AND length(value) BETWEEN 1 AND {_LONGEST_EXAMPLE}")
-    with Materialized(usable.distinct(), examples="count(*)") as distinct:
-        sample = bounded_sample(distinct.rows, distinct["examples"], max_examples, seed)
-    examples = [(Snippet(*row[:3]), row.is_secret) for row in sample]
-    return fit_detector([*examples, *extra], min_recall, epochs, seed)
-
-
-def fit_detector(
-    examples: Sequence[Labelled], min_recall: float = 0.98, epochs: int = 3, seed: int = 0
-) -> SecretDetector:
-    """Train on three quarters of the values, and calibrate on the rest.
-
-    The held-out logits are turned into probabilities by Platt scaling. A threshold is one half, or
-    as much lower as it takes to report `min_recall` of secrets like the held-out ones. Examples
-    that don't give both parts secrets and harmless values are refused with a ValueError.
-    """
-    parts = [[], []]
-    for snippet, label in examples:
-        parts[zlib.crc32(snippet.value.encode()) % _HELD_OUT_ONE_IN == 0].append((snippet, label))
-    if any(len({label for _, label in part}) < 2 for part in parts):
-        raise ValueError("too few labelled findings: both secrets and harmless values are needed")
-    (taught, answers), (held_out, labels) = (zip(*part) for part in parts)
-
-    network = CharCNN(seed)
-    network.fit(taught, np.array(answers), epochs)
-    logits, labels = network.logits(held_out), np.array(labels)
-    calibration = platt_scaling(logits, labels)
-    chances, classes = _calibrated(logits, calibration), _length_classes(held_out)
-    thresholds = [recall_threshold(chances[labels & (classes == c)], min_recall) for c in (0, 1)]
-    return SecretDetector(network, calibration, tuple(thresholds))
-
-
-def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    ).where("is_secret IS NOT NULL AND value <> ''")
+    is_held_out = f"crc32(value) % {_HELD_OUT_ONE_IN} = 0"
+    is_taught = f"NOT {is_held_out} AND length(value) <= {_LONGEST_TAUGHT}"
+    taught, held_out = [], []
+    for example in extra:
+        remainder = zlib.crc32(example[0].value.encode()) % _HELD_OUT_ONE_IN
+        (taught if remainder else held_out).append(example)
+
+    with Materialized(usable.distinct(), taught=f"count_if({is_taught})") as stored:
+        sample = bounded_sample(stored.rows.where(is_taught), stored["taught"], max_examples, seed)
+        taught += [(Snippet(*row[:3]), row.is_secret) for row in sample]
+        labels = _with_both_kinds([label for _, label in taught])
+        network = CharCNN(seed)
+        network.fit([snippet for snippet, _ in taught], labels, epochs)
+        histogram = _tally(network, held_out) + _tally_rows(network, stored.rows.where(is_held_out))
+    return _calibrate(network, histogram, min_recall)
+
+
+def platt_scaling(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept of a logistic fit to labels that are softened against overfitting."""
-    positives, negatives = labels.sum(), (~labels).sum()
+    positives, negatives = counts[labels].sum(), counts[~labels].sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs, line = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
         chances = sigmoid(inputs @ line)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (chances - targets))
+        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
+        line -= np.linalg.solve(curvature, inputs.T @ (counts * (chances - targets)))
     return float(line[0]), float(line[1])
 
 
-def recall_threshold(secrets: np.ndarray, min_recall: float) -> float:
+def recall_threshold(chances: np.ndarray, counts: np.ndarray, min_recall: float) -> float:
     """The highest probability, up to one half, that a new secret reaches with `min_recall`.
 
-    A new secret falls below the jth lowest of n held-out ones with a chance of j in n + 1. With too
-    few of them for that, the threshold lets all of them pass.
+    The held-out secrets have these ascending `chances` so often. A new one falls below the jth
+    lowest of n with a chance of j in n + 1. With too few for that, all of them must pass.
     """
-    missable = max(1, math.floor((1 - min_recall) * (len(secrets) + 1)))
-    return float(np.sort(secrets)[missable - 1 :].min(initial=0.5))
+    place = max(1, math.floor((1 - min_recall) * (counts.sum() + 1)))
+    return float(chances[np.cumsum(counts) >= place].min(initial=0.5))
+
+
+def _tally(network: CharCNN, examples: Sequence[Labelled]) -> _Histogram:
+    histogram = Counter()
+    for some in batched(examples, _SCORED_AT_ONCE):
+        snippets, labels = zip(*some)
+        bins = np.floor(network.logits(snippets) * _BINS_PER_LOGIT).astype(int)
+        histogram.update(zip(map(_is_long, snippets), labels, bins.tolist()))
+    return histogram
+
+
+def _tally_rows(network: CharCNN, findings: DataFrame) -> _Histogram:
+    """The hidden layer is bounded, and so is the number of bins."""
+    ship_package(findings.sparkSession)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            histogram = _tally(network, [(Snippet(*texts), label) for *texts, label in rows])
+            columns = [*zip(*histogram), histogram.values()]
+            yield pa.record_batch(list(map(list, columns)), ["is_long", "label", "bin", "n"])
+
+    tallied = findings.mapInArrow(tally, "is_long boolean, label boolean, bin bigint, n bigint")
+    totals = tallied.groupBy("is_long", "label", "bin").sum("n").collect()
+    return Counter({tuple(cell): count for *cell, count in totals})
+
+
+def _calibrate(network: CharCNN, histogram: _Histogram, min_recall: float) -> SecretDetector:
+    cells = sorted((*cell, count) for cell, count in histogram.items())
+    labels = _with_both_kinds([label for _, label, _, _ in cells])
+    is_long, _, bins, counts = np.array(cells).T
+    calibration = platt_scaling(bins / _BINS_PER_LOGIT, labels, counts)
+    chances = _calibrated(bins / _BINS_PER_LOGIT, calibration)
+    classes = (labels & (is_long == long) for long in (False, True))
+    thresholds = (recall_threshold(chances[each], counts[each], min_recall) for each in classes)
+    return SecretDetector(network, calibration, tuple(thresholds))
+
+
+def _with_both_kinds(labels: Sequence[bool]) -> np.ndarray:
+    if len(set(labels)) < 2:
+        raise ValueError("too few labelled findings: both secrets and harmless values are needed")
+    return np.array(labels)
 
 
 def _calibrated(logits: np.ndarray, calibration: tuple[float, float]) -> np.ndarray:
     return sigmoid(calibration[0] * logits.astype(float) + calibration[1])
 
 
-def _length_classes(snippets: Sequence[Snippet]) -> np.ndarray:
-    return np.array([len(snippet.value) >= _SHORTEST_KEY for snippet in snippets], int)
+def _is_long(snippet: Snippet) -> bool:
+    return len(snippet.value) >= _SHORTEST_KEY
