@@ -38,12 +38,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out every credential, and set `n_chars` to the length of what is left.
+    """Blank out every credential, and change `n_chars` by what that adds or takes away.
 
-    Every row stays, and a null text stays null.
+    Every row stays, and one without a secret, a null text too, is left as it is.
     """
-    redacted = redact_secrets(docs, bootstrap_detector(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    length = F.coalesce(F.length("text"), F.lit(0))
+    uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
+    redacted = redact_secrets(uncounted, bootstrap_detector(docs))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

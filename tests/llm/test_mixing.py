@@ -65,7 +65,8 @@ def test_every_shard_has_its_quota_and_no_token_is_taken_twice_in_an_epoch(at_sc
         tokens = {(e["epoch"], e["start"] + n) for e in excerpts for n in range(e["length"])}
         assert len(tokens) == row["taken"] == sum(e["length"] for e in excerpts)
         assert all(epoch in (0, 1) and 0 <= token < row["size"] for epoch, token in tokens)
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         for excerpt in excerpts:
             by_shard[source][excerpt["shard"]] += excerpt["length"]
     shards = set().union(*by_shard.values())

@@ -68,7 +68,7 @@ def test_two_pieces_replace_the_shortest_and_save_a_sequence():
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 9), max_size=7))
 @settings(deadline=None, max_examples=300)
 def test_patterns_are_what_filling_one_sequence_at_a_time_gives(histogram):
-    sequences = [lengths for lengths, repeats in best_two_fit(histogram, 24) for _ in range(repeats)]
+    sequences = [held for held, repeats in best_two_fit(histogram, 24) for _ in range(repeats)]
 
     assert sequences == one_by_one(list(Counter(histogram).elements()), 24)
 

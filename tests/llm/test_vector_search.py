@@ -145,7 +145,8 @@ def test_the_exact_job_equals_its_sql(spark, sample_dir):
     expected = by_sql(sample_dir, LARGEST_INNER_PRODUCTS_SQL)
 
     assert bag(found) == bag(expected)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
 
 
 def test_the_approximate_job_has_high_recall_and_true_scores(spark, sample_dir):
