@@ -45,6 +45,16 @@ def at_scale(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_splits(spark: SparkSession) -> SparkSession:
+    """Like `at_scale`, and a segment of more than 16 KB is too much for one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set(HOT_KEY_ROWS, "40")
+    return session
+
+
 @pytest.fixture(params=["spark", "at_scale"])
 def any_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

@@ -121,6 +121,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "dialogs": _dialogs(dice),
         **_profiles(dice),
         **_inherited_vault(dice),
+        "landing_snapshots": _landing_snapshots(dice),
     }
 
 
@@ -154,6 +155,13 @@ def _landing_lines(dice: _Dice) -> list[tuple]:
     return [(line_id, *line) for line_id, line in enumerate(dice.with_copies(lines))]
 
 
+def _landing_snapshots(dice: _Dice) -> list[tuple]:
+    """Deliveries from which lines vanish and return. One holds nothing but an empty line."""
+    pool = [(key, line) for _, key, _, line in _landing_lines(dice)]
+    lines = [(key, n, line) for n in (-1, 2, 7) for key, line in pool if dice.random() < 0.7]
+    return [(line_id, *line) for line_id, line in enumerate([*lines, ("group_log.csv", 5, "")])]
+
+
 def _dialogs(dice: _Dice) -> list[tuple]:
     rows = [
         (

@@ -5,11 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.network.inputs import SCHEMAS
@@ -69,3 +70,34 @@ def plan_of(rows: DataFrame) -> str:
 def files_of(table: Table) -> list[Path]:
     """A table's data files, whether or not the catalog knows of them."""
     return sorted(Path(table.location.removeprefix("file:")).rglob("*.parquet"))
+
+
+@contextlib.contextmanager
+def stopping_in_a_swap() -> Iterator[None]:
+    """Expect a stop at the worst time: old partitions are deleted, and the new not yet in."""
+    rewrite = Table.rewrite
+
+    def delete_then_stop(table: Table, rows: DataFrame, emptied=(), placed=False) -> None:
+        if not placed:
+            return rewrite(table, rows, emptied)
+        table.drop_partitions([*table.rows_by_partition(rows), *emptied])
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rewrite", delete_then_stop)
+        yield
+
+
+def shuffled_scans(rows: DataFrame) -> list[str]:
+    """The folders whose rows reach a shuffle in the plan before they reach a join."""
+
+    def walk(node, shuffled: bool) -> Iterator[str]:
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet") and shuffled:
+            yield node.relation().location().rootPaths().mkString(",")
+        shuffled = name == "Exchange" or (shuffled and "Join" not in name)
+        for place in range(children.size()):
+            yield from walk(children.apply(place), shuffled)
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(walk(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan, False))

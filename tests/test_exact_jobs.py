@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from tests.runs import JOBS
@@ -18,11 +19,18 @@ HASH_KEYS = {
 }
 
 
+def declared(field: pa.Field) -> tuple[str, pa.DataType]:
+    """A column's name and type. DuckDB gives sums of integers 128 bits, and Spark 64."""
+    return field.name, pa.int64() if field.type == pa.decimal128(38, 0) else field.type
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if has_expected_sql(name)])
 def test_job_equals_its_sql(runs, job):
     result, expected = runs.result(job), query(runs.data_dir, expected_sql(job))
 
     assert bag(result, expected.column_names) == bag(expected)
+    stated = [field for field in result.schema if field.name in expected.column_names]
+    assert list(map(declared, stated)) == list(map(declared, expected.schema))
     for key in set(result.column_names) - set(expected.column_names):
         ids = HASH_KEYS[key]
         assert result[key].null_count == 0

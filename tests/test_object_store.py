@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 
 from tests.golden import deliver
 from tests.support import bag
+from vaultloom.network.schema import GROUP_LOG
 from vaultloom.sources.object_store import (
     deliveries_of,
     fetch_objects,
     measure_objects,
     read_objects,
 )
+from vaultloom.vault.staging import Staging
 
 
 def test_only_the_named_objects_are_fetched_and_a_missing_one_is_reported(spark, tmp_path, caplog):
@@ -54,3 +57,52 @@ def test_plain_and_compressed_files_in_a_bucket_are_delivery_zero(spark, tmp_pat
     assert bag(read_objects(spark, landing, names)) == bag(
         [("one", 0, "a.csv"), ("two", 0, "a.csv"), ("three", 0, "b.csv.gz")]
     )
+
+
+def test_bytes_land_unchanged_and_only_what_differs_is_written_again(spark, tmp_path):
+    store, landing = (tmp_path / name / "delivery=1/object_key=a.csv" for name in ("in", "out"))
+    store.mkdir(parents=True)
+
+    def fetch(**files: bytes) -> dict[str, str]:
+        for name, content in files.items():
+            (store / name).write_bytes(content)
+        report = fetch_objects(spark, str(tmp_path / "in"), ["a.csv"], str(tmp_path / "out"))
+        for name, copy in report.files[1, "a.csv"].items():
+            content = (store / name).read_bytes()
+            assert (landing / name).read_bytes() == content
+            assert copy.byte_count == len(content)
+            assert copy.sha256 == hashlib.sha256(content).hexdigest()
+        return {name: copy.action for name, copy in report.files[1, "a.csv"].items()}
+
+    # A mark, mixed line ends and a byte that is no UTF-8, made up for the test.
+    odd = b"\xef\xbb\xbfa\r\nb\rc\xff"
+    assert fetch(x=odd, y=b"old", z=b"") == dict.fromkeys("xyz", "new")
+    first_written = (landing / "x").stat().st_mtime_ns
+    (landing / "z").write_bytes(b"damaged after landing")
+
+    assert fetch(x=odd, y=b"new") == {"x": "unchanged", "y": "replaced", "z": "unchanged"}
+    assert (landing / "x").stat().st_mtime_ns == first_written
+
+
+def test_a_file_that_left_the_store_is_no_longer_read(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for part, text in enumerate(["old\n", "new\n"]):
+        store = deliver(tmp_path / f"store {part}", 1, text, "a.csv", part)
+        fetch_objects(spark, store, ["a.csv"], landing)
+
+    assert bag(read_objects(spark, landing, ["a.csv"]), ["line"]) == bag([("new",)])
+
+
+def test_a_marked_first_line_is_rejected_unchanged(spark, namespace, tmp_path):
+    valid, landing = "1,2,,add,", str(tmp_path / "landed here")
+    marked = "\ufeff" + valid
+    for part, text in enumerate([f"{marked}\n{valid}\n", marked, f"{valid}\n{marked}"]):
+        store = deliver(tmp_path / "store", 1, text, part=part)
+    fetch_objects(spark, store, ["group_log.csv"], landing)
+    staging = Staging(namespace, GROUP_LOG)
+
+    for folder in (store, landing):
+        counts = staging.replace(read_objects(spark, folder, ["group_log.csv"]))
+
+        assert counts["group_log"] == spark.table(f"{namespace.name}.group_log").count() == 2
+        assert bag(staging.rejects.read()) == {(1, marked, "bad_type"): 3}

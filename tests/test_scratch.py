@@ -9,7 +9,8 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from vaultloom.concurrency import side_by_side
-from vaultloom.sources.scratch import Materialized, shared_folder
+from vaultloom.sources.scratch import Materialized, scratch_scope, self_cleaning, shared_folder
+from vaultloom.sources.tables import Namespace
 
 
 def test_a_result_lies_in_the_shared_folder_until_it_is_discarded(spark):
@@ -21,6 +22,32 @@ def test_a_result_lies_in_the_shared_folder_until_it_is_discarded(spark):
     assert not any(file.exists() for file in files)
 
 
+def shared_files(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+
+def test_a_scope_removes_what_it_and_its_threads_made_and_nothing_else(spark):
+    outer, before = Materialized(spark.range(2)), shared_files(spark)
+
+    with scratch_scope(), side_by_side(spark) as start:
+        start(Materialized, spark.range(3))
+        namespace = Namespace.fresh(spark, "test")
+        namespace.store("t", outer.rows)
+
+    assert shared_files(spark) == before
+    assert not spark.catalog.databaseExists(namespace.name)
+
+
+def test_a_self_cleaning_function_leaves_only_its_result(spark):
+    before = shared_files(spark)
+
+    doubled = self_cleaning(lambda rows: Materialized(rows).rows.selectExpr("2 * id AS id"))
+    result = doubled(spark.range(3))
+
+    assert sorted(row.id for row in result.collect()) == [0, 2, 4]
+    assert len(shared_files(spark) - before) == len(result.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of, tuples
 from vaultloom.operators import timeline
-from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, balanced, lookup
+from vaultloom.operators.segments import by_segments, stored_matches, unstored_rows
+from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
 from vaultloom.operators.timeline import Timeline
 from vaultloom.operators.versions import as_of_join
 from vaultloom.sources.layouts import Layout
-from vaultloom.sources.tables import Namespace
+from vaultloom.sources.tables import Namespace, Table
 
 SCHEMA = "key bigint, place bigint, value bigint"
 _dice = random.Random(3)
@@ -69,15 +70,41 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task_share(lookup(facts, sizes, ["key"])) < 0.2
 
 
-@pytest.mark.parametrize(
-    "key, segments, by_segment", [("place", 4, True), ("key", 4, False), ("place", 1, False)]
-)
-def test_a_table_is_read_by_segment_unless_one_is_crowded(at_scale, key, segments, by_segment):
+@pytest.mark.parametrize("key, segments", [("place", 4), ("key", 6), ("place", 1)])
+def test_a_table_keeps_its_segments_whatever_their_number(at_scale, key, segments):
     namespace = Namespace.fresh(at_scale, "test", segments)
     table = namespace.store("t", frame(at_scale, SCHEMA, ROWS), Layout(segment_by=key))
 
-    assert ("Bucketed: true" in plan_of(balanced(table).groupBy(key).count())) is by_segment
-    assert bag(balanced(table)) == bag(ROWS)
+    ((whole,),) = by_segments(table)
+
+    assert "Exchange" not in plan_of(whole.groupBy(key).count())
+    assert bag(whole) == bag(ROWS)
+
+
+@pytest.fixture(scope="module")
+def crowded_table(small_splits) -> Table:
+    rows = small_splits.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 900) AS key", "id")
+    return Namespace.fresh(small_splits, "test", 6).store("t", rows, Layout(segment_by="key"))
+
+
+def test_only_the_segment_of_a_hot_key_leaves_the_join_in_place(crowded_table):
+    keys = crowded_table.read().select("key").distinct()
+    hub = crowded_table.namespace.store("hub", keys, crowded_table.layout)
+
+    ordinary, crowded = (rows.join(ids, "key") for rows, ids in by_segments(crowded_table, hub))
+
+    assert "Exchange" not in plan_of(ordinary)
+    assert ordinary.count() > 15_000
+    assert bag(ordinary) + bag(crowded) == bag(crowded_table.read())
+    assert crowded.where("key = -1").count() == 10_000
+
+
+def test_a_batch_meets_a_crowded_table_exactly(small_splits, crowded_table):
+    stored, new = [(-1, 3), (1, 1), (2, 902)], [(-1, 4), (1, None), *((7, -n) for n in range(99))]
+    batch = frame(small_splits, "key bigint, id bigint", stored + new)
+
+    assert bag(unstored_rows(crowded_table, batch, ["id"])) == bag(new)
+    assert bag(stored_matches(crowded_table, batch, ["id"])) == bag(stored)
 
 
 def test_a_timeline_equals_plain_windows_and_spreads_hot_keys(uncoalesced):

@@ -47,3 +47,17 @@ def test_recovered_rejects_are_staged_once_however_often_that_is_run(spark, name
     staging.replace(lines(spark, golden.LATE_TEXT))
     staging.recover_rejects()
     assert bag(staging.read()) == bag([golden.LATE_CREATE])
+
+
+def test_each_line_is_read_once(spark, namespace):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    source = lines(spark, golden.TEXT)
+    Staging(namespace, GROUP_LOG).replace(source.mapInArrow(counting, source.schema))
+
+    assert reads.value == 16

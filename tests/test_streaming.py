@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import golden
-from tests.support import bag, frame
+from tests.support import bag, files_of, frame
 from vaultloom.network.inputs import SCHEMAS
 from vaultloom.network.schema import ACTIVITY_VAULT
 from vaultloom.sources.object_store import fetch_objects, stream_object
+from vaultloom.sources.tables import Namespace
 from vaultloom.streaming.cleansing import FeedDeduplicator
 from vaultloom.streaming.groups import GroupDirectory, MemberCounts
 from vaultloom.streaming.joins import NewcomerMessages
@@ -151,3 +152,49 @@ def test_a_message_waits_for_its_join_whatever_the_clocks_say(spark, namespace):
         await_all(newcomers.start(log.stream(), dialogs.stream(), schedule))
 
     assert bag(newcomers.matches.read()) == bag([(1, 1, at(0), 0, at(60))])
+
+
+def test_a_micro_batch_reads_only_the_days_that_it_can_reach(spark, namespace):
+    newcomers = NewcomerMessages(namespace)
+    schema = "group_id bigint, user_id bigint, message_id bigint, at timestamp_ntz"
+    before_midnight, after_midnight = at(DAY - 70), at(DAY - 10)
+    newcomers.absorb(frame(spark, schema, [(1, 1, None, before_midnight), (1, 1, 5, at(-DAY))]), 0)
+    for file in files_of(newcomers.seen):
+        if "2024-03-09" in str(file):
+            file.write_bytes(b"made unreadable for the test")
+
+    for batch_id in (1, 1, 2):
+        newcomers.absorb(frame(spark, schema, [(1, 1, 6, after_midnight)]), batch_id)
+
+    assert bag(newcomers.matches.read()) == bag([(1, 1, before_midnight, 6, after_midnight)])
+
+
+def test_the_moves_of_a_pair_are_compacted_to_one_row(any_session):
+    counts = MemberCounts(Namespace.fresh(any_session, "test", segments=3))
+    for batch_id, (event, minute) in enumerate([("add", 5), ("leave", 6)]):
+        events = frame(any_session, SCHEMAS["group_log"], [(1, 1, None, event, at(minute))])
+        counts.absorb(events, batch_id)
+
+    assert bag(counts.moves.table.read(), ["last_joined_at", "last_left_at"]) == {(at(5), at(6)): 1}
+    assert bag(counts.read()) == bag([(1, 0, 1, at(6))])
+
+
+def test_a_new_checkpoint_is_refused_and_not_taken_for_a_replay(spark, namespace):
+    directory, inbox = GroupDirectory(namespace), Inbox(spark, SCHEMAS["group_profiles"])
+    inbox.deliver(frame(spark, SCHEMAS["group_profiles"], [(1, 7, at(0), 3, None, True)]))
+    await_all(directory.start(inbox.stream(), until_drained(spark)))
+
+    with pytest.raises(StreamingQueryException, match="is numbered by the stream"):
+        await_all(directory.start(inbox.stream(), until_drained(spark)))
+
+
+def test_fetching_again_brings_no_reject_twice(spark, namespace, tmp_path):
+    feed, schedule = VaultFeed(Vault(namespace, ACTIVITY_VAULT)), until_drained(spark)
+    marked = "\ufeff" + golden.LATE_TEXT.strip()
+    store, landing = golden.deliver(tmp_path / "store", 1, marked), str(tmp_path / "landed here")
+
+    for _ in range(2):
+        fetch_objects(spark, store, ["group_log.csv"], landing)
+        await_all(feed.start(stream_object(spark, landing, "group_log.csv"), schedule))
+
+    assert bag(feed.loader.rejects.read(), ["rejected_data"]) == bag([(marked,)])

@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_of, frame, plan_of
-from vaultloom.operators.merge import append_new, upsert, upsert_once
+from tests.support import bag, files_of, frame, plan_of, stopping_in_a_swap
+from vaultloom.operators.deltas import DeltaTable
+from vaultloom.operators.merge import append_new, upsert
 from vaultloom.operators.partitions import aged, compact, fragmentation, read_ranges, regroup
-from vaultloom.sources.layouts import ByAge, ByDay, ByHash, Layout
+from vaultloom.sources.layouts import ByAge, ByColumns, ByDay, Layout
 from vaultloom.sources.tables import Namespace, Table
 
 SCHEMA = "id bigint, at timestamp_ntz"
+TOTALS = "id bigint, total bigint"
 MAY, JULY = date(2024, 5, 1), date(2024, 7, 1)
 DAYS = [
     datetime(2022, 1, 1),
@@ -168,6 +170,18 @@ def test_compaction_merges_the_files_of_fragmented_partitions_only(namespace, ro
     assert set(bag(fragmentation(table), ["loads"])) == {(1,)}
 
 
+def test_a_compaction_that_stops_in_its_swap_loses_no_row(namespace, rows):
+    table = namespace.store("t", rows, TIERED)
+    table.append(rows)
+
+    with stopping_in_a_swap():
+        compact(table, least_loads=2)
+    assert table.read().count() == 0
+    compact(table, least_loads=2)
+
+    assert bag(table.read()) == bag(2 * ROWS)
+
+
 def test_a_guarded_append_takes_null_to_equal_null(any_session):
     table = Namespace.fresh(any_session, "test").table("t", SCHEMA, Layout(ByDay("at")))
     for batch in (ROWS[-3:], ROWS[-5:], ROWS[-5:]):
@@ -181,21 +195,45 @@ def add_up(both):
     return both.groupBy("id").agg(F.sum("total").alias("total"))
 
 
-def test_an_upsert_rewrites_only_the_shards_that_it_hits(spark, namespace):
-    totals = frame(spark, "id bigint, total bigint", [(n, 1) for n in range(20)])
-    table = namespace.store("t", totals, Layout(ByHash("id")))
+def ones(spark, ids):
+    return frame(spark, TOTALS, [(n, 1) for n in ids])
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_hits_and_may_stop(spark, namespace):
+    table = namespace.store("t", ones(spark, range(3)), Layout(ByColumns("id")))
     before = set(files_of(table))
 
-    upsert(table, totals.where("id = 3"), add_up)
+    with stopping_in_a_swap():
+        upsert(table, ones(spark, [1]), add_up)
+    upsert(table, ones(spark, [2]), add_up)
 
-    assert bag(table.read()) == bag((n, 2 if n == 3 else 1) for n in range(20))
+    assert bag(table.read()) == bag([(0, 1), (1, 2), (2, 2)])
     assert len(before & set(files_of(table))) == 1
 
 
-def test_a_replayed_batch_is_added_up_once(spark, namespace):
-    table = namespace.table("t", "id bigint, total bigint, batch_id bigint", Layout(ByHash("id")))
-    ones = frame(spark, "id bigint, total bigint", [(n, 1) for n in range(6)])
-    for batch_id in (0, 1, 1):
-        upsert_once(table, ones, "id", batch_id, add_up)
+def test_a_batch_that_hits_every_key_rewrites_nothing_and_is_added_up_once(spark, namespace):
+    totals = DeltaTable(namespace, "t", TOTALS, add_up)
+    totals.add(ones(spark, range(6)), 0)
+    before = set(files_of(totals.table))
+
+    for version in (1, 1, 0):
+        totals.add(ones(spark, range(6)), version)
+
+    assert bag(totals.read()) == bag((n, 2) for n in range(6))
+    assert before < set(files_of(totals.table))
+
+
+def test_deltas_of_like_age_are_merged_and_a_merge_may_stop(spark, namespace, monkeypatch):
+    totals = DeltaTable(namespace, "t", TOTALS, add_up, fan_in=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "drop_partitions", lambda *_: None)
+        for _ in range(2):
+            totals.add(ones(spark, [7]))
+    assert (len(totals.table.partitions()), bag(totals.read())) == (3, {(7, 2): 1})
+
+    for _ in range(3):
+        totals.add(ones(spark, [7]))
+    assert totals.table.partitions() == {("0", "3"), ("4", "4")}
 
-    assert bag(table.read(), ["id", "total"]) == bag((n, 2) for n in range(6))
+    totals.compact()
+    assert bag(totals.table.read()) == bag([(7, 5, 0, 4)])

@@ -6,10 +6,11 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
-from tests.support import bag, files_of, frame, tuples
-from vaultloom.functions.keys import COMPACT, PORTABLE
+from tests.support import bag, files_of, frame, shuffled_scans, stopping_in_a_swap, tuples
+from vaultloom.functions.keys import COMPACT, PORTABLE, WIDE
 from vaultloom.network import readers
 from vaultloom.network.schema import (
     ACTIVITY,
@@ -22,11 +23,12 @@ from vaultloom.network.schema import (
     USERS,
 )
 from vaultloom.sources.delimited import Field
-from vaultloom.sources.tables import Table
+from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault.audit import verify_integrity
 from vaultloom.vault.batches import BatchLoader
 from vaultloom.vault.model import LoadStamp
-from vaultloom.vault.store import Census, UnresolvedRowsError, Vault
+from vaultloom.vault.store import Census, KeyCollisionError, UnresolvedRowsError, Vault
 
 GOLDEN_STATE = bag(
     [
@@ -63,7 +65,7 @@ def all_files(vault: Vault) -> list:
     return [files_of(table) for table in tables]
 
 
-@pytest.mark.parametrize("keys", [COMPACT, PORTABLE], ids=["compact", "portable"])
+@pytest.mark.parametrize("keys", [WIDE, COMPACT, PORTABLE], ids=["wide", "compact", "portable"])
 def test_a_refresh_gives_the_tables_worked_out_by_hand(namespace, log, keys):
     vault = Vault(namespace, replace(ACTIVITY_VAULT, keys=keys))
 
@@ -155,6 +157,79 @@ def test_a_load_first_finishes_a_maintenance_that_stopped(vault, log, late_creat
     assert vault.row_counts() == golden.LATE_COUNTS
 
 
+@pytest.mark.parametrize(
+    "entity, key_type, segment_by, sort_by",
+    [
+        (USERS, "bigint", "hk_user_id", "load_dt"),
+        (GROUPS, "bigint", "hk_group_id", "load_dt"),
+        (ACTIVITY, "binary", "hk_user_id", "load_dt"),
+        (HISTORY, "binary", "hk_l_user_group_activity", "event_dt"),
+    ],
+)
+def test_the_catalog_knows_each_tables_layout(spark, vault, entity, key_type, segment_by, sort_by):
+    rows = spark.sql(f"DESCRIBE EXTENDED {vault.table(entity).qualified_name}")
+    described = dict(tuples(rows, ["col_name", "data_type"]))
+
+    assert described[entity.key] == key_type
+    assert described["Bucket Columns"] == f"[`{segment_by}`]"
+    assert described["Sort Columns"] == f"[`{sort_by}`]"
+
+
+def test_an_increment_shuffles_no_stored_table(at_scale, monkeypatch):
+    vault = Vault(Namespace.fresh(at_scale, "test", segments=3), ACTIVITY_VAULT)
+    vault.refresh(frame(at_scale, GROUP_LOG.schema, golden.STAGED), golden.RUN)
+    shuffled, write = [], Materialized.__init__
+
+    def inspect_then_write(written, rows, *session, **metrics):
+        shuffled.extend(shuffled_scans(rows))
+        write(written, rows, *session, **metrics)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Materialized, "__init__", inspect_then_write)
+        batch = frame(at_scale, GROUP_LOG.schema, [*golden.STAGED, golden.LATE_CREATE])
+        vault.extend(batch, golden.RUN)
+
+    assert shuffled
+    assert not [name for name in golden.VAULT_COUNTS for scan in shuffled if f"/{name}" in scan]
+    assert bag(readers.events_by_status(vault)) == LATE_STATE
+
+
+def test_the_quarantine_is_rewritten_only_where_rows_are_released(spark, vault, log):
+    vault.refresh(log, golden.RUN)
+    before, next_day = set(files_of(vault.quarantine)), LoadStamp(datetime(2024, 7, 2))
+
+    vault.extend(frame(spark, GROUP_LOG.schema, [(40, 1, None, "add", None)]), next_day)
+    assert before < set(files_of(vault.quarantine))
+
+    vault.extend(frame(spark, GROUP_LOG.schema, [(40, 1, None, "create", None)]), next_day)
+    assert before == set(files_of(vault.quarantine))
+
+
+def test_a_release_that_stops_keeps_the_rows_that_still_wait(spark, vault, log, late_create):
+    still_waiting = (40, 1, None, "add", None)
+    vault.refresh(log.union(frame(spark, GROUP_LOG.schema, [still_waiting])), golden.RUN)
+
+    with stopping_in_a_swap():
+        vault.extend(late_create, golden.RUN)
+    vault.extend(late_create, golden.RUN)
+
+    assert bag(readers.events_by_status(vault)) == LATE_STATE + bag(
+        [(*still_waiting, "missing_hub")]
+    )
+
+
+def test_both_loads_refuse_short_link_keys_that_collide(spark, namespace, log, late_create):
+    colliding = replace(COMPACT, derive=lambda user, group: F.col(user), for_integers=COMPACT)
+    vault = Vault(namespace, replace(ACTIVITY_VAULT, keys=colliding))
+    vault.extend(late_create)
+
+    with pytest.raises(KeyCollisionError):
+        vault.extend(frame(spark, GROUP_LOG.schema, [(31, 4, None, "create", None)]))
+    with pytest.raises(KeyCollisionError):
+        vault.refresh(log)
+    assert vault.table(ACTIVITY).read().count() == vault.table(HISTORY).read().count() == 1
+
+
 def test_a_replayed_batch_does_not_repeat_its_rejects(spark, vault):
     refused = [(None, 1, None, "add", None), (1, 1, None, "x" * 51, None)]
     batch = GROUP_LOG.validate(frame(spark, GROUP_LOG.schema, [*refused, golden.LATE_CREATE]))

@@ -11,12 +11,14 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from vaultloom.functions.keys import COMPACT, PORTABLE
+from vaultloom.functions.keys import COMPACT, PORTABLE, WIDE
 from vaultloom.network.schema import ACTIVITY_VAULT, GROUP_LOG_OBJECT, SOURCE_OBJECTS
 from vaultloom.network.warehouse import Warehouse
 from vaultloom.plans.catalog import all_jobs
-from vaultloom.session import build_session
+from vaultloom.session import build_session, is_local
+from vaultloom.sources.files import qualified
 from vaultloom.sources.object_store import fetch_objects, stream_object
+from vaultloom.sources.scratch import scratch_scope
 from vaultloom.sources.tables import Namespace
 from vaultloom.streaming.runner import Schedule, await_all
 from vaultloom.streaming.vault import VaultFeed
@@ -28,7 +30,7 @@ log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
-_KEY_SCHEMES = {"compact": COMPACT, "portable": PORTABLE}
+_KEY_SCHEMES = {"wide": WIDE, "compact": COMPACT, "portable": PORTABLE}
 
 _ARGUMENTS = {
     "--store": {"required": True, "help": "URI of the object store"},
@@ -38,7 +40,7 @@ _ARGUMENTS = {
     "--vault": {"default": "vault", "help": "the vault's database"},
     "--warehouse": {"help": "folder for new databases (default: the catalog's)"},
     "--segments": {"type": int, "help": "buckets of a new database (default: one per core)"},
-    "--keys": {"choices": _KEY_SCHEMES, "default": "compact", "help": "64-bit or 128-bit keys"},
+    "--keys": {"choices": _KEY_SCHEMES, "default": "wide", "help": "the kind of hash keys"},
     "--load-time": {"type": datetime.fromisoformat, "help": "default: now, in UTC"},
     "--strict": {"action": "store_true", "help": "refuse a log with unresolved events"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
@@ -146,11 +148,12 @@ def _verify(spark: SparkSession, options: Options) -> None:
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope():
+        result = all_jobs()[options.job](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _jobs() -> None:
@@ -161,6 +164,10 @@ def _jobs() -> None:
 
 def _namespace(spark: SparkSession, options: Options, name: str) -> Namespace:
     location = f"{options.warehouse}/{name}" if options.warehouse else None
+    if not (location or is_local(spark) or spark.catalog.databaseExists(name)):
+        default = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if default.startswith("file:"):
+            raise SystemExit(f"{default} may be one machine's own disk; name a --warehouse")
     return Namespace(spark, name, location, options.segments)
 
 

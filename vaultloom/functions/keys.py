@@ -34,6 +34,11 @@ def portable_key(*columns: str) -> Column:
     return F.expr(f"md5(concat({', '.join(parts)}))")
 
 
+def wide_key(*columns: str) -> Column:
+    """A portable key as its 16 bytes, half the size of its text."""
+    return F.unhex(portable_key(*columns))
+
+
 def portable_key_as_bigint(column: str) -> Column:
     """The first 60 bits of a portable key, for systems that want an integer."""
     return F.expr(f"CAST(conv(substr(`{column}`, 1, 15), 16, 10) AS BIGINT)")
@@ -47,11 +52,19 @@ def row_fingerprint(*columns: str) -> Column:
 
 @dataclass(frozen=True)
 class KeyScheme:
-    """How a vault derives its hash keys, their column type, and how many bits they have."""
+    """How a vault derives its hash keys, their column type, and how many bits they have.
+
+    Hubs of integer ids may have a scheme of their own, `for_integers`.
+    """
 
     sql_type: str
     derive: Callable[..., Column]
     bits: int
+    for_integers: KeyScheme | None = None
+
+    def for_ids(self, sql_type: str) -> KeyScheme:
+        """The scheme of a hub whose business key has this type."""
+        return self.for_integers if self.for_integers and sql_type in ("int", "bigint") else self
 
     def collision_risk(self, keys: int) -> float:
         """The chance that two of so many composite keys are the same."""
@@ -60,3 +73,6 @@ class KeyScheme:
 
 COMPACT = KeyScheme("bigint", compact_key, bits=64)
 PORTABLE = KeyScheme("string", portable_key, bits=128)
+
+# Never short of bits, and no longer than that takes: the 64-bit key of one integer is unique.
+WIDE = KeyScheme("binary", wide_key, bits=128, for_integers=COMPACT)

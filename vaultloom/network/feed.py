@@ -72,7 +72,7 @@ def merge_late_events(table: Table, feed: DataFrame) -> DataFrame:
     added = Materialized(new_rows(valid.distinct(), stored, event)).rows
     table.append(added)
 
-    days = table.layout.partitioning.assign(added, table.segments)
+    days = table.layout.partitioning.assign(added)
     rows = table.scan().selectExpr("part_date", "true AS is_stored")
     return (
         rows.union(days.selectExpr("part_date", "false"))

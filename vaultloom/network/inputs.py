@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.network.schema import ACTIVITY_VAULT, DIALOGS, GROUP_LOG
+from vaultloom.network.schema import COMPACT_VAULT, DIALOGS, GROUP_LOG
 from vaultloom.vault.contents import VaultContents
 
 INHERITED_PREFIX = "wh_"
 
+_LINES = "line_id bigint, object_key string, delivery int, line string"
 _LOADED = "load_dt timestamp_ntz, load_src string"
 
 SCHEMAS = {
     "group_log": GROUP_LOG.schema,
     "group_log_feed": f"{GROUP_LOG.schema}, landed_at timestamp_ntz, batch_no int",
-    "landing_lines": "line_id bigint, object_key string, delivery int, line string",
+    "landing_lines": _LINES,
+    "landing_snapshots": _LINES,
     "user_profiles": (
         "line_id bigint, user_id bigint, exported_at timestamp_ntz,"
         " chat_name string, country string, age int, is_deleted boolean"
@@ -47,6 +49,6 @@ def inherited_vault(spark: SparkSession, data_dir: str) -> VaultContents:
         entity: read(spark, data_dir, INHERITED_PREFIX + entity.table).withColumnRenamed(
             "load_scr", "load_src"
         )
-        for entity in ACTIVITY_VAULT.entities
+        for entity in COMPACT_VAULT.entities
     }
-    return VaultContents(ACTIVITY_VAULT, frames, prefix=INHERITED_PREFIX)
+    return VaultContents(COMPACT_VAULT, frames, prefix=INHERITED_PREFIX)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.forest import roots_and_depths
 from vaultloom.network.membership import IS_JOIN, PAIR, dated_events
-from vaultloom.network.schema import ACTIVITY_VAULT, INVITATIONS
+from vaultloom.network.schema import COMPACT_VAULT, INVITATIONS
 from vaultloom.operators.skew import flag_matches, lookup
 from vaultloom.sources.scratch import Materialized
 from vaultloom.vault.entities import with_keys
@@ -34,7 +34,7 @@ def invitation_link(log: DataFrame) -> DataFrame:
     )
     users = log.selectExpr("user_id AS inviter_id")
     flagged = flag_matches(firsts, users, ["inviter_id"], "inviter_in_hub", probe=invited)
-    keyed = with_keys(ACTIVITY_VAULT, INVITATIONS, flagged)
+    keyed = with_keys(COMPACT_VAULT, INVITATIONS, flagged)
     return keyed.select(INVITATIONS.key, *firsts.columns, "inviter_in_hub")
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from vaultloom.concurrency import side_by_side
-from vaultloom.operators.merge import append_new, upsert
+from vaultloom.operators.deltas import DeltaTable
+from vaultloom.operators.merge import append_new
 from vaultloom.operators.skew import flag_matches
 from vaultloom.operators.versions import change_history, latest
-from vaultloom.sources.layouts import ByHash, Layout
 from vaultloom.sources.tables import Namespace
 
 # A later export wins, and within one export the line that landed last.
@@ -64,11 +63,12 @@ class UserDirectory:
     """A stored table of current users, into which exports are merged in any order.
 
     A deleted user stays as a tombstone without attributes. Were the row gone, an older version
-    that lands late would bring the user back.
+    that lands late would bring the user back. Superseded versions are hidden at once, and leave the
+    files as deltas are merged; `versions.compact()` purges them all.
     """
 
-    def __init__(self, namespace: Namespace, schema: StructType | str):
-        self._table = namespace.table("current_users", schema, Layout(ByHash("user_id")))
+    def __init__(self, namespace: Namespace, schema: str):
+        self.versions = DeltaTable(namespace, "current_users", schema, current_users)
         self.quarantine = namespace.table("user_profiles_unkeyed", schema)
 
     def merge(self, versions: DataFrame) -> None:
@@ -79,11 +79,11 @@ class UserDirectory:
             *(f"IF(is_deleted, NULL, {column}) AS {column}" for column in personal),
         )
         unkeyed = versions.where("user_id IS NULL")
-        with side_by_side(self._table.spark) as start:
-            start(upsert, self._table, changes, current_users)
+        with side_by_side(self.quarantine.spark) as start:
+            start(self.versions.add, current_users(changes))
             start(append_new, self.quarantine, unkeyed, ["line_id"])
 
     def read(self) -> DataFrame:
         """The users who are not deleted, with their latest attributes."""
-        living = self._table.scan().where("is_deleted IS NOT TRUE")
+        living = self.versions.read().where("is_deleted IS NOT TRUE")
         return living.select("user_id", "exported_at", "chat_name", "country", "age")

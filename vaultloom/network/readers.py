@@ -16,10 +16,12 @@ from vaultloom.network.schema import (
     MESSAGES,
     USERS,
 )
-from vaultloom.operators.frames import labelled
-from vaultloom.operators.skew import lookup
+from vaultloom.operators.frames import labelled, union_all
+from vaultloom.operators.segments import by_segments
+from vaultloom.operators.skew import HotKeys, lookup
 from vaultloom.operators.timeline import Timeline, nulls_last, previous, row_number
 from vaultloom.sources.scratch import materialize_if_large
+from vaultloom.sources.tables import Table
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import with_keys
 from vaultloom.vault.model import LOAD_COLUMNS
@@ -33,11 +35,13 @@ def all_rows(vault: VaultContents) -> DataFrame:
 
     A group's registration time is shown as `event_dt`.
     """
+    links = materialize_if_large(vault.decode(ACTIVITY))
+    pairs = links.select(ACTIVITY.key, *PAIR, "known_since") if vault.sound else None
     tables = {
         USERS.table: vault[USERS],
         GROUPS.table: vault[GROUPS].withColumnRenamed("registration_dt", "event_dt"),
-        ACTIVITY.table: vault.decode(ACTIVITY),
-        HISTORY.table: vault.decode(HISTORY),
+        ACTIVITY.table: links,
+        HISTORY.table: vault.decode(HISTORY, pairs),
     }
     return labelled("table_name", tables).select("table_name", *EVENT, *LOAD_COLUMNS)
 
@@ -101,14 +105,18 @@ def message_summary(vault: Vault) -> DataFrame:
     return summary.drop(key)
 
 
-def groups_per_user(users: DataFrame, links: DataFrame) -> DataFrame:
+def groups_per_user(users: Table, links: Table) -> DataFrame:
     """Each distinct hub row's number of linked groups, and the time of its first link.
 
-    If both tables are read by segments of the user key, nothing is shuffled.
+    Both tables are segmented by the user key, so only a crowded segment is ever shuffled.
     """
-    hub = users.select(USERS.key, "user_id")
-    totals = links.groupBy(USERS.key).agg(
-        F.expr(f"count(DISTINCT {GROUPS.key}) AS group_count"),
-        F.expr("min(load_dt) AS first_linked_dt"),
-    )
-    return lookup(hub.distinct(), totals, [USERS.key], probe=hub).fillna({"group_count": 0})
+    counted = []
+    for is_crowded, (hub, linked) in enumerate(by_segments(users, links)):
+        hub = hub.select(USERS.key, "user_id")
+        totals = linked.groupBy(USERS.key).agg(
+            F.expr(f"count(DISTINCT {GROUPS.key}) AS group_count"),
+            F.expr("min(load_dt) AS first_linked_dt"),
+        )
+        hot = HotKeys.of(hub, [USERS.key]) if is_crowded else HotKeys((USERS.key,))
+        counted.append(hot.join(hub.distinct(), totals))
+    return union_all(counted).fillna({"group_count": 0})

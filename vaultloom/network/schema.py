@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from vaultloom.functions.keys import COMPACT
 from vaultloom.sources.delimited import Field, RecordFormat
 from vaultloom.vault.model import Hub, Link, Role, Satellite, VaultModel
 
@@ -45,6 +48,9 @@ HISTORY = Satellite(
 )
 ACTIVITY_VAULT = VaultModel(GROUP_LOG, (USERS, GROUPS), (ACTIVITY,), (HISTORY,))
 
+# The same tables under 64-bit keys, as the old warehouse has them and its readers expect them.
+COMPACT_VAULT = replace(ACTIVITY_VAULT, keys=COMPACT)
+
 INVITATIONS = Link(
     "l_invitation",
     "hk_l_invitation",

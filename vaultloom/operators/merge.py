@@ -7,14 +7,21 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.swaps import Replacement, finish_swap, swap
 from vaultloom.sources.sizes import fits_broadcast, is_small
 from vaultloom.sources.tables import Partition, Table
 
 
-def match_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A `left_semi` or `left_anti` join in which null equals null."""
-    theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    same = " AND ".join(f"{key} <=> _other_{key}" for key in keys)
+def match_rows(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, placed_by: str | None = None
+) -> DataFrame:
+    """A `left_semi` or `left_anti` join in which null equals null.
+
+    The never-null column `placed_by` must be plainly equal too, which lets Spark use its segments.
+    """
+    comparisons = {**dict.fromkeys(keys, "<=>"), **({placed_by: "="} if placed_by else {})}
+    theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in comparisons))
+    same = " AND ".join(f"{key} {equals} _other_{key}" for key, equals in comparisons.items())
     return rows.join(theirs, F.expr(same), how)
 
 
@@ -43,32 +50,20 @@ def append_new(
     table.append(new_rows(candidates, table.snapshot(partitions), keys))
 
 
-def upsert(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge `changes` into a table whose partitions are a function of its key.
-
-    `combine` reduces stored and incoming rows, told apart by `_incoming`, to one row per key.
-    Only the partitions that the changes fall in are read and rewritten.
-    """
-    touched = table.partitions_for(changes)
-    if touched:
-        stored = table.snapshot(touched).selectExpr(*table.columns, "false AS _incoming")
-        incoming = changes.selectExpr(*table.columns, "true AS _incoming")
-        table.rewrite(combine(stored.unionByName(incoming)))
+def without(table: Table, leaving: DataFrame, keys: Sequence[str]) -> Replacement:
+    """What is left of the partitions in which the stored rows `leaving` lie, for a `swap`."""
+    partitions = list(table.rows_by_partition(leaving))
+    remaining = match_rows(table.snapshot(partitions), leaving, keys, "left_anti")
+    return Replacement(table, remaining, partitions)
 
 
-def upsert_once(
-    table: Table,
-    changes: DataFrame,
-    key: str,
-    batch_id: int,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """An `upsert` for a `combine` that adds things up, and so must not see a batch twice.
+def upsert(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge `changes` into the few partitions that they fall in, such as the last days.
 
-    Every rewritten row is marked in the table's `batch_id` column, and a change to a row that
-    bears this batch's mark or a later one is passed over.
+    `combine` reduces stored and incoming rows to one row per key. For changes that are spread over
+    all of a table, use a `DeltaTable`.
     """
-    merged = table.snapshot().where(f"batch_id >= {batch_id}")
-    mark = F.expr(f"{batch_id}L")
-    due = new_rows(changes, merged, [key]).withColumn("batch_id", mark)
-    upsert(table, due, lambda both: combine(both).withColumn("batch_id", mark))
+    finish_swap(table)
+    if touched := table.partitions_for(changes):
+        both = table.snapshot(touched).select(*table.columns).unionByName(changes)
+        swap(Replacement(table, table.layout.partitioning.assign(combine(both))))

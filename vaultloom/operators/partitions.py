@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.literals import time_literal
 from vaultloom.functions.times import calendar_tier, tier_end, tier_start
+from vaultloom.operators.swaps import Replacement, finish_swap, swap
 from vaultloom.sources.tables import Partition, Table
 
 log = logging.getLogger(__name__)
@@ -21,13 +22,8 @@ log = logging.getLogger(__name__)
 TimeRange = tuple[datetime, datetime]
 
 _TIERS = ("day", "month", "year")
-_HOLDING = "_regrouping"
 
-# The columns of Spark's `binaryFile` source, and the id that all files of one write are named by.
-_FILE_LISTING = (
-    "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL,"
-    " content binary"
-)
+# The id that all files of one write are named by.
 _WRITE_ID = r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$"
 
 
@@ -56,47 +52,22 @@ def read_ranges(table: Table, ranges: Sequence[TimeRange]) -> DataFrame:
 def regroup(table: Table, as_of: date) -> Table:
     """Fold the partitions that have aged by `as_of` into their months and years.
 
-    Other partitions are not read or written. The rows on the move are first saved in a holding
-    table, so a run that stops halfway is finished by the next, with no row lost or doubled.
+    Other partitions are not read or written. A run that stops halfway is finished by the next.
     """
-    finish_regrouping(table)
+    finish_swap(table)
     table = aged(table, as_of)
     moves = _due_moves(table)
     if moves:
-        rows = table.snapshot({*moves, *moves.values()})
-        holding = _holding_table(table)
-        holding.append(rows.withColumns({"_as_of": F.lit(as_of), "_total": F.lit(rows.count())}))
-        table.rewrite(holding.read(), emptied=moves)
-        holding.drop()
+        rows = table.layout.partitioning.assign(table.snapshot({*moves, *moves.values()}))
+        swap(Replacement(table, rows, moves))
     log.info("folded %d aged partitions of %s", len(moves), table.name)
     return table
 
 
-def finish_regrouping(table: Table) -> None:
-    """Complete a regrouping that stopped, if any did. This must precede every other write."""
-    if not table.namespace.has(table.name + _HOLDING):
-        return
-    holding = _holding_table(table)
-    saved = holding.read().groupBy("_as_of", "_total").count().first()
-    # With rows missing, it stopped before the table was touched or after it was done.
-    if saved and saved["count"] == saved["_total"]:
-        unfinished = aged(table, saved["_as_of"])
-        unfinished.rewrite(holding.read(), emptied=_due_moves(unfinished))
-    holding.drop()
-
-
 def fragmentation(table: Table) -> DataFrame:
-    """Each partition with its `files`, and the number of `loads` that wrote them.
-
-    This is made from the listing of the table's folder, and opens no file.
-    """
-    partition = table.scan().select(table.layout.partitioning.columns)
-    if table.partitions():
-        schema = f"{_FILE_LISTING}, {partition.schema.toDDL()}"
-        listing = table.spark.read.format("binaryFile").schema(schema).load(table.location)
-    else:
-        listing = partition.withColumn("path", F.lit(""))
-    return listing.groupBy(partition.columns).agg(
+    """Each partition with its `files`, and the number of `loads` that wrote them."""
+    by_partition = table.files().groupBy(table.layout.partitioning.columns)
+    return by_partition.agg(
         F.count("*").alias("files"),
         F.count_distinct(F.regexp_extract("path", _WRITE_ID, 1)).alias("loads"),
     )
@@ -105,22 +76,19 @@ def fragmentation(table: Table) -> DataFrame:
 def compact(table: Table, least_loads: int = 4) -> list[Partition]:
     """Rewrite the partitions that at least so many loads have added files to, and name them.
 
-    Every append adds a file per partition and segment, so frequent loads slow all reads down.
+    Every append adds a file per partition and segment, so frequent loads slow all reads down. A
+    run that stops halfway is finished by the next.
     """
+    finish_swap(table)
     values = [F.col(column).cast("string") for column in table.layout.partitioning.columns]
     due = fragmentation(table).where(f"loads >= {least_loads}").select(*values)
     partitions = [tuple(partition) for partition in due.collect()]
     if partitions:
-        table.repack(partitions)
+        swap(Replacement(table, table.snapshot(partitions)))
     log.info("merged the files of %d partitions of %s", len(partitions), table.name)
     return partitions
 
 
-def _holding_table(table: Table) -> Table:
-    schema = table.read().schema.add("_as_of", "date").add("_total", "long")
-    return table.namespace.table(table.name + _HOLDING, schema)
-
-
 def _due_moves(table: Table) -> dict[Partition, Partition]:
     """The coarser partition for each one that is due, from the catalog's list of partitions."""
     dated = [partition for partition in table.partitions() if partition[0] is not None]

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vaultloom.session import shuffle_partitions
-from vaultloom.sources.layouts import segments_for
 from vaultloom.sources.sizes import fits_broadcast, is_small
-from vaultloom.sources.tables import Table
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS = "spark.vaultloom.hotKeyRows"
@@ -140,18 +138,3 @@ def flag_matches(
     present = members.select(*keys).distinct().withColumn(flag, F.lit(True))
     flagged = lookup(facts, present, keys, "left", probe)
     return flagged.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
-
-
-def balanced(table: Table) -> DataFrame:
-    """A table's rows by segment, so that joins and aggregations on its key need no shuffle.
-
-    A segment is read by one task. So a table is read by file splits if one key dominates it or it
-    has outgrown its segments. So is a small one whose size only its files tell, to be broadcast.
-    """
-    by_name, key = table.read(), table.layout.segment_by
-    by_splits = table.snapshot().select(*table.columns)
-    if is_small(by_splits):
-        return by_name if is_small(by_name) else by_splits
-    if key and (table.segments < segments_for(by_splits) or HotKeys.of(by_splits, [key])):
-        return by_splits
-    return by_name

@@ -22,7 +22,8 @@ NOMINAL_RUN = LoadStamp(datetime(2024, 7, 1), "s3")
 
 def workspace(label: str, source: DataFrame) -> Namespace:
     """An empty namespace whose tables are segmented to suit the size of `source`."""
-    return Namespace.fresh(source.sparkSession, label, segments_for(source))
+    spark = source.sparkSession
+    return Namespace.fresh(spark, label, segments_for(spark, source))
 
 
 def as_object_store(lines: DataFrame) -> str:

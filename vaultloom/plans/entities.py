@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.functions.keys import portable_key, portable_key_as_bigint
 from vaultloom.network import invitations, membership, profiles
 from vaultloom.network.inputs import inherited_vault, read
-from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUPS, HISTORY, USERS
+from vaultloom.network.schema import ACTIVITY, COMPACT_VAULT, GROUPS, HISTORY, USERS
 from vaultloom.plans.common import NOMINAL_RUN, workspace
 from vaultloom.vault import entities, hubs, lookups
 from vaultloom.vault.hubs import KeySource
@@ -22,7 +22,7 @@ QUARTER_STARTS = tuple(datetime(2023 + q // 4, 1 + 3 * (q % 4), 1) for q in rang
 
 def hub_users(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
     """One keyed row per user who acts in the log."""
-    return run.apply(entities.hub_rows(ACTIVITY_VAULT, USERS, read(spark, data_dir, "group_log")))
+    return run.apply(entities.hub_rows(COMPACT_VAULT, USERS, read(spark, data_dir, "group_log")))
 
 
 def hub_groups(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
@@ -30,7 +30,7 @@ def hub_groups(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN)
 
     Only an event that is exactly 'create' counts; case and white space matter.
     """
-    return run.apply(entities.hub_rows(ACTIVITY_VAULT, GROUPS, read(spark, data_dir, "group_log")))
+    return run.apply(entities.hub_rows(COMPACT_VAULT, GROUPS, read(spark, data_dir, "group_log")))
 
 
 def hub_groups_all_registrations(
@@ -41,7 +41,7 @@ def hub_groups_all_registrations(
     A group with more than one would break the primary key of a hub that was loaded this way.
     """
     log = read(spark, data_dir, "group_log")
-    return run.apply(hubs.all_registrations(ACTIVITY_VAULT, GROUPS, log))
+    return run.apply(hubs.all_registrations(COMPACT_VAULT, GROUPS, log))
 
 
 def hub_users_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def hub_users_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
         KeySource(name, read(spark, data_dir, dataset), columns, time)
         for name, dataset, columns, time in by_priority
     ]
-    return hubs.from_sources(ACTIVITY_VAULT, USERS, sources)
+    return hubs.from_sources(COMPACT_VAULT, USERS, sources)
 
 
 def link_user_group(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
@@ -65,7 +65,7 @@ def link_user_group(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL
     A leave makes a pair too, so this is not who is a member now.
     """
     log = read(spark, data_dir, "group_log")
-    return run.apply(entities.link_rows(ACTIVITY_VAULT, ACTIVITY, _resolved(log, log)))
+    return run.apply(entities.link_rows(COMPACT_VAULT, ACTIVITY, _resolved(log, log)))
 
 
 def link_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def link_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sat_auth_history(spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN) -> DataFrame:
     """Every distinct event of a user in a created group, under the pair's link key."""
     log = read(spark, data_dir, "group_log")
-    events = entities.satellite_rows(ACTIVITY_VAULT, HISTORY, _resolved(log.distinct(), log))
+    events = entities.satellite_rows(COMPACT_VAULT, HISTORY, _resolved(log.distinct(), log))
     return run.apply(events.select(HISTORY.key, *membership.PAIR, *HISTORY.payload))
 
 
@@ -118,8 +118,8 @@ def pit_user_quarterly(
 def vault_unresolved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct events that lack a user or a created group, with reason and copies."""
     log = read(spark, data_dir, "group_log")
-    resolved = _resolved(entities.distinct_rows(ACTIVITY_VAULT, log), log)
-    unresolved = entities.unresolved_rows(ACTIVITY_VAULT, resolved)
+    resolved = _resolved(entities.distinct_rows(COMPACT_VAULT, log), log)
+    unresolved = entities.unresolved_rows(COMPACT_VAULT, resolved)
     return workspace("vault", log).store("group_log_unresolved", unresolved).read()
 
 
@@ -149,4 +149,4 @@ def hash_keys_portable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(rows: DataFrame, log: DataFrame) -> DataFrame:
-    return entities.resolve(ACTIVITY_VAULT, rows, entities.own_hubs(ACTIVITY_VAULT, log), log)
+    return entities.resolve(COMPACT_VAULT, rows, entities.own_hubs(COMPACT_VAULT, log), log)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vaultloom.network.feed import LOAD_INTERVAL
 from vaultloom.network.inputs import read
-from vaultloom.network.readers import events_with_registration
+from vaultloom.network.readers import EVENT, events_with_registration
 from vaultloom.network.schema import (
     ACTIVITY_VAULT,
     GROUP_LOG,
@@ -25,6 +27,8 @@ from vaultloom.sources.object_store import (
 from vaultloom.sources.scratch import new_folder
 from vaultloom.vault.model import LoadStamp
 from vaultloom.vault.staging import Staging
+from vaultloom.vault.store import Vault
+from vaultloom.vault.sync import SnapshotSync
 from vaultloom.vault.tracking import status_changes
 
 _RELOAD_COUNTS = {
@@ -102,6 +106,24 @@ def scheduled_full_reload(
     return run_report(spark, runs, schema)
 
 
+def vault_snapshot_sync(
+    spark: SparkSession, data_dir: str, run: LoadStamp = NOMINAL_RUN
+) -> DataFrame:
+    """Keep a vault equal to each full delivery in turn, and return every row that came or went.
+
+    Only the differences are written, so the rows that stay keep the time of their first load. A
+    group's registration time is shown as `event_dt`.
+    """
+    lines = _log_lines(spark, data_dir, "landing_snapshots")
+    landing, namespace = as_object_store(lines), workspace("vault", lines)
+    sync = SnapshotSync(Vault(namespace, ACTIVITY_VAULT))
+    for turn, delivery in enumerate(deliveries_of(spark, landing, GROUP_LOG_OBJECT)):
+        stamp = LoadStamp(run.load_dt + turn * LOAD_INTERVAL, run.load_src)
+        sync.apply(read_objects(spark, landing, [GROUP_LOG_OBJECT], delivery), delivery, stamp)
+    changes = sync.changes.read().withColumn("event_dt", F.coalesce("event_dt", "registration_dt"))
+    return changes.select("delivery", "table_name", *EVENT, "change")
+
+
 def sat_user_status_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery in which each user came into the log, and each in which they were gone."""
     lines = _log_lines(spark, data_dir)
@@ -110,8 +132,8 @@ def sat_user_status_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace("vault", lines).store("s_user_status", changes).read()
 
 
-def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "landing_lines").where(f"object_key = '{GROUP_LOG_OBJECT}'")
+def _log_lines(spark: SparkSession, data_dir: str, dataset: str = "landing_lines") -> DataFrame:
+    return read(spark, data_dir, dataset).where(f"object_key = '{GROUP_LOG_OBJECT}'")
 
 
 def _staged(spark: SparkSession, data_dir: str) -> Staging:

@@ -15,9 +15,8 @@ from vaultloom.network.readers import groups_per_user
 from vaultloom.network.schema import ACTIVITY, GROUP_LOG, HISTORY, USERS
 from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.partitions import TimeRange, compact, fragmentation, read_ranges, regroup
-from vaultloom.operators.skew import balanced
 from vaultloom.plans.common import workspace
-from vaultloom.sources.delimited import accepted
+from vaultloom.sources.delimited import accepted, rejected
 from vaultloom.sources.layouts import ByAge, ByDay, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.vault.model import Entity, standard_layout
@@ -73,11 +72,9 @@ def vault_segmented_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     inherited = inherited_vault(spark, data_dir)
     namespace = workspace("vault", inherited[ACTIVITY])
     layout = Layout(segment_by=USERS.key, sort_by="load_dt")
-
-    def store(entity: Entity) -> DataFrame:
-        return balanced(namespace.store(entity.table, inherited[entity], layout))
-
-    stored = for_each(spark, [USERS, ACTIVITY], store)
+    stored = for_each(
+        spark, [USERS, ACTIVITY], lambda each: namespace.store(each.table, inherited[each], layout)
+    )
     return groups_per_user(stored[USERS], stored[ACTIVITY])
 
 
@@ -111,13 +108,16 @@ def log_compact_partitions(
 ) -> DataFrame:
     """Append the feed to the age-tiered log batch by batch, then merge the files that piled up.
 
-    Returns each partition's rows, and how many loads its files were from before and after.
+    Invalid rows of the feed go to a reject table. Returns each partition's rows, and how many loads
+    its files were from before and after.
     """
     events, feed = read(spark, data_dir, "group_log"), read(spark, data_dir, "group_log_feed")
     layout = Layout(ByAge("datetime", as_of), sort_by="datetime")
     table = workspace("events", events).store("group_log", events, layout)
+    checked = GROUP_LOG.validate(feed)
+    table.namespace.store("group_log_rej", rejected(checked))
     for number in batch_numbers(feed):
-        table.append(accepted(GROUP_LOG.validate(feed.where(f"batch_no = {number}"))))
+        table.append(accepted(checked.where(f"batch_no = {number}")))
 
     before = Materialized(fragmentation(table).withColumnRenamed("loads", "loads_before")).rows
     compact(table, least_loads)

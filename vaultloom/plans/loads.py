@@ -16,7 +16,6 @@ from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS
 from vaultloom.operators.frames import labelled
 from vaultloom.operators.slices import slices_in_order
 from vaultloom.plans.common import NOMINAL_RUN, workspace
-from vaultloom.sources.layouts import ByHash, Layout
 from vaultloom.vault import hubs
 from vaultloom.vault.audit import verify_integrity
 from vaultloom.vault.batches import BatchLoader
@@ -137,12 +136,13 @@ def hub_groups_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, feed = read(spark, data_dir, "group_log"), read(spark, data_dir, "group_log_feed")
     first = hub_rows(ACTIVITY_VAULT, GROUPS, events).selectExpr("*", "int(NULL) AS last_batch_no")
-    table = workspace("vault", events).store(GROUPS.table, first, Layout(ByHash("group_id")))
+    namespace = workspace("vault", events)
+    table = hubs.correctable_hub(namespace, GROUPS, first.schema.toDDL(), "registration_dt")
+    table.add(first)
     numbers = batch_numbers(feed)
     for number in [*numbers, *numbers[-1:]]:
         created = hub_rows(ACTIVITY_VAULT, GROUPS, feed.where(f"batch_no = {number}"))
-        changes = created.selectExpr("*", f"{number} AS last_batch_no")
-        hubs.merge_earliest(table, GROUPS, changes, "registration_dt")
+        table.add(created.selectExpr("*", f"{number} AS last_batch_no"))
 
     original = registrations(events).selectExpr("group_id", "true AS is_original")
     action = """CASE WHEN is_original IS NULL THEN 'inserted'
@@ -158,7 +158,7 @@ def user_profile_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> D
     user.
     """
     versions = read(spark, data_dir, "user_profiles")
-    directory = UserDirectory(workspace("directory", versions), versions.schema)
+    directory = UserDirectory(workspace("directory", versions), versions.schema.toDDL())
     for load in slices_in_order(versions, "line_id", loads):
         directory.merge(load)
     return directory.read()

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.concurrency import for_each
 from vaultloom.functions.keys import PORTABLE
 from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.profiles import deleted_users
 from vaultloom.network.readers import event_history
 from vaultloom.network.schema import ACTIVITY, HISTORY, USERS
-from vaultloom.plans.common import workspace
+from vaultloom.operators.frames import labelled, union_all
+from vaultloom.plans.common import NOMINAL_RUN, workspace
+from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault.erasure import erase
-from vaultloom.vault.model import flat_layout
+from vaultloom.vault.export import export_source
+from vaultloom.vault.model import Entity, flat_layout, standard_layout
 from vaultloom.vault.rekey import migrated_history, rekey
+from vaultloom.vault.removal import archive_history, roll_back
 from vaultloom.vault.repair import repair
 from vaultloom.vault.sampling import rows_under_keys, sample
 from vaultloom.vault.store import Vault
@@ -61,3 +68,50 @@ def vault_consistent_sample(spark: SparkSession, data_dir: str, fraction: float
     vault = inherited_vault(spark, data_dir)
     stored = sample(vault, USERS, fraction, workspace("sample", vault[HISTORY]))
     return rows_under_keys(stored, USERS, HISTORY)
+
+
+def sat_archive_history(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (datetime(2023, 7, 1), datetime(2024, 1, 1)),
+) -> DataFrame:
+    """Archive superseded history at each cut-off in turn, and return all rows, live or archived.
+
+    Each link's state at the cut-off stays live. An archived row has its `archive_cutoff`.
+    """
+    history = read(spark, data_dir, "wh_s_auth_history")
+    live = _stored_copy(workspace("vault", history), HISTORY.table, HISTORY, history)
+    archives = [archive_history(live, HISTORY, cutoff) for cutoff in cutoffs]
+    return union_all([live.read(), archives[-1].read().drop("run")])
+
+
+def vault_rollback_load(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = "s3",
+    start: datetime = datetime(2024, 3, 1),
+    end: datetime = datetime(2024, 4, 1),
+) -> DataFrame:
+    """Back a source's loads of a time range out of a copy, and say what became of each key.
+
+    Hub and link rows that the remaining history still depends on are retained.
+    """
+    vault = inherited_vault(spark, data_dir)
+    namespace = workspace("vault", vault[HISTORY])
+
+    def copy(entity: Entity) -> Table:
+        return _stored_copy(namespace, vault.name(entity), entity, vault[entity])
+
+    tables = for_each(spark, vault.model.entities, copy)
+    return labelled("table_name", roll_back(vault.model, tables, source, start, end))
+
+
+def vault_export_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unload the vault's events as text files that another warehouse can stage without a reject."""
+    vault = inherited_vault(spark, data_dir)
+    return export_source(vault, HISTORY, workspace("export", vault[HISTORY]))
+
+
+def _stored_copy(namespace: Namespace, name: str, entity: Entity, rows: DataFrame) -> Table:
+    layout = replace(standard_layout(entity, NOMINAL_RUN.load_dt.date()), segment_by=None)
+    return namespace.store(name, rows, layout)

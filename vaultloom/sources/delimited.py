@@ -51,6 +51,13 @@ class Field:
         spelling = text_literal(rf"\A(?:{_SPELLING[self.type]})\z")
         return f"IF({text} RLIKE {spelling}, try_cast({text} AS {self.type}), NULL)"
 
+    def spelt(self) -> str:
+        """SQL for the field as text, which is empty for null. A fraction has six digits."""
+        text = f"string({self.name})"
+        if self.type == "timestamp_ntz":
+            text = f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
+        return f"coalesce({text}, '')"
+
     def tidied(self, text: str) -> str:
         """SQL for `text` without padding, enclosing quotes, a null marker or an ISO 'T'."""
         quoted = text_literal(r'(?s)\A"(.*)"\z')
@@ -107,6 +114,23 @@ class RecordFormat:
                      WHEN {" OR ".join(wide) or "false"} THEN 'too_long' END"""
         )
 
+    def format(self, rows: DataFrame) -> DataFrame:
+        """Add the `line` that `parse` reads each typed row back from, or else `rejected_reason`.
+
+        The reason is the first that applies of not_null, too_long, separator (a value holds the
+        delimiter or a line end) and unspellable (such as an empty text, or the year 10000).
+        """
+        separator = text_literal(f"{re.escape(self.delimiter)}|[\\r\\n]")
+        split = [f"{field.spelt()} RLIKE {separator}" for field in self.fields]
+        lost = [f"NOT ({field.value(field.spelt())} <=> {field.name})" for field in self.fields]
+        unreadable = F.expr(
+            f"""CASE WHEN {" OR ".join(split)} THEN 'separator'
+                     WHEN {" OR ".join(lost)} THEN 'unspellable' END"""
+        )
+        line = F.concat_ws(self.delimiter, *(F.expr(field.spelt()) for field in self.fields))
+        judged = rows.withColumn(REASON, F.coalesce(self.violation(), unreadable))
+        return judged.withColumn("line", F.when(F.col(REASON).isNull(), line))
+
     def parse_leniently(self, lines: DataFrame, column: str = "line") -> DataFrame:
         """Like `parse`, after tidying the fields of every line that has the right number."""
         tidied = [field.tidied(text) for field, text in self._texts()]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from contextlib import closing
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
@@ -14,9 +19,17 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def hadoop_path(spark: SparkSession, path: str):
+class StoredFile(NamedTuple):
+    """A file's qualified path, its bytes, and when it was last written."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def hadoop_path(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system and path objects of a URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -43,10 +56,42 @@ def children(spark: SparkSession, folder: str) -> dict[str, str]:
     return {path.rsplit("/", 1)[-1]: path for path in paths}
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def data_files(spark: SparkSession, path: str) -> dict[str, StoredFile]:
+    """The files that Spark would read at a path, by name: that file, or those in that folder."""
+    file_system, location = hadoop_path(spark, path)
+    files = {}
+    for entry in file_system.listStatus(location) if file_system.exists(location) else []:
+        file = entry.getPath().toString()
+        name = file.rsplit("/", 1)[-1]
+        if not name.startswith((".", "_")) and entry.isFile():
+            files[name] = StoredFile(file, entry.getLen(), entry.getModificationTime())
+    return files
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to so many bytes from the start of a file."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readNBytes(count))
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    return json.loads(first_bytes(spark, path, file_system.getFileStatus(location).getLen()))
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, which is seen whole or not at all."""
+    file_system, location = arrow_path(qualified(spark, path))
+    folder = location.rpartition("/")[0]
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished) as file:
+        file.write(json.dumps(value).encode())
+    file_system.move(unfinished, location)
 
 
 def touch(spark: SparkSession, path: str) -> None:

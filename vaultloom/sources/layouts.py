@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.times import calendar_tier, tier_start
-from vaultloom.session import shuffle_partitions
 from vaultloom.sources.sizes import input_bytes, is_small
 
 # A segment has a file in every partition, so segments are large and there are not too many.
@@ -35,24 +34,24 @@ class Partitioning:
     def columns(self) -> list[str]:
         return list(self.derived)
 
-    def assign(self, rows: DataFrame, segments: int) -> DataFrame:
+    def assign(self, rows: DataFrame) -> DataFrame:
         """Add the derived partition columns."""
         return rows
 
-    def reach(self, rows: DataFrame, segments: int) -> DataFrame:
+    def reach(self, rows: DataFrame) -> DataFrame:
         """The partitions in which stored copies of `rows` could lie."""
-        return self.assign(rows, segments).select(*self.columns).distinct()
+        return self.assign(rows).select(*self.columns).distinct()
 
 
-@dataclass(frozen=True)
-class ByColumn(Partitioning):
-    """One partition per value of a column that has few values."""
+class ByColumns(Partitioning):
+    """One partition per combination of values of columns that have few."""
 
-    column: str
+    def __init__(self, *columns: str):
+        self._columns = columns
 
     @property
     def columns(self) -> list[str]:
-        return [self.column]
+        return list(self._columns)
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class ByDay(Partitioning):
     time: str
     derived = {"part_date": "date"}
 
-    def assign(self, rows: DataFrame, segments: int) -> DataFrame:
+    def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("part_date", F.to_date(self.time))
 
 
@@ -79,12 +78,12 @@ class ByAge(Partitioning):
     year_age: int = 2
     derived = {"tier": "string", "part_date": "date"}
 
-    def assign(self, rows: DataFrame, segments: int) -> DataFrame:
+    def assign(self, rows: DataFrame) -> DataFrame:
         day = f"to_date({self.time})"
         tier = calendar_tier(day, self.as_of, self.month_age, self.year_age)
         return rows.withColumn("tier", tier).withColumn("part_date", tier_start(day, "tier"))
 
-    def reach(self, rows: DataFrame, segments: int) -> DataFrame:
+    def reach(self, rows: DataFrame) -> DataFrame:
         days = rows.selectExpr(f"to_date({self.time}) AS day").distinct()
         tiers = "explode_outer(IF(day IS NULL, NULL, array('day', 'month', 'year'))) AS tier"
         return days.selectExpr("day", tiers).select(
@@ -92,17 +91,6 @@ class ByAge(Partitioning):
         )
 
 
-@dataclass(frozen=True)
-class ByHash(Partitioning):
-    """One partition per hash shard of a key, so that a merge rewrites only the shards it hits."""
-
-    key: str
-    derived = {"shard": "int"}
-
-    def assign(self, rows: DataFrame, segments: int) -> DataFrame:
-        return rows.withColumn("shard", F.expr(f"int(pmod(xxhash64({self.key}), {segments}))"))
-
-
 @dataclass(frozen=True)
 class Layout:
     """Partitions, the column whose hash picks a row's segment (bucket), and the order in files."""
@@ -110,10 +98,15 @@ class Layout:
     partitioning: Partitioning = Partitioning()
     segment_by: str | None = None
     sort_by: str | None = None
+    file_format: str = "parquet"
+
+    def segment(self, segments: int) -> Column:
+        """The bucket that Spark's writer gives a row."""
+        return F.expr(f"pmod(hash({self.segment_by}), {segments})")
 
     def clauses(self, segments: int) -> str:
         """The layout as clauses of CREATE TABLE."""
-        clauses = []
+        clauses = [f"USING {self.file_format}"]
         if self.partitioning.columns:
             clauses.append(f"PARTITIONED BY ({', '.join(self.partitioning.columns)})")
         if self.segment_by:
@@ -125,9 +118,8 @@ class Layout:
         """Bring together and sort the rows of each file. They must have their partition columns."""
         partition = self.partitioning.columns
         if self.segment_by:
-            # This is the bucket that Spark's writer gives a row. The writer also sorts buckets.
-            segment = F.expr(f"pmod(hash({self.segment_by}), {segments})")
-            numbered = rows.withColumn("_segment", segment)
+            # The writer sorts buckets itself.
+            numbered = rows.withColumn("_segment", self.segment(segments))
             return _gather(numbered, [*partition, "_segment"]).drop("_segment")
         if self.partitioning.derived:
             rows = _gather(rows, partition)
@@ -146,13 +138,9 @@ def _gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def segments_for(rows: DataFrame) -> int:
-    """A segment count for tables built from `rows`: a power of two, and about one per core."""
-    spark = rows.sparkSession
-    size = input_bytes(rows)
-    if size is None:
-        wanted = shuffle_partitions(spark)
-    else:
-        to_use_cores = min(spark.sparkContext.defaultParallelism, size / _SMALLEST_SEGMENT_BYTES)
-        wanted = max(to_use_cores, size / _LARGEST_SEGMENT_BYTES)
-    return min(_MAX_SEGMENTS, 2 ** math.ceil(math.log2(max(2, wanted))))
+def segments_for(spark: SparkSession, rows: DataFrame | None = None) -> int:
+    """The segments of a new database: one per core, or as suits the size of its source `rows`."""
+    wanted = spark.sparkContext.defaultParallelism
+    if rows is not None and (size := input_bytes(rows)) is not None:
+        wanted = max(min(wanted, size / _SMALLEST_SEGMENT_BYTES), size / _LARGEST_SEGMENT_BYTES)
+    return min(_MAX_SEGMENTS, math.ceil(max(2, wanted)))

@@ -1,21 +1,26 @@
 """Named text objects in a store, and fetching them into a landing folder.
 
-A store is any Hadoop URI, such as `s3a://bucket/exports`; credentials come from the cluster's
-Hadoop configuration. An object is the folder `delivery=<number>/object_key=<name>` and may span
+A store is a URI that both Hadoop and Arrow can open, such as `s3a://bucket/exports`; credentials
+come from the cluster. An object is the folder `delivery=<number>/object_key=<name>` and may span
 many files. A file lying directly in the store is an object of delivery 0.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from codecs import BOM_UTF8
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.sources.files import children, stored_bytes
+from vaultloom.session import ship_package
+from vaultloom.sources.files import arrow_path, children, data_files, first_bytes, qualified
+from vaultloom.sources.mirror import Copy, mirror, read_manifest
 
 log = logging.getLogger(__name__)
 
@@ -26,29 +31,29 @@ LOOSE_DELIVERY = 0
 
 _DELIVERY = "delivery="
 _OBJECT = "object_key="
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class FetchReport:
-    """The (delivery, name) of every object that was fetched, and of every one that was absent."""
+    """The landed `files` of every (delivery, name) that was fetched, and those that were absent."""
 
-    fetched: list[ObjectId]
+    files: dict[ObjectId, dict[str, Copy]]
     missing: list[ObjectId]
 
+    @property
+    def fetched(self) -> list[ObjectId]:
+        return sorted(self.files)
+
+
+def object_folder(folder: str, delivery: int, name: str) -> str:
+    """Where an object lies in a store or landing folder."""
+    return f"{folder}/{_DELIVERY}{delivery}/{_OBJECT}{name}"
+
 
 def write_objects(lines: DataFrame, folder: str) -> None:
-    """Write (delivery, object_key, line) rows as objects, replacing those of the same names."""
-    # Readers drop a byte order mark from the start of a file, so lines that have one go last.
-    marked = F.col("line").startswith(_BYTE_ORDER_MARK)
-    (
-        lines.select("delivery", "object_key", "line")
-        .sortWithinPartitions("delivery", "object_key", marked)
-        .write.partitionBy("delivery", "object_key")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(folder)
-    )
+    """Write (delivery, object_key, line) rows as the objects of a new folder."""
+    columns = lines.select("delivery", "object_key", "line")
+    columns.write.partitionBy("delivery", "object_key").text(folder)
 
 
 def list_objects(spark: SparkSession, folder: str) -> dict[ObjectId, str]:
@@ -73,21 +78,35 @@ def deliveries_of(spark: SparkSession, folder: str, name: str) -> list[int]:
 def read_objects(
     spark: SparkSession, folder: str, names: Collection[str], delivery: int | None = None
 ) -> DataFrame:
-    """The lines of the named objects, from one delivery or all."""
-    return _read(spark, folder, _select(list_objects(spark, folder), names, delivery))
+    """The lines of the named objects, from one delivery or all, exactly as they are stored.
+
+    Of an object that was fetched, only the files in its manifest are read.
+    """
+    lines = spark.range(0).selectExpr("'' AS line", "0 AS delivery", "'' AS object_key")
+    delivered = {}
+    for (_, name), path in _select(list_objects(spark, folder), names, delivery).items():
+        parts = _parts(spark, path)
+        if path.endswith(f"/{name}"):
+            labels = F.lit(LOOSE_DELIVERY), F.lit(name)
+            for loose in _read_parts(spark.read.schema("line string"), parts):
+                lines = lines.union(loose.select("line", *labels))
+        else:
+            delivered.update(parts)
+    for part in _read_parts(spark.read.schema(LINE_SCHEMA).option("basePath", folder), delivered):
+        lines = lines.union(part)
+    return lines
 
 
 def stream_object(
     spark: SparkSession, folder: str, name: str, max_bytes: int | None = None
 ) -> DataFrame:
-    """The lines of the named object as a stream that takes in each delivery as it lands."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    """The lines of the named object as a stream that takes in each file once, as it lands."""
+    reader = spark.readStream.schema("line string").option("recursiveFileLookup", "true")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     delivery = f"regexp_extract(_metadata.file_path, '/{_DELIVERY}(-?[0-9]+)/{_OBJECT}')"
-    return reader.text(f"{folder}/{_DELIVERY}*/{_OBJECT}{name}").selectExpr(
-        "value AS line", f"CAST({delivery} AS INT) AS delivery"
-    )
+    lines = reader.text(f"{folder}/{_DELIVERY}*/{_OBJECT}{name}")
+    return _with_marks(lines, f"CAST({delivery} AS INT) AS delivery")
 
 
 def fetch_objects(
@@ -97,10 +116,11 @@ def fetch_objects(
     landing: str,
     delivery: int | None = None,
 ) -> FetchReport:
-    """Copy the named objects of one delivery or all to `landing`, replacing earlier copies.
+    """Mirror the named objects of one delivery or all in `landing`, byte for byte.
 
-    Executors copy the lines split by split without parsing them. An object that a delivery lacks
-    is logged and reported, and the others are fetched all the same.
+    Files keep their names, and those that have not changed are left untouched, so a stream does
+    not see them again. An object that a delivery lacks is logged and reported, and the others are
+    fetched all the same.
     """
     listed = list_objects(spark, store)
     found = _select(listed, names, delivery)
@@ -109,13 +129,10 @@ def fetch_objects(
     for number, name in missing:
         log.warning("delivery %d has no object %s", number, name)
 
-    write_objects(_read(spark, store, found), landing)
-    for (number, name), path in found.items():
-        if stored_bytes(spark, path) == 0:
-            no_lines = spark.range(0).selectExpr("string(id)")
-            no_lines.write.mode("overwrite").text(f"{landing}/{_DELIVERY}{number}/{_OBJECT}{name}")
+    landing = qualified(spark, landing)
+    manifests = mirror(spark, {object_folder(landing, *each): found[each] for each in found})
     log.info("fetched %d objects into %s", len(found), landing)
-    return FetchReport(sorted(found), missing)
+    return FetchReport({each: manifests[object_folder(landing, *each)] for each in found}, missing)
 
 
 def measure_objects(lines: DataFrame) -> DataFrame:
@@ -135,14 +152,46 @@ def _select(
     }
 
 
-def _read(spark: SparkSession, folder: str, objects: Mapping[ObjectId, str]) -> DataFrame:
-    loose = {name: path for (_, name), path in objects.items() if path.endswith(f"/{name}")}
-    delivered = sorted(set(objects.values()) - set(loose.values()))
-    if delivered:
-        lines = spark.read.schema(LINE_SCHEMA).option("basePath", folder).text(delivered)
+def _parts(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The paths to read for an object, and whether each begins with a byte order mark."""
+    files, manifest = data_files(spark, path), read_manifest(spark, path)
+    if manifest is None:
+        heads = {file.path: first_bytes(spark, file.path, len(BOM_UTF8)) for file in files.values()}
+        parts = {file: head == BOM_UTF8 for file, head in heads.items()}
     else:
-        lines = spark.range(0).selectExpr("'' AS line", "0 AS delivery", "'' AS object_key")
-    for name, path in loose.items():
-        labels = F.lit(LOOSE_DELIVERY), F.lit(name)
-        lines = lines.union(spark.read.text(path).select("value", *labels))
-    return lines
+        parts = {f"{path}/{name}": copy.marked for name, copy in manifest.items()}
+    # Spark lists one folder faster than it looks up all its files.
+    return {path: False} if 0 < len(parts) == len(files) and not any(parts.values()) else parts
+
+
+def _read_parts(reader, parts: Mapping[str, bool]) -> Iterator[DataFrame]:
+    if plain := [path for path, marked in parts.items() if not marked]:
+        yield reader.text(plain)
+    if others := [path for path, marked in parts.items() if marked]:
+        lines = reader.text(others)
+        yield _with_marks(lines, *lines.columns[1:])
+
+
+def _with_marks(scan: DataFrame, *others: str) -> DataFrame:
+    """Give the first line of each file back the byte order mark that Hadoop's reader drops."""
+    ship_package(scan.sparkSession)
+    opened = "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS opened"
+    lines = scan.selectExpr("binary(line) AS line", *others, opened)
+    restored = lines.mapInArrow(_restore_marks, lines.drop("opened").schema)
+    return restored.withColumn("line", F.col("line").cast("string"))
+
+
+def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = {None}
+    for batch in batches:
+        lines = batch["line"]
+        for uri in set(batch["opened"].unique().to_pylist()) - seen:
+            seen.add(uri)
+            file_system, location = arrow_path(unquote(uri))
+            with file_system.open_input_stream(location, compression=None) as file:
+                if file.read(len(BOM_UTF8)) != BOM_UTF8:
+                    continue
+            first = pc.index(batch["opened"], uri).as_py()
+            marked = pa.array([BOM_UTF8 + lines[first].as_py()], lines.type)
+            lines = pa.concat_arrays([lines[:first], marked, lines[first + 1 :]])
+        yield batch.drop_columns("opened").set_column(0, "line", lines)

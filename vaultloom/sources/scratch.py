@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.session import is_local
 from vaultloom.sources.files import hadoop_path
 from vaultloom.sources.sizes import is_small
 
@@ -25,20 +27,41 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultloom-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/vaultloom/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    What is written there is removed with the enclosing `scratch_scope`, or else when the
+    application ends.
+    """
+    folder = f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    at_end_of_scope(lambda: _remove(spark, folder))
+    return folder
+
+
+@cache
+def _run_folder(context: SparkContext, shared: str) -> str:
+    """A new folder of this application's own, to hold all that it writes for itself."""
+    folder = f"{shared}/vaultloom-{uuid.uuid4().hex}"
+    file_system, location = hadoop_path(context, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.delete(location, True)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """When the block ends, remove the intermediate results that were written in it."""
+    """When the block ends, remove the intermediate results and new folders that it made."""
     with ExitStack() as removals:
         outer = _SCOPE.set(removals)
         try:
@@ -85,9 +108,6 @@ class Materialized:
             measures = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
             rows = rows.observe(observation, *measures)
         rows.write.parquet(self._folder)
-        file_system, location = hadoop_path(self._spark, self._folder)
-        file_system.deleteOnExit(location)
-        at_end_of_scope(self.discard)
         self.metrics = observation.get if metrics else {}
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -96,9 +116,7 @@ class Materialized:
 
     def discard(self) -> None:
         """Remove the folder that this object wrote. `rows` cannot be read afterwards."""
-        file_system, location = hadoop_path(self._spark, self._folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(self._spark, self._folder)
 
     def __enter__(self) -> Materialized:
         return self

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark reports the largest 64-bit number for a source that it cannot size.
 _UNKNOWN_SIZE = 2**63 - 1
@@ -29,6 +29,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task of a scan is meant to read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _estimate(plan) -> int:
     return int(plan.stats().sizeInBytes())
 

@@ -7,20 +7,26 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom.functions.literals import text_literal
 from vaultloom.session import batch_partition_listing
 from vaultloom.sources.files import children, touch
-from vaultloom.sources.layouts import Layout
-from vaultloom.sources.scratch import new_folder
+from vaultloom.sources.layouts import Layout, segments_for
+from vaultloom.sources.scratch import at_end_of_scope, new_folder
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SEGMENTS_MARKER = "_segments-"
+
+# The columns of Spark's `binaryFile` source.
+_FILE_LISTING = (
+    "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL,"
+    " content binary"
+)
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,17 @@ class Table:
         schema = self.scan().schema
         if not folders:
             return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.load(folders, self.layout.file_format)
+
+    def files(self) -> DataFrame:
+        """The `path`, `length` and partition of every file, from the listing. None is opened."""
+        partition = self.scan().select(self.layout.partitioning.columns)
+        if partition.columns and not self.partitions():
+            return partition.selectExpr("'' AS path", "0L AS length", "*")
+        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *partition.schema])
+        listing = self.spark.read.schema(schema).load(self.location, "binaryFile")
+        return listing.select("path", "length", *partition.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files. As in every write, columns go by name and others are ignored."""
@@ -79,28 +95,35 @@ class Table:
         """Make `rows` the whole content. They must not be read from this table."""
         self._overwrite("static", self._placed(rows))
 
-    def rewrite(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
+    def rewrite(
+        self, rows: DataFrame, emptied: Iterable[Partition] = (), placed: bool = False
+    ) -> None:
         """Replace the partitions that `rows` fall in, then drop the `emptied` ones.
 
-        New files are swapped in only when all are written, so `rows` may be read from this table.
+        `placed` rows bring their partition columns along. A run that stops here can leave a
+        partition empty, so rows that exist nowhere else must go through `operators.swaps`.
         """
-        self._overwrite("dynamic", self._placed(rows))
+        self._overwrite("dynamic", rows if placed else self._placed(rows))
         self.drop_partitions(emptied)
 
-    def repack(self, partitions: Iterable[Partition]) -> None:
-        """Write these partitions anew, every row staying in its own."""
-        self._overwrite("dynamic", self.snapshot(partitions))
-
     def partitions(self) -> set[Partition]:
         """The stored partitions, from the catalog."""
         return set(self._folders())
 
     def partitions_for(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which stored copies of `rows` could lie."""
-        partitioning = self.layout.partitioning
-        values = [f"CAST({column} AS STRING)" for column in partitioning.columns]
-        reached = partitioning.reach(rows, self.segments).selectExpr(*values)
-        return {tuple(partition) for partition in reached.collect()}
+        reached = self.layout.partitioning.reach(rows)
+        return {tuple(partition) for partition in reached.select(self._as_text()).collect()}
+
+    def rows_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """Count rows that have their partition columns."""
+        counts = rows.groupBy(self._as_text()).count().collect()
+        return {tuple(partition): count for *partition, count in counts}
+
+    def is_among(self, partitions: Iterable[Partition]) -> Column:
+        """A filter that prunes a `scan` to these partitions."""
+        wanted = ["/".join(value or "" for value in partition) for partition in partitions]
+        return F.array_join(F.array(self._as_text()), "/", "").isin(wanted)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Take these partitions, where they exist, out of the table."""
@@ -127,6 +150,9 @@ class Table:
             self.replace(_no_rows(self.spark, self.read().schema))
         self.spark.sql(f"DROP TABLE {self.qualified_name}")
 
+    def _as_text(self) -> list[Column]:
+        return [F.col(column).cast("string") for column in self.layout.partitioning.columns]
+
     def _folders(self) -> dict[Partition, str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
         return {
@@ -139,7 +165,7 @@ class Table:
         return self.spark.catalog.getTable(self.qualified_name).tableType == "EXTERNAL"
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return self.layout.partitioning.assign(rows.select(*self.columns), self.segments)
+        return self.layout.partitioning.assign(rows.select(*self.columns))
 
     def _overwrite(self, mode: str, rows: DataFrame) -> None:
         target = f"OVERWRITE {self.qualified_name} WITH (partitionOverwriteMode = '{mode}')"
@@ -187,12 +213,14 @@ class Namespace:
         place = f"LOCATION {text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}")
         self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
-        self.segments = self._settle_segments(segments or spark.sparkContext.defaultParallelism)
+        self.segments = int(self.settle("segments", str(segments or segments_for(spark))))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, segments: int | None = None) -> Namespace:
-        """An empty namespace of its own in the cluster's shared folder."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", new_folder(spark, label), segments)
+        """An empty namespace in the cluster's shared folder, which lasts as long as its folder."""
+        name, folder = f"{label}_{uuid.uuid4().hex[:12]}", new_folder(spark, label)
+        at_end_of_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE"))
+        return cls(spark, name, folder, segments)
 
     def has(self, name: str) -> bool:
         """Whether the table is in the catalog, or has a folder that opening it would attach."""
@@ -217,12 +245,13 @@ class Namespace:
         table.replace(rows)
         return table
 
-    def _settle_segments(self, wanted: int) -> int:
+    def settle(self, setting: str, value: str) -> str:
+        """Note a setting in the database's folder unless it is there, and return what is noted."""
         for entry in children(self.spark, self.location):
-            if entry.startswith(_SEGMENTS_MARKER):
-                return int(entry.removeprefix(_SEGMENTS_MARKER))
-        touch(self.spark, f"{self.location}/{_SEGMENTS_MARKER}{wanted}")
-        return wanted
+            if entry.startswith(f"_{setting}-"):
+                return entry.removeprefix(f"_{setting}-")
+        touch(self.spark, f"{self.location}/_{setting}-{value}")
+        return value
 
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{name}")
@@ -238,7 +267,7 @@ class Namespace:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name}.{name}
                 ({", ".join(f"`{column}` {kind}" for column, kind in types.items())})
-                USING parquet {layout.clauses(self.segments)} {place}"""
+                {layout.clauses(self.segments)} {place}"""
         )
         if attach and layout.partitioning.columns:
             self.spark.catalog.recoverPartitions(f"{self.name}.{name}")

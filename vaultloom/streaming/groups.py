@@ -8,100 +8,108 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.network.membership import IS_MEMBER, PAIR, last_moves
 from vaultloom.network.profiles import VERSION_ORDER
-from vaultloom.operators.merge import narrowed, upsert_once
+from vaultloom.operators.deltas import DeltaTable
+from vaultloom.operators.segments import stored_matches
 from vaultloom.operators.versions import latest
-from vaultloom.sources.layouts import ByColumn, ByHash, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
 from vaultloom.streaming.runner import Schedule
 
+# A pair, and the hash of it that picks its segment.
+_KEYED_PAIR = ["pair_hash", *PAIR]
+
 
 class MemberCounts:
     """Keeps each group's numbers of members and former members.
 
     A pair's status follows from its latest join and latest leave, which no late event can undo.
-    Each micro-batch stores these for its own pairs, compares them with the earlier batches', and
-    adds the difference to the counts. So the table of pairs is only ever appended to.
+    These are kept in segments by pair, and compacted to one row per pair as batches pile up. Each
+    micro-batch looks its own pairs up where they lie, and adds the difference to the counts.
     """
 
     def __init__(self, namespace: Namespace):
-        self._moves = namespace.table(
+        self.moves = DeltaTable(
+            namespace,
             "member_moves",
-            "group_id bigint, user_id bigint, last_joined_at timestamp_ntz,"
-            " last_left_at timestamp_ntz, batch_id bigint",
-            Layout(ByColumn("batch_id")),
+            "pair_hash bigint, group_id bigint, user_id bigint,"
+            " last_joined_at timestamp_ntz, last_left_at timestamp_ntz",
+            _latest_moves,
+            segment_by="pair_hash",
+            fan_in=2,
         )
-        self._counts = namespace.table(
+        self._counts = DeltaTable(
+            namespace,
             "member_counts",
-            "group_id bigint, members bigint, former_members bigint,"
-            " last_event_dt timestamp_ntz, batch_id bigint",
-            Layout(ByHash("group_id")),
+            "group_id bigint, members bigint, former_members bigint, last_event_dt timestamp_ntz",
+            _summed_counts,
         )
 
     def start(self, log: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
-        return [schedule.each_batch(log, self.absorb)]
+        return [schedule.each_batch(log, self.absorb, numbering=self._counts.table)]
 
     def read(self) -> DataFrame:
-        return self._counts.read().drop("batch_id")
+        return self._counts.read()
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
-        self._moves.rewrite(last_moves(events).selectExpr("*", f"{batch_id}L AS batch_id"))
-        with Materialized(self._differences(batch_id)) as differences:
-            upsert_once(
-                self._counts,
-                differences.rows,
-                "group_id",
-                batch_id,
-                lambda both: both.groupBy("group_id").agg(
-                    F.expr("sum(members) AS members"),
-                    F.expr("sum(former_members) AS former_members"),
-                    F.expr("max(last_event_dt) AS last_event_dt"),
-                ),
-            )
-
-    def _differences(self, batch_id: int) -> DataFrame:
-        current = self._moves.snapshot([(str(batch_id),)])
-        earlier = narrowed(self._moves.snapshot().where(f"batch_id < {batch_id}"), current, PAIR)
+        """The counts go first, while the stored moves are still those from before this batch."""
+        moved = last_moves(events).select(F.xxhash64(*PAIR).alias("pair_hash"), "*")
+        with Materialized(moved, self.moves.table.spark) as current:
+            if not self._counts.has(batch_id):
+                self._counts.add(self._differences(current.rows), batch_id)
+            self.moves.add(current.rows, batch_id)
+
+    def _differences(self, current: DataFrame) -> DataFrame:
+        earlier = stored_matches(self.moves.table, current, _KEYED_PAIR, self.moves.partitions())
         # Every pair counts once as it is now, and is taken away as it was before.
-        signs = f"explode(IF(batch_id < {batch_id}, array(1, -1), array(1))) AS sign"
-        return (
-            current.union(earlier)
-            .selectExpr("*", signs)
-            .groupBy(*PAIR, "sign")
-            .agg(
-                F.expr("max(last_joined_at) AS last_joined_at"),
-                F.expr("max(last_left_at) AS last_left_at"),
-            )
-            .groupBy("group_id")
-            .agg(
-                F.expr(f"sum(IF({IS_MEMBER}, sign, 0)) AS members"),
-                F.expr(f"sum(IF({IS_MEMBER}, 0, sign)) AS former_members"),
-                F.expr("max(greatest(last_joined_at, last_left_at)) AS last_event_dt"),
+        signed = current.selectExpr("*", "1 AS sign").unionByName(
+            earlier.selectExpr(*current.columns, "explode(array(1, -1)) AS sign")
+        )
+        return _summed_counts(
+            _latest_moves(signed, "sign").selectExpr(
+                "group_id",
+                f"IF({IS_MEMBER}, sign, 0) AS members",
+                f"IF({IS_MEMBER}, 0, sign) AS former_members",
+                "greatest(last_joined_at, last_left_at) AS last_event_dt",
             )
         )
 
 
+def _latest_moves(moves: DataFrame, *also_by: str) -> DataFrame:
+    return moves.groupBy(*_KEYED_PAIR, *also_by).agg(
+        F.expr("max(last_joined_at) AS last_joined_at"), F.expr("max(last_left_at) AS last_left_at")
+    )
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("group_id").agg(
+        F.expr("sum(members) AS members"),
+        F.expr("sum(former_members) AS former_members"),
+        F.expr("max(last_event_dt) AS last_event_dt"),
+    )
+
+
 class GroupDirectory:
     """Keeps each group's winning exported version, and how many versions it has had."""
 
     def __init__(self, namespace: Namespace):
-        self._groups = namespace.table(
+        self._groups = DeltaTable(
+            namespace,
             "current_groups",
             "group_id bigint, exported_at timestamp_ntz, admin_id bigint, group_name string,"
-            " is_private boolean, versions_seen bigint, line_id bigint, batch_id bigint",
-            Layout(ByHash("group_id")),
+            " is_private boolean, versions_seen bigint, line_id bigint",
+            _winning_versions,
         )
 
     def start(self, versions: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
-        return [schedule.each_batch(versions.where("group_id IS NOT NULL"), self.absorb)]
+        keyed = versions.where("group_id IS NOT NULL")
+        return [schedule.each_batch(keyed, self.absorb, numbering=self._groups.table)]
 
     def read(self) -> DataFrame:
-        return self._groups.read().drop("line_id", "batch_id")
+        return self._groups.read().drop("line_id")
 
     def absorb(self, versions: DataFrame, batch_id: int) -> None:
-        winners = _winning_versions(versions.selectExpr("*", "1L AS versions_seen"))
-        with Materialized(winners, self._groups.spark) as batch:
-            upsert_once(self._groups, batch.rows, "group_id", batch_id, _winning_versions)
+        counted = versions.selectExpr("*", "1L AS versions_seen")
+        self._groups.add(_winning_versions(counted), batch_id)
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:

@@ -2,65 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.functions.literals import interval_literal
 from vaultloom.functions.times import time_slot
 from vaultloom.network.membership import PAIR, dated_events
+from vaultloom.operators.deltas import DeltaTable
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.merge import narrowed, new_rows
+from vaultloom.sources.layouts import ByDay, Layout
+from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
 from vaultloom.streaming.runner import Schedule
-from vaultloom.streaming.sinks import AppendSink
 
-# Slots are so many times as long as a join's reach, so that few joins are kept in two.
+# Slots are so many times as long as a join's reach, so that few joins are offered to two.
 _SLOT_FACTOR = 4
 
 
 class NewcomerMessages:
     """Appends to a table what users write in a group soon after they were added to it.
 
-    Either side of a match may arrive first, and the other any time later. So there is no
-    watermark, and the state grows with the input: keep it in RocksDB, as `build_session` does.
+    Either side of a match may arrive first, and the other any time later, so no watermark could
+    ever free a stream's state. Instead both sides are kept in a table by day, where an 'add' is a
+    row without a message. A micro-batch reads only the days that its own rows can reach.
     """
 
     def __init__(self, namespace: Namespace, within: timedelta = timedelta(hours=1)):
         self._within = within
-        self.matches = AppendSink(namespace, "messages_after_join")
+        self.seen = namespace.table(
+            "adds_and_messages",
+            "group_id bigint, user_id bigint, message_id bigint, at timestamp_ntz",
+            Layout(ByDay("at")),
+        )
+        self.matches = DeltaTable(
+            namespace,
+            "messages_after_join",
+            "group_id bigint, user_id bigint, joined_at timestamp_ntz,"
+            " message_id bigint, sent_at timestamp_ntz",
+        )
 
     def start(self, log: DataFrame, dialogs: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
-        return [self.matches.start(messages_after_join(log, dialogs, self._within), schedule)]
-
-
-def messages_after_join(log: DataFrame, dialogs: DataFrame, within: timedelta) -> DataFrame:
-    """Each distinct 'add' with each message that its user sent to the group `within` that time.
-
-    The join key includes a time slot, and an 'add' is offered to each slot that it reaches into. A
-    busy pair is thus spread over tasks, and a message is compared only with the joins near it.
-    """
-    adds = dated_events(log).where("event = 'add'").selectExpr(*PAIR, "datetime AS joined_at")
-    sent = dialogs.selectExpr("group_id", "sender_id AS user_id", "message_id", "sent_at").dropna()
-
-    length, reach = _SLOT_FACTOR * within, interval_literal(within)
-    first, last = time_slot("joined_at", length), time_slot(f"joined_at + {reach}", length)
-    joins = _distinct(adds).selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
-    messages = _distinct(sent).selectExpr("*", f"{time_slot('sent_at', length)} AS slot")
-    return (
-        joins.join(messages, [*PAIR, "slot"])
-        .where(f"sent_at >= joined_at AND sent_at - joined_at <= {reach}")
-        .drop("slot")
-    )
-
-
-def _distinct(stream: DataFrame) -> DataFrame:
-    """Drop copies in each Arrow batch first: a stream would shuffle them all to one task."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+        adds = dated_events(log).where("event = 'add'").selectExpr(*PAIR, "datetime AS at")
+        sent = dialogs.selectExpr("group_id", "sender_id AS user_id", "message_id", "sent_at AS at")
+        both = union_all([sent.dropna(), adds])
+        return [schedule.each_batch(both, self.absorb, numbering=self.matches.table)]
+
+    def absorb(self, arrived: DataFrame, batch_id: int) -> None:
+        """Store the matches that have a new side. They go first, so a replay finds none missing."""
+        batch = Materialized(arrived.distinct(), self.seen.spark).rows
+        stored = self.seen.snapshot(self.seen.partitions_for(self._reach(batch)))
+        near = Materialized(narrowed(stored.select(*self.seen.columns), batch, PAIR)).rows
+        fresh = Materialized(new_rows(batch, near, self.seen.columns)).rows
+        sides = fresh.selectExpr("*", "true AS is_new").union(near.selectExpr("*", "false"))
+        self.matches.add(self._match(sides), batch_id)
+        self.seen.append(fresh)
+
+    def _reach(self, rows: DataFrame) -> DataFrame:
+        """The days, as `at`, on which the rows' copies and partners can lie."""
+        span = interval_literal(self._within)
+        far = f"IF(message_id IS NULL, at + {span}, at - {span})"
+        return rows.selectExpr(f"explode(sequence(to_date(at), to_date({far}))) AS at")
+
+    def _match(self, sides: DataFrame) -> DataFrame:
+        """The join key includes a time slot, and an 'add' is offered to each slot that it reaches.
+
+        A busy pair is thus spread over tasks, and a message is compared only with joins near it.
+        """
+        length, reach = _SLOT_FACTOR * self._within, interval_literal(self._within)
+        first, last = time_slot("at", length), time_slot(f"at + {reach}", length)
+        joins = sides.where("message_id IS NULL").selectExpr(
+            *PAIR, "at AS joined_at", "is_new", f"explode(sequence({first}, {last})) AS slot"
+        )
+        messages = sides.where("message_id IS NOT NULL").selectExpr(
+            *PAIR, "message_id", "at AS sent_at", "is_new AS is_new_message", f"{first} AS slot"
+        )
+        return (
+            joins.join(messages, [*PAIR, "slot"])
+            .where("is_new OR is_new_message")
+            .where(f"sent_at >= joined_at AND sent_at - joined_at <= {reach}")
+        )

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from vaultloom.sources.scratch import new_folder
+from vaultloom.sources.scratch import new_folder, scratch_scope
+from vaultloom.sources.tables import Table
+
+# The property under which Spark gives a micro-batch the id that its checkpoint holds.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,34 @@ class Schedule:
         return writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        numbering: Table | None = None,
     ) -> StreamingQuery:
-        """Call `handle(batch, batch_id)`, which must bear being called twice for the last batch."""
-        return self.writer(stream).outputMode(mode).foreachBatch(handle).start()
+        """Call `handle(batch, batch_id)`, which must bear being called twice for the last batch.
+
+        `numbering` is a table that tells a replay by its batch id. Ids start again at 0 under a new
+        checkpoint, so the first stream to write it claims it, and any other is refused.
+        """
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            if numbering:
+                _claim(numbering, batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID))
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        return self.writer(stream).outputMode(mode).foreachBatch(handle_batch).start()
+
+
+def _claim(table: Table, stream_id: str) -> None:
+    owner = table.namespace.settle(f"stream_of_{table.name}", stream_id)
+    if owner != stream_id:
+        raise RuntimeError(
+            f"{table.qualified_name} is numbered by the stream {owner}, and this is {stream_id}."
+            " Resume from that stream's checkpoint, or write to a new database."
+        )
 
 
 class Inbox:

@@ -12,15 +12,18 @@ from vaultloom.concurrency import side_by_side
 from vaultloom.functions.literals import interval_literal
 from vaultloom.functions.times import time_slot
 from vaultloom.network.feed import is_timely
+from vaultloom.operators.deltas import DeltaTable
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
-from vaultloom.sources.layouts import ByColumn, Layout
+from vaultloom.sources.layouts import ByColumns, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
 from vaultloom.streaming.runner import Schedule
 
-# The partition of the sessions that no micro-batch has closed yet.
-_STILL_OPEN = -1
+_SESSION = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
+    " row_count bigint, group_count bigint"
+)
 _SLOT = ["user_id", "slot"]
 
 
@@ -42,31 +45,27 @@ class Sessionizer:
         allowed_delay: timedelta = timedelta(hours=24),
     ):
         self._idle, self._allowed_delay = idle, allowed_delay
-        self._sessions = namespace.table(
-            "user_sessions",
-            "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
-            " row_count bigint, group_count bigint, closed_by bigint",
-            Layout(ByColumn("closed_by")),
-        )
+        self._closed = DeltaTable(namespace, "user_sessions", _SESSION)
+        self._open = namespace.table("user_sessions_open", _SESSION)
         self._open_tallies = namespace.table(
             "user_session_tallies",
             "user_id bigint, slot bigint, group_id bigint, first_at timestamp_ntz,"
             " last_at timestamp_ntz, row_count bigint, parity int",
-            Layout(ByColumn("parity")),
+            Layout(ByColumns("parity")),
         )
 
     def start(self, feed: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         usable = feed.where("user_id IS NOT NULL").where(is_timely(self._allowed_delay))
-        return [schedule.each_batch(usable, self.absorb)]
+        return [schedule.each_batch(usable, self.absorb, numbering=self._closed.table)]
 
     def read(self) -> DataFrame:
         """All sessions so far. The open ones may still grow or merge."""
-        return self._sessions.read().drop("closed_by")
+        return self._closed.read().union(self._open.read())
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         tallies = self._tallies(events, batch_id)
         with (
-            Materialized(tallies, self._sessions.spark, clock="string(max(landed))") as batch,
+            Materialized(tallies, self._open.spark, clock="string(max(landed))") as batch,
             Materialized(self._runs(batch.rows, batch["clock"])) as runs,
         ):
             self._store(lookup(batch.rows, runs.rows, _SLOT, "inner"), batch_id)
@@ -88,15 +87,15 @@ class Sessionizer:
 
     def _store(self, placed: DataFrame, batch_id: int) -> None:
         """Write the sessions of tallies that know theirs, and keep the tallies of the open ones."""
-        closed_by = F.expr(f"IF(is_closed, {batch_id}L, {_STILL_OPEN}L) AS closed_by")
-        sessions = placed.groupBy("user_id", "session_start", "session_end", closed_by).agg(
+        sessions = placed.groupBy("user_id", "session_start", "session_end", "is_closed").agg(
             F.expr("sum(row_count) AS row_count"),
             F.expr("count(DISTINCT group_id) AS group_count"),
         )
-        # The row that landed last is in an open session, so both writes replace what was open.
+        # The row that landed last is in an open session, so the older tallies are replaced.
         still_open = placed.where("NOT is_closed").selectExpr("*", f"{batch_id % 2} AS parity")
-        with side_by_side(self._sessions.spark) as start:
-            start(self._sessions.rewrite, sessions)
+        with side_by_side(self._open.spark) as start:
+            start(self._closed.add, sessions.where("is_closed"), batch_id)
+            start(self._open.replace, sessions.where("NOT is_closed"))
             start(self._open_tallies.rewrite, still_open)
 
     def _runs(self, tallies: DataFrame, clock: str | None) -> DataFrame:

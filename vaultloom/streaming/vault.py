@@ -31,7 +31,7 @@ class VaultFeed:
         parsed = self._record.parse(lines).selectExpr(
             "* EXCEPT (line)", "IF(rejected_reason IS NULL, NULL, line) AS rejected_data"
         )
-        return [schedule.each_batch(parsed, self.absorb)]
+        return [schedule.each_batch(parsed, self.absorb, numbering=self.loader.rejects.table)]
 
     def absorb(self, parsed: DataFrame, batch_id: int) -> None:
         with Materialized(parsed, self._spark) as batch:

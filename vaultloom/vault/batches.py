@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vaultloom.concurrency import side_by_side
+from vaultloom.operators.deltas import DeltaTable
 from vaultloom.sources.delimited import REASON, accepted, rejected
-from vaultloom.sources.layouts import ByColumn, Layout
 from vaultloom.vault.model import Entity, LoadStamp
 from vaultloom.vault.store import Vault
 
@@ -22,10 +22,10 @@ class BatchLoader:
     def __init__(self, vault: Vault, reject_schema: str | None = None):
         source = vault.model.source
         self.vault = vault
-        self.rejects = vault.namespace.table(
+        self.rejects = DeltaTable(
+            vault.namespace,
             f"{source.name}_batch_rej",
             f"{reject_schema or source.schema}, {REASON} string, batch_id bigint",
-            Layout(ByColumn("batch_id")),
         )
 
     def load(
@@ -35,8 +35,11 @@ class BatchLoader:
         stamp: LoadStamp | None = None,
         on_written: Callable[[Entity], None] | None = None,
     ) -> None:
-        """Load a parsed or validated batch. Its rejects replace those of an earlier attempt."""
-        refused = rejected(checked).selectExpr("*", f"{batch_id}L AS batch_id")
-        with side_by_side(self.rejects.spark) as start:
-            start(self.rejects.rewrite, refused)
+        """Load a parsed or validated batch. Its rejects are stored once, however often it comes."""
+        with side_by_side(self.vault.namespace.spark) as start:
+            start(self._reject, rejected(checked), batch_id)
             self.vault.extend(accepted(checked), stamp, on_written)
+
+    def _reject(self, refused: DataFrame, batch_id: int) -> None:
+        if not self.rejects.read().where(f"batch_id = {batch_id}").count():
+            self.rejects.add(refused.selectExpr("*", f"{batch_id}L AS batch_id"))

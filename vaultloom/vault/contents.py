@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
 from vaultloom.sources.tables import Namespace
-from vaultloom.vault.model import Entity, Hub, Link, Satellite, VaultModel
+from vaultloom.vault.model import Entity, Hub, Link, Role, Satellite, VaultModel
 
 # The load time of a row that doesn't say when it was loaded.
 _NEVER = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
@@ -24,13 +25,15 @@ class VaultContents:
 
     `sound` promises unique keys, as this library's loads keep them, and saves every read a
     deduplication. Leave it off for a vault whose keys were never enforced. `prefix` is what its
-    tables have before the model's names.
+    tables have before the model's names. `pieces` has tables as `by_segments` cuts them, if each
+    link lies in the segments of its first hub.
     """
 
     model: VaultModel
     frames: Mapping[Entity, DataFrame]
     sound: bool = False
     prefix: str = ""
+    pieces: Mapping[Entity, Sequence[DataFrame]] = field(default_factory=dict)
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self.frames[entity]
@@ -56,21 +59,29 @@ class VaultContents:
         Orphans and null ids drop out.
         """
         if isinstance(entity, Hub):
-            rows = self[entity].where(f"{entity.business_key} IS NOT NULL")
-            rows = rows.selectExpr("*", f"{_LOADED} AS known_since")
-        else:
-            rows = self.decode(entity)
-        return self._once(rows, [entity.key, *entity.source_columns])
+            return self._hub_ids(entity, self[entity])
+        return self._once(self.decode(entity), [entity.key, *entity.source_columns])
+
+    def decode(self, entity: Link | Satellite, parent_ids: DataFrame | None = None) -> DataFrame:
+        """Every stored row with its business ids and `known_since`, once for each match.
 
-    def decode(self, entity: Link | Satellite) -> DataFrame:
-        """Every stored row with its business ids and `known_since`, once for each match."""
+        A caller who has the `ids` of a satellite's parent at hand can pass them.
+        """
         stored = self[entity]
-        rows = stored.selectExpr("*", f"{_LOADED} AS known_since")
-        for key, parent in self._parents(entity).items():
-            parent = parent.withColumnRenamed("known_since", "_parent_since")
-            rows = lookup(rows, parent, [key], "inner", probe=stored)
-            since = F.expr("greatest(known_since, _parent_since)")
-            rows = rows.withColumn("known_since", since).drop("_parent_since")
+        if isinstance(entity, Satellite):
+            parents = self.ids(entity.parent) if parent_ids is None else parent_ids
+            return _inherit(_dated(stored), parents, entity.key, stored)
+        if entity in self.pieces:
+            first, *others = entity.roles
+            sides = zip(self.pieces[entity], self.pieces[first.hub])
+            rows = union_all(
+                _inherit(_dated(links), self._role_ids(first, hub), first.key, links if i else None)
+                for i, (links, hub) in enumerate(sides)
+            )
+        else:
+            rows, others = _dated(stored), entity.roles
+        for role in others:
+            rows = _inherit(rows, self._role_ids(role, self[role.hub]), role.key, stored)
         return rows
 
     def facts(self, satellite: Satellite) -> DataFrame:
@@ -78,15 +89,29 @@ class VaultContents:
         columns = [*satellite.parent.source_columns, *satellite.payload]
         return self._once(self.decode(satellite), columns)
 
-    def _parents(self, entity: Link | Satellite) -> dict[str, DataFrame]:
-        if isinstance(entity, Satellite):
-            return {entity.key: self.ids(entity.parent)}
-        return {
-            role.key: self.ids(role.hub).toDF(role.key, role.column, "known_since")
-            for role in entity.roles
-        }
+    def _hub_ids(self, hub: Hub, rows: DataFrame) -> DataFrame:
+        named = rows.where(f"{hub.business_key} IS NOT NULL")
+        return self._once(_dated(named), [hub.key, hub.business_key])
+
+    def _role_ids(self, role: Role, hub_rows: DataFrame) -> DataFrame:
+        return self._hub_ids(role.hub, hub_rows).toDF(role.key, role.column, "known_since")
 
     def _once(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         if self.sound:
             return rows.select(*columns, "known_since")
         return rows.groupBy(*columns).agg(F.expr("min(known_since) AS known_since"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{_LOADED} AS known_since")
+
+
+def _inherit(rows: DataFrame, parents: DataFrame, key: str, probe: DataFrame | None) -> DataFrame:
+    """Add the parents' ids. Hot keys are sought in `probe`; without one, rows join in place."""
+    parents = parents.withColumnRenamed("known_since", "_parent_since")
+    if probe is None:
+        rows = rows.join(parents, key)
+    else:
+        rows = lookup(rows, parents, [key], "inner", probe)
+    since = F.expr("greatest(known_since, _parent_since)")
+    return rows.withColumn("known_since", since).drop("_parent_since")

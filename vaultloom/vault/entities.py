@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.skew import flag_matches
@@ -103,11 +103,25 @@ def unresolved_rows(model: VaultModel, resolved: DataFrame) -> DataFrame:
 
 def with_keys(model: VaultModel, entity: Hub | Link, rows: DataFrame) -> DataFrame:
     """Put the hash keys that follow from a row's ids in front. A link key hashes its hub keys."""
-    derive = model.keys.derive
+    types = dict(rows.dtypes)
+
+    def hub_key(column: str, name: str) -> Column:
+        return model.keys.for_ids(types[column]).derive(column).alias(name)
+
     if isinstance(entity, Hub):
-        return rows.select(derive(entity.business_key).alias(entity.key), "*")
-    rows = rows.select(*(derive(role.column).alias(role.key) for role in entity.roles), "*")
-    return rows.select(derive(*entity.role_keys).alias(entity.key), "*")
+        return rows.select(hub_key(entity.business_key, entity.key), "*")
+    rows = rows.select(*(hub_key(role.column, role.key) for role in entity.roles), "*")
+    return rows.select(model.keys.derive(*entity.role_keys).alias(entity.key), "*")
+
+
+def looked_up_roles(model: VaultModel) -> list[Role]:
+    """The roles in which an id may lack a hub row."""
+    return [role for link in model.links for role in link.roles if model.needs_lookup(role)]
+
+
+def finds_a_hub_row(model: VaultModel) -> str:
+    """SQL for whether any lookup of a resolved row succeeded."""
+    return " OR ".join(map(_found, looked_up_roles(model))) or "false"
 
 
 def _found(role: Role) -> str:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.keys import compact_key
 from vaultloom.functions.literals import text_literal
+from vaultloom.operators.deltas import DeltaTable
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.merge import upsert
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.versions import latest
 from vaultloom.sources.scratch import Materialized
-from vaultloom.sources.tables import Table
+from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault.entities import registering_rows, with_keys
 from vaultloom.vault.model import Hub, VaultModel
 
@@ -87,10 +87,12 @@ def append_unknown_ids(table: Table, hub: Hub, candidates: DataFrame) -> None:
                 return
 
 
-def merge_earliest(table: Table, hub: Hub, rows: DataFrame, time: str) -> None:
-    """Insert unknown hub rows, and replace a stored one if the new row's `time` is earlier.
+def correctable_hub(namespace: Namespace, hub: Hub, schema: str, time: str) -> DeltaTable:
+    """A hub in which an added row replaces the stored one of its id if its `time` is earlier.
 
     Any time is earlier than null. On a tie the stored row stays, so a replay changes nothing.
     """
-    preference = [f"TIMESTAMP_NTZ '1970-01-01' - {time}", "NOT _incoming"]
-    upsert(table, rows, lambda both: latest(both, [hub.business_key], preference))
+    preference = [f"TIMESTAMP_NTZ '1970-01-01' - {time}", "-version"]
+    return DeltaTable(
+        namespace, hub.table, schema, lambda rows: latest(rows, [hub.business_key], preference)
+    )

@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from vaultloom.functions.keys import COMPACT, KeyScheme
+from vaultloom.functions.keys import WIDE, KeyScheme
 from vaultloom.functions.literals import text_literal, time_literal
 from vaultloom.sources.delimited import RecordFormat
 from vaultloom.sources.layouts import ByAge, Layout
@@ -20,7 +20,7 @@ from vaultloom.sources.layouts import ByAge, Layout
 LOAD_COLUMNS = {"load_dt": "timestamp_ntz", "load_src": "string"}
 LOAD_SOURCE_WIDTH = 20
 
-_RESERVED_COLUMNS = {*LOAD_COLUMNS, *ByAge.derived, "reason", "copies"}
+_RESERVED_COLUMNS = {*LOAD_COLUMNS, *ByAge.derived, "reason", "copies", "held_since"}
 
 
 def _utc_now() -> datetime:
@@ -176,7 +176,7 @@ class VaultModel:
     hubs: tuple[Hub, ...]
     links: tuple[Link, ...] = ()
     satellites: tuple[Satellite, ...] = ()
-    keys: KeyScheme = COMPACT
+    keys: KeyScheme = WIDE
 
     def __post_init__(self) -> None:
         columns = set(self.source.columns)
@@ -206,11 +206,17 @@ class VaultModel:
     def column_types(self, entity: Entity) -> dict[str, str]:
         """The columns of a table, in order."""
         source_types = {each.name: each.type for each in self.source.fields}
-        types = {entity.key: self.keys.sql_type}
+
+        def key_of(column: str) -> str:
+            return self.keys.for_ids(source_types[column]).sql_type
+
+        owner = entity.parent if isinstance(entity, Satellite) else entity
+        is_hub_key = isinstance(owner, Hub)
+        types = {entity.key: key_of(owner.business_key) if is_hub_key else self.keys.sql_type}
         if isinstance(entity, Hub):
             copied = {entity.business_key: entity.business_key, **entity.earliest}
         elif isinstance(entity, Link):
-            types.update(dict.fromkeys(entity.role_keys, self.keys.sql_type))
+            types.update({role.key: key_of(role.column) for role in entity.roles})
             copied = {}
         else:
             copied = entity.payload

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vaultloom.concurrency import side_by_side
 from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.merge import append_new
+from vaultloom.operators.swaps import Replacement, finish_swap, swap
 from vaultloom.sources.delimited import REASON, RecordFormat, accepted, rejected
-from vaultloom.sources.layouts import ByColumn, Layout
+from vaultloom.sources.layouts import ByColumns, Layout
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace, Table
 
@@ -16,6 +16,8 @@ from vaultloom.sources.tables import Namespace, Table
 class Staging:
     """A record format's staging and reject tables, created if absent.
 
+    Text is parsed once, into `<name>_parsed`, where a refused line keeps its text and its reason.
+    The reject table is filled from those columns, and the staging table is a view of the rest.
     `provenance` declares the columns that come with each line and say where it is from.
     """
 
@@ -25,37 +27,39 @@ class Staging:
         self.namespace = namespace
         self.record = record
         self._provenance = provenance
-        self._table = namespace.table(
-            record.name, f"{record.schema}, origin string", Layout(ByColumn("origin"))
+        refusal = f"{provenance}, rejected_data string, {REASON} string"
+        self._parsed = namespace.table(
+            f"{record.name}_parsed",
+            f"{record.schema}, {refusal}, origin string",
+            Layout(ByColumns("origin")),
         )
-        self.rejects = namespace.table(
-            f"{record.name}_rej",
-            f"{provenance}, rejected_data string, {REASON} string",
-            Layout(ByColumn(REASON)),
+        self.rejects = namespace.table(f"{record.name}_rej", refusal, Layout(ByColumns(REASON)))
+        namespace.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {namespace.name}.{record.name} AS
+                SELECT {", ".join(record.columns)}, origin FROM {self._parsed.qualified_name}
+                WHERE {REASON} IS NULL"""
         )
 
     def read(self) -> DataFrame:
         """The staged rows, repeats included."""
-        return self._table.snapshot().select(*self.record.columns)
+        return accepted(self._parsed.snapshot()).select(*self.record.columns)
 
     def replace(self, lines: DataFrame) -> dict[str, int]:
         """Stage the valid `line`s and reject the others, in place of what an earlier run left.
 
         Neither write shuffles. Returns the stored row counts of both tables.
         """
-        parsed = self.record.parse(lines)
-        rows = accepted(parsed).selectExpr("*", "'parsed' AS origin")
-        refused = rejected(parsed).withColumnRenamed("line", "rejected_data")
+        finish_swap(self.rejects)
         if self.namespace.has(self._recovered_name):
             self._recovered().drop()
-        with side_by_side(self.namespace.spark) as start:
-            start(self._table.replace, rows)
-            start(self.rejects.replace, refused)
+        text = f"IF({REASON} IS NULL, NULL, line) AS rejected_data"
+        self._parsed.replace(self.record.parse(lines).selectExpr("*", text, "'parsed' AS origin"))
+        self.rejects.replace(rejected(self._parsed.snapshot()))
         return self.row_counts()
 
     def row_counts(self) -> dict[str, int]:
         """Count and log the staged rows and the rejects."""
-        return count_rows({table.name: table.scan() for table in (self._table, self.rejects)})
+        return count_rows({self.record.name: self.read(), self.rejects.name: self.rejects.scan()})
 
     def recover_rejects(self) -> DataFrame:
         """Move the rejects that are only untidy to staging, and return all moved so far.
@@ -63,16 +67,17 @@ class Staging:
         A line is first recorded in a table of its own, from which staging's partition of recovered
         rows is written, and only then leaves the rejects. No rerun can lose or double it.
         """
+        finish_swap(self.rejects)
         refused = self.rejects.read().withColumnRenamed(REASON, "_first_reason")
         recovered = self._recovered()
         line = [column for column in self.rejects.columns if column != REASON]
         with Materialized(self.record.parse_leniently(refused, "rejected_data")) as retried:
             append_new(recovered, accepted(retried.rows), line)
-            self._table.rewrite(recovered.read().selectExpr("*", "'recovered' AS origin"))
+            verdict = f"string(NULL) AS {REASON}", "'recovered' AS origin"
+            self._parsed.rewrite(recovered.read().selectExpr("*", *verdict))
 
             remaining = rejected(retried.rows).selectExpr(*line, f"_first_reason AS {REASON}")
-            emptied = self.rejects.partitions() - self.rejects.partitions_for(remaining)
-            self.rejects.rewrite(remaining, emptied)
+            swap(Replacement(self.rejects, remaining, self.rejects.partitions()))
         return recovered.read()
 
     @property

@@ -8,7 +8,7 @@ that cannot be read or is refused leaves the vault as it was.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -18,23 +18,34 @@ from pyspark.sql import functions as F
 from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.constraints import count_rows
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.merge import append_new, new_rows
-from vaultloom.operators.partitions import compact, finish_regrouping, regroup
-from vaultloom.operators.skew import balanced
-from vaultloom.sources.layouts import ByColumn, Layout
-from vaultloom.sources.scratch import Materialized
+from vaultloom.operators.merge import append_new, without
+from vaultloom.operators.partitions import compact, regroup
+from vaultloom.operators.segments import by_segments, stored_matches, unstored_rows
+from vaultloom.operators.swaps import finish_swap, swap
+from vaultloom.sources.layouts import ByColumns, Layout
+from vaultloom.sources.scratch import Materialized, scratch_scope
+from vaultloom.sources.sizes import is_small
 from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault import entities
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.entities import MISSING_HUB, NULL_KEY
-from vaultloom.vault.model import Entity, Hub, LoadStamp, Satellite, VaultModel, standard_layout
+from vaultloom.vault.model import (
+    Entity,
+    Hub,
+    Link,
+    LoadStamp,
+    Satellite,
+    VaultModel,
+    standard_layout,
+)
 
 log = logging.getLogger(__name__)
 
-# The quarantine's two partitions.
-_WAITING = [(MISSING_HUB,)]
-_UNKEYED = [(NULL_KEY,)]
+# A waiting row that no longer waits.
+_RELEASED = f"held_since IS NOT NULL AND reason IS DISTINCT FROM '{MISSING_HUB}'"
 
+# Loads check shorter keys than this for collisions.
+_SAFE_KEY_BITS = 128
 _TOLERATED_COLLISION_RISK = 0.001
 
 
@@ -66,6 +77,10 @@ class UnresolvedRowsError(ValueError):
         self.census = census
 
 
+class KeyCollisionError(ValueError):
+    """Two rows of a link would share a short hash key, and so each other's history."""
+
+
 class Vault:
     """A model's tables in a namespace, created if absent, with a quarantine for its source."""
 
@@ -82,8 +97,8 @@ class Vault:
         self._tables = {entity: self._open(entity) for entity in model.entities}
         self.quarantine = namespace.table(
             f"{model.source.name}_unresolved",
-            f"{model.source.schema}, reason string, copies bigint",
-            Layout(ByColumn("reason")),
+            f"{model.source.schema}, copies bigint, reason string, held_since date",
+            Layout(ByColumns("reason", "held_since")),
         )
 
     def table(self, entity: Entity, as_of: date | None = None) -> Table:
@@ -92,8 +107,13 @@ class Vault:
 
     def contents(self) -> VaultContents:
         """The stored tables, for reading, checking and copying."""
-        frames = {entity: balanced(table) for entity, table in self._tables.items()}
-        return VaultContents(self.model, {**self._foreign_hubs(), **frames}, sound=True)
+        pieces = dict(zip(self._tables, zip(*by_segments(*self._tables.values()))))
+        frames = {**self._foreign_hubs(), **{each: union_all(pieces[each]) for each in pieces}}
+        for link in self.model.links:
+            first = link.roles[0]
+            if first.hub not in pieces or self._tables[link].layout.segment_by != first.key:
+                del pieces[link]
+        return VaultContents(self.model, frames, sound=True, pieces=pieces)
 
     def row_counts(self) -> dict[str, int]:
         """Count and log the rows of every table, and warn of a link that has outgrown its keys."""
@@ -112,15 +132,16 @@ class Vault:
         Rows that cannot be tied to hubs replace the quarantine or, if `strict`, raise
         `UnresolvedRowsError`. A refresh that stopped halfway is put right by running it again.
         """
-        model, stamp = self.model, stamp or LoadStamp()
-        distinct = entities.distinct_rows(model, source)
-        with self._resolve(distinct, entities.own_hubs(model, source), source) as resolved:
+        stamp = stamp or LoadStamp()
+        self.recover()
+        with self.resolve_whole(source) as resolved:
             census = Census(**resolved.metrics)
             if strict and (census.null_key_rows or census.missing_hub_rows):
                 raise UnresolvedRowsError(census)
-            unresolved = entities.unresolved_rows(model, resolved.rows)
+            for link in self.model.links:
+                self._refuse_collisions(link, entities.link_rows(self.model, link, resolved.rows))
             with side_by_side(self._spark) as start:
-                start(self.quarantine.replace, unresolved)
+                start(self.replace_quarantine, resolved.rows, stamp)
                 self._replace_all(resolved.rows, stamp)
         return RefreshReport(census, self.row_counts())
 
@@ -136,38 +157,54 @@ class Vault:
         in the satellites. So a load may stop after any table and simply be run again, and a
         replayed one adds nothing. `on_written` is told of each table as it is done. Returns the
         number of rows that each table gained.
+
+        The batch is taken to the stored segments, which are never shuffled. The quarantine is
+        appended to, and only its days from which rows are released are rewritten.
         """
-        model = self.model
-        waiting = self.quarantine.snapshot(_WAITING)
-        pending = union_all([source.select(model.source.columns), waiting])
-        # A row that is sent again while it waits is not counted twice.
-        copies = F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
-        distinct = pending.groupBy(model.source.columns).agg(copies)
-        hubs = {
-            hub: union_all([self._tables[hub].snapshot(), entities.registering_rows(hub, source)])
-            for hub in model.hubs
-        }
-        with self._resolve(distinct, hubs, pending) as resolved:
-            census = Census(**resolved.metrics)
-            unresolved = entities.unresolved_rows(model, resolved.rows)
+        stamp, columns = stamp or LoadStamp(), self.model.source.columns
+        self.recover()
+        with scratch_scope():
+            resolved = self._resolve_increment(source)
             with side_by_side(self._spark) as start:
-                if census.null_key_rows:
-                    unkeyed = unresolved.where(f"reason = '{NULL_KEY}'")
-                    start(append_new, self.quarantine, unkeyed, model.source.columns, _UNKEYED)
-                gained = self._insert_new(model.entities, resolved.rows, stamp, on_written)
-            if census.missing_hub_rows:
-                self.quarantine.rewrite(unresolved.where(f"reason = '{MISSING_HUB}'"))
-            else:
-                self.quarantine.drop_partitions(_WAITING)
+                if resolved["unresolved"]:
+                    held = self._unresolved(resolved.rows, stamp)
+                    start(append_new, self.quarantine, held, [*columns, "reason"])
+                gained = self._insert_new(self.model.entities, resolved.rows, stamp, on_written)
+            if resolved["released"]:
+                released = resolved.rows.where(_RELEASED).withColumn("reason", F.lit(MISSING_HUB))
+                swap(without(self.quarantine, released, columns))
         return gained
 
     def extend_hubs(self, source: DataFrame, stamp: LoadStamp | None = None) -> dict[str, int]:
         """Insert only the hub rows that `source` adds, for another model's links to refer to."""
-        return self._insert_new(self.model.hubs, source, stamp)
+        self.recover()
+        with scratch_scope():
+            return self._insert_new(self.model.hubs, source, stamp or LoadStamp())
 
     def maintain(self, as_of: date) -> None:
         """Fold aged partitions into months and years, and merge the files of many small loads."""
+        self.recover()
         for_each(self._spark, self._tables.values(), lambda table: compact(regroup(table, as_of)))
+        compact(self.quarantine)
+
+    def recover(self) -> None:
+        """Complete any replacement of partitions that stopped halfway. Every load begins so."""
+        finish_swap(*self._tables.values(), self.quarantine)
+
+    def resolve_whole(self, source: DataFrame) -> Materialized:
+        """The snapshot of a source that stands alone, with its `Census` as metrics."""
+        model = self.model
+        hubs = {**self._foreign_hubs(), **entities.own_hubs(model, source)}
+        return Materialized(
+            entities.resolve(model, entities.distinct_rows(model, source), hubs, source),
+            input_rows="coalesce(sum(copies), 0)",
+            null_key_rows=f"coalesce(sum(IF(reason = '{NULL_KEY}', copies, 0)), 0)",
+            missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
+        )
+
+    def replace_quarantine(self, resolved: DataFrame, stamp: LoadStamp) -> None:
+        """Make the unresolved rows of a whole source all that the quarantine holds."""
+        self.quarantine.replace(self._unresolved(resolved, stamp))
 
     def _open(self, entity: Entity) -> Table:
         types = self.model.column_types(entity)
@@ -180,20 +217,50 @@ class Vault:
         foreign = named - set(self.model.hubs)
         return {hub: self.namespace.existing(hub.table).snapshot() for hub in foreign}
 
-    def _resolve(
-        self, distinct: DataFrame, own_hubs: Mapping[Hub, DataFrame], probe: DataFrame
-    ) -> Materialized:
-        """The snapshot of a load, with the fields of its `Census` as metrics."""
+    def _resolve_increment(self, source: DataFrame) -> Materialized:
+        """The snapshot of a batch, and of those waiting rows for which a hub row is there now."""
+        model = self.model
+        days = [day for day in self.quarantine.partitions() if day[0] == MISSING_HUB]
+        waiting = self.quarantine.snapshot(days).drop("reason")
+        pending = union_all([source.select(model.source.columns), waiting])
+        hubs = {role.hub for role in entities.looked_up_roles(model)}
+        known = {hub: self._known_ids(hub, source, pending) for hub in hubs}
+        checked = entities.resolve(model, pending, known)
+        # A row that is sent again while it waits is not counted twice.
+        copies = F.expr("greatest(count_if(copies IS NULL), max(copies)) AS copies")
         return Materialized(
-            entities.resolve(self.model, distinct, {**self._foreign_hubs(), **own_hubs}, probe),
-            input_rows="coalesce(sum(copies), 0)",
-            null_key_rows=f"coalesce(sum(IF(reason = '{NULL_KEY}', copies, 0)), 0)",
-            missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
+            checked.where(f"held_since IS NULL OR {entities.finds_a_hub_row(model)}")
+            .groupBy(checked.drop("copies", "held_since").columns)
+            .agg(copies, F.expr("max(held_since) AS held_since")),
+            unresolved="count(reason)",
+            released=f"count_if({_RELEASED})",
         )
 
+    def _known_ids(self, hub: Hub, source: DataFrame, pending: DataFrame) -> DataFrame:
+        """At least those ids of `pending` that the hub holds, or will once `source` is loaded."""
+        layout = self._layout(hub, date.today())
+        table = self._tables.get(hub) or replace(self.namespace.existing(hub.table), layout=layout)
+        stored = table.snapshot()
+        if not is_small(stored):
+            roles = [role for role in entities.looked_up_roles(self.model) if role.hub is hub]
+            named = F.explode(F.array(*(role.column for role in roles))).alias(hub.business_key)
+            wanted = entities.with_keys(self.model, hub, pending.select(named).dropna().distinct())
+            stored = stored_matches(table, wanted, hub.natural_key)
+        arriving = [entities.registering_rows(hub, source)] if hub in self.model.hubs else []
+        return union_all(rows.select(hub.business_key) for rows in [stored, *arriving])
+
+    def _unresolved(self, resolved: DataFrame, stamp: LoadStamp) -> DataFrame:
+        since = f"DATE '{stamp.load_dt.date()}' AS held_since"
+        return entities.unresolved_rows(self.model, resolved).selectExpr("*", since)
+
+    def _refuse_collisions(self, link: Link, rows: DataFrame) -> None:
+        """Short keys cost a shuffle of all the link's keys, to show that they are still unique."""
+        if self.model.keys.bits < _SAFE_KEY_BITS:
+            if shared := rows.groupBy(link.key).count().where("count > 1").count():
+                raise KeyCollisionError(f"{shared} keys of {link.table} collide; rekey the vault")
+
     def _replace_all(self, resolved: DataFrame, stamp: LoadStamp) -> None:
         def replace_table(entity: Entity) -> None:
-            finish_regrouping(self._tables[entity])
             rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
             self.table(entity, stamp.load_dt.date()).replace(rows)
 
@@ -204,11 +271,10 @@ class Vault:
         self,
         tables: Sequence[Entity],
         resolved: DataFrame,
-        stamp: LoadStamp | None,
+        stamp: LoadStamp,
         on_written: Callable[[Entity], None] | None = None,
     ) -> dict[str, int]:
         """Find the unseen rows of all these tables at once, then append them, parents first."""
-        stamp = stamp or LoadStamp()
 
         def append(entity: Entity) -> None:
             with unseen[entity].result() as found:
@@ -226,8 +292,11 @@ class Vault:
 
     def _unseen_rows(self, entity: Entity, resolved: DataFrame) -> Materialized:
         rows, table = entities.entity_rows(self.model, entity, resolved), self._tables[entity]
-        finish_regrouping(table)
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
-        stored = table.snapshot(table.partitions_for(rows) if prunable else None)
-        return Materialized(new_rows(rows, stored, entity.natural_key), size="count(*)")
+        partitions = table.partitions_for(rows) if prunable else None
+        unseen = unstored_rows(table, rows, entity.natural_key, partitions)
+        found = Materialized(unseen, size="count(*)")
+        if isinstance(entity, Link) and found["size"]:
+            self._refuse_collisions(entity, union_all([table.snapshot(), found.rows]))
+        return found
