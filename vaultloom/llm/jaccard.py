@@ -121,7 +121,7 @@ def near_duplicate_groups(
     postings = Materialized(_postings(camps, rule)).rows
     links = _verify(_candidates(postings, rule), sets, rule).union(followers)
 
-    labels = Materialized(connected_components(links.select("a", "b"))).rows
+    labels = connected_components(links.select("a", "b"))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(labels, smallest, ["component"], "inner")
     named = Materialized(named.selectExpr("node AS representative", "smallest")).rows
@@ -159,7 +159,7 @@ def _one_row_per_id(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _distinct_sets(
     docs: DataFrame, rule: Similarity, key: str, text: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document's representative, and (id, size, tokens, matches) of those that may link."""
+    """Each document's representative, and the (id, size, tokens) of those that may link."""
     texts = _one_row_per_id(docs, key, text).select(
         F.col(key).cast("bigint").alias("id"), whole_text(text).alias("text")
     )
@@ -172,41 +172,18 @@ def _distinct_sets(
         .selectExpr("id", "int(size) AS size", "tokens", f"{content} AS content")
     ).rows
 
-    firsts = sets.groupBy("content").agg(F.min("id").alias("first"))
+    firsts = Materialized(sets.groupBy("content").agg(F.min("id").alias("first"))).rows
     copies = lookup(sets.select("id", "content"), firsts, ["content"], "inner")
     members = shingles.sizes.join(copies, "id", "left").selectExpr(
         "id AS doc_id", "size AS n_shingles", "coalesce(first, id) AS representative"
     )
     distinct = sets.join(firsts.selectExpr("first AS id"), "id", "left_semi")
-    return Materialized(members).rows, Materialized(_choose_matches(distinct, rule)).rows
-
-
-def _choose_matches(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Give each set the number of `matches` for which its estimated cost is least.
-
-    The cost is the postings that its prefix meets, plus verifying the candidates among them. A
-    candidate uses up at least `matches` of those postings, which bounds how many there are.
-    """
-
-    def met(tokens: str) -> str:
-        return f"aggregate({tokens}, 0D, (total, t) -> total + {token_frequency('t')} - 1)"
-
-    least = rule.least_overlap("size")
-    postings = f"(met + {met('slice(tokens, shortest + 1, m - 1)')})"
-    cost = f"{postings} * (1 + {_VERIFY_COST} * size(tokens) / m)"
-    options = f"sequence(1, least({rule.max_matches}, {least}))"
-    cheapest = f"array_min(transform({options}, m -> struct({cost}, m AS m))).m"
-    return (
-        sets.withColumn("shortest", F.expr(f"size(tokens) - {least} + 1"))
-        .withColumn("met", F.expr(met("slice(tokens, 1, shortest)")))
-        .withColumn("matches", F.expr(cheapest))
-        .select("id", "size", "tokens", "matches")
-    )
+    return Materialized(members).rows, Materialized(distinct.drop("content")).rows
 
 
 def _postings(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """One row per prefix `token`. `rest` counts the set's `shared` tokens from this one on."""
-    prefix = f"slice(tokens, 1, size(tokens) - {rule.least_overlap('size')} + matches)"
+    """One row per `token` of the longest prefix. `rest` counts the `shared` tokens from it on."""
+    prefix = f"slice(tokens, 1, size(tokens) - {rule.least_overlap('size')} + {rule.max_matches})"
     return (
         sets.selectExpr("* EXCEPT (tokens)", "size(tokens) AS shared", f"{prefix} AS prefix")
         .selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, token)")
@@ -215,18 +192,23 @@ def _postings(sets: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _crowd_leaders(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """(a, b) for each set b and the set a of its crowds that has the least of its own."""
-    postings = _postings(sets, rule).selectExpr(
-        "token", "id", "struct(1 - shared / size AS own, size, id) AS standing"
-    )
+    """(a, b) for each set b and the set a that leads most of the crowds in which b stands.
+
+    A crowd is led by its most typical set, the one whose tokens are the most frequent on average.
+    """
+    commonness = f"aggregate(tokens, 0D, (total, t) -> total + ln({token_frequency('t')})) / size"
+    standing = f"struct(-{commonness} AS rarity, size, id) AS standing"
+    postings = _postings(sets.selectExpr("*", standing), rule).select("token", "id", "standing")
     crowds = postings.groupBy("token").agg(
         F.expr("min(standing) AS leader"), F.expr("count(*) AS n")
     )
     crowds = Materialized(crowds.where(f"n > {rule.crowd}").drop("n")).rows
     return (
         lookup(postings.drop("standing"), crowds, ["token"], "inner")
-        .groupBy(F.col("id").alias("b"))
-        .agg(F.expr("min(leader).id AS a"))
+        .groupBy(F.col("id").alias("b"), "leader")
+        .count()
+        .groupBy("b")
+        .agg(F.expr("min(struct(-count, leader)).leader.id AS a"))
         .where("a <> b")
     )
 
@@ -259,21 +241,50 @@ def _candidates(postings: DataFrame, rule: Similarity) -> DataFrame:
 def _contested(postings: DataFrame, rule: Similarity) -> DataFrame:
     """The postings that may pair across camps, with their list's `rows` and `columns` of tiles."""
     camps = postings.groupBy("token", "camp").agg(
-        F.expr("count(*) AS n"), F.expr("min(size) AS smallest")
+        F.expr("count(*) AS n"), F.expr("min(size) AS smallest"), F.expr("sum(size) AS sizes")
     )
     lists = camps.groupBy("token").agg(
         F.expr("max(struct(n, camp)).camp AS largest_camp"),
+        F.expr("sum(n) AS listed"),
+        F.expr("sum(n) - max(n) AS outsiders"),
         F.expr("min(smallest) AS smallest"),
-        F.expr(f"int(ceil((sum(n) - max(n)) / {_TILE_SETS})) AS rows"),
-        F.expr(f"int(ceil(sum(n) / {_TILE_SETS})) AS columns"),
+        F.expr("sum(sizes) / sum(n) AS typical"),
     )
+    lists = Materialized(lists.where("outsiders > 0")).rows
+    listed = lookup(postings, lists, ["token"], "inner")
+    reach = "least(shared, rest + matches - 1)"
     return (
-        lookup(postings, Materialized(lists.where("rows > 0")).rows, ["token"], "inner")
-        .where(rule.suffices("least(shared, rest + matches - 1)", "size", "smallest"))
-        .selectExpr(*postings.columns, "camp = largest_camp AS inside", "rows", "columns")
+        _choose_matches(listed.selectExpr("*", "camp = largest_camp AS inside"), rule)
+        .where(f"{reach} >= {rule.least_overlap('size')}")
+        .where(rule.suffices(reach, "size", "smallest"))
+        .selectExpr(
+            *postings.columns,
+            "matches",
+            "inside",
+            f"int(ceil(outsiders / {_TILE_SETS})) AS rows",
+            f"int(ceil(listed / {_TILE_SETS})) AS columns",
+        )
     )
 
 
+def _choose_matches(listed: DataFrame, rule: Similarity) -> DataFrame:
+    """Give each set the number of `matches` for which its estimated cost is least.
+
+    A prefix meets the other sets of a list if it would meet one of the list's typical size. The
+    cost is those meetings, plus verifying the candidates among them. A candidate takes at least
+    `matches` meetings, which bounds how many there are.
+    """
+
+    def option(matches: int) -> str:
+        meets = rule.suffices(f"least(shared, rest + {matches - 1})", "size", "typical")
+        met = f"sum(IF({meets}, IF(inside, outsiders, listed - 1), 0)) OVER (PARTITION BY id)"
+        return f"struct({met} * (1 + {_VERIFY_COST / matches}D * shared) AS cost, {matches} AS m)"
+
+    options = ", ".join(map(option, range(1, rule.max_matches + 1)))
+    cheapest = f"least(array_min(array({options})).m, {rule.least_overlap('size')})"
+    return listed.withColumn("matches", F.expr(cheapest))
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """The (a, b) pairs that link, with their exact `overlap` and `jaccard`."""
     sided = pairs = Materialized(pairs).rows
