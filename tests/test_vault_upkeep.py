@@ -13,7 +13,7 @@ from vaultloom.functions.keys import PORTABLE
 from vaultloom.network.inputs import SCHEMAS, inherited_vault
 from vaultloom.network.profiles import UserDirectory
 from vaultloom.network.readers import EVENT
-from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, HISTORY, USERS
+from vaultloom.network.schema import ACTIVITY, COMPACT_VAULT, GROUP_LOG, HISTORY, USERS
 from vaultloom.sources.tables import Namespace
 from vaultloom.vault import audit
 from vaultloom.vault.contents import VaultContents
@@ -44,11 +44,11 @@ def test_verification_names_the_broken_constraints(damaged):
 
 
 def test_a_repair_keeps_the_first_loaded_row_and_accounts_for_all_others(damaged, namespace):
-    target = Vault(namespace, ACTIVITY_VAULT, flat_layout)
+    target = Vault(namespace, COMPACT_VAULT, flat_layout)
 
     repair(damaged, target)
 
-    for entity in ACTIVITY_VAULT.entities:
+    for entity in COMPACT_VAULT.entities:
         set_aside = tuples(stored(namespace, f"{entity.table}_removed"))
         removed = [tuple(row) for *row, _, copies in set_aside for _ in range(copies)]
         assert bag(target.contents()[entity]) + bag(removed) == bag(damaged[entity])
@@ -63,7 +63,7 @@ def test_a_repair_keeps_the_first_loaded_row_and_accounts_for_all_others(damaged
 
 
 def test_a_rekeyed_vault_is_sound_and_holds_the_same_events(damaged, namespace):
-    target = Vault(namespace, replace(ACTIVITY_VAULT, keys=PORTABLE), flat_layout)
+    target = Vault(namespace, replace(COMPACT_VAULT, keys=PORTABLE), flat_layout)
 
     mapped = set(tuples(rekey(damaged, target)[ACTIVITY], ["old_key"]))
 
@@ -102,7 +102,7 @@ def test_a_sample_is_a_subset_without_new_orphans_and_holds_smaller_ones(spark,
 
 def test_a_new_id_whose_key_is_taken_gets_another_and_is_appended_once(spark, namespace):
     log = frame(spark, GROUP_LOG.schema, golden.LOADED)
-    candidates = golden.RUN.apply(hub_rows(ACTIVITY_VAULT, USERS, log))
+    candidates = golden.RUN.apply(hub_rows(COMPACT_VAULT, USERS, log))
     # User 2 is stored under the key that user 1 would get.
     table = namespace.store("h_users", candidates.where("user_id = 1").replace(1, 2, "user_id"))
     old_files = files_of(table)

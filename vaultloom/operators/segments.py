@@ -96,7 +96,7 @@ def _meet(
         pieces = [Materialized(joined, table.spark).rows]
         if crowded:
             rest = Materialized(batch.where(segment.isin(crowded)), table.spark).rows
-            pieces.append(by_splits(rest, stored.where(_in_segments(crowded))))
+            pieces.append(by_splits(rest, _only(stored, crowded)))
     return union_all(pieces)
 
 
@@ -113,13 +113,18 @@ def _crowded_segments(table: Table, stored: DataFrame) -> set[int]:
 def _pieces(table: Table, by_splits: DataFrame, crowded: Collection[int]) -> list[DataFrame]:
     by_name = table.scan()
     if crowded:
-        pieces = [by_name.where(~_in_segments(crowded)), by_splits.where(_in_segments(crowded))]
+        pieces = [by_name.where(~_in_segments(crowded)), _only(by_splits, crowded)]
     else:
         # Only its files tell that a partitioned table is small enough to be broadcast.
         pieces = [by_splits if is_small(by_splits) and not is_small(by_name) else by_name]
     return [piece.select(*table.columns) for piece in pieces]
 
 
+def _only(snapshot: DataFrame, segments: Collection[int]) -> DataFrame:
+    """An empty snapshot has no files whose names could be filtered."""
+    return snapshot if snapshot.isEmpty() else snapshot.where(_in_segments(segments))
+
+
 def _in_segments(segments: Collection[int]) -> Column:
     """A filter on the names of files, so that those of other segments are not even opened."""
     if not segments:

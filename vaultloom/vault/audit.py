@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,20 +23,30 @@ def repeated_keys(vault: VaultContents) -> DataFrame:
     """Hub and link keys that occur more than once."""
     keyed = [*vault.model.hubs, *vault.model.links]
     reports = {vault.name(each): constraints.repeated_keys(vault[each], each.key) for each in keyed}
-    return labelled("table_name", reports)
+    return labelled("table_name", dict(zip(reports, _with_like_keys(reports.values()))))
 
 
 def orphans(vault: VaultContents) -> DataFrame:
     """Keys that links and satellites refer to and their parents lack, per constraint."""
+    links = [(child, to) for child in vault.model.entities for to in child.foreign_keys]
+    reports = _with_like_keys(
+        constraints.orphans(vault[child], to.column, vault[to.parent], to.parent.key)
+        for child, to in links
+    )
     return union_all(
-        constraints.orphans(vault[child], to.column, vault[to.parent], to.parent.key).select(
-            F.lit(f"fk_{to.parent.table}").alias("constraint_name"), "*"
-        )
-        for child in vault.model.entities
-        for to in child.foreign_keys
+        report.select(F.lit(f"fk_{to.parent.table}").alias("constraint_name"), "*")
+        for (_, to), report in zip(links, reports)
     )
 
 
+def _with_like_keys(reports: Iterable[DataFrame]) -> list[DataFrame]:
+    """Reports that begin with a hash key. If the keys' types differ, all are shown in hex."""
+    reports = list(reports)
+    if len({report.dtypes[0][1] for report in reports}) < 2:
+        return reports
+    return [report.withColumn(report.columns[0], F.hex(report[0])) for report in reports]
+
+
 def key_collisions(vault: VaultContents) -> DataFrame:
     """Hash keys shared by several ids, and ids stored under several keys."""
     reports = {
