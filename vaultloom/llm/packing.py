@@ -55,7 +55,8 @@ def pack_documents(
     pieces = docs.select(
         F.col(key).alias("doc_id"), map_texts(cut, text, f"array<struct<{fields}>>").alias("pieces")
     )
-    stored = Materialized(pieces.selectExpr("doc_id", "inline(pieces)")).rows
+    # A plain `inline` would make Spark test for empty arrays first, and tokenize once more for it.
+    stored = Materialized(pieces.selectExpr("doc_id", "inline_outer(pieces)")).rows
     return assign_sequences(stored, capacity, ["doc_id", "piece", "ids_crc32"])
 
 
