@@ -95,7 +95,7 @@ def similar_pairs(
     Near copies that all differ have quadratically many links. To group them, use that function.
     """
     members, sets = _distinct_sets(docs, rule, key, text)
-    postings = Materialized(_postings(sets.withColumn("camp", F.col("id")), rule)).rows
+    postings = _postings(_prefixes(sets, rule).withColumn("camp", F.col("id")))
     return SimilarPairs(members, _verify(_candidates(postings, rule), sets, rule))
 
 
@@ -116,9 +116,8 @@ def near_duplicate_groups(
     """
     members, sets = _distinct_sets(docs, rule, key, text)
     followers = Materialized(_verify(_crowd_leaders(sets, rule), sets, rule)).rows
-    camps = sets.join(followers.selectExpr("b AS id", "a AS camp"), "id", "left")
-    camps = camps.withColumn("camp", F.coalesce("camp", "id"))
-    postings = Materialized(_postings(camps, rule)).rows
+    camps = _prefixes(sets, rule).join(followers.selectExpr("b AS id", "a AS camp"), "id", "left")
+    postings = _postings(Materialized(camps.withColumn("camp", F.coalesce("camp", "id"))).rows)
     links = _verify(_candidates(postings, rule), sets, rule).union(followers)
 
     labels = connected_components(links.select("a", "b"))
@@ -166,10 +165,9 @@ def _distinct_sets(
     shingles = ShingleSets.of(texts, rule.width)
     # A set with a shingle of its own equals no other.
     content = "IF(size(tokens) = size, unhex(sha2(string(tokens), 256)), binary(string(id)))"
+    linkable = shingles.shared.where(f"size > 0 AND size(tokens) >= {rule.least_overlap('size')}")
     sets = Materialized(
-        shingles.shared.join(shingles.sizes, "id")
-        .where(f"size(tokens) >= {rule.least_overlap('size')}")
-        .selectExpr("id", "int(size) AS size", "tokens", f"{content} AS content")
+        linkable.selectExpr("id", "int(size) AS size", "tokens", f"{content} AS content")
     ).rows
 
     firsts = Materialized(sets.groupBy("content").agg(F.min("id").alias("first"))).rows
@@ -181,14 +179,16 @@ def _distinct_sets(
     return Materialized(members).rows, Materialized(distinct.drop("content")).rows
 
 
-def _postings(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """One row per `token` of the longest prefix. `rest` counts the `shared` tokens from it on."""
+def _prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """In place of a set's tokens, their number `shared` and the longest `prefix` it may use."""
     prefix = f"slice(tokens, 1, size(tokens) - {rule.least_overlap('size')} + {rule.max_matches})"
-    return (
-        sets.selectExpr("* EXCEPT (tokens)", "size(tokens) AS shared", f"{prefix} AS prefix")
-        .selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, token)")
-        .selectExpr("* EXCEPT (place)", "shared - place AS rest")
-    )
+    return sets.selectExpr("* EXCEPT (tokens)", "size(tokens) AS shared", f"{prefix} AS prefix")
+
+
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per `token` of a prefix. `rest` counts the set's shared tokens from it on."""
+    placed = prefixes.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, token)")
+    return placed.selectExpr("* EXCEPT (place)", "shared - place AS rest")
 
 
 def _crowd_leaders(sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -198,13 +198,13 @@ def _crowd_leaders(sets: DataFrame, rule: Similarity) -> DataFrame:
     """
     commonness = f"aggregate(tokens, 0D, (total, t) -> total + ln({token_frequency('t')})) / size"
     standing = f"struct(-{commonness} AS rarity, size, id) AS standing"
-    postings = _postings(sets.selectExpr("*", standing), rule).select("token", "id", "standing")
+    postings = _postings(_prefixes(sets.selectExpr("*", standing), rule))
     crowds = postings.groupBy("token").agg(
         F.expr("min(standing) AS leader"), F.expr("count(*) AS n")
     )
     crowds = Materialized(crowds.where(f"n > {rule.crowd}").drop("n")).rows
     return (
-        lookup(postings.drop("standing"), crowds, ["token"], "inner")
+        lookup(postings.select("token", "id"), crowds, ["token"], "inner")
         .groupBy(F.col("id").alias("b"), "leader")
         .count()
         .groupBy("b")

@@ -37,12 +37,21 @@ _CLASSES_PER_DOUBLING = 3
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_CENSUS = ("id", "size", "spread", "shingle", "documents", "samples")
+_PACKED = "bucket bigint, ids binary, keys binary"
+
 # The (document, shingle) postings that a task handles at once.
 _BUCKET_POSTINGS = 1 << 20
 
 # A shingle is common if a batch has it in so many documents, and in such a share of them.
 _COMMON_DOCUMENTS = 16
 _COMMON_SHARE = 0.02
+
+# In a huge corpus one may be rare in every batch and still crowd a bucket. So it is also common if
+# it turns up so often among one in so many postings.
+_COMMON_SAMPLES = 8
+_SAMPLED_ONE_IN = 4096
+
 _MOST_COMMON_SHINGLES = 1 << 18
 
 
@@ -74,7 +83,7 @@ def shingle_postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """`sizes` has (id, size) for every document, and `shared` (id, tokens) if it shares any.
+    """`sizes` has (id, size) for every document, and `shared` adds its shared `tokens`.
 
     Tokens are sorted, which puts the rarest first.
     """
@@ -88,10 +97,11 @@ class ShingleSets:
 
         The first pass sizes the sets and finds the most common shingles. In the second, those are
         spread over all buckets, and every other shingle is counted in the bucket of its hash.
+        Which shingles count as common decides where they go and how they rank, never a result.
         """
         spark = texts.sparkSession
         ship_package(spark)
-        schema = "id bigint, size bigint, shingle bigint, documents bigint"
+        schema = ", ".join(f"{name} bigint" for name in _CENSUS)
         census = Materialized(
             texts.mapInArrow(partial(_take_census, width), schema),
             postings="coalesce(sum(size), 0)",
@@ -99,36 +109,50 @@ class ShingleSets:
         common = (
             census.rows.where("shingle IS NOT NULL")
             .groupBy("shingle")
-            .agg(F.sum("documents").alias("documents"))
+            .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("documents", "samples")))
+            .where(f"documents > 0 OR samples >= {_COMMON_SAMPLES}")
+            .selectExpr("shingle", f"greatest(documents, samples * {_SAMPLED_ONE_IN}) AS documents")
             .orderBy(F.desc("documents"), "shingle")
             .take(_MOST_COMMON_SHINGLES)
         )
         buckets = max(shuffle_partitions(spark), math.ceil(census["postings"] / _BUCKET_POSTINGS))
         counter = _Counter(width, buckets, *np.array(sorted(common), np.int64).reshape(-1, 2).T)
-        shared = (
+        tokens = (
             texts.where("id IS NOT NULL")
-            .mapInArrow(counter.scatter, "bucket bigint, ids binary, keys binary")
-            .groupBy("bucket")
-            .applyInArrow(lambda part: counter.rank(part), "bucket bigint, ids binary, keys binary")
+            .mapInArrow(counter.scatter, _PACKED)
             .groupBy("bucket")
-            .applyInArrow(lambda part: _gather(part), "id bigint, tokens array<bigint>")
+            .applyInArrow(lambda part: counter.rank(part), _PACKED)
         )
-        return cls(census.rows.where("size IS NOT NULL").select("id", "size"), shared)
+        sizes = census.rows.where("size IS NOT NULL")
+        owners = sizes.selectExpr(f"spread % {buckets} AS bucket", "id", "size").dropna()
+        shared = (
+            owners.groupBy("bucket")
+            .cogroup(tokens.groupBy("bucket"))
+            .applyInArrow(_gather, "id bigint, size bigint, tokens array<bigint>")
+        )
+        return cls(sizes.select("id", "size"), shared)
 
 
 def _take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, size) rows for the documents, and (shingle, documents) rows for what is common here."""
-    names = ["id", "size", "shingle", "documents"]
+    """A row for each document, each shingle that is common here, and each sampled posting."""
+
+    def rows(count: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        absent = pa.nulls(count, pa.int64())
+        return pa.record_batch({name: columns.get(name, absent) for name in _CENSUS})
+
     for batch in batches:
         for part in text_slices(batch["text"]):
             ids = batch["id"][part]
             owners, hashes = shingle_postings(batch["text"][part], width)
-            sizes, absent = np.bincount(owners, minlength=len(ids)), pa.nulls(len(ids), pa.int64())
-            yield pa.record_batch([ids, sizes, absent, absent], names)
+            sizes = np.bincount(owners, minlength=len(ids))
+            spread = _scrambled(ids.fill_null(0).to_numpy())
+            yield rows(len(ids), id=ids, size=sizes, spread=spread)
             shingles, counts = np.unique(hashes.view(np.int64), return_counts=True)
             is_common = counts >= max(_COMMON_DOCUMENTS, _COMMON_SHARE * len(ids))
-            absent = pa.nulls(is_common.sum(), pa.int64())
-            yield pa.record_batch([absent, absent, shingles[is_common], counts[is_common]], names)
+            yield rows(is_common.sum(), shingle=shingles[is_common], documents=counts[is_common])
+            is_drawn = _scrambled(hashes.view(np.int64) ^ spread[owners]) % _SAMPLED_ONE_IN == 0
+            drawn = hashes[is_drawn].view(np.int64)
+            yield rows(len(drawn), shingle=drawn, samples=np.ones_like(drawn))
 
 
 @dataclass(frozen=True)
@@ -179,10 +203,12 @@ class _Counter:
         return np.where(self.common[places] == shingles, places, -1)
 
 
-def _gather(bucket: pa.Table) -> pa.Table:
-    ids, tokens = _unpack(bucket)
-    owners, counts = np.unique(ids, return_counts=True)
-    return pa.table({"id": owners, "tokens": list_array(counts, tokens[np.lexsort((tokens, ids))])})
+def _gather(documents: pa.Table, bucket: pa.Table) -> pa.Table:
+    """Add to a bucket's (id, size) rows their sorted tokens."""
+    documents, (ids, tokens) = documents.drop_columns("bucket").sort_by("id"), _unpack(bucket)
+    owners = np.searchsorted(documents["id"].to_numpy(), ids)
+    counts = np.bincount(owners, minlength=len(documents))
+    return documents.append_column("tokens", list_array(counts, tokens[np.lexsort((tokens, ids))]))
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -213,7 +239,7 @@ def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
     def unpacked(column: str) -> np.ndarray:
         blobs = map(decompressor.decompress, bucket[column].to_pylist())
-        planes = np.hstack([np.frombuffer(blob, np.uint8).reshape(8, -1) for blob in blobs])
+        planes = np.hstack([np.frombuffer(blob, np.uint8).reshape(8, -1) for blob in [b"", *blobs]])
         return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
     return unpacked("ids"), unpacked("keys")
