@@ -103,7 +103,8 @@ def test_asking_for_more_matches_leaves_fewer_pairs_to_verify(spark, monkeypatch
     assert adaptive.count() < single.count()
 
 
-def test_one_row_of_each_group_and_of_each_id_stays(spark):
+def test_one_row_of_each_group_and_of_each_id_stays(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MOST_BROADCAST_IDS", 0)
     rows = [(1, "b"), (1, "b"), (1, "a"), (2, "B"), (3, "a"), (4, None), (5, None), (None, "a")]
     docs = with_clashes(texts_frame(spark, rows), "component_id")
 

@@ -27,6 +27,9 @@ _VERIFY_COST = 1 / 16
 # The list of a token is paired in tiles with at most about this many sets on a side.
 _TILE_SETS = 256
 
+# Up to this many ids of surplus copies (32 MB) are broadcast, which saves shuffling every text.
+_MOST_BROADCAST_IDS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -137,9 +140,12 @@ def drop_near_duplicates(
     Of the rows that share an id one stays. All rows with a null id do.
     """
     docs = _one_row_per_id(docs, key, text)
-    surplus = near_duplicate_groups(docs, rule, key, text).where("doc_id <> component_id")
+    groups = near_duplicate_groups(docs, rule, key, text)
+    surplus = groups.where("doc_id <> component_id").select("doc_id")
     boxed = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    return lookup(boxed, surplus.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+    if surplus.count() <= _MOST_BROADCAST_IDS:
+        return boxed.join(F.broadcast(surplus), "doc_id", "left_anti").select("row.*")
+    return lookup(boxed, surplus, ["doc_id"], "left_anti").select("row.*")
 
 
 def _one_row_per_id(docs: DataFrame, key: str, text: str) -> DataFrame:
