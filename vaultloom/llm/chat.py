@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.literals import text_literal
 from vaultloom.llm.arrays import SLICE_BYTES, bounds_of, list_array, ranges, slices, struct_array
-from vaultloom.llm.columns import whole_text, with_fields
+from vaultloom.llm.columns import prepare_tasks, whole_text, with_fields
 from vaultloom.llm.tokenization import Vocabulary
 from vaultloom.operators.timeline import Timeline, nulls_last, running_sum
-from vaultloom.session import ship_package
 
 # About what the markers and the header of a message add to its characters.
 _MESSAGE_OVERHEAD = 32
@@ -96,7 +95,7 @@ def render_chats(chats: DataFrame, template: ChatTemplate) -> DataFrame:
     Headers and contents are tokenized apart, so no token straddles the edge of the mask. Columns
     that already have these names are replaced.
     """
-    ship_package(chats.sparkSession)
+    prepare_tasks(chats.sparkSession)
 
     def render(dialogues: pa.Array) -> pa.Array:
         sizes = pc.binary_length(dialogues.flatten().field("content")).to_numpy()

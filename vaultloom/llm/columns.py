@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from vaultloom.llm.arrays import SPACED_WORDS, text_slices
 from vaultloom.session import ship_package
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks import this package, and give them texts in small batches unless told otherwise.
+
+    Both the JVM and the Python worker hold several copies of a batch outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def whole_text(name: str) -> Column:
     """A text column as every operator reads it: null is empty, and broken UTF-8 is U+FFFD."""
@@ -21,7 +33,7 @@ def map_texts(
     compute: Callable[[pa.Array], pa.Array], text: str, result_type: str, **limits: int
 ) -> Column:
     """Apply a function from non-null texts to as many results, in `text_slices` of `limits`."""
-    ship_package(SparkSession.active())
+    prepare_tasks(SparkSession.active())
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, **limits)])

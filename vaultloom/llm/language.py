@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of, run_heads, struct_array, text_slices
-from vaultloom.llm.columns import map_texts, unused_name, whole_text, with_fields
-from vaultloom.session import ship_package
+from vaultloom.llm.columns import map_texts, prepare_tasks, unused_name, whole_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -144,7 +143,7 @@ def learn_languages(
     A task emits one vector per language, however common that language is. Every task gets all
     prototypes, so more than `max_languages` labels are refused with a ValueError.
     """
-    ship_package(examples.sparkSession)
+    prepare_tasks(examples.sparkSession)
 
     def partial_prototypes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros(space.dimensions, np.int64))

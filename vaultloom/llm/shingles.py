@@ -28,7 +28,8 @@ from vaultloom.llm.arrays import (
     run_heads,
     text_slices,
 )
-from vaultloom.session import ship_package, shuffle_partitions
+from vaultloom.llm.columns import prepare_tasks
+from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
 # A shared shingle becomes a token: its class of frequency above these bits, its number below.
@@ -100,7 +101,7 @@ class ShingleSets:
         Which shingles count as common decides where they go and how they rank, never a result.
         """
         spark = texts.sparkSession
-        ship_package(spark)
+        prepare_tasks(spark)
         schema = ", ".join(f"{name} bigint" for name in _CENSUS)
         census = Materialized(
             texts.mapInArrow(partial(_take_census, width), schema),

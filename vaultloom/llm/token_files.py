@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom.llm.arrays import list_array, text_slices
-from vaultloom.llm.columns import whole_text
+from vaultloom.llm.columns import prepare_tasks, whole_text
 from vaultloom.llm.tokenization import Vocabulary
-from vaultloom.session import ship_package, shuffle_partitions
+from vaultloom.session import shuffle_partitions
 from vaultloom.sources.files import arrow_path, qualified
 from vaultloom.sources.scratch import Materialized
 
@@ -57,7 +58,7 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = 1 <<
     once; an empty one, or a row with a null, gives nothing. Other columns are ignored.
     """
     spark = files.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def find_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,30 +117,38 @@ def write_token_files(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Tokenize every row into new flat files in `folder`, and return where each one went.
+    """Tokenize every row into a new flat file per task in `folder`, and return where each one went.
 
     The result has `doc_id`, the `path` and `length` of its file, and its `ordinal` there. Read the
     files that it names: a task that was lost may have left others. A null text is an empty
     document. An id that is the separator, or too wide for the format, is refused with an error.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     if vocabulary.tokenizer.get_vocab_size() > 256**layout.id_bytes:
         raise ValueError(f"the ids of {vocabulary.path} need more than {layout.id_bytes} bytes")
     folder = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            path = f"{folder}/tokens-{uuid.uuid4().hex}.bin"
-            length = _write_file(path, batch["text"], vocabulary, layout)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "path": pa.repeat(path, len(batch)),
-                    "length": pa.repeat(length, len(batch)),
-                    "ordinal": np.arange(len(batch)),
-                }
-            )
+        if (first := next(batches, None)) is None:
+            return
+        path, keys = f"{folder}/tokens-{uuid.uuid4().hex}.bin", []
+        file_system, location = arrow_path(path)
+        file_system.create_dir(location.rpartition("/")[0])
+        with file_system.open_output_stream(location, compression=None) as file:
+            for batch in chain([first], batches):
+                for part in text_slices(batch["text"]):
+                    file.write(_flat_ids(batch["text"][part], vocabulary, layout))
+                keys += batch["doc_id"].to_pylist()
+            length = file.tell()
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(keys, first["doc_id"].type),
+                "path": pa.repeat(path, len(keys)),
+                "length": pa.repeat(length, len(keys)),
+                "ordinal": np.arange(len(keys)),
+            }
+        )
 
     texts = docs.select(F.col(key).alias("doc_id"), whole_text(text).alias("text"))
     schema = StructType([texts.schema["doc_id"]])
@@ -147,13 +156,8 @@ def write_token_files(
     return Materialized(texts.mapInArrow(write, schema)).rows
 
 
-def _write_file(path: str, texts: pa.Array, vocabulary: Vocabulary, layout: TokenFormat) -> int:
-    file_system, location = arrow_path(path)
-    file_system.create_dir(location.rpartition("/")[0])
-    with file_system.open_output_stream(location, compression=None) as file:
-        for part in text_slices(texts):
-            ids, counts = vocabulary.encode(texts[part])
-            if (ids == layout.separator).any():
-                raise ValueError(f"a text holds the separator {layout.separator}")
-            file.write(np.insert(ids, np.cumsum(counts), layout.separator).astype(layout.id_type))
-        return file.tell()
+def _flat_ids(texts: pa.Array, vocabulary: Vocabulary, layout: TokenFormat) -> np.ndarray:
+    ids, counts = vocabulary.encode(texts)
+    if (ids == layout.separator).any():
+        raise ValueError(f"a text holds the separator {layout.separator}")
+    return np.insert(ids, np.cumsum(counts), layout.separator).astype(layout.id_type)
