@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
-from itertools import accumulate
+from itertools import accumulate, chain, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from tests.llm.corpus import words_of
+from tests.llm.corpus import ODD_TEXTS, stored_rows, words_of
 from tests.support import bag, frame, tuples
 from vaultloom.llm.arrays import SPACED_WORDS, slices
 from vaultloom.llm.columns import word_count
@@ -23,6 +25,15 @@ _PIECES = st.sampled_from([" ", "\n", "\x1c", "\xa0", "'s", "Ab", "1", "<|endoft
 TEXTS = st.lists(st.lists(_PIECES | st.text(max_size=4), max_size=8).map("".join), max_size=5)
 
 
+def assert_ids_are_the_tokenizers(vocabulary: Vocabulary, texts: list[str]) -> None:
+    expected = [vocabulary.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    ids, counts = vocabulary.encode(pa.array(["skipped", *texts], pa.string())[1:])
+
+    assert counts.tolist() == list(map(len, expected))
+    assert ids.tolist() == list(chain(*expected))
+
+
 @given(TEXTS)
 @settings(deadline=None)
 def test_words_are_those_of_the_pattern_and_never_span_two_texts(texts):
@@ -43,11 +54,47 @@ def test_words_are_those_of_the_pattern_and_never_span_two_texts(texts):
 @settings(deadline=None)
 def test_ids_are_the_tokenizers_own_whichever_engine_runs(file, literal, texts):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file), literal)
-    expected = [vocabulary.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
-    ids, counts = vocabulary.encode(pa.array(texts, pa.string()))
+    assert_ids_are_the_tokenizers(vocabulary, texts)
+
+
+def test_no_mix_of_white_space_is_cut_where_it_changes_the_ids():
+    spaces = list(filter(str.isspace, map(chr, range(0x10000))))
+    around = ["", " ", "\n", "\n\n", "à", "'s", "<|endoftext|>"]
+    texts = list(map("".join, product(around, around, spaces, around, around)))
+
+    assert_ids_are_the_tokenizers(Vocabulary.default(), texts)
+
+
+def test_ids_of_real_and_odd_texts_are_the_tokenizers_own(sample_dir):
+    texts = [*chain(*stored_rows(sample_dir, "documents", "text")), *ODD_TEXTS, "\xa0 " * 9000]
+
+    assert_ids_are_the_tokenizers(Vocabulary.default(), [text or "" for text in texts])
+
+
+@pytest.mark.parametrize(
+    "token",
+    [AddedToken("a b"), AddedToken("<x>", rstrip=True), AddedToken("<é>", single_word=True)],
+)
+def test_added_tokens_keep_their_reach(tmp_path, token):
+    tokenizer, path = Tokenizer.from_file(Vocabulary.default().path), str(tmp_path / "added.json")
+    tokenizer.add_tokens([token])
+    tokenizer.save(path)
+
+    assert_ids_are_the_tokenizers(Vocabulary(path), ["a b <x>  c <é> d<é> e", "<é>", "b a"])
+
+
+def test_a_repeated_word_is_encoded_once_also_beside_an_unusual_one(monkeypatch):
+    given_to_engine, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def recording(engine, text, **options):
+        given_to_engine.append(text)
+        return encode(engine, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recording)
+    assert_ids_are_the_tokenizers(Vocabulary.default(), [" one two" * 50 + " " + "x" * 300] * 9)
 
-    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert given_to_engine == [" one two"]
 
 
 def test_slices_are_bounded_and_an_oversized_row_stands_alone():

@@ -57,11 +57,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def distinct_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+def distinct_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut bytes at `bounds`. Returns the distinct pieces, and each piece's place among them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
     coded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+    return coded.dictionary, coded.indices.to_numpy()
 
 
 def slices(sizes: np.ndarray, total: int, rows: int = 1 << 14) -> Iterator[slice]:
@@ -102,7 +102,8 @@ class Words:
         letters = np.frombuffer(lowered, np.uint8)[inside]
         cuts = np.append(np.flatnonzero(begins[inside]), len(letters))
         words, places = distinct_pieces(letters, cuts)
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
         return hashes[places], np.diff(np.searchsorted(np.flatnonzero(begins), bounds))
 
     def _mark(self, lowered: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vaultloom.llm.arrays import bounds_of, list_array, ranges, struct_array
 from vaultloom.llm.columns import map_texts, unboxed
 from vaultloom.llm.ordering import shuffled_offsets
-from vaultloom.llm.tokenization import Vocabulary
+from vaultloom.llm.tokenization import ENCODING_SLICE_BYTES, Vocabulary
 from vaultloom.sources.scratch import Materialized
 
 # The lengths in a sequence, longest first, and the number of sequences that are filled so.
@@ -52,9 +52,8 @@ def pack_documents(
     fields = "piece: int, start: bigint, length: bigint, ids_crc32: bigint"
     fields += ", ids: array<int>" if with_ids else ""
     cut = partial(_cut, vocabulary, capacity, end_id, with_ids)
-    pieces = docs.select(
-        F.col(key).alias("doc_id"), map_texts(cut, text, f"array<struct<{fields}>>").alias("pieces")
-    )
+    cut_up = map_texts(cut, text, f"array<struct<{fields}>>", size=ENCODING_SLICE_BYTES)
+    pieces = docs.select(F.col(key).alias("doc_id"), cut_up.alias("pieces"))
     # A plain `inline` would make Spark test for empty arrays first, and tokenize once more for it.
     stored = Materialized(pieces.selectExpr("doc_id", "inline_outer(pieces)")).rows
     return assign_sequences(stored, capacity, ["doc_id", "piece", "ids_crc32"])

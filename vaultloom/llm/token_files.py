@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from vaultloom.llm.arrays import list_array, text_slices
 from vaultloom.llm.columns import prepare_tasks, whole_text
-from vaultloom.llm.tokenization import Vocabulary
+from vaultloom.llm.tokenization import ENCODING_SLICE_BYTES, Vocabulary
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.files import arrow_path, qualified
 from vaultloom.sources.scratch import Materialized
@@ -137,7 +137,7 @@ def write_token_files(
         file_system.create_dir(location.rpartition("/")[0])
         with file_system.open_output_stream(location, compression=None) as file:
             for batch in chain([first], batches):
-                for part in text_slices(batch["text"]):
+                for part in text_slices(batch["text"], ENCODING_SLICE_BYTES):
                     file.write(_flat_ids(batch["text"][part], vocabulary, layout))
                 keys += batch["doc_id"].to_pylist()
             length = file.tell()

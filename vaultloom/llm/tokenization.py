@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,22 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from vaultloom.llm.arrays import bounds_of, distinct_pieces, ranges, run_heads, text_bytes
+
 ID_TYPE = np.dtype("<u4")
 
+# The more text is encoded at once, the more of its words are repeats.
+ENCODING_SLICE_BYTES = 1 << 22
+
 _DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers split a text before they merge.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# What the faster engine is not given: very long runs, on which it is slow or fails, and characters
+# What the faster engine is not given: very long words, on which it is slow or fails, and characters
 # so new that the engines' versions of Unicode may class them differently.
-_UNUSUAL = (r"\S{256}|\s{256}", r"[^\pL\pM\pN\pP\pS\pZ\pC]")
+_LONG_WORD_BYTES = 256
+_UNCLASSED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 
 
 @dataclass(frozen=True)
@@ -50,22 +58,77 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null texts in one array, none added, and how many each text has.
 
-        A plain byte-level vocabulary is run by tiktoken, which gives the same ids several times
-        faster. `tokenizers` takes all others, and any text that is unusual or has a special token.
+        With a plain byte-level vocabulary, each distinct word is encoded once, and by tiktoken
+        unless it is unusual or holds a special token. The ids are always those of `tokenizers`.
+        """
+        engine, (data, bounds) = _word_engine(self), text_bytes(texts)
+        if engine is None or not len(data):
+            ids = [_ids_of(self.tokenizer, text) for text in texts.to_pylist()]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.concatenate([np.empty(0, ID_TYPE), *ids]), counts
+        is_cut = _seams(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words, places = distinct_pieces(data, cuts)
+        ids, starts = engine.encode(words)
+        counts = np.diff(starts)[places]
+        totals = np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
+        return ids[ranges(starts[places], counts)], totals
+
+
+@dataclass(frozen=True)
+class _WordEngine:
+    """A byte-level vocabulary in both engines. `sizes` has the bytes that each id stands for."""
+
+    tokenizer: Tokenizer
+    fast: tiktoken.Encoding
+    sizes: np.ndarray
+    unusual: str
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-empty words, and each word's bounds among them.
+
+        Words that meet at a seam are encoded in one call, and told apart again by their bytes.
         """
-        tokenizer, fast = self.tokenizer, _fast_engine(self)
-        is_plain = np.full(len(texts), fast is not None)
-        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        for pattern in filter(None, [*_UNUSUAL, "|".join(added)]):
-            is_plain &= ~np.asarray(pc.match_substring_regex(texts, pattern))
-        ids = [
-            fast.encode_to_numpy(text, disallowed_special=())
-            if plain
-            else np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-            for text, plain in zip(texts.to_pylist(), is_plain)
-        ]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.concatenate([np.empty(0, ID_TYPE), *ids], dtype=ID_TYPE), counts
+        data, bounds = text_bytes(words)
+        is_unusual = np.diff(bounds) >= _LONG_WORD_BYTES
+        is_unusual |= np.asarray(pc.match_substring_regex(words.cast(pa.string()), self.unusual))
+        firsts = np.flatnonzero(run_heads(is_unusual) | ~_seams(data)[bounds[:-1]])
+
+        def encode_run(first: int, stop: int) -> np.ndarray:
+            run = data[bounds[first] : bounds[stop]].tobytes().decode()
+            if is_unusual[first]:
+                return _ids_of(self.tokenizer, run)
+            return self.fast.encode_to_numpy(run, disallowed_special=())
+
+        runs = pairwise([*firsts.tolist(), len(words)])
+        ids = np.concatenate([encode_run(*run) for run in runs], dtype=ID_TYPE)
+        return ids, np.searchsorted(bounds_of(self.sizes[ids]), bounds)
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+
+def _seams(data: np.ndarray) -> np.ndarray:
+    """A mask of the places in UTF-8 where a blank or a newline follows something but white space.
+
+    No match of `_SPLIT` spans or looks across such a place, so both sides can be encoded apart.
+    """
+    places = 1 + np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_seam = np.zeros(len(data) + 1, bool)
+    is_seam[places] = ~_space_endings()[data[places - 2], data[places - 1]]
+    return is_seam
+
+
+@cache
+def _space_endings() -> np.ndarray:
+    """For every two bytes, whether a text that ends in them may end in white space."""
+    endings = np.zeros((256, 256), bool)
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        *before, last = space.encode()
+        endings[before[-1] if before else slice(None), last] = True
+    return endings
 
 
 @lru_cache(maxsize=2)
@@ -78,14 +141,16 @@ def _tokenizer(vocabulary: Vocabulary) -> Tokenizer:
 
 
 @lru_cache(maxsize=2)
-def _fast_engine(vocabulary: Vocabulary) -> tiktoken.Encoding | None:
-    """The vocabulary in tiktoken, if it is byte-level BPE whose merges are in the order of ids."""
+def _word_engine(vocabulary: Vocabulary) -> _WordEngine | None:
+    """An engine for byte-level BPE with merges in the order of ids, and no token across words."""
     settings = json.loads(vocabulary.tokenizer.to_str())
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     plain_split = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    added = {token["content"]: token for token in settings["added_tokens"]}
     if (
         settings["normalizer"]
+        or any(re.search(r"\s", name) or t["lstrip"] or t["rstrip"] for name, t in added.items())
         or not plain_split.items() <= splitter.items()
         or model["type"] != "BPE"
         or any(map(model.get, options))
@@ -100,4 +165,9 @@ def _fast_engine(vocabulary: Vocabulary) -> tiktoken.Encoding | None:
     if ranks != sorted(set(ranks)) or not ids.keys() >= set(letters):
         return None
     table = {bytes(map(byte_of.get, token)): ids[token] for token in [*letters, *merged]}
-    return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    fast = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    spellings = [*table.items(), *((name.encode(), token["id"]) for name, token in added.items())]
+    sizes = np.zeros(1 + max(number for _, number in spellings), np.int32)
+    sizes[[number for _, number in spellings]] = [len(spelling) for spelling, _ in spellings]
+    unusual = "|".join([_UNCLASSED, *map(re.escape, added)])
+    return _WordEngine(vocabulary.tokenizer, fast, sizes, unusual)
