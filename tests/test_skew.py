@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, tuples
 from vaultloom.operators import timeline
 from vaultloom.operators.segments import by_segments, stored_matches, unstored_rows
-from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
+from vaultloom.operators.skew import HOT_KEY_ROWS, HotKeys, fan_out_lookup, lookup
 from vaultloom.operators.timeline import Timeline
 from vaultloom.operators.versions import as_of_join
 from vaultloom.sources.layouts import Layout
@@ -70,6 +70,20 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task_share(lookup(facts, sizes, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize("wide_key", [7, 500])
+def test_a_key_with_very_many_matches_is_spread_and_loses_none(uncoalesced, wide_key):
+    facts = frame(uncoalesced, SCHEMA, [*ROWS, *[(500, 0, 1)] * 30])
+    matches = [(key, n) for key in (wide_key, None) for n in range(120)] + [(8, 1), (8, None)]
+    names = frame(uncoalesced, "key int, name int", matches)
+
+    joined = fan_out_lookup(facts, names, ["key"])
+
+    assert joined.columns == [*facts.columns, "name"]
+    assert bag(joined) == bag(facts.join(names, "key", "left"))
+    assert largest_task_share(joined) < 0.3
+    assert wide_key == 7 or largest_task_share(lookup(facts, names, ["key"])) > 0.6
+
+
 @pytest.mark.parametrize("key, segments", [("place", 4), ("key", 6), ("place", 1)])
 def test_a_table_keeps_its_segments_whatever_their_number(at_scale, key, segments):
     namespace = Namespace.fresh(at_scale, "test", segments)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -85,14 +85,14 @@ class HotKeys:
         """
         if not self:
             return facts.join(dimension, list(self.keys), how)
-        pieces = self._pieces_of_row()
+        pieces = self.pieces_of_row()
         salt = F.pmod(F.hash("*", F.spark_partition_id()), pieces)
         spread = facts.withColumn("_salt", salt)
         repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _pieces_of_row(self) -> Column:
-        """One case per number of pieces. These are powers of two, so there are few."""
+    def pieces_of_row(self) -> Column:
+        """Into how many pieces a row's key is cut. These are powers of two, so cases are few."""
         cases = []
         for count in set(self.pieces.values()):
             keys = [key for key, pieces in self.pieces.items() if pieces == count]
@@ -127,6 +127,26 @@ def lookup(
     return HotKeys.of(probe, keys).join(facts, dimension, how)
 
 
+def fan_out_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` in distinct dimension rows among which one key may dominate too.
+
+    Such a key's dimension rows are dealt into pieces, and its facts go to each of them. A key that
+    is hot on both sides is thus joined in tiles.
+    """
+    probe = facts if probe is None else probe
+    keyed = dimension.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    if fits_broadcast(dimension) or not (wide := HotKeys.of(keyed, keys)):
+        return lookup(facts, dimension, keys, probe=probe)
+    pieces = wide.pieces_of_row()
+    dealt = keyed.withColumns({"_piece": F.pmod(F.xxhash64("*"), pieces), "_found": F.lit(True)})
+    repeated = facts.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    tiles = replace(HotKeys.of(probe, keys), keys=(*keys, "_piece")).join(repeated, dealt)
+    # A key that was cut has matches, so a piece without any must not report a miss.
+    return tiles.where(F.col("_found") | (pieces == 1)).drop("_piece", "_found")
+
+
 def flag_matches(
     facts: DataFrame,
     members: DataFrame,

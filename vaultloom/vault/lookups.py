@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vaultloom.operators.skew import lookup
+from vaultloom.operators.skew import fan_out_lookup
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.model import Link
 
@@ -16,12 +16,12 @@ def with_hub_keys(
 
     No row is lost. A hub row loaded twice counts once; an id under several keys gives several rows.
     """
-    resolved = rows
+    resolved, probe = rows, rows if probe is None else probe
     for role in link.roles:
         keys = vault.ids(role.hub).selectExpr(
             f"{role.hub.business_key} AS {role.column}", f"{role.hub.key} AS {role.key}"
         )
-        resolved = lookup(resolved, keys, [role.column], probe=rows if probe is None else probe)
+        resolved = fan_out_lookup(resolved, keys, [role.column], probe)
     return resolved.select(*rows.columns, *link.role_keys)
 
 
