@@ -21,8 +21,8 @@ from vaultloom.llm.arrays import bounds_of, distinct_pieces, ranges, run_heads,
 
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded at once, the more of its words are repeats.
-ENCODING_SLICE_BYTES = 1 << 22
+# A larger slice has more repeated words, and takes about twenty times its size in memory.
+ENCODING_SLICE_BYTES = 1 << 21
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 
