@@ -62,19 +62,21 @@ def test_a_single_event_of_any_age_has_a_finite_forecast(spark, days):
 
 def scores_by_all_relations(joins: dict[int, list[int]]) -> dict[int, dict[int, float]]:
     """Every user's score for every new group. A user's nth join is on day n of 40."""
-    users, lately, together = Counter(), Counter(), defaultdict(Counter)
+    users, lately = Counter(), Counter()
+    together, closeness = defaultdict(Counter), defaultdict(Counter)
     for groups in joins.values():
         for step, group in enumerate(groups):
             users[group] += 1
             lately[group] += math.exp((step - 40) / RECENCY_DAYS)
-            for earlier in (groups[step - 2**power] for power in range(step.bit_length())):
-                together[group][earlier] += 1
-                together[earlier][group] += 1
+            for other_step, other in enumerate(groups):
+                if other != group:
+                    together[group][other] += 1
+                    closeness[group][other] += 1 / abs(step - other_step)
     trend = {group: TREND_WEIGHT * amount / lately.total() for group, amount in lately.items()}
-    weights = {
-        g: Counter({h: (n - DISCOUNT) * trend[h] / users[h] for h, n in together[g].items()})
-        for g in users
-    }
+    weights = defaultdict(Counter)
+    for g in users:
+        for h, n in together[g].items():
+            weights[g][h] = (n - DISCOUNT) * closeness[g][h] / n * trend[h] / users[h]
     return {
         user: {
             new: trend[new] + sum(weights[g][new] / weights[g].total() for g in own) / len(own)
@@ -103,6 +105,17 @@ def test_lists_are_the_best_by_all_relations(spark):
         assert score == pytest.approx(sorted(expected[user].values())[-place])
 
 
+def test_joins_at_any_distance_relate_their_groups(at_scale):
+    busy = [(group, 1, None, "add", NOON) for group in range(70)]
+    log = frame(at_scale, GROUP_LOG.schema, [*busy, (0, 2, None, "add", NOON)])
+
+    model = GroupRecommender(log, NOON + timedelta(days=1), places=69)
+
+    trend, total = TREND_WEIGHT / 71, sum(1 / distance for distance in range(1, 70))
+    expected = {group: trend + 1 / group / total for group in range(1, 70)}
+    assert dict(tuples(model.recommend(), ["group_id", "score"])) == pytest.approx(expected)
+
+
 def test_a_related_group_is_recommended_above_a_more_popular_one(spark):
     fans = [(group, user) for user in range(4) for group in (1, 2)]
     crowd = [(3, user) for user in range(10, 20)]
