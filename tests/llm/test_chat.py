@@ -26,7 +26,8 @@ def turns_frame(spark, rows):
 
 
 def dialogues(chats) -> dict[tuple, list[tuple]]:
-    return {tuple(key): [tuple(m.values()) for m in messages] for *key, messages in tuples(chats)}
+    rows = tuples(chats, ["conv_id", "part", "speaker", "messages"])
+    return {tuple(key): [tuple(m.values()) for m in messages] for *key, messages in rows}
 
 
 def test_each_of_three_parties_is_the_assistant_once(spark, template):
@@ -75,6 +76,32 @@ def test_a_huge_conversation_is_cut_between_turns_and_loses_none(at_scale, templ
     assert render_chats(chats, template).selectExpr("sum(size(loss_spans))").first()[0] == 400
 
 
+@pytest.mark.parametrize("part_chars", [1, 200])
+def test_later_parts_open_with_context_that_is_not_learned(at_scale, template, part_chars):
+    talk = [(f"p{n % 2}", f"line {n}") for n in range(90)]
+    opening = [("system", "Be brief.")]
+    said = {1: opening + talk, 2: opening + talk[:12], None: talk[:50] + opening + talk[50:]}
+    rows = [(key, n, *turn) for key, turns in said.items() for n, turn in enumerate(turns)]
+
+    chats = rotate_perspectives(turns_frame(at_scale, rows), part_chars=part_chars)
+
+    learned, encode = Counter(), template.vocabulary.tokenizer.encode
+    for row in render_chats(chats, template).toArrow().to_pylist():
+        turns = said[row["conv_id"]]
+        cut = [text for _, text in turns].index(row["messages"][0]["content"])
+        shown = turns[max(cut - 1, 0) : cut + len(row["messages"])]
+        shown = opening + shown if cut > 1 and turns[:1] == opening else shown
+        titles = {"system": "system", row["speaker"]: "assistant"}
+        assert row["text"] == "".join(
+            f"<{titles.get(name, f'user name={name}')}\n{text}>\n" for name, text in shown
+        )
+        answers = [row["text"][span["start"] : span["end"] - 1] for span in row["loss_spans"]]
+        ids = [token for text in answers for token in (*encode(text).ids, CLOSING_ID)]
+        assert list(compress(row["input_ids"], row["loss_mask"])) == ids
+        learned.update((row["conv_id"], row["speaker"], text) for text in answers)
+    assert learned == Counter((key, name, text) for key, _, name, text in rows if name != "system")
+
+
 def test_no_turns_give_no_samples(spark, template):
     assert bag(render_chats(rotate_perspectives(turns_frame(spark, [])), template)) == {}
 

@@ -19,7 +19,7 @@ from vaultloom.functions.literals import text_literal
 from vaultloom.llm.arrays import SLICE_BYTES, bounds_of, list_array, ranges, slices, struct_array
 from vaultloom.llm.columns import prepare_tasks, whole_text, with_fields
 from vaultloom.llm.tokenization import Vocabulary
-from vaultloom.operators.timeline import Timeline, nulls_last, running_sum
+from vaultloom.operators.timeline import Timeline, earliest, nulls_last, previous, running_sum
 
 # About what the markers and the header of a message add to its characters.
 _MESSAGE_OVERHEAD = 32
@@ -49,14 +49,16 @@ def rotate_perspectives(
     narrator: str = "system",
     part_chars: int = 1 << 20,
 ) -> DataFrame:
-    """One row per participant of a dialogue: (conv_id, part, speaker, messages).
+    """One row per participant of a dialogue: (conv_id, part, speaker, messages, context).
 
     `messages` has every turn as (role, name, content). The row's speaker is `assistant`, the other
     participants are `user` with their name, and the `narrator` is `system` and has no row.
 
     A conversation is one dialogue, part 0, unless it runs over `part_chars` characters. Then it is
     cut between turns into consecutive parts, each a dialogue of those who speak in it. So no task
-    holds a conversation whole, and no turn is lost or shortened.
+    holds a conversation whole, and no turn is lost or shortened. The `context` of a later part has,
+    in the form of `messages`, the conversation's first turn if that is the narrator's, and the turn
+    before the cut. That of part 0 is empty.
 
     A null text is empty, and a null or blank speaker is `unknown`. White space in a name becomes
     one blank. Turns without a number come last, and ties go by speaker and then text. A turn that
@@ -70,20 +72,36 @@ def rotate_perspectives(
         F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown")).alias("name"),
         whole_text(text).alias("content"),
     )
+    system, turn = text_literal(narrator), "struct(name, content)"
     cost = f"bigint(length(name) + length(content) + {_MESSAGE_OVERHEAD})"
     timeline = Timeline.of(plain, ["conv_id"], [*nulls_last("turn"), "name", "content"], True)
-    dialogues = (
-        timeline.scan(so_far=running_sum(cost))
-        .rows.groupBy("conv_id", F.expr(f"int((so_far - {cost}) DIV {part_chars}) AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(so_far, name, content))) AS said"))
+    scanned = timeline.scan(
+        so_far=running_sum(cost),
+        opening=earliest(f"IF(name = {system}, {turn}, NULL)"),
+        answered=previous(turn),
+        answered_cost=previous(cost),
+    ).rows.selectExpr(
+        "*",
+        f"int((so_far - {cost}) DIV {part_chars}) AS part",
+        f"so_far - {cost} - answered_cost AS answered_at",
+    )
+    # Only the first turn after a cut brings context. What it answers may be the opening itself.
+    carried = f"""IF(answered_at DIV {part_chars} < part,
+        array_compact(array(IF(answered_at > 0, opening, NULL), answered)), NULL)"""
+    dialogues = scanned.groupBy("conv_id", "part").agg(
+        F.expr("sort_array(collect_list(struct(so_far, name, content))) AS said"),
+        F.expr(f"flatten(collect_list({carried})) AS carried"),
     )
-    system = text_literal(narrator)
     role = f"CASE t.name WHEN speaker THEN 'assistant' WHEN {system} THEN 'system' ELSE 'user' END"
-    messages = f"""transform(said, t -> struct({role} AS role,
-        IF(t.name IN (speaker, {system}), NULL, t.name) AS name, t.content AS content))"""
+    message = f"""t -> struct({role} AS role,
+        IF(t.name IN (speaker, {system}), NULL, t.name) AS name, t.content AS content)"""
     participants = f"explode(array_remove(array_distinct(said.name), {system})) AS speaker"
     return dialogues.selectExpr("*", participants).selectExpr(
-        "conv_id", "part", "speaker", f"{messages} AS messages"
+        "conv_id",
+        "part",
+        "speaker",
+        f"transform(said, {message}) AS messages",
+        f"transform(carried, {message}) AS context",
     )
 
 
@@ -93,17 +111,20 @@ def render_chats(chats: DataFrame, template: ChatTemplate) -> DataFrame:
     `text` is the rendered dialogue, and `loss_spans` has the code points, end exclusive, of what
     the assistant says and its closing marker. `input_ids` and `loss_mask` say the same in tokens.
     Headers and contents are tokenized apart, so no token straddles the edge of the mask. Columns
-    that already have these names are replaced.
+    that already have these names are replaced. The `context` is rendered ahead of the `messages`,
+    and bears no loss.
     """
     prepare_tasks(chats.sparkSession)
 
-    def render(dialogues: pa.Array) -> pa.Array:
+    def render(dialogues: pa.Array, carried: pa.Array) -> pa.Array:
         sizes = pc.binary_length(dialogues.flatten().field("content")).to_numpy()
         counts = dialogues.value_lengths().to_numpy()
         parts = slices(_totals(sizes + _MESSAGE_OVERHEAD, counts), SLICE_BYTES)
-        return pa.concat_arrays([_render(template, dialogues[part]) for part in parts])
+        rendered = [_render(template, dialogues[part], carried[part].to_numpy()) for part in parts]
+        return pa.concat_arrays(rendered)
 
-    return with_fields(chats, F.arrow_udf(render, _RENDERED)("messages"))
+    samples = F.arrow_udf(render, _RENDERED)(F.concat("context", "messages"), F.size("context"))
+    return with_fields(chats, samples)
 
 
 def _totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -111,12 +132,14 @@ def _totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds_of(counts)])
 
 
-def _render(template: ChatTemplate, dialogues: pa.ListArray) -> pa.Array:
+def _render(template: ChatTemplate, dialogues: pa.ListArray, carried: np.ndarray) -> pa.Array:
+    """The samples of dialogues whose first `carried` messages are context."""
     counts = dialogues.value_lengths().to_numpy()
     roles, names, contents = (field.cast(pa.string()) for field in dialogues.flatten().flatten())
     titles = pc.binary_join_element_wise(roles, names, " name=", null_handling="skip")
     headers = pc.binary_join_element_wise(titles, "", "\n")
-    learned = pc.equal(roles, "assistant").to_numpy(zero_copy_only=False)
+    learned = pc.equal(roles, "assistant").to_numpy(zero_copy_only=False, writable=True)
+    learned[ranges(bounds_of(counts)[:-1], carried)] = False
 
     pieces = template.opening, headers, contents, template.closing + "\n"
     messages = pc.binary_join_element_wise(*pieces, "")

@@ -66,7 +66,7 @@ def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as each of its participants sees it, rendered, tokenized and masked."""
     chats = rotate_perspectives(read(spark, data_dir, "conversations"))
     template = ChatTemplate(Vocabulary.default(literal_specials=True))
-    return render_chats(chats, template).drop("messages")
+    return render_chats(chats, template).drop("messages", "context")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

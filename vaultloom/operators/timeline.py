@@ -62,6 +62,17 @@ def _neighbour(value: str, shift: str, edge: str) -> Step:
     )
 
 
+def earliest(value: str) -> Step:
+    """The value on the key's first row."""
+    return Step(
+        f"named_struct('value', {value})",
+        within="first({value}) OVER ({window} " + _SO_FAR + ")",
+        summary="min_by({value}, {position})",
+        carry="first({summary}) OVER ({window} " + _SO_FAR + ")",
+        merge="coalesce({carry}, {within}).value",
+    )
+
+
 def running_sum(value: str) -> Step:
     """The sum of a non-null value over the key's rows up to this one."""
     return Step(
