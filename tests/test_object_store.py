@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 from tests.golden import deliver
 from tests.support import bag
 from vaultloom.network.schema import GROUP_LOG
+from vaultloom.sources.mirror import mirror
 from vaultloom.sources.object_store import (
     deliveries_of,
     fetch_objects,
@@ -84,6 +86,36 @@ def test_bytes_land_unchanged_and_only_what_differs_is_written_again(spark, tmp_
     assert (landing / "x").stat().st_mtime_ns == first_written
 
 
+def test_one_file_is_compared_and_copied_by_several_tasks(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.vaultloom.copyRangeBytes", "1000")
+    source, landing = tmp_path / "a.csv", tmp_path / "landing"
+
+    def copy(content: bytes) -> str:
+        source.write_bytes(content)
+        entry = mirror(session, {f"file:{landing}": str(source)})[f"file:{landing}"]["a.csv"]
+        assert (landing / "a.csv").read_bytes() == content
+        assert entry.sha256 == hashlib.sha256(content).hexdigest()
+        assert (entry.byte_count, entry.marked) == (len(content), True)
+        assert {path.name for path in landing.iterdir()} == {"a.csv", "_manifest.json"}
+        return entry.action
+
+    # A mark and random bytes, later overwritten across a cut, made up for the test.
+    content = b"\xef\xbb\xbf" + random.Random(1).randbytes(3500)
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert copy(content) == "new"
+    first_written = (landing / "a.csv").stat().st_mtime_ns
+    assert copy(content) == "unchanged"
+    assert (landing / "a.csv").stat().st_mtime_ns == first_written
+    assert copy(content[:1998] + b"edit" + content[2002:]) == "replaced"
+    assert copy(content[:2000]) == "replaced"
+
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert any(stage.numTasks == 4 for stage in stages if stage)
+
+
 def test_a_file_that_left_the_store_is_no_longer_read(spark, tmp_path):
     landing = str(tmp_path / "landing")
     for part, text in enumerate(["old\n", "new\n"]):

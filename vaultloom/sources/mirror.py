@@ -1,8 +1,9 @@
 """Byte-exact copies of folders of files, kept up by writing only what is new or has changed.
 
-Executors stream the bytes through Arrow's file systems, a file each. Every target folder has a
-manifest of its files, with their sizes and checksums. Nothing is ever deleted from it: a file that
-is gone from the source only leaves the manifest.
+Executors compare and copy ranges of bytes through Arrow's file systems, so a large file is shared
+among tasks. One pass per file then joins its ranges and takes the checksum, which cannot be split.
+Every target folder has a manifest of its files, with their sizes and checksums. No copy is ever
+deleted from it: a file that is gone from the source only leaves the manifest.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from vaultloom.session import ship_package
 from vaultloom.sources.files import StoredFile, arrow_path, data_files, read_note, write_note
@@ -22,10 +26,14 @@ from vaultloom.sources.files import StoredFile, arrow_path, data_files, read_not
 _MANIFEST = "_manifest.json"
 _CHUNK_BYTES = 8 << 20
 
-# A task gets about this much to copy, counting so much for each file that it has to open.
-_TASK_BYTES = 256 << 20
+# A task gets about as much to copy as this setting says, counting so much for each file to open.
+RANGE_BYTES = "spark.vaultloom.copyRangeBytes"
+_DEFAULT_RANGE_BYTES = 256 << 20
 _OPENING_BYTES = 4 << 20
 
+# `state` is when the source was last written, as seen after reading the range.
+_PIECE = "target string, offset long, length long, path string, state string"
+
 
 @dataclass(frozen=True)
 class Copy:
@@ -81,48 +89,124 @@ def _state(original: StoredFile, copy: StoredFile | None) -> str:
 
 
 def _copy_all(spark: SparkSession, due: Mapping[str, StoredFile]) -> dict[str, Copy]:
+    """Give each target the bytes of its source, and measure what it then holds."""
     ship_package(spark)
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([_copy(**file) for file in batch.to_pylist()])
-
-    files = pa.table({"target": list(due), "source": [file.path for file in due.values()]})
-    tasks = 1 + sum(file.size + _OPENING_BYTES for file in due.values()) // _TASK_BYTES
-    copied = (
-        spark.createDataFrame(files)
-        .repartition(min(tasks, len(due)))
-        .mapInArrow(copy_files, "target string, byte_count long, sha256 string, marked boolean")
+    range_bytes = int(spark.conf.get(RANGE_BYTES, str(_DEFAULT_RANGE_BYTES)))
+    ranges = [
+        {"target": target, "source": path, "size": size, "offset": offset, "length": length}
+        for target, (path, size, _) in due.items()
+        for offset, length in _cuts(0, size, range_bytes) or [(0, 0)]
+    ]
+    tasks = 1 + sum(file.size + _OPENING_BYTES for file in due.values()) // range_bytes
+
+    with _work_folders({target.rpartition("/")[0] for target in due}) as work:
+
+        def copy_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pieces = [_copy_range(work, **each) for each in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(pieces)
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                files = [_assemble(work, **each) for each in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(files)
+
+        copied = (
+            spark.createDataFrame(pa.Table.from_pylist(ranges))
+            .repartitionByRange(min(tasks, len(ranges)), "target", "offset")
+            .mapInArrow(copy_ranges, _PIECE)
+            .repartition(min(tasks, len(due)), "target")
+            .groupBy("target")
+            .agg(F.expr("sort_array(collect_list(struct(offset, length, path, state))) AS pieces"))
+            .mapInArrow(assemble, "target string, byte_count long, sha256 string, marked boolean")
+        )
+        return {target: Copy(*measures) for target, *measures in copied.collect()}
+
+
+@contextmanager
+def _work_folders(folders: Iterable[str]) -> Iterator[str]:
+    """The name of a new hidden folder in each of `folders`, which lasts as long as the block."""
+    name = f".{uuid.uuid4().hex}.parts"
+    with ExitStack() as removals:
+        for folder in folders:
+            file_system, own_folder = arrow_path(f"{folder}/{name}")
+            file_system.create_dir(own_folder)
+            removals.callback(file_system.delete_dir, own_folder)
+        yield name
+
+
+def _copy_range(work: str, target: str, source: str, size: int, offset: int, length: int) -> dict:
+    """Copy a range of `source` to a new `path`, which stays empty if `target` has these bytes."""
+    is_held = _info(target).size == size and all(
+        old == new
+        for old, new in zip(_chunks(target, offset, length), _chunks(source, offset, length))
     )
-    return {target: Copy(*measures) for target, *measures in copied.collect()}
-
-
-def _copy(target: str, source: str) -> dict:
-    """Write `target` unless it has the bytes of `source`, and measure what it then holds."""
+    path = "" if is_held else _work_file(work, target)
+    if path:
+        with _writing(path) as piece:
+            for chunk in _chunks(source, offset, length):
+                piece.write(chunk)
+    read = _info(source)
+    if read.size != size:
+        raise OSError(f"{source} changed while it was copied")
+    state = str(read.mtime_ns)
+    return {"target": target, "offset": offset, "length": length, "path": path, "state": state}
+
+
+def _assemble(work: str, target: str, pieces: list[dict]) -> dict:
+    """Join the copied ranges and those that `target` holds, and measure them in the same pass."""
+    if len({piece["state"] for piece in pieces}) > 1:
+        raise OSError(f"the source of {target} changed while it was copied")
+
+    def chunks() -> Iterator[bytes]:
+        for piece in pieces:
+            place = (piece["path"], 0) if piece["path"] else (target, piece["offset"])
+            yield from _chunks(*place, piece["length"])
+
+    if not any(piece["path"] for piece in pieces):
+        return {"target": target, **_measure(chunks())}
+    unfinished = _work_file(work, target)
+    with _writing(unfinished) as copy:
+        held = _measure(chunks(), copy)
     file_system, location = arrow_path(target)
-    held = _measure(target) if file_system.get_file_info(location).is_file else None
-    if held is None or held != _measure(source):
-        folder = location.rpartition("/")[0]
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(unfinished, compression=None) as copy:
-            for chunk in _chunks(source):
-                copy.write(chunk)
-        file_system.move(unfinished, location)
-        held = _measure(target)
+    file_system.move(arrow_path(unfinished)[1], location)
     return {"target": target, **held}
 
 
-def _measure(path: str) -> dict:
+def _measure(chunks: Iterable[bytes], copy: pa.NativeFile | None = None) -> dict:
     digest, size, head = hashlib.sha256(), 0, b""
-    for chunk in _chunks(path):
+    for chunk in chunks:
+        if copy is not None:
+            copy.write(chunk)
         digest.update(chunk)
-        size, head = size + len(chunk), head or chunk[: len(BOM_UTF8)]
+        size, head = size + len(chunk), head + chunk[: len(BOM_UTF8) - len(head)]
     return {"byte_count": size, "sha256": digest.hexdigest(), "marked": head == BOM_UTF8}
 
 
-def _chunks(path: str) -> Iterator[bytes]:
+def _cuts(offset: int, length: int, step: int) -> list[tuple[int, int]]:
+    """The offsets and lengths of consecutive ranges of at most `step` bytes."""
+    end = offset + length
+    return [(start, min(step, end - start)) for start in range(offset, end, step)]
+
+
+def _chunks(path: str, offset: int, length: int) -> Iterator[bytes]:
     file_system, location = arrow_path(path)
-    with file_system.open_input_stream(location, compression=None) as file:
-        while chunk := file.read(_CHUNK_BYTES):
+    with file_system.open_input_file(location) as file:
+        for start, count in _cuts(offset, length, _CHUNK_BYTES):
+            if len(chunk := file.read_at(count, start)) < count:
+                raise OSError(f"{path} changed while it was copied")
             yield chunk
+
+
+def _info(path: str) -> FileInfo:
+    file_system, location = arrow_path(path)
+    return file_system.get_file_info(location)
+
+
+def _work_file(work: str, target: str) -> str:
+    return f"{target.rpartition('/')[0]}/{work}/.{uuid.uuid4().hex}.part"
+
+
+def _writing(path: str) -> pa.NativeFile:
+    file_system, location = arrow_path(path)
+    return file_system.open_output_stream(location, compression=None)
