@@ -223,8 +223,19 @@ def test_a_batch_that_hits_every_key_rewrites_nothing_and_is_added_up_once(spark
     assert before < set(files_of(totals.table))
 
 
-def test_deltas_of_like_age_are_merged_and_a_merge_may_stop(spark, namespace, monkeypatch):
-    totals = DeltaTable(namespace, "t", TOTALS, add_up, fan_in=2)
+def test_every_fourth_batch_leaves_a_single_partition(spark, namespace):
+    totals, partitions = DeltaTable(namespace, "t", TOTALS, add_up), []
+
+    for _ in range(8):
+        totals.add(ones(spark, [7]))
+        partitions.append(len(totals.table.partitions()))
+
+    assert partitions == [1, 2, 3, 1, 2, 3, 4, 1]
+    assert bag(totals.table.read()) == bag([(7, 8, 0, 7)])
+
+
+def test_deltas_are_merged_and_a_merge_may_stop(spark, namespace, monkeypatch):
+    totals = DeltaTable(namespace, "t", TOTALS, add_up, compact_every=2)
     with monkeypatch.context() as patch:
         patch.setattr(Table, "drop_partitions", lambda *_: None)
         for _ in range(2):

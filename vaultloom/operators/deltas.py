@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +14,11 @@ Span = tuple[int, int]
 
 
 class DeltaTable:
-    """A table in which a batch of changes costs its own size, whichever keys it touches.
+    """A table to which a batch of changes is appended, whichever keys it touches.
 
     Each batch becomes a partition, and `combine` reduces the rows of several, told apart by their
-    `version`, to what a reader should see. Whenever `fan_in` deltas of like age have piled up they
-    are merged into one, so both the partitions and the times that a row is rewritten grow with the
-    logarithm of the number of batches.
+    `version`, to what a reader should see. After every `compact_every` batches, one job rewrites
+    the whole table as a single partition, so a read has no more than that many to merge.
 
     No stored file is replaced. A merged delta is written beside its parts and hides them from then
     on, so a run may stop anywhere.
@@ -33,12 +31,12 @@ class DeltaTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         segment_by: str | None = None,
-        fan_in: int = 4,
+        compact_every: int = 4,
     ):
         layout = Layout(ByColumns("first_version", "version"), segment_by)
         self.table = namespace.table(name, f"{schema}, first_version long, version long", layout)
         self._columns = self.table.columns[:-2]
-        self._combine, self._fan_in = combine, fan_in
+        self._combine, self._compact_every = combine, compact_every
 
     def read(self) -> DataFrame:
         """The merged rows."""
@@ -58,13 +56,14 @@ class DeltaTable:
         if self.has(version):
             return
         self._store(changes, (version, version))
-        while len(due := self._youngest_tier()) >= self._fan_in:
-            self._merge(due)
+        if sum(first == last for first, last in self._spans()) >= self._compact_every:
+            self.compact()
 
     def compact(self) -> None:
         """Merge all deltas, so that reads have nothing to merge and superseded rows are gone."""
-        if spans := self._spans():
-            self._merge(spans)
+        if len(spans := self._spans()) > 1:
+            self._store(self._merged(spans), (spans[0][0], spans[-1][1]))
+        self.table.drop_partitions(self.table.partitions() - set(self.partitions()))
 
     def _spans(self) -> list[Span]:
         spans = []
@@ -77,23 +76,9 @@ class DeltaTable:
     def _next_version(self) -> int:
         return max((last + 1 for _, last in self._spans()), default=0)
 
-    def _youngest_tier(self) -> list[Span]:
-        """The last deltas, back to the first that covers `fan_in` times as much as the last."""
-        spans = self._spans()
-
-        def is_young(span: Span) -> bool:
-            return span[1] - span[0] + 1 < self._fan_in * (spans[-1][1] - spans[-1][0] + 1)
-
-        return list(takewhile(is_young, reversed(spans)))[::-1]
-
     def _merged(self, spans: Sequence[Span]) -> DataFrame:
         return self._combine(self.table.snapshot(_as_partitions(spans))).select(*self._columns)
 
-    def _merge(self, spans: Sequence[Span]) -> None:
-        if len(spans) > 1:
-            self._store(self._merged(spans), (spans[0][0], spans[-1][1]))
-        self.table.drop_partitions(self.table.partitions() - set(self.partitions()))
-
     def _store(self, rows: DataFrame, span: Span) -> None:
         first, last = f"{span[0]}L AS first_version", f"{span[1]}L AS version"
         self.table.rewrite(rows.selectExpr(*self._columns, first, last))

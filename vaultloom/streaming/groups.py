@@ -35,7 +35,7 @@ class MemberCounts:
             " last_joined_at timestamp_ntz, last_left_at timestamp_ntz",
             _latest_moves,
             segment_by="pair_hash",
-            fan_in=2,
+            compact_every=2,
         )
         self._counts = DeltaTable(
             namespace,
