@@ -21,6 +21,7 @@ from vaultloom.learning.recommendations import (
 )
 from vaultloom.network.inputs import read
 from vaultloom.network.schema import DIALOGS, GROUP_LOG
+from vaultloom.sources.scratch import Materialized
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -105,6 +106,42 @@ def test_lists_are_the_best_by_all_relations(spark):
         assert score == pytest.approx(sorted(expected[user].values())[-place])
 
 
+def test_busy_users_change_no_score(at_scale):
+    dice = random.Random(2)
+    joins = {user: dice.sample(range(150), dice.choice([1, 2, 5, 9, 35])) for user in range(90)}
+    joins = {user: [*groups, 150] if user % 4 else groups for user, groups in joins.items()}
+    rows = [
+        (group, user, None, "add", NOON + timedelta(days=step))
+        for user, groups in joins.items()
+        for step, group in enumerate(groups)
+    ]
+    log, expected = frame(at_scale, GROUP_LOG.schema, rows), scores_by_all_relations(joins)
+
+    lists = tuples(GroupRecommender(log, NOON + timedelta(days=40), 5, busy=8).recommend())
+
+    assert len({(user, group) for user, _, group, _ in lists}) == len(lists) == 5 * len(joins)
+    for user, place, group, score in lists:
+        assert score == pytest.approx(expected[user][group])
+        assert score == pytest.approx(sorted(expected[user].values())[-place])
+
+
+def test_the_pairs_of_a_busy_user_are_never_written(spark, monkeypatch):
+    rows = [(group, 1, None, "add", NOON) for group in range(300)] + [(0, 2, None, "add", NOON)]
+    sizes, write = [], Materialized.__init__
+
+    def counting(self, *arguments, **metrics):
+        write(self, *arguments, **metrics)
+        sizes.append(self.rows.count())
+
+    model = GroupRecommender(frame(spark, GROUP_LOG.schema, rows), NOON + timedelta(days=1))
+    monkeypatch.setattr(Materialized, "__init__", counting)
+
+    lists = tuples(model.recommend(), ["user_id", "place", "group_id"])
+
+    assert sorted(lists) == [(2, place, place) for place in range(1, 11)]
+    assert max(sizes) <= len(rows)
+
+
 def test_joins_at_any_distance_relate_their_groups(at_scale):
     busy = [(group, 1, None, "add", NOON) for group in range(70)]
     log = frame(at_scale, GROUP_LOG.schema, [*busy, (0, 2, None, "add", NOON)])
