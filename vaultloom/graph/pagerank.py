@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys, lookup
+from vaultloom.operators.tasks import spread, tasks_for
 from vaultloom.sources.scratch import Materialized, self_cleaning
 
 _WAVES_PER_WRITE = 5
+# A task sorts its links and its part of a wave, and sums up what arrives.
+_HELD_PER_LINK = 2
 
 
 @self_cleaning
 def pagerank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
-    """(node, score) for distinct directed edges, given as two columns: source and target.
+    """(node, score) for distinct directed edges, as two non-null columns: source and target.
 
     Scores start equal and always add up to 1.
     """
@@ -38,13 +41,17 @@ def pagerank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
         if not start["nodes"]:
             return start.rows.selectExpr("node", "mass AS score")
 
-        hot = HotKeys.of(links.rows, ["node"])
+        # The waves of one query would share the tasks that Spark gives a single shuffle.
+        hot, tasks = HotKeys.of(links.rows, ["node"]), tasks_for(links.rows, _HELD_PER_LINK)
+        # A join would add this filter to its own copy of a wave, which is then computed twice.
+        leaving = links.rows.where("node IS NOT NULL AND target IS NOT NULL")
+        leaving = leaving if hot else spread(leaving, ["node"], tasks)
         for steps in batched(range(1, passes + 1), _WAVES_PER_WRITE):
             wave, waves = written[-1].where(f"step = {steps[0] - 1}"), []
             for step in steps:
-                arriving = hot.join(links.rows, wave, "inner").groupBy(F.expr("target AS node"))
-                wave = arriving.agg(F.expr("sum(mass * share) AS mass"), F.expr(f"{step} AS step"))
-                waves.append(wave)
+                arriving = hot.join(leaving, wave, "inner").groupBy(F.expr("target AS node"))
+                wave = spread(arriving.agg(F.expr("sum(mass * share) AS mass")), ["node"], tasks)
+                waves.append(wave.withColumn("step", F.lit(step)))
             sums = {f"wave_{step}": f"sum(IF(step = {step}, mass, 0))" for step in steps}
             batch = Materialized(union_all(waves), **sums)
             written.append(batch.rows)
@@ -52,7 +59,9 @@ def pagerank(edges: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
 
     weights = ", ".join(f"{weight!r}D" for weight in _wave_weights(totals))
     score = F.expr(f"sum(mass * array({weights})[step]) AS score")
-    return union_all(written).groupBy("node").agg(score)
+    masses = union_all(written)
+    masses = spread(masses, ["node"], tasks_for(masses, 1 / _WAVES_PER_WRITE))
+    return masses.groupBy("node").agg(score)
 
 
 def _wave_weights(totals: Sequence[float]) -> list[float]:
