@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.skew import HotKeys
+from vaultloom.operators.tasks import spread, tasks_for
 from vaultloom.sources.scratch import Materialized
 
 _BLOCK = "_block"
@@ -120,7 +121,8 @@ def nulls_last(*columns: str) -> list[str]:
 class Timeline:
     """Rows grouped by `keys` and sorted by the SQL expressions `order`, ascending, nulls first.
 
-    For ordinary keys, successive scans and filters share one shuffle.
+    For ordinary keys, successive scans and filters share one shuffle, whose tasks grow in number
+    with the input.
     """
 
     keys: tuple[str, ...]
@@ -142,12 +144,13 @@ class Timeline:
         Hot keys are sought in `probe`: pass the raw rows there when `rows` is costly to compute.
         """
         hot, blocks = HotKeys.of(rows if probe is None else probe, keys), None
+        tasks = tasks_for(rows)
         if hot:
             rows, crowded = hot.split(rows)
             crowded = crowded.distinct() if distinct else crowded
-            blocks = _cut(crowded, [*keys, *order], sum(hot.pieces.values()))
-        ordinary = rows.repartition(*keys).distinct() if distinct else rows
-        return cls(tuple(keys), tuple(order), ordinary, blocks)
+            blocks = _cut(crowded, [*keys, *order], max(tasks, sum(hot.pieces.values())))
+        rows = spread(rows.repartition(*keys) if distinct else rows, keys, tasks)
+        return cls(tuple(keys), tuple(order), rows.distinct() if distinct else rows, blocks)
 
     @property
     def rows(self) -> DataFrame:
@@ -178,7 +181,7 @@ class Timeline:
             f"{step.result(self._window(scope), f'_carry_{name}')} AS {name}"
             for name, step in steps.items()
         ]
-        # There are only a few blocks per shuffle partition, whatever the data's size.
+        # There are about as many blocks as tasks, and their number has a bound.
         carries = F.broadcast(self._carries(blocks, steps))
         same_block = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in scope))
         return blocks.join(carries, same_block).selectExpr(*blocks.columns, *columns)
