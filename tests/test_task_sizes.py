@@ -12,7 +12,7 @@ from vaultloom.network.inputs import read
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
-from vaultloom.plans import entities
+from vaultloom.plans import entities, reports
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
@@ -53,3 +53,7 @@ def test_pagerank_waves_get_tasks_by_their_links(check):
 
 def test_stays_get_tasks_by_the_log(check):
     check(entities.sat_membership_effectivity, "group_id")
+
+
+def test_the_rollup_gets_tasks_by_the_log(check):
+    check(reports.mart_activity_rollup, "user_id")

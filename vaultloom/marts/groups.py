@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from vaultloom.functions.literals import interval_literal
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.network.membership import PAIR, audiences, first_adds, registrations, transitions
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.overlap import sharing_at_least, similar_sets
+from vaultloom.operators.tasks import spread_ordinary, tasks_for
 from vaultloom.operators.timeline import Timeline, running_sum
 
 
@@ -54,19 +56,10 @@ def activity_rollup(log: DataFrame) -> DataFrame:
 
     The four grains are first rolled up per user, which makes the distinct count a plain one.
     """
-    events = log.distinct().selectExpr(
-        *PAIR, "event", "trunc(to_date(datetime), 'month') AS month_start"
-    )
-    cell = ["group_id", "month_start"]
-    grains = [cell, ["group_id"], ["month_start"], []]
-    per_user = events.groupingSets([["user_id", *grain] for grain in grains], "user_id", *cell).agg(
-        F.expr("grouping_id() AS level"),
-        F.expr("count(*) AS events"),
-        F.expr("count_if(event = 'add') AS adds"),
-        F.expr("count_if(event = 'leave') AS leaves"),
-    )
+    parts = spread_ordinary(log, ["user_id"], tasks_for(log, 2))
+    per_user = union_all(map(_cells_per_user, parts))
     return (
-        per_user.groupBy("level", *cell)
+        per_user.groupBy("level", "group_id", "month_start")
         .agg(
             F.expr("sum(events) AS event_count"),
             F.expr("sum(adds) AS add_count"),
@@ -79,6 +72,30 @@ def activity_rollup(log: DataFrame) -> DataFrame:
     )
 
 
+def _cells_per_user(log: DataFrame) -> DataFrame:
+    """Each user's counts in the cells of all four levels.
+
+    Unlike grouping sets, an explode lets rows that are partitioned by user stay where they are.
+    """
+    events = log.distinct().selectExpr(
+        *PAIR, "event", "trunc(to_date(datetime), 'month') AS month_start"
+    )
+    return (
+        events.selectExpr("*", "explode(array(0, 1, 2, 3)) AS level")
+        .groupBy(
+            "user_id",
+            "level",
+            F.expr("IF(level IN (0, 1), group_id, NULL) AS group_id"),
+            F.expr("IF(level IN (0, 2), month_start, NULL) AS month_start"),
+        )
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count_if(event = 'add') AS adds"),
+            F.expr("count_if(event = 'leave') AS leaves"),
+        )
+    )
+
+
 def top_inviters(log: DataFrame, places: int = 3) -> DataFrame:
     """The users who brought the most others into each group, and their share of its invitees."""
     invited = invitations_of_others(log).drop("datetime").distinct()
