@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import bag, plan_of
 from vaultloom.graph.pagerank import pagerank
+from vaultloom.learning.leave_risk import join_cases
 from vaultloom.network.inputs import read
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
@@ -57,3 +58,7 @@ def test_stays_get_tasks_by_the_log(check):
 
 def test_the_rollup_gets_tasks_by_the_log(check):
     check(reports.mart_activity_rollup, "user_id")
+
+
+def test_join_cases_get_tasks_by_the_log(check):
+    check(lambda spark, data_dir: join_cases(read(spark, data_dir, "group_log")), "group_id")
