@@ -13,7 +13,7 @@ from vaultloom.network.inputs import read
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
-from vaultloom.plans import entities, reports
+from vaultloom.plans import approximate, entities, reports
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
@@ -62,3 +62,10 @@ def test_the_rollup_gets_tasks_by_the_log(check):
 
 def test_join_cases_get_tasks_by_the_log(check):
     check(lambda spark, data_dir: join_cases(read(spark, data_dir, "group_log")), "group_id")
+
+
+def test_times_to_leave_get_tasks_by_the_log(check):
+    def counts(spark, data_dir):
+        return approximate.approx_time_to_leave(spark, data_dir).select("join_month", "pair_count")
+
+    check(counts, "group_id")
