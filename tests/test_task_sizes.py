@@ -13,7 +13,7 @@ from vaultloom.network.inputs import read
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
-from vaultloom.plans import approximate, entities, reports
+from vaultloom.plans import approximate, entities, models, reports
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
@@ -69,3 +69,7 @@ def test_times_to_leave_get_tasks_by_the_log(check):
         return approximate.approx_time_to_leave(spark, data_dir).select("join_month", "pair_count")
 
     check(counts, "group_id")
+
+
+def test_account_signals_get_tasks_by_their_inputs(check):
+    check(models.learn_suspicious_accounts, "user_id")

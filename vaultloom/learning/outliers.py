@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.times import time_slot
 from vaultloom.learning.deeds import deeds
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
+from vaultloom.operators.tasks import spread, spread_ordinary, tasks_for
 from vaultloom.sources.scratch import Materialized
 
 _HOUR = timedelta(hours=1)
@@ -25,24 +27,33 @@ def account_signals(log: DataFrame, dialogs: DataFrame) -> DataFrame:
     Three measure reach: distinct groups joined, users invited and recipients. Four measure the
     busiest spot: most joins, invitations and messages in one hour, and most sends of one text.
     """
+    texts = dialogs.withColumn("message", F.expr("IF(message <> '', xxhash64(message), NULL)"))
+    done = _deeds(*(spread(rows, rows.columns).distinct() for rows in (log, texts)))
+    parts = spread_ordinary(done, ["user_id"], tasks_for(done), probe=_deeds(log, texts))
+    return union_all(map(_signals, parts))
+
+
+def _deeds(log: DataFrame, texts: DataFrame) -> DataFrame:
     hour_of_add = f"IF(event = 'add', {time_slot('datetime', _HOUR)}, NULL)"
     logged = deeds(
-        log.distinct(),
+        log,
         groups_joined=("user_id", "IF(event = 'add', group_id, NULL)"),
         users_invited=("user_id_from", "IF(event = 'add', nullif(user_id, user_id_from), NULL)"),
         joins_in_an_hour=("user_id", hour_of_add),
         invitations_in_an_hour=("user_id_from", hour_of_add),
     )
-    text = F.expr("IF(message <> '', xxhash64(message), NULL)")
     written = deeds(
-        dialogs.withColumn("message", text).distinct(),
+        texts,
         recipients=("sender_id", "recipient_id"),
         messages_in_an_hour=("sender_id", time_slot("sent_at", _HOUR)),
         sends_of_one_text=("sender_id", "message"),
     )
+    return logged.union(written)
+
+
+def _signals(done: DataFrame) -> DataFrame:
     return (
-        logged.union(written)
-        .groupBy("user_id", "deed", "object")
+        done.groupBy("user_id", "deed", "object")
         .agg(F.expr("count(object) AS times"))
         .groupBy("user_id")
         .agg(
@@ -60,7 +71,8 @@ def score_outliers(signals: DataFrame, key: str) -> DataFrame:
     """
     names = [column for column in signals.columns if column != key]
     stored = Materialized(signals, keys="count(*)")
-    values = stored.rows.unpivot(key, names, "signal", "value").where("value > 0")
+    counts = spread(stored.rows, [key], tasks_for(stored.rows, len(names)))
+    values = counts.unpivot(key, names, "signal", "value").where("value > 0")
     # Counts that add up to n have fewer than sqrt(2n) distinct values, so this window is small.
     at_least = "sum(count) OVER (PARTITION BY signal ORDER BY value DESC)"
     tails = Materialized(
@@ -76,5 +88,5 @@ def score_outliers(signals: DataFrame, key: str) -> DataFrame:
             F.expr("max_by(signal, struct(surprise, signal)) AS main_signal"),
         )
     )
-    scored = stored.rows.join(scores, key, "left").fillna({"score": 0.0})
+    scored = counts.join(scores, key, "left").fillna({"score": 0.0})
     return scored.select(key, "score", "main_signal", *names)
