@@ -73,3 +73,7 @@ def test_times_to_leave_get_tasks_by_the_log(check):
 
 def test_account_signals_get_tasks_by_their_inputs(check):
     check(models.learn_suspicious_accounts, "user_id")
+
+
+def test_daily_members_get_tasks_by_the_log(check):
+    check(reports.mart_group_daily_members, "group_id")
