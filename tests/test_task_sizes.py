@@ -77,3 +77,7 @@ def test_account_signals_get_tasks_by_their_inputs(check):
 
 def test_daily_members_get_tasks_by_the_log(check):
     check(reports.mart_group_daily_members, "group_id")
+
+
+def test_survival_curves_get_tasks_by_the_log(check):
+    check(reports.mart_membership_survival, "group_id")
