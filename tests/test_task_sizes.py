@@ -81,3 +81,7 @@ def test_daily_members_get_tasks_by_the_log(check):
 
 def test_survival_curves_get_tasks_by_the_log(check):
     check(reports.mart_membership_survival, "group_id")
+
+
+def test_messages_outside_stays_get_tasks_by_their_inputs(check):
+    check(reports.mart_messages_outside_membership, "group_id")
