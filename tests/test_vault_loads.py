@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
-from tests.support import bag, files_of, frame, shuffled_scans, stopping_in_a_swap, tuples
+from tests.support import bag, files_of, frame, plan_of, shuffled_scans, stopping_in_a_swap, tuples
 from vaultloom.functions.keys import COMPACT, PORTABLE, WIDE
 from vaultloom.network import readers
 from vaultloom.network.schema import (
@@ -194,6 +194,23 @@ def test_an_increment_shuffles_no_stored_table(at_scale, monkeypatch):
     assert bag(readers.events_by_status(vault)) == LATE_STATE
 
 
+def test_an_increment_sorts_neither_link_nor_satellite(at_scale, monkeypatch):
+    vault = Vault(Namespace.fresh(at_scale, "test", segments=3), ACTIVITY_VAULT)
+    vault.refresh(frame(at_scale, GROUP_LOG.schema, golden.STAGED), golden.RUN)
+    plans, write = [], Materialized.__init__
+
+    def inspect_then_write(written, rows, *session, **metrics):
+        plans.append(plan_of(rows))
+        write(written, rows, *session, **metrics)
+
+    monkeypatch.setattr(Materialized, "__init__", inspect_then_write)
+    vault.extend(frame(at_scale, GROUP_LOG.schema, golden.STAGED), golden.RUN)
+
+    for table in (ACTIVITY.table, HISTORY.table):
+        joins = "".join(plan for plan in plans if f".{table}" in plan)
+        assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
+
+
 def test_the_quarantine_is_rewritten_only_where_rows_are_released(spark, vault, log):
     vault.refresh(log, golden.RUN)
     before, next_day = set(files_of(vault.quarantine)), LoadStamp(datetime(2024, 7, 2))

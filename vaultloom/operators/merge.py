@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.swaps import Replacement, finish_swap, swap
@@ -19,10 +19,27 @@ def match_rows(
 
     The never-null column `placed_by` must be plainly equal too, which lets Spark use its segments.
     """
+    return rows.join(*_other_side(others, keys, placed_by), how)
+
+
+def unmatched_by_hash(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], placed_by: str
+) -> DataFrame:
+    """A `left_anti` `match_rows` that holds each partition of `rows` in memory, and sorts nothing.
+
+    Spark can hash the left side of an outer join, but not that of an anti join.
+    """
+    joined = rows.hint("shuffle_hash").join(*_other_side(others, keys, placed_by), "left")
+    return joined.where(f"_other_{placed_by} IS NULL").select(*rows.columns)
+
+
+def _other_side(
+    others: DataFrame, keys: Sequence[str], placed_by: str | None
+) -> tuple[DataFrame, Column]:
     comparisons = {**dict.fromkeys(keys, "<=>"), **({placed_by: "="} if placed_by else {})}
     theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in comparisons))
     same = " AND ".join(f"{key} {equals} _other_{key}" for key, equals in comparisons.items())
-    return rows.join(theirs, F.expr(same), how)
+    return theirs, F.expr(same)
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

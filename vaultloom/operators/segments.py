@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.merge import match_rows, new_rows
+from vaultloom.operators.merge import match_rows, new_rows, unmatched_by_hash
 from vaultloom.operators.skew import HotKeys
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.sizes import fits_broadcast, input_bytes, is_small, split_bytes
@@ -24,6 +24,9 @@ from vaultloom.sources.tables import Partition, Table
 # A segment is crowded if it is larger than a file split and this many times a typical segment.
 _CROWDING = 2
 
+# A batch with at most this many stored bytes per segment is hashed, so the table is not sorted.
+_HASHED_SEGMENT_BYTES = 8 << 20
+
 # With this off, sides that are placed by one of a join's keys need not be placed by all of them.
 _NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
@@ -52,6 +55,8 @@ def unstored_rows(
     keys = [*keys, table.layout.segment_by] if table.layout.segment_by else keys
 
     def in_place(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if input_bytes(rows) <= table.segments * _HASHED_SEGMENT_BYTES:
+            return unmatched_by_hash(rows, stored, keys, table.layout.segment_by)
         return match_rows(rows, stored, keys, "left_anti", table.layout.segment_by)
 
     return _meet(table, batch, partitions, in_place, lambda *sides: new_rows(*sides, keys))
