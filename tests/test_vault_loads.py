@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -211,6 +212,26 @@ def test_an_increment_sorts_neither_link_nor_satellite(at_scale, monkeypatch):
         assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
 
 
+def test_a_source_is_not_shuffled_for_a_hub_too_large_to_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    created = [(group, 1, None, "create", None) for group in range(20_000)]
+    rows = frame(session, GROUP_LOG.schema, [*created, (-1, 1, None, "add", None)])
+    source = Materialized(rows).rows
+    vault = Vault(Namespace.fresh(session, "test", segments=2), ACTIVITY_VAULT)
+    plans, write = [], Materialized.__init__
+
+    def inspect_then_write(written, rows, *session, **metrics):
+        plans.append(plan_of(rows))
+        write(written, rows, *session, **metrics)
+
+    monkeypatch.setattr(Materialized, "__init__", inspect_then_write)
+    with vault.resolve_whole(source) as resolved:
+        assert Census(**resolved.metrics) == Census(20_001, 0, 1)
+
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
 def test_the_quarantine_is_rewritten_only_where_rows_are_released(spark, vault, log):
     vault.refresh(log, golden.RUN)
     before, next_day = set(files_of(vault.quarantine)), LoadStamp(datetime(2024, 7, 2))

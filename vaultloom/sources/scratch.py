@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache, wraps
+from functools import cache, partial, wraps
 from typing import Any
 
 from pyspark import SparkContext
@@ -81,15 +81,20 @@ def self_cleaning[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame
 
     @wraps(compute)
     def computed(*arguments: P.args, **options: P.kwargs) -> DataFrame:
-        with scratch_scope():
-            rows = compute(*arguments, **options)
-            removals = _SCOPE.get().pop_all()
-        with removals:
-            return Materialized(rows).rows
+        return materialized_alone(partial(compute, *arguments, **options)).rows
 
     return computed
 
 
+def materialized_alone(compute: Callable[[], DataFrame], **metrics: str) -> Materialized:
+    """Write a function's result, and remove all else that it wrote on the way."""
+    with scratch_scope():
+        rows = compute()
+        removals = _SCOPE.get().pop_all()
+    with removals:
+        return Materialized(rows, **metrics)
+
+
 class Materialized:
     """A DataFrame computed once into Parquet: `rows` has no lineage and an exact size.
 

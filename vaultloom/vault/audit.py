@@ -12,7 +12,7 @@ from vaultloom.functions.literals import time_literal
 from vaultloom.operators import constraints
 from vaultloom.operators.frames import labelled, union_all
 from vaultloom.vault.contents import VaultContents
-from vaultloom.vault.model import Satellite
+from vaultloom.vault.model import Entity, Satellite
 
 
 class IntegrityError(RuntimeError):
@@ -58,16 +58,46 @@ def key_collisions(vault: VaultContents) -> DataFrame:
 
 def verify_integrity(vault: VaultContents) -> None:
     """Raise `IntegrityError` unless every row is unique by its key and has its parents."""
-    repeats = {
-        f"pk_{entity.table}": vault[entity].groupBy(*entity.identity).count().where("count > 1")
-        for entity in vault.model.entities
-    }
-    faults = union_all([labelled("constraint_name", repeats), orphans(vault)])
-    broken = dict(faults.groupBy("constraint_name").count().collect())
+    faults = union_all(_faults(vault, entity) for entity in vault.model.entities)
+    foreign = [
+        constraints.orphans(vault[child], to.column, vault[to.parent], to.parent.key).selectExpr(
+            f"'fk_{to.parent.table}' AS constraint_name"
+        )
+        for child in vault.model.entities
+        for to in child.foreign_keys
+        if to.parent not in vault.model.entities
+    ]
+    broken = dict(union_all([faults, *foreign]).groupBy("constraint_name").count().collect())
     if broken:
         raise IntegrityError(f"keys at fault, by constraint: {broken}")
 
 
+def _faults(vault: VaultContents, entity: Entity) -> DataFrame:
+    """A `constraint_name` for each key that a table repeats, or lacks though a child names it.
+
+    One shuffle of the table's keys serves its primary key and all foreign keys that lead to it.
+    """
+    key = entity.identity
+    named = [
+        vault[child].select(to.column).dropna().toDF(*key)
+        for child in vault.model.entities
+        for to in child.foreign_keys
+        if to.parent == entity
+    ]
+    sides = [vault[entity].select(*key), *named]
+    counts = (
+        union_all(rows.withColumn("_side", F.lit(side)) for side, rows in enumerate(sides))
+        .groupBy(*key)
+        .agg(*(F.expr(f"count_if(_side = {side}) AS _rows_{side}") for side in range(len(sides))))
+    )
+    names = [f"IF(_rows_0 > 1, 'pk_{entity.table}', NULL)"] + [
+        f"IF(_rows_0 = 0 AND _rows_{side} > 0, 'fk_{entity.table}', NULL)"
+        for side in range(1, len(sides))
+    ]
+    broken = f"explode(array({', '.join(names)})) AS constraint_name"
+    return counts.where("_rows_0 <> 1").selectExpr(broken).dropna()
+
+
 def load_history(vault: VaultContents) -> DataFrame:
     """Rows per table, source and load day, their running total, and the idle days before each."""
     daily = {

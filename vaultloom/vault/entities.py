@@ -7,7 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.constraints import orphans
 from vaultloom.operators.skew import flag_matches
+from vaultloom.sources.scratch import Materialized
+from vaultloom.sources.sizes import is_small
 from vaultloom.vault.model import Entity, Hub, Link, Role, Satellite, VaultModel
 
 NULL_KEY = "null_key"
@@ -45,13 +48,13 @@ def resolve(
 
     Adds `reason`, which is null if a row can enter every table it should, 'missing_hub' if a link
     waits only for a hub row, and else 'null_key'. Only a hub that might lack an id is joined.
+    `probe` has the same ids as `rows`: pass the raw rows there when `rows` is costly to compute.
     """
     roles = {role.key: role for link in model.links for role in link.roles}.values()
-    probe = rows if probe is None else probe
     for role in roles:
         if model.needs_lookup(role):
             ids = hubs[role.hub].selectExpr(f"{role.hub.business_key} AS {role.column}")
-            rows = flag_matches(rows, ids, [role.column], _found(role), probe)
+            rows = _flag_found(rows, ids, role, probe)
         else:
             rows = rows.selectExpr("*", f"{role.column} IS NOT NULL AS {_found(role)}")
 
@@ -124,6 +127,20 @@ def finds_a_hub_row(model: VaultModel) -> str:
     return " OR ".join(map(_found, looked_up_roles(model))) or "false"
 
 
+def _flag_found(rows: DataFrame, ids: DataFrame, role: Role, probe: DataFrame | None) -> DataFrame:
+    """Tell whether a role's id is among a hub's `ids`.
+
+    A large source is joined with the ids that the hub lacks. Those are usually few enough to be
+    broadcast, which saves a shuffle of the whole source.
+    """
+    key, found = [role.column], _found(role)
+    if probe is None or is_small(probe):
+        return flag_matches(rows, ids, key, found, probe)
+    lacking = orphans(probe, role.column, ids, role.column).select("missing_key").toDF(*key)
+    flagged = flag_matches(rows, Materialized(lacking).rows, key, found, probe)
+    return flagged.withColumn(found, F.expr(f"{role.column} IS NOT NULL AND NOT {found}"))
+
+
 def _found(role: Role) -> str:
     return f"_found_{role.key}"
 

@@ -23,7 +23,7 @@ from vaultloom.operators.partitions import compact, regroup
 from vaultloom.operators.segments import by_segments, stored_matches, unstored_rows
 from vaultloom.operators.swaps import finish_swap, swap
 from vaultloom.sources.layouts import ByColumns, Layout
-from vaultloom.sources.scratch import Materialized, scratch_scope
+from vaultloom.sources.scratch import Materialized, materialized_alone, scratch_scope
 from vaultloom.sources.sizes import is_small
 from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault import entities
@@ -195,8 +195,8 @@ class Vault:
         """The snapshot of a source that stands alone, with its `Census` as metrics."""
         model = self.model
         hubs = {**self._foreign_hubs(), **entities.own_hubs(model, source)}
-        return Materialized(
-            entities.resolve(model, entities.distinct_rows(model, source), hubs, source),
+        return materialized_alone(
+            lambda: entities.resolve(model, entities.distinct_rows(model, source), hubs, source),
             input_rows="coalesce(sum(copies), 0)",
             null_key_rows=f"coalesce(sum(IF(reason = '{NULL_KEY}', copies, 0)), 0)",
             missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
