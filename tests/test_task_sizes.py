@@ -85,3 +85,14 @@ def test_survival_curves_get_tasks_by_the_log(check):
 
 def test_messages_outside_stays_get_tasks_by_their_inputs(check):
     check(reports.mart_messages_outside_membership, "group_id")
+
+
+def test_overlaps_get_tasks_by_their_pairs(check):
+    check(reports.mart_group_overlap, "set_a")
+
+
+def test_overlaps_that_are_counted_in_pieces_add_up(spark, sample_dir, monkeypatch):
+    whole = bag(reports.mart_group_overlap(spark, sample_dir))
+    monkeypatch.setattr("vaultloom.operators.overlap._MEMBERS_PER_PIECE", 15)
+
+    assert bag(reports.mart_group_overlap(spark, sample_dir)) == whole

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.network.schema import ACTIVITY_VAULT, GROUPS
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
+from vaultloom.operators.tasks import spread_ordinary, tasks_for
 from vaultloom.operators.timeline import Timeline, following, previous, running_sum
 from vaultloom.vault.entities import hub_rows
 
@@ -32,7 +34,8 @@ def membership_events(log: DataFrame) -> DataFrame:
 
 def audiences(log: DataFrame) -> DataFrame:
     """The distinct pairs of a group and a user that share any event."""
-    return log.where("user_id IS NOT NULL").select(*PAIR).distinct()
+    pairs = log.where("user_id IS NOT NULL").select(*PAIR)
+    return union_all(part.distinct() for part in spread_ordinary(pairs, PAIR, tasks_for(log, 0.5)))
 
 
 def registrations(log: DataFrame) -> DataFrame:

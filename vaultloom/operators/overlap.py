@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.operators.skew import lookup
+from vaultloom.operators.tasks import spread, tasks_for
 from vaultloom.operators.timeline import Timeline, row_number
 from vaultloom.sources.scratch import Materialized, self_cleaning
 
@@ -25,6 +26,9 @@ from vaultloom.sources.scratch import Materialized, self_cleaning
 # together, since a busy member who is not held back is paired in tiles of this size.
 BUSY_DEGREE = 64
 
+# The members that two large sets share are counted in pieces of at most about this many.
+_MEMBERS_PER_PIECE = 20_000
+
 
 @dataclass(frozen=True)
 class _Need:
@@ -73,7 +77,11 @@ def _overlaps(memberships: DataFrame, least_size: int, need: _Need, busy: int) -
         sizes = ties.groupBy("set").agg(F.expr("count(*) AS size")).where(f"size >= {least_size}")
         degrees = ties.groupBy("member").agg(F.expr("count(*) AS degree")).where("degree > 1")
         sized = lookup(ties, sizes, ["set"], "inner")
-        ties = Materialized(lookup(sized, degrees, ["member"], "inner", probe=ties)).rows
+        written = Materialized(
+            lookup(sized, degrees, ["member"], "inner", probe=ties),
+            pairs_per_tie=f"avg(least(degree, {busy})) / 2",
+        )
+        ties = written.rows
 
     ranked = Timeline.of(ties.where(f"degree > {busy}"), ["set"], ["-degree", "member"])
     busy_ties = Materialized(ranked.scan(place=row_number()).rows).rows
@@ -84,8 +92,8 @@ def _overlaps(memberships: DataFrame, least_size: int, need: _Need, busy: int) -
     pairing = lookup(quiet.unionByName(_tiled(busy_ties, need, busy)), counts, ["set"], probe=ties)
 
     # Every shared member who made no pair is held back by the set whose reserve begins lower.
-    candidates = _count_pairs(pairing, need).where("shared + reserve >= needed")
-    candidates = Materialized(candidates).rows
+    candidates = _count_pairs(pairing, need, tasks_for(ties, written["pairs_per_tie"] or 1))
+    candidates = Materialized(candidates.where("shared + reserve >= needed")).rows
     extra = _shared_in_reserve(candidates.where("reserve > 0"), busy_ties, need)
     return (
         candidates.join(extra, ["set_a", "set_b"], "left")
@@ -110,11 +118,15 @@ def _tiled(busy_ties: DataFrame, need: _Need, tile: int) -> DataFrame:
     return lookup(busy_ties, tiles.where("tiles_b > 0"), ["member"], "inner")
 
 
-def _count_pairs(ties: DataFrame, need: _Need) -> DataFrame:
-    """Count the members that each two sets share and neither holds back, tile by tile."""
+def _count_pairs(ties: DataFrame, need: _Need, tasks: int) -> DataFrame:
+    """Count the members that each two sets share and neither holds back, tile by tile.
+
+    A pair that is counted in one piece and cannot reach what it needs is left out.
+    """
+    tile = ["member", "tile_a", "tile_b"]
 
     def side(mine: str, theirs: str, needed: str) -> DataFrame:
-        return ties.where(f"place >= {needed}").selectExpr(
+        pairing = ties.where(f"place >= {needed}").selectExpr(
             "member",
             f"set AS set_{mine}",
             f"size AS size_{mine}",
@@ -122,21 +134,24 @@ def _count_pairs(ties: DataFrame, need: _Need) -> DataFrame:
             f"int(pmod(xxhash64(set), tiles_{mine})) AS tile_{mine}",
             f"explode(sequence(0, tiles_{theirs} - 1)) AS tile_{theirs}",
         )
+        return spread(pairing, tile, tasks)
 
-    return (
+    pair = ["set_a", "set_b", "size_a", "size_b", "reserve"]
+    meetings = (
         side("a", "b", need.as_larger)
-        .join(side("b", "a", need.as_smaller), ["member", "tile_a", "tile_b"])
+        .join(side("b", "a", need.as_smaller), tile)
         .where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
         .where(f"size_b >= {need.of_pair}")
-        .groupBy(
-            "set_a",
-            "set_b",
-            "size_a",
-            "size_b",
-            F.expr(f"{need.of_pair} AS needed"),
-            F.expr("greatest(reserve_a, reserve_b) AS reserve"),
-        )
-        .agg(F.expr("count(*) AS shared"))
+        .selectExpr("*", "greatest(reserve_a, reserve_b) AS reserve")
+        .selectExpr(*pair, f"pmod(hash(member), ceil(size_b / {_MEMBERS_PER_PIECE})) AS piece")
+    )
+    return (
+        spread(meetings, ["set_a", "set_b", "piece"], tasks)
+        .groupBy(*pair, "piece")
+        .count()
+        .where(f"size_b > {_MEMBERS_PER_PIECE} OR count + reserve >= {need.of_pair}")
+        .groupBy(*pair)
+        .agg(F.expr("sum(count) AS shared"), F.expr(f"{need.of_pair} AS needed"))
     )
 
 
