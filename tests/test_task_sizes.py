@@ -13,7 +13,7 @@ from vaultloom.network.inputs import read
 from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
-from vaultloom.plans import approximate, entities, models, reports
+from vaultloom.plans import approximate, entities, models, quality, reports
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
@@ -96,3 +96,7 @@ def test_overlaps_that_are_counted_in_pieces_add_up(spark, sample_dir, monkeypat
     monkeypatch.setattr("vaultloom.operators.overlap._MEMBERS_PER_PIECE", 15)
 
     assert bag(reports.mart_group_overlap(spark, sample_dir)) == whole
+
+
+def test_a_column_profile_gets_tasks_by_the_table(check):
+    check(quality.staging_column_profile, "_place")

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.frames import labelled
+from vaultloom.operators.frames import labelled, union_all
 from vaultloom.operators.skew import lookup
+from vaultloom.operators.tasks import spread_ordinary, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -90,15 +91,21 @@ def key_collisions(hub: DataFrame, key: str, business_key: str) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and skew of every column, from one scan."""
+    """Nulls, exact distinct values and skew of every column."""
     columns = rows.columns
-    name = " ".join(f"WHEN grouping({column}) = 0 THEN '{column}'" for column in columns)
-    # Grouping sets keep each value in its own type, and leave the other columns null.
-    is_null = " AND ".join(f"{column} IS NULL" for column in columns)
-    frequencies = (
-        rows.groupingSets([[column] for column in columns], *columns)
-        .agg(F.expr(f"CASE {name} END AS column_name"), F.expr("count(*) AS _rows"))
-        .selectExpr("column_name", f"{is_null} AS is_null", "_rows AS frequency")
+    # Each value keeps its own column and type, and the other columns are null.
+    cells = ", ".join(
+        ", ".join([f"{place}", *(other if other == column else "NULL" for other in columns)])
+        for place, column in enumerate(columns)
+    )
+    values = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (_place, {', '.join(columns)})")
+    parts = spread_ordinary(values, values.columns, tasks_for(rows))
+    frequencies = union_all(
+        part.groupBy(*values.columns).agg(F.expr("count(*) AS _rows")) for part in parts
+    ).select(
+        F.lit(columns)[F.col("_place")].alias("column_name"),
+        F.expr(" AND ".join(f"{column} IS NULL" for column in columns)).alias("is_null"),
+        F.expr("_rows AS frequency"),
     )
     every_column = rows.sparkSession.range(1).select(
         F.explode(F.lit(columns)), F.lit(True), F.lit(0)
