@@ -10,7 +10,6 @@ from tests.support import bag, plan_of
 from vaultloom.graph.pagerank import pagerank
 from vaultloom.learning.leave_risk import join_cases
 from vaultloom.network.inputs import read
-from vaultloom.network.invitations import invitations_of_others
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
 from vaultloom.plans import approximate, entities, models, quality, reports
@@ -44,10 +43,9 @@ def check(spark, sample_dir, monkeypatch):
 
 
 def test_pagerank_waves_get_tasks_by_their_links(check):
-    def ranks(spark, data_dir):
-        invited = invitations_of_others(read(spark, data_dir, "group_log"))
-        edges = invited.selectExpr("stack(2, invitee_id, inviter_id, inviter_id, invitee_id)")
-        return pagerank(edges.distinct(), passes=2)
+    def ranks(spark, _):
+        edges = spark.range(30_000).selectExpr("id", "pmod(xxhash64(id), 10000) AS target")
+        return pagerank(edges, passes=2).selectExpr("node", "30000 * score AS score")
 
     check(ranks, "node")
 
