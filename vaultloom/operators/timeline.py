@@ -121,14 +121,15 @@ def nulls_last(*columns: str) -> list[str]:
 class Timeline:
     """Rows grouped by `keys` and sorted by the SQL expressions `order`, ascending, nulls first.
 
-    For ordinary keys, successive scans and filters share one shuffle, whose tasks grow in number
-    with the input.
+    For ordinary keys, successive scans and filters share one shuffle. Its tasks grow in number
+    with the input, and so do those that scan the blocks of hot keys.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     _ordinary: DataFrame
     _blocks: DataFrame | None
+    _tasks: int
 
     @classmethod
     def of(
@@ -150,7 +151,7 @@ class Timeline:
             crowded = crowded.distinct() if distinct else crowded
             blocks = _cut(crowded, [*keys, *order], max(tasks, sum(hot.pieces.values())))
         rows = spread(rows.repartition(*keys) if distinct else rows, keys, tasks)
-        return cls(tuple(keys), tuple(order), rows.distinct() if distinct else rows, blocks)
+        return cls(tuple(keys), tuple(order), rows.distinct() if distinct else rows, blocks, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -184,7 +185,8 @@ class Timeline:
         # There are about as many blocks as tasks, and their number has a bound.
         carries = F.broadcast(self._carries(blocks, steps))
         same_block = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in scope))
-        return blocks.join(carries, same_block).selectExpr(*blocks.columns, *columns)
+        placed = spread(blocks, scope, self._tasks)
+        return placed.join(carries, same_block).selectExpr(*blocks.columns, *columns)
 
     def _carries(self, blocks: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
         """One row per block, with what each step needs to know of the key's other blocks."""
