@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import bag
 from tests.test_skew import largest_task_share
 from vaultloom.learning.leave_risk import join_cases
+from vaultloom.network.membership import first_visits
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
 
@@ -39,3 +40,10 @@ def test_the_joins_of_a_busy_user_are_tallied_in_small_tasks(spark, small_tasks)
 
     assert largest_task_share(cases) < 0.2
     assert bag(cases) == bag(join_cases(made_up_log(spark, busy_user=9000)))
+
+
+def test_a_busy_member_does_not_gather_all_visits_in_few_tasks(spark, small_tasks):
+    visits = first_visits(made_up_log(small_tasks, 4000, 4000))
+
+    assert largest_task_share(visits) < 0.2
+    assert bag(visits) == bag(first_visits(made_up_log(spark, 4000, 4000)))

@@ -62,8 +62,7 @@ def first_visits(log: DataFrame) -> DataFrame:
         Timeline.of(moves, PAIR, ["datetime", "is_leave"], distinct=True)
         .scan(adds=running_sum("int(NOT is_leave)"))
         .where("adds > 0")
-        .rows.groupBy(*PAIR)
-        .agg(
+        .per_key(
             F.expr("min(datetime) AS joined_at"),
             F.expr("min(datetime) <=> min(IF(is_invitation, datetime, NULL)) AS invited"),
             F.expr("min(IF(is_leave, datetime, NULL)) AS left_at"),

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys
 from vaultloom.operators.tasks import spread, tasks_for
 from vaultloom.sources.scratch import Materialized
@@ -171,6 +172,11 @@ class Timeline:
         blocks = None if self._blocks is None else self._scan_blocks(steps)
         return replace(self, _ordinary=self._ordinary.selectExpr("*", *columns), _blocks=blocks)
 
+    def per_key(self, *aggregates: Column) -> DataFrame:
+        """One row per key. Unlike a grouping of `rows`, this never shuffles ordinary keys again."""
+        parts = [self._ordinary] if self._blocks is None else [self._ordinary, self._blocks]
+        return union_all(part.groupBy(*self.keys).agg(*aggregates) for part in parts)
+
     def _window(self, scope: Sequence[str]) -> str:
         return f"PARTITION BY {', '.join(scope)} ORDER BY {', '.join(self.order)}"
 
