@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import bag
 from tests.test_skew import largest_task_share
 from vaultloom.learning.leave_risk import join_cases
+from vaultloom.marts.groups import daily_members
 from vaultloom.network.membership import first_visits
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
@@ -47,3 +48,11 @@ def test_a_busy_member_does_not_gather_all_visits_in_few_tasks(spark, small_task
 
     assert largest_task_share(visits) < 0.2
     assert bag(visits) == bag(first_visits(made_up_log(spark, 4000, 4000)))
+
+
+@pytest.mark.parametrize("busy", [(0, 0), (4000, 0), (4000, 4000)], ids=["none", "group", "member"])
+def test_daily_members_are_summed_in_small_tasks(spark, small_tasks, busy):
+    days = daily_members(made_up_log(small_tasks, *busy))
+
+    assert largest_task_share(days) < 0.2
+    assert bag(days) == bag(daily_members(made_up_log(spark, *busy)))

@@ -41,10 +41,17 @@ def conversion(log: DataFrame, dialogs: DataFrame) -> DataFrame:
 
 def daily_members(log: DataFrame) -> DataFrame:
     """Stays opened and closed per group and day, and the members at the day's end."""
-    days = (
-        transitions(log)
-        .rows.groupBy("group_id", F.expr("to_date(datetime) AS event_date"))
-        .agg(F.expr("count_if(NOT is_leave) AS joins"), F.expr("count_if(is_leave) AS leaves"))
+    moves = transitions(log).rows.selectExpr(
+        "group_id", "to_date(datetime) AS event_date", "is_leave"
+    )
+    parts = spread_ordinary(moves, ["group_id"], tasks_for(log), probe=log)
+    return union_all(map(_members_by_day, parts))
+
+
+def _members_by_day(moves: DataFrame) -> DataFrame:
+    """The daily counts and their running sum, which share a partitioning of the moves by group."""
+    days = moves.groupBy("group_id", "event_date").agg(
+        F.expr("count_if(NOT is_leave) AS joins"), F.expr("count_if(is_leave) AS leaves")
     )
     # The window sees one row per calendar day, however large the group.
     so_far = "PARTITION BY group_id ORDER BY event_date"
