@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import bag
+from tests.support import bag, plan_of
 from tests.test_skew import largest_task_share
 from vaultloom.learning.leave_risk import join_cases
 from vaultloom.marts.groups import daily_members
-from vaultloom.network.membership import first_visits
+from vaultloom.marts.members import survival
+from vaultloom.network.membership import PAIR, first_visits
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
+from vaultloom.operators.timeline import Timeline
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +61,20 @@ def test_daily_members_are_summed_in_small_tasks(spark, small_tasks, busy):
 
     assert largest_task_share(days) < 0.2
     assert bag(days) == bag(daily_members(made_up_log(spark, *busy)))
+
+
+def test_the_events_of_a_busy_member_are_deduplicated_in_small_tasks(small_tasks):
+    log = made_up_log(small_tasks, 4000, 4000)
+    events = Timeline.of(log.union(log), PAIR, ["datetime"], distinct=True).rows
+
+    assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan_of(events))) == {"40"}
+    assert bag(events) == bag(log)
+
+
+def test_an_event_that_was_sent_over_and_over_counts_once(spark, small_tasks):
+    log, end = made_up_log(small_tasks, 4000, 4000), datetime(2024, 6, 1)
+    copies = "explode(sequence(1, IF(datetime = '2023-01-01 02:00:00', 5000, 1))) AS copy"
+    resent = log.selectExpr("*", copies).drop("copy")
+
+    assert bag(Timeline.of(resent, PAIR, ["datetime"], distinct=True).rows) == bag(log)
+    assert bag(survival(resent, end)) == bag(survival(made_up_log(spark, 4000, 4000), end))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys
-from vaultloom.operators.tasks import spread, tasks_for
+from vaultloom.operators.tasks import spread, spread_ordinary, tasks_for
 from vaultloom.sources.scratch import Materialized
 
 _BLOCK = "_block"
@@ -149,7 +149,9 @@ class Timeline:
         tasks = tasks_for(rows)
         if hot:
             rows, crowded = hot.split(rows)
-            crowded = crowded.distinct() if distinct else crowded
+            if distinct:
+                parts = spread_ordinary(crowded, crowded.columns, tasks)
+                crowded = union_all(part.distinct() for part in parts)
             blocks = _cut(crowded, [*keys, *order], max(tasks, sum(hot.pieces.values())))
         rows = spread(rows.repartition(*keys) if distinct else rows, keys, tasks)
         return cls(tuple(keys), tuple(order), rows.distinct() if distinct else rows, blocks, tasks)
