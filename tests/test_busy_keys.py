@@ -12,7 +12,7 @@ from tests.support import bag, plan_of
 from tests.test_skew import largest_task_share
 from vaultloom.learning.leave_risk import join_cases
 from vaultloom.marts.groups import daily_members
-from vaultloom.marts.members import survival
+from vaultloom.marts.members import messages_outside_membership, survival
 from vaultloom.network.membership import PAIR, first_visits
 from vaultloom.operators.skew import HOT_KEY_ROWS
 from vaultloom.operators.tasks import TASK_BYTES
@@ -78,3 +78,20 @@ def test_an_event_that_was_sent_over_and_over_counts_once(spark, small_tasks):
 
     assert bag(Timeline.of(resent, PAIR, ["datetime"], distinct=True).rows) == bag(log)
     assert bag(survival(resent, end)) == bag(survival(made_up_log(spark, 4000, 4000), end))
+
+
+def test_a_sender_who_would_fill_several_tasks_is_split(spark, small_tasks):
+    def outside(session):
+        # The busy sender has a fifth of all rows, which is less than half a partition's share.
+        dialogs = made_up_log(session, 4000, 4000).selectExpr(
+            "xxhash64(datetime) AS message_id",
+            "group_id",
+            "user_id AS sender_id",
+            "datetime + INTERVAL 1 DAY AS sent_at",
+        )
+        return messages_outside_membership(made_up_log(session, 100, 100), dialogs)
+
+    messages = outside(small_tasks)
+
+    assert largest_task_share(messages) < 0.2
+    assert bag(messages) == bag(outside(spark))

@@ -29,9 +29,9 @@ _PIECES_PER_KEY = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than half a shuffle partition's share of rows.
+    """The keys that hold more than half a shuffle partition's share of rows, or a whole task's.
 
-    There are at most twice as many as shuffle partitions, whatever the data's size. Each is known
+    There are at most twice as many as shuffle partitions, or as many as tasks. Each is known
     by the value of the SQL `fingerprint`, for which `pieces` says into how many parts to cut it.
     This is a sampled estimate that decides where rows are processed, and never what the result is.
     """
@@ -44,13 +44,16 @@ class HotKeys:
         return bool(self.pieces)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find hot keys with one sampled scan of the key columns. Small inputs are not scanned."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> HotKeys:
+        """Find hot keys with one sampled scan of the key columns. Small inputs are not scanned.
+
+        A step that chooses its own number of `tasks` passes it here.
+        """
         if is_small(rows):
             return cls(tuple(keys))
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        most_keys = 2 * shuffle_partitions(spark)
+        most_keys = max(2 * shuffle_partitions(spark), tasks)
         rate = min(1.0, _SAMPLES_PER_KEY / least_rows)
         fingerprint, total = _fingerprint(rows.select(*keys)), Observation()
         largest = (

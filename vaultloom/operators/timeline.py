@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import HotKeys
 from vaultloom.operators.tasks import spread, spread_ordinary, tasks_for
+from vaultloom.session import shuffle_partitions
 from vaultloom.sources.scratch import Materialized
 
 _BLOCK = "_block"
@@ -145,14 +146,17 @@ class Timeline:
 
         Hot keys are sought in `probe`: pass the raw rows there when `rows` is costly to compute.
         """
-        hot, blocks = HotKeys.of(rows if probe is None else probe, keys), None
         tasks = tasks_for(rows)
+        hot, blocks = HotKeys.of(rows if probe is None else probe, keys, tasks), None
         if hot:
             rows, crowded = hot.split(rows)
             if distinct:
                 parts = spread_ordinary(crowded, crowded.columns, tasks)
                 crowded = union_all(part.distinct() for part in parts)
-            blocks = _cut(crowded, [*keys, *order], max(tasks, sum(hot.pieces.values())))
+            # Ranges come out even, so a large input needs no more of them than it has tasks.
+            is_large = tasks > shuffle_partitions(rows.sparkSession)
+            ranges = tasks if is_large else max(tasks, sum(hot.pieces.values()))
+            blocks = _cut(crowded, [*keys, *order], ranges)
         rows = spread(rows.repartition(*keys) if distinct else rows, keys, tasks)
         return cls(tuple(keys), tuple(order), rows.distinct() if distinct else rows, blocks, tasks)
 
