@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
@@ -62,9 +61,9 @@ def query(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain` would print. Threads that capture the printed text lose each other's."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def files_of(table: Table) -> list[Path]:

@@ -121,6 +121,14 @@ def test_a_batch_meets_a_crowded_table_exactly(small_splits, crowded_table):
     assert bag(stored_matches(crowded_table, batch, ["id"])) == bag(stored)
 
 
+def test_a_deferred_join_is_exact_for_a_batch_that_crowds_a_segment(small_splits, crowded_table):
+    stored, new = [(-1, 3), (1, 1)], [(1, None), (1, None), *((7, -n) for n in range(9_000))]
+    batch = frame(small_splits, "key bigint, id bigint", stored + new)
+
+    assert bag(unstored_rows(crowded_table, batch, ["id"], deferred=True)) == bag(new)
+    assert bag(stored_matches(crowded_table, batch, ["id"], deferred=True)) == bag(stored)
+
+
 def test_a_timeline_equals_plain_windows_and_spreads_hot_keys(uncoalesced):
     rows = frame(uncoalesced, SCHEMA, ROWS)
     scanned = Timeline.of(rows.union(rows), ["key"], ["-place"], distinct=True).scan(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,10 +48,13 @@ def unstored_rows(
     batch: DataFrame,
     keys: Sequence[str],
     partitions: Collection[Partition] | None = None,
+    deferred: bool = False,
 ) -> DataFrame:
     """The rows of `batch` whose keys the table, or these partitions, lack. Only the batch moves.
 
-    Here and below, the never-null column that the table is segmented by counts among the keys.
+    Here and below, the never-null column that the table is segmented by counts among the keys. A
+    join by segments is written at once, since as part of another query it would shuffle the table.
+    A caller that writes the result itself can have it `deferred`, which saves that copy.
     """
     keys = [*keys, table.layout.segment_by] if table.layout.segment_by else keys
 
@@ -59,7 +63,7 @@ def unstored_rows(
             return unmatched_by_hash(rows, stored, keys, table.layout.segment_by)
         return match_rows(rows, stored, keys, "left_anti", table.layout.segment_by)
 
-    return _meet(table, batch, partitions, in_place, lambda *sides: new_rows(*sides, keys))
+    return _meet(table, batch, partitions, in_place, partial(new_rows, keys=keys), deferred)
 
 
 def stored_matches(
@@ -67,13 +71,14 @@ def stored_matches(
     batch: DataFrame,
     keys: Sequence[str],
     partitions: Collection[Partition] | None = None,
+    deferred: bool = False,
 ) -> DataFrame:
     """The rows of the table, or these partitions, whose keys `batch` has. Only the batch moves."""
 
     def matches(rows: DataFrame, stored: DataFrame) -> DataFrame:
         return match_rows(stored, rows, keys, "left_semi", table.layout.segment_by)
 
-    return _meet(table, batch, partitions, matches, matches).select(*table.columns)
+    return _meet(table, batch, partitions, matches, matches, deferred).select(*table.columns)
 
 
 def _meet(
@@ -82,26 +87,31 @@ def _meet(
     partitions: Collection[Partition] | None,
     in_place: Callable[[DataFrame, DataFrame], DataFrame],
     by_splits: Callable[[DataFrame, DataFrame], DataFrame],
+    deferred: bool,
 ) -> DataFrame:
     """Join a batch with a table: by broadcast if either is small, and else segment by segment."""
     stored, key = table.snapshot(partitions), table.layout.segment_by
     if not key or is_small(stored) or fits_broadcast(batch):
         return by_splits(batch, stored)
-    with Materialized(batch) as written:
-        batch, segment = written.rows, table.layout.segment(table.segments)
+    written = Materialized(batch)
+    batch, segment = written.rows, table.layout.segment(table.segments)
+    crowded = _crowded_segments(table, stored)
+    # A batch that one task could take whole crowds no segment, whatever its keys.
+    if input_bytes(batch) > min(split_bytes(table.spark), _HASHED_SEGMENT_BYTES):
         _, hot_rows = HotKeys.of(batch, [key]).split(batch)
-        crowded = _crowded_segments(table, stored)
         crowded.update(number for (number,) in hot_rows.select(segment).distinct().collect())
 
-        session = _subset_joining_session(table.spark)
-        ordinary = _in_session(session, batch.where(~segment.isin(crowded)))
-        lying = session.table(table.qualified_name).where(~_in_segments(crowded))
-        lying = lying if partitions is None else lying.where(table.is_among(partitions))
-        joined = in_place(ordinary.repartition(table.segments, key), lying)
-        pieces = [Materialized(joined, table.spark).rows]
-        if crowded:
-            rest = Materialized(batch.where(segment.isin(crowded)), table.spark).rows
-            pieces.append(by_splits(rest, _only(stored, crowded)))
+    session = _subset_joining_session(table.spark)
+    ordinary = _in_session(session, batch.where(~segment.isin(crowded)))
+    lying = session.table(table.qualified_name).where(~_in_segments(crowded))
+    lying = lying if partitions is None else lying.where(table.is_among(partitions))
+    pieces = [in_place(ordinary.repartition(table.segments, key), lying)]
+    if crowded:
+        rest = Materialized(batch.where(segment.isin(crowded)), table.spark).rows
+        pieces.append(by_splits(rest, _only(stored, crowded)))
+    if not deferred:
+        with written:
+            pieces[0] = Materialized(pieces[0], table.spark).rows
     return union_all(pieces)
 
 

@@ -12,7 +12,14 @@ from vaultloom.network.feed import LOAD_INTERVAL, batch_numbers
 from vaultloom.network.inputs import inherited_vault, read
 from vaultloom.network.membership import registrations
 from vaultloom.network.profiles import UserDirectory
-from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS, MESSAGE_VAULT
+from vaultloom.network.schema import (
+    ACTIVITY,
+    ACTIVITY_VAULT,
+    GROUP_LOG,
+    GROUPS,
+    HISTORY,
+    MESSAGE_VAULT,
+)
 from vaultloom.operators.frames import labelled
 from vaultloom.operators.slices import slices_in_order
 from vaultloom.plans.common import NOMINAL_RUN, workspace
@@ -59,7 +66,9 @@ def vault_incremental_load(
     for turn, number in enumerate([*numbers, *numbers[-1:]], start=1):
         stamp = LoadStamp(run.load_dt + turn * LOAD_INTERVAL, f"{_FEED_TAG}{number}")
         loader.load(GROUP_LOG.validate(feed.where(f"batch_no = {number}")), number, stamp)
-    inserted = readers.all_rows(loader.vault.contents()).where(f"load_src LIKE '{_FEED_TAG}%'")
+    stored, from_feed = loader.vault.contents(), f"load_src LIKE '{_FEED_TAG}%'"
+    touched = stored.around(HISTORY, stored[HISTORY].where(from_feed), also=from_feed)
+    inserted = readers.all_rows(touched).where(from_feed)
     batch_no = f"int(substr(load_src, {len(_FEED_TAG) + 1})) AS batch_no"
     return inserted.selectExpr("table_name", *readers.EVENT, batch_no)
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each
+from vaultloom.operators.constraints import orphans
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.skew import lookup
+from vaultloom.sources.scratch import materialize_if_large
 from vaultloom.sources.tables import Namespace
 from vaultloom.vault.model import Entity, Hub, Link, Role, Satellite, VaultModel
 
@@ -52,6 +54,20 @@ class VaultContents:
 
         return VaultContents(self.model, for_each(target.spark, subsets, store), self.sound)
 
+    def around(self, satellite: Satellite, rows: DataFrame, also: str = "false") -> VaultContents:
+        """A vault with only these `rows` of a satellite, for decoding a few out of many.
+
+        The satellite's link keeps the rows that meet the SQL `also`. It is searched once for the
+        other keys that `rows` name, and the rest of it is never joined with a hub.
+        """
+        link, frames = satellite.parent, {**self.frames, satellite: rows}
+        if isinstance(link, Link):
+            kept = self[link].where(also)
+            others = orphans(rows, link.key, kept, link.key).select("missing_key").toDF(link.key)
+            named = self[link].join(materialize_if_large(others), link.key, "semi")
+            frames[link] = materialize_if_large(union_all([kept, named]))
+        return replace(self, frames=frames, pieces={})
+
     def ids(self, entity: Hub | Link) -> DataFrame:
         """Each hash key with the business ids that it stands for, once per combination.
 

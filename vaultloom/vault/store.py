@@ -23,7 +23,12 @@ from vaultloom.operators.partitions import compact, regroup
 from vaultloom.operators.segments import by_segments, stored_matches, unstored_rows
 from vaultloom.operators.swaps import finish_swap, swap
 from vaultloom.sources.layouts import ByColumns, Layout
-from vaultloom.sources.scratch import Materialized, materialized_alone, scratch_scope
+from vaultloom.sources.scratch import (
+    Materialized,
+    materialize_if_large,
+    materialized_alone,
+    scratch_scope,
+)
 from vaultloom.sources.sizes import is_small
 from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault import entities
@@ -237,7 +242,10 @@ class Vault:
         )
 
     def _known_ids(self, hub: Hub, source: DataFrame, pending: DataFrame) -> DataFrame:
-        """At least those ids of `pending` that the hub holds, or will once `source` is loaded."""
+        """At least those ids of `pending` that the hub holds, or will once `source` is loaded.
+
+        Written, they are joined by their own size and not by that of the source that they are from.
+        """
         layout = self._layout(hub, date.today())
         table = self._tables.get(hub) or replace(self.namespace.existing(hub.table), layout=layout)
         stored = table.snapshot()
@@ -245,9 +253,10 @@ class Vault:
             roles = [role for role in entities.looked_up_roles(self.model) if role.hub is hub]
             named = F.explode(F.array(*(role.column for role in roles))).alias(hub.business_key)
             wanted = entities.with_keys(self.model, hub, pending.select(named).dropna().distinct())
-            stored = stored_matches(table, wanted, hub.natural_key)
+            stored = stored_matches(table, wanted, hub.natural_key, deferred=True)
         arriving = [entities.registering_rows(hub, source)] if hub in self.model.hubs else []
-        return union_all(rows.select(hub.business_key) for rows in [stored, *arriving])
+        known = union_all(rows.select(hub.business_key) for rows in [stored, *arriving])
+        return materialize_if_large(known)
 
     def _unresolved(self, resolved: DataFrame, stamp: LoadStamp) -> DataFrame:
         since = f"DATE '{stamp.load_dt.date()}' AS held_since"
@@ -295,7 +304,7 @@ class Vault:
         # A satellite row's own time says where a copy would lie. A key may be of any load time.
         prunable = isinstance(entity, Satellite) and table.layout.partitioning.columns
         partitions = table.partitions_for(rows) if prunable else None
-        unseen = unstored_rows(table, rows, entity.natural_key, partitions)
+        unseen = unstored_rows(table, rows, entity.natural_key, partitions, deferred=True)
         found = Materialized(unseen, size="count(*)")
         if isinstance(entity, Link) and found["size"]:
             self._refuse_collisions(entity, union_all([table.snapshot(), found.rows]))
