@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ast import literal_eval
 from datetime import datetime
 
 import pytest
@@ -9,12 +10,14 @@ import pytest
 from tests import golden
 from tests.support import bag, frame, plan_of
 from vaultloom.network import readers
-from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, HISTORY
+from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS, HISTORY, USERS
 from vaultloom.operators.skew import HotKeys
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
+from vaultloom.vault.audit import IntegrityError, verify_integrity
+from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.model import LoadStamp
-from vaultloom.vault.store import Vault
+from vaultloom.vault.store import Census, Vault
 
 NEXT_RUN = LoadStamp(datetime(2024, 7, 2), "next")
 
@@ -86,3 +89,83 @@ def test_link_rows_can_be_kept_without_any_of_their_history(vault):
     touched = stored.around(HISTORY, stored[HISTORY].limit(0), also=golden.RUN.condition)
 
     assert bag(touched[ACTIVITY]) == bag(stored[ACTIVITY])
+
+
+def test_a_refresh_reads_its_source_once_for_the_groups_and_once_for_its_rows(
+    at_scale, vault, written_plans
+):
+    early = [(60, 1, None, event, datetime(2024, 1, day)) for day, event in [(1, "add"), (2, None)]]
+    created = [(60, 1, None, "create", time) for time in (None, datetime(2024, 1, 3))]
+    rows = [*ODD_ROWS, *early, *created, (None, 1, None, "create", None)]
+    source = vault.namespace.store("arrived", frame(at_scale, GROUP_LOG.schema, rows))
+
+    report = vault.refresh(source.read(), NEXT_RUN)
+
+    assert report.census == Census(input_rows=13, null_key_rows=3, missing_hub_rows=4)
+    assert bag(vault.table(GROUPS).read(), ["group_id", "registration_dt"]) == bag(
+        [(40, None), (60, datetime(2024, 1, 3))]
+    )
+    scans = f") Scan parquet spark_catalog.{source.qualified_name}"
+    assert sum(plan.count(scans) for plan, _ in written_plans) == 2
+
+
+def test_a_verification_reads_the_link_once_for_its_key_and_once_for_its_hubs(vault, monkeypatch):
+    stored = vault.contents()
+    plans, collect = [], type(stored[ACTIVITY]).collect
+
+    def inspect_then_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(stored[ACTIVITY]), "collect", inspect_then_collect)
+    verify_integrity(stored)
+
+    scans = f") Scan parquet spark_catalog.{vault.table(ACTIVITY).qualified_name}"
+    assert "".join(plans).count(scans) == 2
+
+
+def test_hubs_that_are_verified_together_do_not_share_their_keys(spark):
+    history = f"{HISTORY.key} bigint, user_id_from bigint, event string, event_dt timestamp_ntz"
+    tables = {
+        USERS: frame(spark, f"{USERS.key} bigint", zip([1, 2, None, None])),
+        GROUPS: frame(spark, f"{GROUPS.key} bigint", zip([1, 3])),
+        ACTIVITY: frame(
+            spark,
+            f"{ACTIVITY.key} bigint, {USERS.key} bigint, {GROUPS.key} bigint",
+            [(7, 1, 1), (7, 3, 2), (8, 3, 4), (9, None, None)],
+        ),
+        HISTORY: frame(spark, history, [(key, None, None, None) for key in (7, 7, 1, None)]),
+    }
+
+    with pytest.raises(IntegrityError) as refusal:
+        verify_integrity(VaultContents(ACTIVITY_VAULT, tables))
+
+    assert literal_eval(str(refusal.value).partition(": ")[2]) == {
+        "pk_h_users": 1,
+        "fk_h_users": 1,
+        "fk_h_groups": 2,
+        "pk_l_user_group_activity": 1,
+        "fk_l_user_group_activity": 1,
+        "pk_s_auth_history": 1,
+    }
+
+
+def test_a_batch_is_not_shuffled_by_group_for_ids_that_are_small_only_on_disk(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "48k")
+    created = [(group, 1, None, "create", None) for group in range(5_000)]
+    crowd = [(0, user, None, "add", None) for user in range(20_000)]
+    batch = Materialized(frame(session, GROUP_LOG.schema, created + crowd)).rows
+    vault = Vault(Namespace.fresh(session, "test", segments=2), ACTIVITY_VAULT)
+    plans, write = [], Materialized.__init__
+
+    def run_then_write(written, rows, *session, **metrics):
+        if "released" in metrics:
+            rows.collect()
+            plans.append(plan_of(rows))
+        write(written, rows, *session, **metrics)
+
+    monkeypatch.setattr(Materialized, "__init__", run_then_write)
+    assert vault.extend(batch)[HISTORY.table] == 25_000
+
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,11 @@ def key_collisions(vault: VaultContents) -> DataFrame:
 
 def verify_integrity(vault: VaultContents) -> None:
     """Raise `IntegrityError` unless every row is unique by its key and has its parents."""
-    faults = union_all(_faults(vault, entity) for entity in vault.model.entities)
+    hubs_by_type = defaultdict(list)
+    for hub in vault.model.hubs:
+        hubs_by_type[vault[hub].schema[hub.key].dataType].append(hub)
+    others = [[entity] for entity in (*vault.model.links, *vault.model.satellites)]
+    faults = union_all(_faults(vault, tables) for tables in [*hubs_by_type.values(), *others])
     foreign = [
         constraints.orphans(vault[child], to.column, vault[to.parent], to.parent.key).selectExpr(
             f"'fk_{to.parent.table}' AS constraint_name"
@@ -72,30 +77,33 @@ def verify_integrity(vault: VaultContents) -> None:
         raise IntegrityError(f"keys at fault, by constraint: {broken}")
 
 
-def _faults(vault: VaultContents, entity: Entity) -> DataFrame:
+def _faults(vault: VaultContents, tables: Sequence[Entity]) -> DataFrame:
     """A `constraint_name` for each key that a table repeats, or lacks though a child names it.
 
-    One shuffle of the table's keys serves its primary key and all foreign keys that lead to it.
+    The tables' keys must be of one type. One shuffle of them serves the primary keys and all
+    foreign keys that lead to them, so a link is read once for all its hubs.
     """
-    key = entity.identity
-    named = [
-        vault[child].select(to.column).dropna().toDF(*key)
-        for child in vault.model.entities
-        for to in child.foreign_keys
-        if to.parent == entity
-    ]
-    sides = [vault[entity].select(*key), *named]
+    key = tables[0].identity
+    sides = [vault[table].select(F.lit(side), *table.identity) for side, table in enumerate(tables)]
+    names = [f"IF(_rows_{side} > 1, 'pk_{each.table}', NULL)" for side, each in enumerate(tables)]
+    for child in vault.model.entities:
+        named = []
+        for to in child.foreign_keys:
+            if to.parent in tables:
+                side, parent = len(names), tables.index(to.parent)
+                named.append(f"{side}, {to.column}")
+                lacking = f"_rows_{parent} = 0 AND _rows_{side} > 0"
+                names.append(f"IF({lacking}, 'fk_{to.parent.table}', NULL)")
+        if named:
+            stacked = f"stack({len(named)}, {', '.join(named)})"
+            sides.append(vault[child].selectExpr(stacked).dropna())
     counts = (
-        union_all(rows.withColumn("_side", F.lit(side)) for side, rows in enumerate(sides))
+        union_all(rows.toDF("_side", *key) for rows in sides)
         .groupBy(*key)
-        .agg(*(F.expr(f"count_if(_side = {side}) AS _rows_{side}") for side in range(len(sides))))
+        .agg(*(F.expr(f"count_if(_side = {side}) AS _rows_{side}") for side in range(len(names))))
     )
-    names = [f"IF(_rows_0 > 1, 'pk_{entity.table}', NULL)"] + [
-        f"IF(_rows_0 = 0 AND _rows_{side} > 0, 'fk_{entity.table}', NULL)"
-        for side in range(1, len(sides))
-    ]
     broken = f"explode(array({', '.join(names)})) AS constraint_name"
-    return counts.where("_rows_0 <> 1").selectExpr(broken).dropna()
+    return counts.where(f"coalesce({', '.join(names)}) IS NOT NULL").selectExpr(broken).dropna()
 
 
 def load_history(vault: VaultContents) -> DataFrame:

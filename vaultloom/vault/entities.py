@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from vaultloom.vault.model import Entity, Hub, Link, Role, Satellite, VaultModel
 NULL_KEY = "null_key"
 MISSING_HUB = "missing_hub"
 
+# The `hub_candidates` of some hubs, which stand in for further passes over their source.
+Candidates = Mapping[Hub, DataFrame]
+
+_UNREGISTERED = "_unregistered"
+
 
 def registering_rows(hub: Hub, source: DataFrame) -> DataFrame:
     """The source rows that have a business key and meet the hub's condition."""
@@ -33,6 +39,14 @@ def hub_rows(model: VaultModel, hub: Hub, source: DataFrame) -> DataFrame:
     return with_keys(model, hub, rows)
 
 
+def hub_candidates(model: VaultModel, hub: Hub, source: DataFrame) -> DataFrame:
+    """The `hub_rows`, and a marked row for each key that `source` names but never registers."""
+    enters = _enters(hub)
+    least = {column: f"IF({enters}, {origin}, NULL)" for column, origin in hub.earliest.items()}
+    least[_UNREGISTERED] = f"({enters}) IS NOT TRUE"
+    return hub_rows(model, replace(hub, condition=None, earliest=least), source)
+
+
 def distinct_rows(model: VaultModel, source: DataFrame) -> DataFrame:
     """Each distinct source row, with its number of `copies`."""
     return source.groupBy(*model.source.columns).agg(F.expr("count(*) AS copies"))
@@ -43,6 +57,7 @@ def resolve(
     rows: DataFrame,
     hubs: Mapping[Hub, DataFrame],
     probe: DataFrame | None = None,
+    candidates: Candidates | None = None,
 ) -> DataFrame:
     """Check source rows against the hubs, for the functions below.
 
@@ -54,7 +69,9 @@ def resolve(
     for role in roles:
         if model.needs_lookup(role):
             ids = hubs[role.hub].selectExpr(f"{role.hub.business_key} AS {role.column}")
-            rows = _flag_found(rows, ids, role, probe)
+            by_own_key = candidates and role.column == role.hub.business_key
+            named = candidates.get(role.hub, probe) if by_own_key else probe
+            rows = _flag_found(rows, ids, role, probe, named)
         else:
             rows = rows.selectExpr("*", f"{role.column} IS NOT NULL AS {_found(role)}")
 
@@ -69,9 +86,11 @@ def resolve(
     )
 
 
-def own_hubs(model: VaultModel, source: DataFrame) -> dict[Hub, DataFrame]:
+def own_hubs(
+    model: VaultModel, source: DataFrame, candidates: Candidates | None = None
+) -> dict[Hub, DataFrame]:
     """The hubs as a load of `source` alone would leave them."""
-    return {hub: hub_rows(model, hub, source) for hub in model.hubs}
+    return {hub: entity_rows(model, hub, source, candidates) for hub in model.hubs}
 
 
 def link_rows(model: VaultModel, link: Link, resolved: DataFrame) -> DataFrame:
@@ -90,8 +109,12 @@ def satellite_rows(model: VaultModel, satellite: Satellite, resolved: DataFrame)
     return with_keys(model, parent, rows).select(parent.key, *rows.columns)
 
 
-def entity_rows(model: VaultModel, entity: Entity, resolved: DataFrame) -> DataFrame:
+def entity_rows(
+    model: VaultModel, entity: Entity, resolved: DataFrame, candidates: Candidates | None = None
+) -> DataFrame:
     """The rows that resolved, distinct source rows give any table of the model."""
+    if candidates and entity in candidates:
+        return candidates[entity].where(f"NOT {_UNREGISTERED}").drop(_UNREGISTERED)
     if isinstance(entity, Hub):
         return hub_rows(model, entity, resolved)
     if isinstance(entity, Link):
@@ -127,8 +150,10 @@ def finds_a_hub_row(model: VaultModel) -> str:
     return " OR ".join(map(_found, looked_up_roles(model))) or "false"
 
 
-def _flag_found(rows: DataFrame, ids: DataFrame, role: Role, probe: DataFrame | None) -> DataFrame:
-    """Tell whether a role's id is among a hub's `ids`.
+def _flag_found(
+    rows: DataFrame, ids: DataFrame, role: Role, probe: DataFrame | None, named: DataFrame | None
+) -> DataFrame:
+    """Tell whether a role's id is among a hub's `ids`. `named` has each id of `probe`.
 
     A large source is joined with the ids that the hub lacks. Those are usually few enough to be
     broadcast, which saves a shuffle of the whole source.
@@ -136,7 +161,7 @@ def _flag_found(rows: DataFrame, ids: DataFrame, role: Role, probe: DataFrame |
     key, found = [role.column], _found(role)
     if probe is None or is_small(probe):
         return flag_matches(rows, ids, key, found, probe)
-    lacking = orphans(probe, role.column, ids, role.column).select("missing_key").toDF(*key)
+    lacking = orphans(named, role.column, ids, role.column).select("missing_key").toDF(*key)
     flagged = flag_matches(rows, Materialized(lacking).rows, key, found, probe)
     return flagged.withColumn(found, F.expr(f"{role.column} IS NOT NULL AND NOT {found}"))
 

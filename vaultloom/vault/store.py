@@ -1,8 +1,8 @@
 """A stored vault, and the two ways to load it: a full refresh and an insert-only increment.
 
 Both begin by writing the source's distinct rows, checked against the hubs, to the shared folder.
-Every table is derived from that one snapshot, so the tables agree with each other, and a source
-that cannot be read or is refused leaves the vault as it was.
+Every table is derived from that one snapshot, or is a hub that it was checked against. So the
+tables agree with each other, and a source that cannot be read or is refused changes none of them.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ from vaultloom.sources.scratch import (
     materialized_alone,
     scratch_scope,
 )
-from vaultloom.sources.sizes import is_small
+from vaultloom.sources.sizes import fits_broadcast, is_small
 from vaultloom.sources.tables import Namespace, Table
 from vaultloom.vault import entities
 from vaultloom.vault.contents import VaultContents
-from vaultloom.vault.entities import MISSING_HUB, NULL_KEY
+from vaultloom.vault.entities import MISSING_HUB, NULL_KEY, Candidates
 from vaultloom.vault.model import (
     Entity,
     Hub,
@@ -139,7 +139,9 @@ class Vault:
         """
         stamp = stamp or LoadStamp()
         self.recover()
-        with self.resolve_whole(source) as resolved:
+        with scratch_scope():
+            candidates = self.hub_candidates(source)
+            resolved = self.resolve_whole(source, candidates)
             census = Census(**resolved.metrics)
             if strict and (census.null_key_rows or census.missing_hub_rows):
                 raise UnresolvedRowsError(census)
@@ -147,7 +149,7 @@ class Vault:
                 self._refuse_collisions(link, entities.link_rows(self.model, link, resolved.rows))
             with side_by_side(self._spark) as start:
                 start(self.replace_quarantine, resolved.rows, stamp)
-                self._replace_all(resolved.rows, stamp)
+                self._replace_all(resolved.rows, candidates, stamp)
         return RefreshReport(census, self.row_counts())
 
     def extend(
@@ -196,12 +198,28 @@ class Vault:
         """Complete any replacement of partitions that stopped halfway. Every load begins so."""
         finish_swap(*self._tables.values(), self.quarantine)
 
-    def resolve_whole(self, source: DataFrame) -> Materialized:
+    def hub_candidates(self, source: DataFrame) -> Candidates:
+        """One pass over a large source for each hub that it both feeds and is checked against.
+
+        That gives the ids which the hub lacks as well as the rows to store in it.
+        """
+        if is_small(source):
+            return {}
+        model, roles = self.model, entities.looked_up_roles(self.model)
+        checked = {role.hub for role in roles if role.column == role.hub.business_key}
+        return {
+            hub: Materialized(entities.hub_candidates(model, hub, source)).rows
+            for hub in checked.intersection(model.hubs)
+        }
+
+    def resolve_whole(
+        self, source: DataFrame, candidates: Candidates | None = None
+    ) -> Materialized:
         """The snapshot of a source that stands alone, with its `Census` as metrics."""
-        model = self.model
-        hubs = {**self._foreign_hubs(), **entities.own_hubs(model, source)}
+        model, rows = self.model, entities.distinct_rows(self.model, source)
+        hubs = {**self._foreign_hubs(), **entities.own_hubs(model, source, candidates)}
         return materialized_alone(
-            lambda: entities.resolve(model, entities.distinct_rows(model, source), hubs, source),
+            lambda: entities.resolve(model, rows, hubs, source, candidates),
             input_rows="coalesce(sum(copies), 0)",
             null_key_rows=f"coalesce(sum(IF(reason = '{NULL_KEY}', copies, 0)), 0)",
             missing_hub_rows=f"coalesce(sum(IF(reason = '{MISSING_HUB}', copies, 0)), 0)",
@@ -255,8 +273,10 @@ class Vault:
             wanted = entities.with_keys(self.model, hub, pending.select(named).dropna().distinct())
             stored = stored_matches(table, wanted, hub.natural_key, deferred=True)
         arriving = [entities.registering_rows(hub, source)] if hub in self.model.hubs else []
-        known = union_all(rows.select(hub.business_key) for rows in [stored, *arriving])
-        return materialize_if_large(known)
+        ids = union_all(rows.select(hub.business_key) for rows in [stored, *arriving])
+        known = materialize_if_large(ids)
+        # A lookup in so few ids is not salted, so Spark must not turn it into a shuffle later on.
+        return F.broadcast(known) if fits_broadcast(known) else known
 
     def _unresolved(self, resolved: DataFrame, stamp: LoadStamp) -> DataFrame:
         since = f"DATE '{stamp.load_dt.date()}' AS held_since"
@@ -268,9 +288,9 @@ class Vault:
             if shared := rows.groupBy(link.key).count().where("count > 1").count():
                 raise KeyCollisionError(f"{shared} keys of {link.table} collide; rekey the vault")
 
-    def _replace_all(self, resolved: DataFrame, stamp: LoadStamp) -> None:
+    def _replace_all(self, resolved: DataFrame, candidates: Candidates, stamp: LoadStamp) -> None:
         def replace_table(entity: Entity) -> None:
-            rows = stamp.apply(entities.entity_rows(self.model, entity, resolved))
+            rows = stamp.apply(entities.entity_rows(self.model, entity, resolved, candidates))
             self.table(entity, stamp.load_dt.date()).replace(rows)
 
         for layer in self.model.layers:
