@@ -11,6 +11,7 @@ from tests import golden
 from tests.support import bag, frame, plan_of
 from vaultloom.network import readers
 from vaultloom.network.schema import ACTIVITY, ACTIVITY_VAULT, GROUP_LOG, GROUPS, HISTORY, USERS
+from vaultloom.operators.merge import changed_rows
 from vaultloom.operators.skew import HotKeys
 from vaultloom.sources.scratch import Materialized
 from vaultloom.sources.tables import Namespace
@@ -18,6 +19,7 @@ from vaultloom.vault.audit import IntegrityError, verify_integrity
 from vaultloom.vault.contents import VaultContents
 from vaultloom.vault.model import LoadStamp
 from vaultloom.vault.store import Census, Vault
+from vaultloom.vault.sync import SnapshotSync
 
 NEXT_RUN = LoadStamp(datetime(2024, 7, 2), "next")
 
@@ -169,3 +171,32 @@ def test_a_batch_is_not_shuffled_by_group_for_ids_that_are_small_only_on_disk(sp
     assert vault.extend(batch)[HISTORY.table] == 25_000
 
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_a_sync_reads_each_side_of_a_comparison_once(at_scale, vault, written_plans):
+    kept = [line for line in golden.TEXT.splitlines() if "leave" not in line]
+    lines = frame(at_scale, "line string", zip([*kept, "10,2,,,", "10,2,,,", "", None]))
+    sync = SnapshotSync(vault)
+
+    sync.apply(lines, 2, NEXT_RUN)
+
+    assert bag(sync.changes.read(), ["table_name", "change", "user_id", "event"]) == bag(
+        [(HISTORY.table, "delete", 2, "leave"), (HISTORY.table, "insert", 2, None)]
+    )
+    assert bag(vault.table(HISTORY).read(), ["load_src"]) == {("s3",): 6, ("next",): 1}
+    compared = [plan for plan, metrics in written_plans if "deletes" in metrics]
+    assert [plan.count(") Scan parquet") for plan in compared] == [2, 2, 2, 2]
+
+
+def test_changed_rows_match_nulls_and_keep_repeats(any_session):
+    shared = 2 * [(None, "x", 0), (0, "", 0)]
+    wanted = frame(any_session, "id int, text string, own int", shared + 2 * [(None, None, 1)])
+    stored = frame(any_session, "id int, text string, day int", shared + 2 * [(0, None, 2)])
+    keys = ["id", "text"]
+
+    assert bag(changed_rows(wanted, stored, keys)) == {
+        ("insert", None, None, 1, None): 2,
+        ("delete", 0, None, None, 2): 2,
+    }
+    assert bag(changed_rows(wanted.limit(0), stored, keys), ["change"]) == {("delete",): 6}
+    assert bag(changed_rows(wanted, stored.limit(0), keys), ["change"]) == {("insert",): 6}

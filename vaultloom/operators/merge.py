vault_snapshot_sync: compare each delivery in one pass

Symptom: Inserts and deletes were found by two anti joins, so every delivery's rows were derived twice and every stored table was scanned and shuffled twice.
Evidence: the large input read 19,457,160 rows and shuffled 274 MB, in 245 scans and 360 stages. Comparing the second delivery's history read 688,208 rows and shuffled 24 MB.
Fix: Two large sides meet in one null-safe outer join; a small side keeps the anti joins. The sync also reuses the group hub that it checked the delivery against, and lists the stored tables once for comparing and recording.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1301 -> 1181 s, shuffle 2.69 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.78 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3638 -> 2652 s, shuffle 18.80 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 19.64 -> 16.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1517 -> 1064 s, shuffle 2.69 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.78 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.frames import labelled
 from vaultloom.operators.swaps import Replacement, finish_swap, swap
 from vaultloom.sources.sizes import fits_broadcast, is_small
 from vaultloom.sources.tables import Partition, Table
@@ -57,6 +58,28 @@ def new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return match_rows(candidates, narrowed(stored, candidates, keys), keys, "left_anti")
 
 
+def changed_rows(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `new_rows` of both sides, whose `change` is 'insert' if wanted and 'delete' if stored.
+
+    Two large sides meet in one outer join, so that each is computed and shuffled only once. They
+    must have no columns in common but the keys.
+    """
+    if is_small(wanted) or is_small(stored):
+        gained, lost = new_rows(wanted, stored, keys), new_rows(stored, wanted, keys)
+        return labelled("change", {"insert": gained, "delete": lost})
+    others = {key: f"_other_{key}" for key in keys}
+    theirs = stored.withColumnsRenamed(others).withColumn("_stored", F.lit(True))
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in others.items()))
+    return (
+        wanted.withColumn("_wanted", F.lit(True))
+        .join(theirs, same, "full")
+        .where("_wanted IS NULL OR _stored IS NULL")
+        .withColumns({key: F.coalesce(key, other) for key, other in others.items()})
+        .selectExpr("IF(_wanted, 'insert', 'delete') AS change", "*")
+        .drop("_wanted", "_stored", *others.values())
+    )
+
+
 def append_new(
     table: Table,
     candidates: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.concurrency import for_each, side_by_side
 from vaultloom.operators.frames import labelled, union_all
-from vaultloom.operators.merge import new_rows, without
+from vaultloom.operators.merge import changed_rows, without
 from vaultloom.operators.swaps import Replacement, swap
 from vaultloom.sources.delimited import REASON, accepted, rejected
 from vaultloom.sources.layouts import ByColumns, Layout
@@ -60,6 +60,10 @@ class SnapshotSync:
         vault.recover()
         tables = {each: vault.table(each, stamp.load_dt.date()) for each in vault.model.entities}
 
+        def compare(entity: Entity) -> Materialized:
+            wanted = entities.entity_rows(vault.model, entity, resolved, candidates)
+            return self._differences(entity, wanted, stored[entity])
+
         def append(entity: Entity) -> None:
             if differences[entity]["inserts"]:
                 gained = differences[entity].rows.where("change = 'insert'").drop(*LOAD_COLUMNS)
@@ -74,11 +78,13 @@ class SnapshotSync:
             parsed = vault.model.source.parse(lines.select("line"))
             parsed = Materialized(parsed.selectExpr("* EXCEPT (line)", text)).rows
             start(self.rejects.rewrite, rejected(parsed).withColumn("delivery", F.lit(delivery)))
-            resolved = vault.resolve_whole(accepted(parsed)).rows
+            candidates = vault.hub_candidates(accepted(parsed))
+            resolved = vault.resolve_whole(accepted(parsed), candidates).rows
             start(vault.replace_quarantine, resolved, stamp)
-            differences = for_each(spark, tables, lambda each: self._differences(each, resolved))
+            stored = for_each(spark, tables, lambda each: tables[each].snapshot().drop("load_src"))
+            differences = for_each(spark, tables, compare)
             if delivery not in recorded:
-                self._record(differences, delivery)
+                self._record(differences, stored, delivery)
             shrinking = [entity for entity in tables if differences[entity]["deletes"]]
             swap(*for_each(spark, shrinking, remainder).values())
             for layer in vault.model.layers:
@@ -87,19 +93,20 @@ class SnapshotSync:
     def _compared(self, entity: Entity) -> list[str]:
         return [name for name in self.vault.table(entity).columns if name not in LOAD_COLUMNS]
 
-    def _differences(self, entity: Entity, resolved: DataFrame) -> Materialized:
-        wanted = entities.entity_rows(self.vault.model, entity, resolved)
-        stored, columns = self.vault.table(entity).snapshot(), self._compared(entity)
-        gained, lost = new_rows(wanted, stored, columns), new_rows(stored, wanted, columns)
+    def _differences(self, entity: Entity, wanted: DataFrame, stored: DataFrame) -> Materialized:
         return Materialized(
-            labelled("change", {"insert": gained, "delete": lost}),
+            changed_rows(wanted, stored, self._compared(entity)),
             inserts="count_if(change = 'insert')",
             deletes="count_if(change = 'delete')",
         )
 
-    def _record(self, differences: Mapping[Entity, Materialized], delivery: int) -> None:
+    def _record(
+        self,
+        differences: Mapping[Entity, Materialized],
+        stored: Mapping[Entity, DataFrame],
+        delivery: int,
+    ) -> None:
         """Rows that go are decoded through their parents, which are all still stored."""
-        stored = {entity: self.vault.table(entity).snapshot() for entity in differences}
 
         def by_ids(entity: Entity, rows: DataFrame) -> DataFrame:
             if isinstance(entity, Hub):
